@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import opens_run, starts_of, unnest
+from reelrank.functions.arrays import opens_run, owners, starts_of, unnest
 from reelrank.functions.trees import grow_forests
 from reelrank.functions.voting import MAX_TREES, Movies, count_votes, read_forests, read_vectors
 from reelrank.operators.features import MovieVectors
@@ -130,13 +130,14 @@ class UserForests:
         votes = (
             self.trees.join(chunks, ["user_id", "part"])
             .repartition(task_count(pairs.sparkSession), "user_id", "part", "first_tree", "chunk")
-            .mapInArrow(_vote, "user_id bigint, movie_id bigint, rating double, votes bigint")
+            .mapInArrow(_vote, "user_id bigint, movie_id bigint, rating double, label bigint, votes bigint")
         )
         return (
-            votes.groupBy(*PAIR, "rating")
+            votes.repartition(*PAIR)
+            .groupBy(*PAIR, "rating", "label")
             .agg(F.sum("votes").alias("votes"))
             .groupBy(PAIR)
-            .agg(F.expr("min(struct(-votes, rating)).rating as predicted"))
+            .agg(F.expr("max_by(rating, shiftleft(votes, 32) - label) as predicted"))
         )
 
     def estimate(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -177,15 +178,22 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_cells, feature, value, names = read_vectors(movies.field("features"))
         n_classes, classes = unnest(batch["classes"])
         movie_at, cell_at = np.append(0, n_movies.cumsum()), np.append(0, n_cells.cumsum())
-        class_at, n_shards, ballots = starts_of(n_classes), batch["n_shards"].to_numpy(), []
+        n_shards, ballots = batch["n_shards"].to_numpy(), []
         for row, forest in enumerate(read_forests(batch, names)):
             first, end = movie_at[row : row + 2]
             cells = slice(cell_at[first], cell_at[end])
             votes, kind = count_votes(forest, Movies(n_cells[first:end], feature[cells], value[cells]))
             votes = votes.take(kind, axis=1)
             label, movie = votes.nonzero() if n_shards[row] > 1 else (votes.argmax(axis=0), np.arange(end - first))
-            ballots.append((first + movie, class_at[row] + label, votes[label, movie]))
+            ballots.append((first + movie, label, votes[label, movie]))
         movie, label, votes = map(np.concatenate, zip(*ballots))
-        user_id = batch["user_id"].to_numpy().repeat(n_movies)[movie]
-        columns = [user_id, movies.field("movie_id").take(movie), classes.take(label), votes]
-        yield pa.record_batch(columns, names=["user_id", "movie_id", "rating", "votes"])
+        row = owners(n_movies)[movie]
+        yield pa.record_batch(
+            {
+                "user_id": batch["user_id"].take(row),
+                "movie_id": movies.field("movie_id").take(movie),
+                "rating": classes.take(starts_of(n_classes)[row] + label),
+                "label": label,
+                "votes": votes,
+            }
+        )

@@ -57,14 +57,15 @@ def lay_out(vectors: MovieVectors, n_blocks: int) -> DataFrame:
 
 def predict_blocks(trees: DataFrame, layout: DataFrame, n_blocks: int, n_ratings: int) -> DataFrame:
     """The stored rows for the forests in ``trees``, which were grown from about ``n_ratings`` ratings."""
-    n_tasks = task_count(trees.sparkSession)
-    n_groups = max(math.ceil(n_ratings / RATINGS_PER_GROUP), math.ceil(2 * n_tasks / n_blocks))
+    n_tasks = 3 * task_count(trees.sparkSession)
+    n_groups = max(math.ceil(n_ratings / RATINGS_PER_GROUP), math.ceil(n_tasks / n_blocks))
 
     def every(count: int):
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
     def tiles(rows: DataFrame):
-        return rows.repartition(4 * n_tasks, "group", "block").groupBy("group", "block")
+        task = F.pmod(F.col("block") * n_groups + F.col("group"), F.lit(n_tasks)).cast("int")
+        return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "group", "block")
 
     group = F.pmod(F.xxhash64("user_id", "part"), F.lit(n_groups))
     forests = tiles(trees.withColumn("group", group).withColumn("block", every(n_blocks)))

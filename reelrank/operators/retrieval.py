@@ -1,42 +1,64 @@
 """Matching many queries against an index at once.
 
-Joining every query with the postings of all its terms grows with queries times documents, because
-words such as "the" are in a fixed share of both. ``Matcher`` gets the same answers without that join.
+Joining every query with the postings of all its terms grows with queries times documents, because words
+such as "the" are in a fixed share of both. ``Matcher`` gets the same answers without that join.
 
-A query's terms are *rare* or *common*. The short posting lists of rare terms are read in full. The
-common terms are ordered from the commonest down, and each leading run of them is a *stem*: "the of
-2024" has the stems (the), (the, of) and (the, of, 2024). A stem is evaluated on the postings of its
-last term only, and once for all the queries that share it.
+A query's terms are ordered from the commonest down, and each leading run of them is a *probe*: "the of
+2024" has the probes (the), (the, of) and (the, of, 2024). A probe is scored only on the documents that hold
+its last term, its *anchor*, and only once for all the queries that share it. So "the" is read once in all,
+and each query adds little more than the postings of its rarest term.
 
-Why this is exact: a document without a rare term gets its whole score from the stem that ends in the
-last common term it holds. If it is not among that stem's best ``size`` documents, then ``size`` others
-beat it before their remaining terms, all positive, are even added.
+This is exact. A document gets its whole score from the probe whose anchor is the rarest query term that it
+holds. If it is not among that probe's best ``size`` documents, then ``size`` others beat it before their
+remaining terms, all positive, are even added.
+
+Leading runs grow with the square of a text's length. Long queries and long documents therefore stay whole,
+and are scored under two anchors of their own.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scoring import Bm25, best_first, bm25_idf
+from reelrank.functions.probing import best_documents, count_documents
+from reelrank.functions.scoring import Bm25, bm25_idf
 from reelrank.functions.text import digest
 from reelrank.operators.index import TextIndex
-from reelrank.operators.skew import fan_out, top_k
-from reelrank.session import task_count
-from reelrank.sources.scratch import materialize
+from reelrank.operators.skew import fan_out, hot_keys, top_k
+from reelrank.session import concurrently, task_count
+from reelrank.sources.scratch import materialize, ship_package
 
 MAX_HITS = 1000
-# A term in more documents than this is common. The value affects speed only, never the result.
-COMMON_DF = 1000
 # HyperLogLog precision: 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# Anchors that no token can equal.
+_LONG_QUERIES = "<long queries>"
+_LONG_DOCUMENTS = "<long documents>"
+# The hit lists of this many cells are merged at a time.
+_MERGE_WIDTH = 64
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """How the scoring is divided among tasks. These values affect speed and memory, never a result."""
+
+    short_query_terms: int = 12
+    short_document_terms: int = 32
+    documents_per_cell: int = 65_536
+    postings_per_cell: int = 4_000_000
+    probes_per_cell: int = 2048
+
 
 def query_terms(queries: DataFrame) -> DataFrame:
     """``(query_key, term, query_tf)`` for the distinct queries among ``(query_key, words)`` rows."""
     return (
-        queries.select("query_key", "words")
-        .distinct()
-        .select("query_key", F.explode_outer("words").alias("term"))
-        .where("term is not null")
+        queries.dropDuplicates(["query_key"])
+        .select("query_key", F.explode("words").alias("term"))
         .groupBy("query_key", "term")
         .agg(F.count("*").alias("query_tf"))
     )
@@ -74,99 +96,152 @@ def estimate_hit_counts(index: TextIndex, queries: DataFrame) -> DataFrame:
 class Matcher:
     """A batch of ``(query_key, words)`` queries, prepared against one index."""
 
-    def __init__(self, index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25(), common_df: int = COMMON_DF):
-        self._key = index.key
-        self._postings = index.postings.select("term", index.key, bm25.impact(index.totals.avgdl).alias("impact"))
-        is_common = F.col("df") > common_df
-        commonest_first = F.sort_array(F.collect_list(F.when(is_common, F.struct("df", "term", "weight"))), asc=False)
-        rare = F.collect_list(F.when(~is_common, F.struct("term", "weight")))
-        self._queries = materialize(
-            weighted_terms(index, queries).groupBy("query_key").agg(commonest_first.alias("common"), rare.alias("rare"))
+    def __init__(self, index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()):
+        self._index, self._bm25, self._tiling, self._spark = index, bm25, tiling, queries.sparkSession
+        ship_package(self._spark)
+        long_documents = index.documents.where(F.col("n_terms") > tiling.short_document_terms)
+        self._uses, self._long_document_totals = concurrently(
+            self._spark,
+            lambda: materialize(self._probes_of(queries)),
+            long_documents.selectExpr("count(*)", "nvl(sum(n_terms), 0)").first,
         )
 
     def top_hits(self, size: int = MAX_HITS, priors: DataFrame | None = None) -> DataFrame:
-        """Each query's best ``size`` matches as ``(query_key, key, bm25_score, prior, rank)``.
+        """Each query's best ``size`` matches as ``(query_key, key, bm25_score, rank)``.
 
         ``priors`` is an optional ``(key, prior)`` table whose values are added to the score for ranking.
+        Hit lists travel as arrays of at most ``size`` entries, and become rows only once they are with their query.
         """
-        key = self._key
-        order = best_first(F.col("bm25_score") + F.col("prior"), key)
-
-        def with_prior(documents: DataFrame) -> DataFrame:
-            if priors is None:
-                return documents.withColumn("prior", F.lit(0.0))
-            return documents.join(priors, key, "left").fillna({"prior": 0.0})
-
-        stem_scores = self._stem_matches(with_prior(self._common_impacts())).select(
-            "list_key", key, "prior", _score("stem").alias("bm25_score")
-        )
-        lists = with_prior(self._rare_lists()).unionByName(
-            top_k(stem_scores, ["list_key"], order, size).drop("rank"), allowMissingColumns=True
+        lists = self._score_cells(
+            self._uses,
+            self._documents(priors),
+            lambda documents, probes: best_documents(documents, probes, size),
+            "probe_key binary, hits array<struct<place: double, id: bigint, score: double>>",
         )
-        uses = self._rare_uses().drop("term").unionByName(self._stem_uses().drop("stem"), allowMissingColumns=True)
-        rare_part = F.zeroifnull(F.sum(F.col("weight") * F.col("impact")))
+        n_cells = self._n_cells(self._index.totals.n_docs, self._index.totals.sum_df)
+        while n_cells > 1:
+            n_cells = math.ceil(n_cells / _MERGE_WIDTH)
+            lists = lists.groupBy("probe_key", F.expr(f"pmod(xxhash64(get(hits, 0)), {n_cells}) as cell")).agg(
+                F.expr(f"slice(sort_array(flatten(collect_list(hits))), 1, {size}) as hits")
+            )
+        key = self._index.key
         candidates = (
-            fan_out(uses, lists, "list_key", asker_id="query_key")
-            .withColumn("common_part", F.coalesce("bm25_score", F.when(F.isnotnull("impacts"), _score("common"))))
-            .groupBy("query_key", key, "prior")
-            .agg((rare_part + F.zeroifnull(F.max("common_part"))).alias("bm25_score"))
+            fan_out(self._uses.select("query_key", "probe_key"), lists, "probe_key", asker_id="query_key")
+            .repartition(task_count(self._spark), "query_key")
+            .selectExpr("query_key", f"inline(hits) as (place, `{key}`, score)")
+            .groupBy("query_key", key)
+            .agg(F.min("place").alias("place"), F.max("score").alias("bm25_score"))
         )
-        return top_k(candidates, ["query_key"], order, size)
+        return top_k(candidates, ["query_key"], [F.col("place"), F.col(key)], size).drop("place")
 
     def hit_counts(self) -> DataFrame:
         """The exact ``total_hits`` of each query that has any.
 
-        A document is counted under the first common term of the query that it holds, and under the rare
-        terms only if it holds none.
+        Under a term's anchor, only documents without any of the probe's earlier terms are counted.
         """
-        earlier = F.slice("stem", 1, F.size("stem") - 1)
-        per_stem = self._stem_matches(self._common_impacts()).where(~_holds_any(earlier)).groupBy("list_key").count()
-        by_common = self._stem_uses().join(per_stem, "list_key").select("query_key", "count")
-        by_rare = (
-            fan_out(self._rare_uses(), self._rare_lists(), "list_key", asker_id="query_key")
-            .where(F.isnull("impacts") | ~_holds_any(F.col("common")))
+        is_whole = f"anchor in ('{_LONG_QUERIES}', '{_LONG_DOCUMENTS}')"
+        earlier = {name: F.expr(f"slice({name}, 1, size({name}) - if({is_whole}, 0, 1))") for name in ("terms", "weights")}
+        counts = self._score_cells(
+            self._uses.withColumns(earlier),
+            self._documents(),
+            count_documents,
+            "probe_key binary, n_documents bigint, n_matches bigint",
+        )
+        totals = counts.groupBy("probe_key").agg(*(F.sum(name).alias(name) for name in ("n_documents", "n_matches")))
+        return (
+            self._uses.join(totals, "probe_key")
             .groupBy("query_key")
-            .agg(F.count_distinct(self._key).alias("count"))
+            .agg(F.expr(f"sum(if({is_whole}, n_matches, n_documents - n_matches)) as total_hits"))
         )
-        return by_common.unionByName(by_rare).groupBy("query_key").agg(F.sum("count").alias("total_hits"))
 
-    def _rare_uses(self) -> DataFrame:
-        return self._queries.select("query_key", "common", F.inline("rare")).withColumn("list_key", digest(F.col("term")))
-
-    def _stem_uses(self) -> DataFrame:
-        stems = self._queries.select("query_key", "common", F.posexplode("common")).select(
-            "query_key", F.slice("common", 1, F.col("pos") + 1).alias("stem")
+    def _probes_of(self, queries: DataFrame) -> DataFrame:
+        """``(query_key, anchor, df, terms, weights, probe_key)`` for every probe of every query."""
+        probes = f"""
+            if(size(entries) > {self._tiling.short_query_terms},
+               {_whole(_LONG_QUERIES)}, concat({_LEADING_RUNS}, {_whole(_LONG_DOCUMENTS)}))"""
+        terms = weighted_terms(self._index, queries).groupBy("query_key").agg(_commonest_first("weight"))
+        return _cut_runs(terms, probes, "weights").withColumn(
+            "probe_key", digest(F.expr("to_json(struct(anchor, terms, weights))"))
         )
-        return stems.withColumn("list_key", digest(F.to_json("stem")))
 
-    def _common_impacts(self) -> DataFrame:
-        """Per document, a map ``impacts`` of the searched common terms that it holds."""
-        searched = self._queries.select(F.explode("common.term").alias("term")).distinct()
-        return (
-            self._postings.join(searched, "term")
-            .repartition(task_count(searched.sparkSession), self._key)
-            .groupBy(self._key)
-            .agg(F.map_from_entries(F.collect_list(F.struct("term", "impact"))).alias("impacts"))
+    def _documents(self, priors: DataFrame | None = None) -> DataFrame:
+        """``(id, prior, anchor, df, terms, impacts)``: each document's searched terms, once per anchor it has."""
+        index = self._index
+        searched = self._uses.selectExpr("explode(terms) as term", f"anchor = '{_LONG_QUERIES}' as for_long_queries")
+        documents = (
+            index.postings.join(searched.distinct().join(index.terms, "term"), "term")
+            .withColumn("impact", self._bm25.impact(index.totals.avgdl))
+            .repartition(task_count(self._spark), index.key)
+            .groupBy(index.key, "for_long_queries")
+            .agg(_commonest_first("impact"))
+        )
+        documents = documents.withColumn("prior", F.lit(0.0)) if priors is None else documents.join(priors, index.key, "left")
+        anchors = f"""
+            case when for_long_queries then {_whole(_LONG_QUERIES)}
+                 when size(entries) > {self._tiling.short_document_terms} then {_whole(_LONG_DOCUMENTS)}
+                 else {_LEADING_RUNS} end"""
+        return _cut_runs(documents, anchors, "impacts").selectExpr(
+            f"`{index.key}` as id", "nvl(prior, 0) as prior", "anchor", "df", "terms", "impacts"
         )
 
-    def _rare_lists(self) -> DataFrame:
-        """The postings of the searched rare terms, each with its document's common ``impacts``."""
-        searched = self._rare_uses().select("term", "list_key").distinct()
-        return self._postings.join(searched, "term").drop("term").join(self._common_impacts(), self._key, "left")
-
-    def _stem_matches(self, documents: DataFrame) -> DataFrame:
-        """Each distinct stem with the documents that hold its last term."""
-        stems = self._stem_uses().select("list_key", "stem").distinct()
-        holders = documents.withColumn("term", F.explode(F.map_keys("impacts")))
-        return holders.join(stems.withColumn("term", F.element_at("stem", -1).term), "term")
-
+    def _score_cells(
+        self, uses: DataFrame, documents: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Bring each anchor's documents and distinct probes together, and apply ``score`` to them.
 
-def _score(terms: str) -> Column:
-    """The BM25 score of a document's ``impacts`` for an array of weighted terms."""
-    return F.aggregate(
-        terms, F.lit(0.0), lambda total, t: total + t.weight * F.zeroifnull(F.try_element_at("impacts", t.term))
+        An anchor with many of either is divided into *cells* of bounded size, by a salt on each side. Small cells
+        share a *tile*, the unit that a task loads; large ones have their own.
+        """
+        totals, tiling, n_tasks = self._index.totals, self._tiling, task_count(self._spark)
+        probes = uses.drop("query_key").dropDuplicates(["probe_key"])
+        crowded = hot_keys(probes, "anchor", tiling.probes_per_cell)
+        probe_salts = "nvl(n_salts, 1)"
+        document_salts = f"""
+            case anchor when '{_LONG_QUERIES}' then {self._n_cells(totals.n_docs, totals.sum_df)}
+                        when '{_LONG_DOCUMENTS}' then {self._n_cells(*self._long_document_totals)}
+                        else ceil(df / {tiling.documents_per_cell}) end"""
+        shared_tiles = max(4 * n_tasks, math.ceil(totals.sum_df / tiling.documents_per_cell))
+        is_small = f"n_salts is null and df <= {tiling.documents_per_cell}"
+
+        def tiles(rows: DataFrame, document_salt: str, probe_salt: str):
+            return (
+                rows.join(crowded, "anchor", "left")
+                .selectExpr("*", f"{document_salt} as document_salt", f"{probe_salt} as probe_salt")
+                .selectExpr(
+                    "* except (anchor, df, n_salts, document_salt, probe_salt)",
+                    "concat_ws(' ', anchor, document_salt, probe_salt) as cell",
+                    f"if({is_small}, pmod(xxhash64(anchor), {shared_tiles}), xxhash64(cell)) as tile",
+                )
+                .repartition(n_tasks, "tile")
+                .groupBy("tile")
+            )
+
+        document_tiles = tiles(documents, f"pmod(xxhash64(id), {document_salts})", _every(probe_salts))
+        probe_tiles = tiles(probes, _every(document_salts), f"pmod(xxhash64(probe_key), {probe_salts})")
+        return document_tiles.cogroup(probe_tiles).applyInArrow(score, schema)
+
+    def _n_cells(self, n_documents: int, n_postings: int) -> int:
+        tiling = self._tiling
+        return math.ceil(max(1, n_documents / tiling.documents_per_cell, n_postings / tiling.postings_per_cell))
+
+
+# Lists of ``(anchor, df, length)`` that say which leading runs of a text's ``entries`` are wanted.
+_LEADING_RUNS = "transform(entries, (entry, at) -> struct(entry.term as anchor, entry.df as df, at + 1 as length))"
+
+
+def _whole(anchor: str) -> str:
+    return f"array(struct('{anchor}' as anchor, bigint(null) as df, size(entries) as length))"
+
+
+def _commonest_first(value: str):
+    return F.expr(f"sort_array(collect_list(struct(df, term, {value} as value)), false) as entries")
+
+
+def _cut_runs(texts: DataFrame, runs: str, values: str) -> DataFrame:
+    return texts.selectExpr("*", f"inline({runs})").selectExpr(
+        "* except (entries, length)", "slice(entries.term, 1, length) as terms", f"slice(entries.value, 1, length) as {values}"
     )
 
 
-def _holds_any(terms: Column) -> Column:
-    return F.arrays_overlap(terms.getField("term"), F.map_keys("impacts"))
+def _every(count: str) -> str:
+    return f"explode(sequence(0L, {count} - 1))"

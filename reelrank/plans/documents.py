@@ -9,17 +9,18 @@ from reelrank.functions.scoring import best_first
 from reelrank.operators.features import tfidf
 from reelrank.operators.index import TextIndex, term_counts
 from reelrank.operators.requests import with_query
-from reelrank.operators.retrieval import MAX_HITS, term_scores
+from reelrank.operators.retrieval import MAX_HITS, Matcher
 from reelrank.operators.skew import top_k
+from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import read_table
 
 
 def document_search(spark: SparkSession, data_dir: str, size: int = MAX_HITS) -> DataFrame:
     """The best ``size`` documents by BM25 for each passage in ``benchmark``."""
-    queries = materialize(with_query(read_table(spark, data_dir, "benchmark"), "text").drop("text"))
-    scores = term_scores(_index(spark, data_dir), queries).groupBy("query_key", "doc_id")
-    hits = top_k(scores.agg(F.sum("term_score").alias("bm25_score")), ["query_key"], best_first("bm25_score", "doc_id"), size)
+    passages = with_query(read_table(spark, data_dir, "benchmark"), "text").drop("text")
+    index, queries = concurrently(spark, lambda: _index(spark, data_dir), lambda: materialize(passages))
+    hits = Matcher(index, queries).top_hits(size)
     return hits.join(queries, "query_key").select("item_id", "doc_id", "rank", "bm25_score")
 
 
@@ -32,4 +33,4 @@ def document_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def _index(spark: SparkSession, data_dir: str) -> TextIndex:
     index = TextIndex.of(read_table(spark, data_dir, "documents"), key="doc_id", text="text")
     postings = materialize(index.postings)
-    return replace(index, postings=postings, terms=term_counts(postings))
+    return replace(index, postings=postings, terms=materialize(term_counts(postings)))

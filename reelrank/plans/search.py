@@ -136,7 +136,7 @@ def search_rerank_uncut(spark: SparkSession, data_dir: str, output: str | None =
     def leading_matches() -> DataFrame:
         demoted = rated.where("rating < 0").groupBy(asker).count().agg(F.max("count")).first()[0] or 0
         hits = matcher.top_hits(size + demoted, priors=means.selectExpr("movie_id", "avg_rating as prior"))
-        return materialize(hits.selectExpr("query_key", "movie_id", "bm25_score", "prior as avg_rating"))
+        return materialize(hits.drop("rank").join(means.drop("n_ratings"), "movie_id", "left"))
 
     leaders, within_cut = concurrently(
         spark, leading_matches, lambda: materialize(matcher.top_hits().selectExpr("query_key", "movie_id", "true as kept"))
