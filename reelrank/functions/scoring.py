@@ -1,4 +1,4 @@
-"""Relevance formulas, and the order in which scored rows are ranked."""
+"""Relevance formulas, and the orders in which rows are ranked or drawn."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Bm25:
-    """Okapi BM25 (Robertson and Zaragoza, 2009). A term contributes ``bm25_idf * impact``."""
+    """Okapi BM25 (Robertson and Zaragoza, 2009). A term contributes ``bm25_idf * impact``.
+
+    Some engines leave out the constant factor ``k1 + 1``; ``scaled=False`` does the same. That changes no text
+    ranking, but it changes how much the text weighs against ratings.
+    """
 
     k1: float = 1.2
     b: float = 0.75
+    scaled: bool = True
 
     def __post_init__(self):
         if self.k1 < 0 or not 0 <= self.b <= 1:
@@ -22,15 +27,15 @@ class Bm25:
     def impact(self, avgdl: float | None) -> Column:
         """How strongly a posting's ``tf`` counts in a document of length ``dl``."""
         length_norm = 1 - self.b + self.b * F.col("dl") / F.lit(avgdl).cast("double")
-        return (self.k1 + 1) * F.col("tf") / (F.col("tf") + self.k1 * length_norm)
+        return (self.k1 + 1 if self.scaled else 1.0) * F.col("tf") / (F.col("tf") + self.k1 * length_norm)
 
 
-def bm25_idf(n_docs: int | Column) -> Column:
+def bm25_idf(n_docs: int) -> Column:
     """The always positive inverse document frequency of a term in ``df`` of ``n_docs`` documents."""
     return F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
 
 
-def idf(n_records: int | Column) -> Column:
+def idf(n_records: int) -> Column:
     """The unsmoothed inverse document frequency that TF-IDF uses."""
     return F.log(n_records / F.col("df"))
 
@@ -44,3 +49,8 @@ def best_first(score: Column | str, tie_break: str, decimals: int = 6) -> list[C
     """Descending by the rounded score, so that the order of summation cannot decide a tie."""
     score = F.col(score) if isinstance(score, str) else score
     return [F.rint(score * 10.0**decimals).desc(), F.col(tie_break).asc()]
+
+
+def random_draw(seed: int, *key: str) -> Column:
+    """A number between 0 and 1 that looks random but depends only on the seed and the key."""
+    return F.xxhash64(F.lit(seed), *key) / 2.0**64 + 0.5

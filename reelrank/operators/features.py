@@ -20,13 +20,16 @@ WORD = "Word_"
 GENRE = "Genre_"
 
 
-def tfidf(index: TextIndex) -> DataFrame:
-    """``(key, term, tf, tfidf)``: raw counts times unsmoothed inverse document frequency."""
-    weight = F.col("tf") * idf(index.totals.n_records)
+def tfidf(index: TextIndex, n_records: int | None = None) -> DataFrame:
+    """``(key, term, tf, tfidf)``: raw counts times unsmoothed inverse document frequency.
+
+    A fixed ``n_records`` keeps the weights comparable while the catalog grows.
+    """
+    weight = F.col("tf") * idf(n_records or index.totals.n_records)
     return index.term_vectors().select(index.key, "term", "tf", weight.alias("tfidf"))
 
 
-def mean_tfidf(n_records: int | Column) -> Column:
+def mean_tfidf(n_records: int) -> Column:
     """A term's mean weight over the documents that hold it, from ``total_tf`` and ``df``."""
     return F.col("total_tf") / F.col("df") * idf(n_records)
 
@@ -36,7 +39,7 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", F.explode(genre_names("genres")).alias("genre"))
 
 
-def feature_cells(index: TextIndex) -> DataFrame:
+def feature_cells(index: TextIndex, movies: DataFrame) -> DataFrame:
     """``(movie_id, feature, feature_value, fill_value, residual)`` per word and genre that a movie has."""
     n_records = index.totals.n_records
     words = index.postings.join(index.terms, "term").select(
@@ -47,7 +50,7 @@ def feature_cells(index: TextIndex) -> DataFrame:
         # Subtracting counts rather than weights leaves exactly 0, with no noise for a tree to split on.
         ((F.col("tf") - F.col("total_tf") / F.col("df")) * idf(n_records) + 0.0).alias("residual"),
     )
-    genres = movie_genres(index.documents).select(
+    genres = movie_genres(movies).select(
         "movie_id", F.concat(F.lit(GENRE), "genre"), F.lit(1.0), F.lit(0.0), F.lit(1.0)
     )
     return words.union(genres)
@@ -79,4 +82,5 @@ class MovieVectors:
             .groupBy("movie_id")
             .agg(F.sort_array(F.collect_list("entry")).alias("features"))
         )
-        return cls(*concurrently(cells.sparkSession, lambda: materialize(rows), cells.select("feature").distinct().count))
+        count_features = cells.select("feature").distinct().count
+        return cls(*concurrently(cells.sparkSession, lambda: materialize(rows), count_features))

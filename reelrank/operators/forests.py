@@ -115,10 +115,11 @@ class UserForests:
     def narrowed_to(self, users: DataFrame) -> "UserForests":
         return replace(self, trees=narrowed(self.trees, users, ["user_id"]))
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
+    def predict(self, pairs: DataFrame, decode: bool = True) -> DataFrame:
         """``predicted`` for each of the distinct ``pairs`` whose user has a forest and whose movie has a vector.
 
-        It is the class with the highest mean probability over the trees, the lowest on ties.
+        It is the class with the highest mean probability over the trees, the lowest on ties. Without
+        ``decode``, the class is given by its number among the user's ratings instead of by the rating.
         """
         pairs = pairs.select(PAIR)
         chunks = (
@@ -137,7 +138,7 @@ class UserForests:
             .groupBy(*PAIR, "rating", "label")
             .agg(F.sum("votes").alias("votes"))
             .groupBy(PAIR)
-            .agg(F.expr("max_by(rating, shiftleft(votes, 32) - label) as predicted"))
+            .agg(F.max_by("rating" if decode else "label", F.expr("shiftleft(votes, 32) - label")).alias("predicted"))
         )
 
     def estimate(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:

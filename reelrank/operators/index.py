@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import length_of, tokens
-from reelrank.operators.skew import look_up
+from reelrank.operators.skew import having_key, join_side, look_up
 from reelrank.session import concurrently, task_count
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
@@ -34,11 +34,17 @@ class TextIndex:
 
     @classmethod
     def of(cls, records: DataFrame, key: str = "movie_id", text: str = "title") -> "TextIndex":
-        """An index for use within one job. The texts are split once; the rest is derived on demand."""
-        spread = records.repartition(task_count(records.sparkSession), key)
-        documents = materialize(analyse(spread, text).drop(text))
-        postings = postings_of(documents, key)
-        return cls(key, documents, postings, term_counts(postings), corpus_counts(documents))
+        """An index for use within one job, made in a single pass. Its ``documents`` hold only key and ``dl``."""
+        counts = materialize(
+            analyse(records.select(key, text).repartition(task_count(records.sparkSession), key), text)
+            .selectExpr(f"`{key}`", "dl", "posexplode_outer(tokens) as (place, term)")
+            .groupBy("term", key, "dl")
+            .agg(F.count("*").alias("tf"), F.expr("nvl(min(place), 0) = 0 as opens_document"))
+        )
+        documents = counts.where("opens_document").select(key, "dl")
+        postings = counts.where("term is not null").select("term", key, "tf", "dl")
+        shares = counts.selectExpr("if(opens_document, dl, null) as dl", "bigint(term is not null) as n_terms")
+        return cls(key, documents, postings, join_side(term_counts(postings)), corpus_counts(shares))
 
     @classmethod
     def load(cls, store: Store) -> "TextIndex":
@@ -57,7 +63,7 @@ class TextIndex:
 
     def term_vectors(self, ids: DataFrame | None = None) -> DataFrame:
         """``(key, term, tf, df)`` for the documents in ``ids``, or for all."""
-        postings = self.postings if ids is None else self.postings.join(ids.select(self.key).distinct(), self.key)
+        postings = self.postings if ids is None else having_key(self.postings, ids, self.key)
         return postings.join(self.terms, "term").select(self.key, "term", "tf", "df")
 
 
@@ -87,7 +93,7 @@ def term_counts(postings: DataFrame) -> DataFrame:
 
 def corpus_counts(documents: DataFrame) -> DataFrame:
     return documents.agg(
-        F.count("*").alias("n_records"),
+        F.count("dl").alias("n_records"),
         F.count_if(F.col("dl") > 0).alias("n_docs"),
         F.zeroifnull(F.sum("dl")).alias("sum_dl"),
         F.zeroifnull(F.sum("n_terms")).alias("sum_df"),

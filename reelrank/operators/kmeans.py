@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import nest
 from reelrank.functions.centroids import TIE, Centroids, Vectors, spread_seeds
+from reelrank.functions.scoring import random_draw
 from reelrank.operators.matrix import TasteSpace
+from reelrank.session import concurrently
 from reelrank.sources.scratch import ship_package
 
 N_CLUSTERS = 6
@@ -92,11 +94,17 @@ class KMeans:
         placed = users.select("user_id", before.alias("before"), nearest_cluster(run.centroids).alias("cluster_id"))
         return placed.selectExpr("user_id", "cluster_id", "cluster_id is distinct from before as moved")
 
-    def fit(self, starts: list[tuple[int, int | tuple[int, ...]]], max_iterations: int = MAX_ITERATIONS) -> list[Run]:
-        """One run from k-means++ seeds per ``(k, seed)``, each iterated until it settles."""
-        some = self.space.vectors.orderBy(F.xxhash64("user_id"), "user_id").limit(SEEDING_USERS)
-        sample = Vectors(some.toArrow()["cells"].combine_chunks())
-        runs = [Run(None, spread_seeds(sample, k, self.space.width, np.random.default_rng(seed))) for k, seed in starts]
+    def seed(self, starts: list[tuple[int, int | tuple[int, ...]]]) -> list[Run]:
+        """Begin one run per ``(k, seed)`` with k-means++ on a random sample of bounded size."""
+        vectors = self.space.vectors
+        share = 2 * SEEDING_USERS / max(1, vectors.count())
+        some = vectors.withColumn("draw", random_draw(0, "user_id")).where(F.col("draw") < share)
+        sample = Vectors(some.orderBy("draw", "user_id").limit(SEEDING_USERS).toArrow()["cells"].combine_chunks())
+        return [Run(None, spread_seeds(sample, k, self.space.width, np.random.default_rng(seed))) for k, seed in starts]
+
+    def settle(self, runs: list[Run], max_iterations: int = MAX_ITERATIONS) -> list[Run]:
+        """Iterate each run until a further iteration would move next to nobody."""
+        runs = list(runs)
         active = set(range(len(runs)))
         for remaining in reversed(range(max_iterations)):
             numbers = sorted(active)
@@ -113,8 +121,17 @@ class KMeans:
         return runs
 
     def best_fit(self, k: int = N_CLUSTERS, seed: int = SEED, n_starts: int = N_STARTS) -> Run:
-        """The run with the lowest inertia among ``n_starts``, the first on ties."""
-        runs = self.fit([(k, (seed, start)) for start in range(n_starts)])
+        """The run with the lowest inertia among ``n_starts``, the first on ties.
+
+        One run starts from an even split of the users, since k-means++ tends to spend clusters on the few
+        heavy raters, who are far from everyone.
+        """
+        even_split, seeded = concurrently(
+            self.space.vectors.sparkSession,
+            lambda: self.start_from(None, k),
+            lambda: self.seed([(k, (seed, start)) for start in range(1, n_starts)]),
+        )
+        runs = self.settle([even_split, *seeded])
         lowest = min(run.centroids.inertia for run in runs)
         return next(run for run in runs if run.centroids.inertia <= lowest * (1 + TIE) + TIE)
 

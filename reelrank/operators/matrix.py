@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.ratings import N_MOST_RATED, PAIR, genre_means, most_rated
+from reelrank.operators.skew import having_key, join_side
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ class TasteSpace:
 
 def fill_values(means: DataFrame, movies: DataFrame) -> DataFrame:
     """``(movie_id, fill_value)`` for every movie whose genre combination has a rated movie."""
-    return movies.join(genre_means(means, movies), "genres").select(
+    return movies.join(join_side(genre_means(means, movies)), "genres").select(
         "movie_id", F.col("avg_rating_per_genre").alias("fill_value")
     )
 
@@ -79,10 +80,10 @@ def dense_rows(ratings: DataFrame, columns: DataFrame) -> DataFrame:
 
 def genre_filled(pairs: DataFrame, ratings: DataFrame, means: DataFrame, movies: DataFrame) -> DataFrame:
     """The filled cells for those ``pairs`` whose user and movie both have ratings, with their ``source``."""
-    rated_movies = means.select("movie_id").join(fill_values(means, movies), "movie_id", "left")
+    rated_movies = join_side(means.select("movie_id").join(fill_values(means, movies), "movie_id", "left"))
     source = F.when(F.isnotnull("rating"), "own").when(F.isnotnull("fill_value"), "genre").otherwise("none")
     return (
-        pairs.join(ratings.select("user_id").distinct(), "user_id")
+        having_key(pairs, ratings, "user_id")
         .join(rated_movies, "movie_id")
         .join(ratings, PAIR, "left")
         .select(*PAIR, F.coalesce("rating", "fill_value").alias("rating"), source.alias("source"))

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from reelrank.functions.voting import Movies, count_votes, read_forests, read_vectors
 from reelrank.operators.features import MovieVectors
 from reelrank.operators.ratings import PAIR
+from reelrank.operators.skew import having_key
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
+from reelrank.sources.store import Store
 
 MOVIES_PER_BLOCK = 65_536
 # A task scores one block for a group of users who have about this many ratings between them.
@@ -80,6 +82,10 @@ class PredictionLists:
     slots: DataFrame
     ratings: DataFrame
 
+    @classmethod
+    def load(cls, store: Store) -> "PredictionLists":
+        return cls(*map(store.read, ("codes", "slots", "ratings")))
+
     def of_user(self, user_id: int) -> DataFrame:
         """``(movie_id, rating)``: the user's real ratings, and a prediction for every other catalog movie."""
         is_user = F.col("user_id") == user_id
@@ -93,7 +99,7 @@ class PredictionLists:
         rated = materialize(self.ratings.select(PAIR).join(self.slots, "movie_id"))
         catalog = self.codes.selectExpr("user_id", "inline(arrays_zip(classes, n_movies)) as (rating, n_predicted)")
         overruled = _decode(self.codes.join(rated, ["user_id", "block"])).selectExpr("user_id", "rating", "-1L")
-        real = self.ratings.join(self.codes.select("user_id").distinct(), "user_id")
+        real = having_key(self.ratings, self.codes, "user_id")
         return (
             catalog.union(overruled)
             .unionByName(real.selectExpr("user_id", "rating", "true as observed"), allowMissingColumns=True)

@@ -43,7 +43,7 @@ class Tastes:
         return cls(filled.ratings, filled.means, filled, forests)
 
     @classmethod
-    def load(cls, workspace: Workspace, tier: int) -> "Tastes | None":
+    def load(cls, workspace: Workspace, tier: int, forests: str = "forests") -> "Tastes | None":
         """What ``tier`` needs from a workspace. Raises ``NotBuiltError`` if any of it was never stored."""
         if tier == 1:
             return None
@@ -51,7 +51,7 @@ class Tastes:
             store = workspace.store("movie_means")
             return cls(store.read("ratings"), store.read("movie_means"))
         filled = FilledRatings.load(workspace.store("filled_ratings"))
-        return cls.clustered(filled, UserForests.load(workspace.store("forests")) if tier == 4 else None)
+        return cls.clustered(filled, UserForests.load(workspace.store(forests)) if tier == 4 else None)
 
     def of_user(self, user_id: int | None) -> "Tastes":
         """The same knowledge with a filter on the user that reaches the scans."""
@@ -70,7 +70,7 @@ class Search:
 
     @classmethod
     def run(cls, index: TextIndex, requests: DataFrame, size: int = MAX_HITS, bm25: Bm25 = Bm25()) -> "Search":
-        hits = Matcher(index, requests, bm25).top_hits(size).drop("prior").withColumnRenamed("rank", "text_rank")
+        hits = Matcher(index, requests, bm25).top_hits(size).withColumnRenamed("rank", "text_rank")
         return cls(index, requests, materialize(hits))
 
     @classmethod

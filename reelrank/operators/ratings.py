@@ -1,10 +1,11 @@
 """From a raw rating history to one rating per user and movie, and the means built on it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import is_finite
-from reelrank.operators.skew import first_k, look_up, shuffle_within
+from reelrank.functions.scoring import random_draw
+from reelrank.operators.skew import first_k, join_side, look_up, number_rows, shuffle_within
 
 PAIR = ["user_id", "movie_id"]
 N_MOST_RATED = 1000
@@ -107,13 +108,14 @@ def commonest_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def label_codes(ratings: DataFrame) -> DataFrame:
-    """Each user's distinct ratings, numbered from 0 upwards as ``label``, with ``n_classes``."""
-    of_user = Window.partitionBy("user_id")
-    return (
-        ratings.select("user_id", "rating")
-        .distinct()
-        .withColumn("label", F.row_number().over(of_user.orderBy("rating")) - 1)
-        .withColumn("n_classes", F.count("*").over(of_user).cast("int"))
+    """Each user's distinct ratings, numbered from 0 upwards as ``label``, with ``n_classes``.
+
+    Ratings need not come from a short scale, so they are numbered overall and not in a window per user.
+    """
+    classes, _ = number_rows(ratings.select("user_id", "rating").distinct(), ["user_id", "rating"], "number")
+    users = classes.groupBy("user_id").agg(F.min("number").alias("lowest"), F.count("*").alias("n_classes"))
+    return classes.join(join_side(users), "user_id").selectExpr(
+        "user_id", "rating", "int(number - lowest) as label", "int(n_classes) as n_classes"
     )
 
 
@@ -123,7 +125,7 @@ def hold_out(ratings: DataFrame, one_in: int = HOLDOUT_ONE_IN, seed: int = HOLDO
     The draw hashes the seed and the pair, so it depends on neither row order nor other users.
     """
     return (
-        shuffle_within(ratings, "user_id", F.xxhash64(F.lit(seed), *PAIR), tie_break="movie_id")
+        shuffle_within(ratings, "user_id", random_draw(seed, *PAIR), tie_break="movie_id")
         .withColumn("n_test", F.ceil(F.col("group_size") / one_in))
         .withColumn("split", F.when(F.col("place") <= F.col("n_test"), "test").otherwise("train"))
         .drop("place", "group_size")

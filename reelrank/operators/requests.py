@@ -29,6 +29,11 @@ def valid(requests: DataFrame) -> DataFrame:
     return requests.where("user_id is not null")
 
 
+def answerable(requests: DataFrame, tier: int) -> DataFrame:
+    """Tier 1 ignores the user, so it answers invalid requests too."""
+    return requests if tier == 1 else valid(requests)
+
+
 def invalid(requests: DataFrame) -> DataFrame:
     """The requests that cannot be personalised, as received, with the ``reason``."""
     return requests.where("user_id is null").drop("words", "query_key", "user_id").withColumn("reason", F.lit("bad_user"))

@@ -28,7 +28,7 @@ from reelrank.functions.probing import best_documents, count_documents
 from reelrank.functions.scoring import Bm25, bm25_idf
 from reelrank.functions.text import digest
 from reelrank.operators.index import TextIndex
-from reelrank.operators.skew import fan_out, hot_keys, top_k
+from reelrank.operators.skew import fan_out, having_key, hot_keys, join_side, top_k
 from reelrank.session import concurrently, task_count
 from reelrank.sources.scratch import materialize, ship_package
 
@@ -80,7 +80,7 @@ def estimate_hit_counts(index: TextIndex, queries: DataFrame) -> DataFrame:
     """``(query_key, n_terms, est_hits)`` from one mergeable sketch of documents per searched term."""
     terms = query_terms(queries)
     sketches = (
-        index.postings.join(terms.select("term").distinct(), "term")
+        having_key(index.postings, terms, "term")
         .groupBy("term")
         .agg(F.count("*").alias("df"), F.hll_sketch_agg(index.key, SKETCH_BITS).alias("sketch"))
     )
@@ -99,11 +99,11 @@ class Matcher:
     def __init__(self, index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()):
         self._index, self._bm25, self._tiling, self._spark = index, bm25, tiling, queries.sparkSession
         ship_package(self._spark)
-        long_documents = index.documents.where(F.col("n_terms") > tiling.short_document_terms)
+        long_documents = index.documents.where(F.col("dl") > tiling.short_document_terms)
         self._uses, self._long_document_totals = concurrently(
             self._spark,
             lambda: materialize(self._probes_of(queries)),
-            long_documents.selectExpr("count(*)", "nvl(sum(n_terms), 0)").first,
+            long_documents.selectExpr("count(*)", "nvl(sum(dl), 0)").first,
         )
 
     def top_hits(self, size: int = MAX_HITS, priors: DataFrame | None = None) -> DataFrame:
@@ -149,7 +149,7 @@ class Matcher:
         )
         totals = counts.groupBy("probe_key").agg(*(F.sum(name).alias(name) for name in ("n_documents", "n_matches")))
         return (
-            self._uses.join(totals, "probe_key")
+            self._uses.join(join_side(totals), "probe_key")
             .groupBy("query_key")
             .agg(F.expr(f"sum(if({is_whole}, n_matches, n_documents - n_matches)) as total_hits"))
         )
@@ -167,9 +167,11 @@ class Matcher:
     def _documents(self, priors: DataFrame | None = None) -> DataFrame:
         """``(id, prior, anchor, df, terms, impacts)``: each document's searched terms, once per anchor it has."""
         index = self._index
-        searched = self._uses.selectExpr("explode(terms) as term", f"anchor = '{_LONG_QUERIES}' as for_long_queries")
+        searched = self._uses.where("df is null").selectExpr(
+            "inline(arrays_zip(terms, dfs)) as (term, df)", f"anchor = '{_LONG_QUERIES}' as for_long_queries"
+        )
         documents = (
-            index.postings.join(searched.distinct().join(index.terms, "term"), "term")
+            index.postings.join(join_side(searched.distinct()), "term")
             .withColumn("impact", self._bm25.impact(index.totals.avgdl))
             .repartition(task_count(self._spark), index.key)
             .groupBy(index.key, "for_long_queries")
@@ -193,7 +195,7 @@ class Matcher:
         share a *tile*, the unit that a task loads; large ones have their own.
         """
         totals, tiling, n_tasks = self._index.totals, self._tiling, task_count(self._spark)
-        probes = uses.drop("query_key").dropDuplicates(["probe_key"])
+        probes = uses.drop("query_key", "dfs").distinct()
         crowded = hot_keys(probes, "anchor", tiling.probes_per_cell)
         probe_salts = "nvl(n_salts, 1)"
         document_salts = f"""
@@ -239,7 +241,10 @@ def _commonest_first(value: str):
 
 def _cut_runs(texts: DataFrame, runs: str, values: str) -> DataFrame:
     return texts.selectExpr("*", f"inline({runs})").selectExpr(
-        "* except (entries, length)", "slice(entries.term, 1, length) as terms", f"slice(entries.value, 1, length) as {values}"
+        "* except (entries, length)",
+        "slice(entries.term, 1, length) as terms",
+        "slice(entries.df, 1, length) as dfs",
+        f"slice(entries.value, 1, length) as {values}",
     )
 
 

@@ -71,17 +71,16 @@ def number_rows(rows: DataFrame, order: list[str], name: str) -> tuple[DataFrame
     return ranges.withColumn(name, F.col("_place") + shift).drop("_range", "_place"), starts[-1]
 
 
-def shuffle_within(rows: DataFrame, key: str, draw: Column, tie_break: str, rows_per_slice: int = 100_000) -> DataFrame:
-    """Order each key's rows by the 64-bit hash ``draw``; add ``place``, from 1, and ``group_size``.
+def shuffle_within(rows: DataFrame, key: str, draw: Column, tie_break: str, rows_per_slice: int = 20_000) -> DataFrame:
+    """Order each key's rows by a uniform ``draw`` between 0 and 1; add ``place``, from 1, and ``group_size``.
 
-    A large group is cut into slices by ranges of the hash. Each slice is ordered on its own and
+    A large group is cut into slices by ranges of the draw. Each slice is ordered on its own and
     shifted by the sizes of the slices before it.
     """
-    share = F.col("_draw") / 2.0**64 + 0.5
     sliced = (
         rows.withColumn("_draw", draw)
         .join(hot_keys(rows, key, rows_per_slice), key, "left")
-        .withColumn("_slice", F.floor(share * F.coalesce("n_salts", F.lit(0))))
+        .withColumn("_slice", F.floor(F.col("_draw") * F.coalesce("n_salts", F.lit(0))))
     )
     of_key = Window.partitionBy(key)
     slices = (
@@ -103,6 +102,20 @@ def shuffle_within(rows: DataFrame, key: str, draw: Column, tie_break: str, rows
     )
 
 
+def join_side(table: DataFrame) -> DataFrame:
+    """Prepare an aggregated table for a join with rows whose keys may be skewed.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle,
+    and not from an aggregation. So a table that is too large to broadcast is written out first.
+    """
+    return table if _fits_broadcast(table) else materialize(table)
+
+
+def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``. Either side may repeat a key any number of times."""
+    return rows.join(join_side(others.select(key).distinct()), key, "left_semi")
+
+
 def narrowed(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     """Spare a large stored table its shuffle before a join with a small batch, by dropping other keys.
 

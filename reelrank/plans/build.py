@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import records
 from reelrank.operators.clusters import FilledRatings, cluster_means
-from reelrank.operators.features import MovieVectors, feature_cells
+from reelrank.operators.datasets import movie_rows
+from reelrank.operators.features import MovieVectors, feature_cells, feature_layout
 from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.index import TextIndex, write_index
 from reelrank.operators.kmeans import N_CLUSTERS, N_STARTS, SEED, KMeans, centroid_table, distances_to, nearest_cluster
 from reelrank.operators.matrix import TasteSpace, residual_vectors, taste_dimensions
-from reelrank.operators.prediction_lists import MOVIES_PER_BLOCK, PredictionLists, lay_out, predict_blocks
+from reelrank.operators.prediction_lists import MOVIES_PER_BLOCK, lay_out, predict_blocks
 from reelrank.operators.ratings import N_MOST_RATED, PAIR, current_ratings, genre_means, movie_means
 from reelrank.operators.requests import parse_requests
+from reelrank.operators.skew import having_key
 from reelrank.session import concurrently
 from reelrank.sources import files
 from reelrank.sources.csv_files import read_lines
@@ -37,6 +39,11 @@ from reelrank.sources.tables import read_table, table_path
 START_ITERATIONS = 5
 # Per-user work is saved in waves of users with about this many ratings; a stop loses at most one wave.
 RATINGS_PER_WAVE_AND_CORE = 250_000
+# Every wave scans all ratings, so their number must not grow with the data.
+MAX_WAVES = 32
+
+# Threads that ask for the same artefact wait for the first of them to build it.
+_LOCKS: dict[tuple[str, str], Lock] = {}
 
 
 class Build:
@@ -46,7 +53,6 @@ class Build:
         self.spark = spark
         self.data_dir = data_dir
         self.workspace = Workspace(spark, output)
-        self._locks: dict[str, Lock] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -57,7 +63,7 @@ class Build:
 
     def ensure(self, artefact: str, inputs: list, write: Callable[[Store], object]) -> Store:
         """The artefact's store, rewritten and committed first unless it was made from ``inputs``."""
-        with self._locks.setdefault(artefact, Lock()):
+        with _LOCKS.setdefault((self.workspace.folder, artefact), Lock()):
             store = self.workspace.store(artefact)
             if store.notes.get("inputs") != repr(inputs):
                 store.reset()
@@ -76,7 +82,11 @@ class Build:
     @cached_property
     def requests(self) -> DataFrame:
         """The table ``search_requests``, parsed."""
-        return materialize(parse_requests(self.table("search_requests")))
+
+        def write(store: Store):
+            store.write("requests", parse_requests(self.table("search_requests")))
+
+        return self.ensure("requests", [self.stamp("search_requests")], write).read("requests")
 
     @cached_property
     def index_store(self) -> Store:
@@ -151,14 +161,16 @@ class Build:
 
         return self.ensure("user_clusters", [self.space_store.version, "fitted", k, seed, n_starts], write)
 
+    def default_clusters(self) -> Store:
+        return self.repeatable_clusters()
+
     @cached_property
     def assignment(self) -> DataFrame:
-        """``(user_id, cluster_id)`` of the repeatable clusters."""
-        return self.repeatable_clusters().read("user_clusters").select("user_id", "cluster_id")
+        return self.default_clusters().read("user_clusters").select("user_id", "cluster_id")
 
     def filled_store(self, clusters: Store | None = None) -> Store:
-        """All that tier 3 needs, for any stored assignment; by default for the repeatable clusters."""
-        clusters = clusters or self.repeatable_clusters()
+        """All that tier 3 needs, for any stored assignment; by default for ``default_clusters``."""
+        clusters = clusters or self.default_clusters()
 
         def write(store: Store):
             store.link(self.means_store, "ratings", "movie_means")
@@ -174,7 +186,7 @@ class Build:
     @cached_property
     def features_store(self) -> Store:
         def write(store: Store):
-            store.write("item_features", feature_cells(TextIndex.of(self.movies)))
+            store.write("item_features", feature_cells(TextIndex.of(self.movies), self.movies))
 
         return self.ensure("item_features", [self.catalog_version], write)
 
@@ -191,13 +203,22 @@ class Build:
         """The versions of the stored ratings and features."""
         return concurrently(self.spark, lambda: self.ratings_store.version, lambda: self.features_store.version)
 
+    def datasets_store(self) -> Store:
+        """Every user's training and prediction rows, with the features stored once for all."""
+
+        def write(store: Store):
+            store.link(self.ratings_store, "ratings")
+            store.write_all({"movies": movie_rows(self.features, self.movies), "layout": feature_layout(self.features)})
+
+        return self.ensure("user_datasets", self.training_inputs, write)
+
     def forests_of(self, users: DataFrame) -> UserForests:
         """The forests of just these users, not stored. A forest depends on its own user's ratings alone."""
         ratings, vectors = concurrently(self.spark, lambda: self.ratings_of(users), lambda: self.vectors)
         return UserForests.train(ratings, vectors)
 
     def ratings_of(self, users: DataFrame) -> DataFrame:
-        return materialize(self.ratings.join(users.select("user_id").distinct(), "user_id"))
+        return materialize(having_key(self.ratings, users, "user_id"))
 
     def forests_store_for(self, artefact: str, users: DataFrame, *users_from: str) -> Store:
         """Stored forests for just the ``users`` that come from the input tables ``users_from``."""
@@ -220,7 +241,7 @@ class Build:
 
         return self.ensure("forests", inputs, write)
 
-    def prediction_lists(self, forests: Store, n_waves: int | None = None) -> PredictionLists:
+    def predictions_store(self, forests: Store, n_waves: int | None = None) -> Store:
         """The complete lists of everyone in a store of forests."""
 
         def write(store: Store):
@@ -238,8 +259,12 @@ class Build:
             self._in_waves(store, progress, "codes", predict, n_waves, compression="zstd")
             store.link(forests, "ratings")
 
-        store = self.ensure("predictions", [forests.version], write)
-        return PredictionLists(store.read("codes"), store.read("slots"), store.read("ratings"))
+        return self.ensure("predictions", [forests.version], write)
+
+    def prepare(self, tier: int) -> None:
+        """Build all that serving ``tier`` needs."""
+        steps = [lambda: self.index_store, lambda: self.means_store, self.filled_store, self.forests_store]
+        concurrently(self.spark, *steps[:tier])
 
     def _in_waves(
         self,
@@ -253,7 +278,7 @@ class Build:
         """Fill a per-user table wave by wave, skipping the waves that ``progress`` already holds."""
         n_ratings = self.ratings.count()
         per_wave = RATINGS_PER_WAVE_AND_CORE * self.spark.sparkContext.defaultParallelism
-        n_waves = progress.notes.get("n_waves") or n_waves or max(1, math.ceil(n_ratings / per_wave))
+        n_waves = progress.notes.get("n_waves") or n_waves or min(MAX_WAVES, n_ratings // per_wave + 1)
         for wave in range(progress.notes.get("waves_done", 0), n_waves):
             in_wave = F.pmod(F.xxhash64("user_id"), F.lit(n_waves)) == wave
             progress.append(table, compute(in_wave, n_ratings // n_waves), **options)
@@ -262,7 +287,7 @@ class Build:
 
 
 class CsvBuild(Build):
-    """The same artefacts from a CSV delivery.
+    """The same artefacts from a CSV delivery, with fitted clusters by default.
 
     The delivery is two folders of CSV files, or else the tables ``movie_lines`` and ``rating_lines`` of
     ``data_dir``. Rejected records go to a ``quarantine`` table beside the catalog and the ratings.
@@ -287,6 +312,9 @@ class CsvBuild(Build):
         folder = self._folders.get(name)
         return files.stamp(self.spark, folder) if folder else super().stamp(name)
 
+    def default_clusters(self) -> Store:
+        return self.fitted_clusters()
+
     @cached_property
     def catalog_store(self) -> Store:
         def write(store: Store):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.centroids import TIE, Centroids
+from reelrank.functions.scoring import random_draw
 from reelrank.operators.features import movie_genres
 from reelrank.operators.kmeans import (
     MAX_ITERATIONS,
@@ -27,6 +28,7 @@ from reelrank.operators.ratings import current_ratings, distinct_pairs, movie_me
 from reelrank.plans.build import START_ITERATIONS, Build
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
+from reelrank.sources.store import Store
 
 
 def cluster_users(
@@ -51,9 +53,9 @@ def cluster_users_from_start(
     return build.workspace.publish("user_clusters", KMeans(build.space).refine(start, k, iterations))
 
 
-def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_centroids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each cluster's typical rating of each dimension, and how many members really rated it."""
-    build = Build(spark, data_dir)
+    build = Build(spark, data_dir, output)
     members = build.space.vectors.join(build.assignment, "user_id")
     raters = members.select("cluster_id", F.explode("cells.position").alias("position")).groupBy("cluster_id", "position")
     return (
@@ -85,9 +87,9 @@ def cluster_recommendations(spark: SparkSession, data_dir: str, output: str | No
     return build.filled.recommend(build.movies, n)
 
 
-def cluster_genre_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_genre_tastes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How each cluster rates each single genre, next to how everyone does."""
-    build = Build(spark, data_dir)
+    build = Build(spark, data_dir, output)
     of_genre = Window.partitionBy("genre")
     return (
         build.ratings.join(build.assignment, "user_id")
@@ -100,13 +102,13 @@ def cluster_genre_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each cluster's size, rated movies, inertia and exact silhouette.
 
     The mean squared distance from a user to a cluster's members is the distance to their centroid plus
     their mean distance from it, so no pair of users is ever compared.
     """
-    build = Build(spark, data_dir)
+    build = Build(spark, data_dir, output)
     centroids = KMeans(build.space).start_from(build.assignment).centroids
     sizes = F.lit(centroids.sizes.tolist())
     spreads = F.lit(np.where(centroids.spreads < TIE, 0.0, centroids.spreads).tolist())
@@ -139,9 +141,11 @@ def cluster_refresh(
     only at the end.
     """
     build = Build(spark, data_dir, output)
+    store, inputs = build.workspace.store("user_clusters"), [*map(build.stamp, ("movies", "ratings", "rating_events"))]
+    if store.notes.get("refreshed_from") == inputs:
+        return store.read("user_clusters")
 
-    def stored_clusters():
-        store = build.workspace.store("user_clusters")
+    def stored_clusters() -> Store:
         return store if store.has("user_clusters") else build.repeatable_clusters()
 
     def merged_space() -> TasteSpace:
@@ -150,7 +154,7 @@ def cluster_refresh(
 
     store, space = concurrently(spark, stored_clusters, merged_space)
     stored, kmeans = store.read("user_clusters"), KMeans(space)
-    progress = store.progress(store.version, build.catalog_version, build.ratings_store.version, build.stamp("rating_events"))
+    progress = store.progress(store.version, inputs)
     if progress.version:
         run = Run(*map(Centroids.from_lists, progress.notes["run"]))
     else:
@@ -167,7 +171,7 @@ def cluster_refresh(
             "centroids": centroid_table(run.centroids, space.dimensions),
         }
     )
-    store.commit()
+    store.commit(refreshed_from=inputs)
     return store.read("user_clusters")
 
 
@@ -180,8 +184,8 @@ def cluster_model_selection(
 ) -> DataFrame:
     """Compare k-means runs over cluster counts and seeds. Their assignments are stored as ``cluster_trials``."""
     build = Build(spark, data_dir, output)
-    trials = list(product(ks, seeds))
-    runs = dict(zip(trials, KMeans(build.space).fit(trials)))
+    trials, kmeans = list(product(ks, seeds)), KMeans(build.space)
+    runs = dict(zip(trials, kmeans.settle(kmeans.seed(trials))))
     placements = [
         F.struct(F.lit(k).alias("k"), F.lit(seed).alias("seed"), nearest_cluster(run.placing).alias("cluster_id"))
         for (k, seed), run in runs.items()
@@ -216,7 +220,7 @@ def approx_cluster_users(
 ) -> DataFrame:
     """Fit centroids on a random ``share`` of the users, store them as ``sample_centroids``, and place everyone."""
     build = Build(spark, data_dir, output)
-    users = build.space.vectors.withColumn("draw", F.xxhash64(F.lit(SEED), "user_id") / 2.0**64 + 0.5)
+    users = build.space.vectors.withColumn("draw", random_draw(SEED, "user_id"))
     enough = users.orderBy("draw").limit(at_least).agg(F.max("draw")).scalar()
     sample = materialize(users.where(F.col("draw") <= F.greatest(F.lit(share), enough)).drop("draw"))
     centroids = KMeans(replace(build.space, vectors=sample)).best_fit().centroids

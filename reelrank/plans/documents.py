@@ -1,13 +1,11 @@
 """The text operators applied to long documents instead of titles."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
 from reelrank.operators.features import tfidf
-from reelrank.operators.index import TextIndex, term_counts
+from reelrank.operators.index import TextIndex
 from reelrank.operators.requests import with_query
 from reelrank.operators.retrieval import MAX_HITS, Matcher
 from reelrank.operators.skew import top_k
@@ -31,6 +29,4 @@ def document_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 
 def _index(spark: SparkSession, data_dir: str) -> TextIndex:
-    index = TextIndex.of(read_table(spark, data_dir, "documents"), key="doc_id", text="text")
-    postings = materialize(index.postings)
-    return replace(index, postings=postings, terms=materialize(term_counts(postings)))
+    return TextIndex.of(read_table(spark, data_dir, "documents"), key="doc_id", text="text")

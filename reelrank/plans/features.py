@@ -19,7 +19,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def term_mean_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's fill value, and whether filling leaves its column constant and so useless to a model."""
-    index = TextIndex.of(read_table(spark, data_dir, "movies").drop("genres"))
+    index = TextIndex.of(read_table(spark, data_dir, "movies"))
     n_records = index.totals.n_records
     terms = index.postings.groupBy("term").agg(
         F.count("*").alias("df"), F.sum("tf").alias("total_tf"), (F.min("tf") == F.max("tf")).alias("same_tf")
@@ -33,7 +33,7 @@ def tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
 
     ``filled_sum`` is the sum of the row with absent words filled: all fills, corrected for the words present.
     """
-    index = TextIndex.of(read_table(spark, data_dir, "movies").drop("genres"))
+    index = TextIndex.of(read_table(spark, data_dir, "movies"))
     n_records = index.totals.n_records
     numbered, _ = number_rows(index.terms, ["term"], "position")
     columns = Workspace(spark, output).publish(

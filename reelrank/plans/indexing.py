@@ -41,13 +41,13 @@ def term_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary, with the inverse document frequencies of both TF-IDF and BM25."""
-    index = TextIndex.of(read_table(spark, data_dir, "movies").drop("genres"))
+    index = TextIndex.of(read_table(spark, data_dir, "movies"))
     return index.terms.withColumns({"idf": idf(index.totals.n_records), "bm25_idf": bm25_idf(index.totals.n_docs)})
 
 
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the size of the index and the mean title length."""
-    index = TextIndex.of(read_table(spark, data_dir, "movies").drop("genres"))
+    index = TextIndex.of(read_table(spark, data_dir, "movies"))
     n_terms = index.terms.agg(F.count("*")).scalar()
     return index.corpus.select(
         F.col("n_records").alias("n_movies"), "n_docs", n_terms.alias("n_terms"), "sum_dl", "sum_df", "avgdl"

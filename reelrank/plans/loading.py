@@ -59,22 +59,16 @@ def full_rebuild(
 ) -> DataFrame:
     """Build all that the four search tiers need from a delivery, and count what was stored."""
     build = CsvBuild(spark, data_dir, output, movies_csv, ratings_csv)
-    index, genre_means, filled, forests = concurrently(
-        spark,
-        lambda: build.index,
-        lambda: build.genre_means,
-        lambda: build.filled_store(build.fitted_clusters()),
-        build.forests_store,
-    )
+    concurrently(spark, lambda: build.prepare(tier=4), lambda: build.genre_means)
     stored = {
         "catalog": build.movies,
         "ratings": build.ratings,
-        "postings": index.postings,
-        "terms": index.terms,
+        "postings": build.index.postings,
+        "terms": build.index.terms,
         "movie_means": build.means,
-        "genre_means": genre_means,
-        "user_clusters": filled.read("user_clusters"),
-        "user_forests": UserForests.load(forests).users(),
+        "genre_means": build.genre_means,
+        "user_clusters": build.filled_store().read("user_clusters"),
+        "user_forests": UserForests.load(build.forests_store()).users(),
     }
     counts = (rows.selectExpr(f"'{name}' as artefact", "count(*) as n_items") for name, rows in stored.items())
     return reduce(DataFrame.union, counts)

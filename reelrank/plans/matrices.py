@@ -24,9 +24,9 @@ def genre_filled_vectors(spark: SparkSession, data_dir: str, output: str | None
     return dense_rows(build.ratings, build.workspace.publish("dimensions", taste_dimensions(build.means, build.movies)))
 
 
-def genre_filled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_filled_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cells in ``candidate_pairs``, with gaps filled by the mean of the movie's genre combination."""
-    build = Build(spark, data_dir)
+    build = Build(spark, data_dir, output)
     return genre_filled(distinct_pairs(build.table("candidate_pairs")), build.ratings, build.means, build.movies)
 
 

@@ -126,9 +126,9 @@ def rating_label_codes(spark: SparkSession, data_dir: str, output: str | None =
     return build.ratings.join(codes, ["user_id", "rating"]).select(*PAIR, "rating", "label", "n_classes")
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set a random but repeatable fifth of each user's ratings aside for testing."""
-    return hold_out(Build(spark, data_dir).ratings.drop("rated_at"))
+    return hold_out(Build(spark, data_dir, output).ratings.drop("rated_at"))
 
 
 def approx_matrix_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from reelrank.operators.forests import UserForests
 from reelrank.operators.index import TextIndex
 from reelrank.operators.ranking import Search, Tastes
 from reelrank.operators.ratings import PAIR
-from reelrank.operators.requests import invalid, single_request, user_id_from, valid
+from reelrank.operators.requests import answerable, invalid, single_request, user_id_from, valid
 from reelrank.operators.retrieval import Matcher, term_scores, weighted_terms
-from reelrank.operators.skew import fan_out, top_k
+from reelrank.operators.skew import having_key, top_k
 from reelrank.plans.build import Build, CsvBuild
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
@@ -23,14 +23,14 @@ PAGE_SIZE = 10
 def search_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tier 1: store every request's 1,000 most relevant titles. The user plays no part."""
     build = Build(spark, data_dir, output)
-    return build.workspace.publish("answers", run_search(build, valid_only=False).answers(1))
+    return _store_answers(build, run_search(build, tier=1), 1)
 
 
 def search_personalized(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tier 2: re-rank each valid request's hits by the movie's mean rating and the user's own."""
     build = Build(spark, data_dir, output)
-    search, _ = concurrently(spark, lambda: run_search(build), lambda: build.means_store)
-    return _store_answers(build, search.answers(2, Tastes.load(build.workspace, 2)))
+    search, _ = concurrently(spark, lambda: run_search(build, tier=2), lambda: build.means_store)
+    return _store_answers(build, search, 2)
 
 
 def search_clustered(
@@ -42,21 +42,30 @@ def search_clustered(
     """
     build = Build(spark, data_dir, output)
     clusters = Workspace(spark, clusters_from).store("user_clusters") if clusters_from else None
-    search, _ = concurrently(spark, lambda: run_search(build), lambda: build.filled_store(clusters))
-    return _store_answers(build, search.answers(3, Tastes.load(build.workspace, 3)))
+    search, _ = concurrently(spark, lambda: run_search(build, tier=3), lambda: build.filled_store(clusters))
+    return _store_answers(build, search, 3)
 
 
 def search_with_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tier 4: add the estimate of the user's own forest. Forests are stored for the users who search."""
     build = Build(spark, data_dir, output)
-    searching = valid(build.requests)
-    search, filled, forests = concurrently(
+    search, *_ = concurrently(
         spark,
-        lambda: run_search(build),
-        lambda: build.filled,
-        lambda: build.forests_store_for("searcher_forests", searching, "search_requests"),
+        lambda: run_search(build, tier=4),
+        build.filled_store,
+        lambda: build.forests_store_for("searcher_forests", valid(build.requests), "search_requests"),
     )
-    return _store_answers(build, search.answers(4, Tastes.clustered(filled, UserForests.load(forests))))
+    return _store_answers(build, search, 4, forests="searcher_forests")
+
+
+def serve_requests(spark: SparkSession, data_dir: str, output: str, tier: int = 4) -> DataFrame:
+    """Answer the table of requests from the workspace as it stands, building nothing.
+
+    Raises ``NotBuiltError`` if the tier needs an artefact that was never stored.
+    """
+    build = Build(spark, data_dir, output)
+    index = TextIndex.load(build.workspace.store("index"))
+    return _store_answers(build, Search.run(index, answerable(build.requests, tier)), tier)
 
 
 def search_one_request(
@@ -97,7 +106,7 @@ def bm25_all_matches(
 ) -> DataFrame:
     """Explain one query: what each of its words contributes to the score of every matching title."""
     request = single_request(spark, query)
-    index = TextIndex.of(read_table(spark, data_dir, "movies").drop("genres")).only(request.first().words or [])
+    index = TextIndex.of(read_table(spark, data_dir, "movies")).only(request.first().words or [])
     total = F.sum("term_score").over(Window.partitionBy("movie_id"))
     return term_scores(index, request, Bm25(k1, b)).select(
         "movie_id", "term", "query_tf", "tf", "dl", "df", "term_score", total.alias("bm25_score")
@@ -123,7 +132,7 @@ def search_rerank_uncut(spark: SparkSession, data_dir: str, output: str | None =
     askers, asker = requests.select("query_key", "user_id").distinct(), ["query_key", "user_id"]
 
     def rated_matches() -> DataFrame:
-        ratings = build.ratings.join(askers.select("user_id").distinct(), "user_id").join(means, "movie_id")
+        ratings = having_key(build.ratings, askers, "user_id").join(means, "movie_id")
         return materialize(
             ratings.join(index.postings, "movie_id")
             .join(askers.join(weighted_terms(index, requests), "query_key"), ["user_id", "term"])
@@ -153,11 +162,13 @@ def search_rerank_uncut(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def run_search(build: Build, valid_only: bool = True) -> Search:
-    """Search the stored index for the table of requests."""
+def run_search(build: Build, tier: int) -> Search:
+    """Search the stored index for the requests that ``tier`` can answer."""
     index, requests = concurrently(build.spark, lambda: build.index, lambda: build.requests)
-    return Search.run(index, valid(requests) if valid_only else requests)
+    return Search.run(index, answerable(requests, tier))
 
 
-def _store_answers(build: Build, answers: DataFrame) -> DataFrame:
-    return build.workspace.publish("answers", answers, quarantine=invalid(build.requests))
+def _store_answers(build: Build, search: Search, tier: int, forests: str = "forests") -> DataFrame:
+    answers = search.answers(tier, Tastes.load(build.workspace, tier, forests))
+    set_aside = {"quarantine": invalid(build.requests)} if tier > 1 else {}
+    return build.workspace.publish(f"tier_{tier}_answers", answers, **set_aside)

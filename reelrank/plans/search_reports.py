@@ -42,7 +42,7 @@ def request_hit_counts(spark: SparkSession, data_dir: str, output: str | None =
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the matches of each request at a cost that does not depend on how common its words are."""
     build = Build(spark, data_dir)
-    index, requests = concurrently(spark, lambda: TextIndex.of(build.movies.drop("genres")), lambda: build.requests)
+    index, requests = concurrently(spark, lambda: TextIndex.of(build.movies), lambda: build.requests)
     estimates = estimate_hit_counts(index, requests)
     return requests.join(estimates, "query_key", "left").select("request_id", "n_terms", "est_hits").fillna(0)
 
@@ -139,5 +139,5 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, output: str | Non
 
 def _signals(build: Build, tier: int) -> DataFrame:
     prepare = build.filled_store if tier == 3 else lambda: build.means_store
-    search, _ = concurrently(build.spark, lambda: run_search(build), prepare)
+    search, _ = concurrently(build.spark, lambda: run_search(build, tier), prepare)
     return search.signals(tier, Tastes.load(build.workspace, tier))

@@ -24,7 +24,13 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 def stamp(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at ``path``, which changes when they do."""
     system, location = _locate(spark, path)
-    found = [(item.getPath().toString(), item.getLen(), item.getModificationTime()) for item in system.listStatus(location)]
+    found, pending = [], [location]
+    while pending:
+        for item in system.listStatus(pending.pop()):
+            if item.isDirectory():
+                pending.append(item.getPath())
+            else:
+                found.append((item.getPath().toString(), item.getLen(), item.getModificationTime()))
     return sha256(repr(sorted(found)).encode()).hexdigest()
 
 

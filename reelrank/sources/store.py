@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.session import concurrently
+from reelrank.session import concurrently, expect_skew
 from reelrank.sources import files
 from reelrank.sources.scratch import WITHOUT_MARKER, scratch_path
 
 REMOVED = "_removed"
-# Upserts gather in a patch beside the table until it exceeds this share of the table's bytes.
+# A patch is folded into its table once it exceeds this share of the table's bytes.
 MAX_PATCH_SHARE = 0.5
 
 
@@ -43,6 +43,7 @@ class Store:
         state = json.loads(files.read_text(spark, self._commit_file(self.version))) if self.version else {}
         self._tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict[str, Any] = state.get("notes", {})
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -76,23 +77,28 @@ class Store:
         return self._scan(rows.schema, [part])
 
     def upsert(
-        self, name: str, rows: DataFrame, key: list[str], remove: DataFrame | None = None, order: list[str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: list[str],
+        remove: DataFrame | None = None,
+        order: list[str] | None = None,
     ) -> None:
         """Replace all stored rows whose key is in ``rows`` or ``remove`` by ``rows``.
 
-        Only the changes are written, so the cost follows the batch and not the table. Files are sorted
-        by ``order``, by default the key, so that filters on it can skip most of them.
+        Changes gather in a patch beside the table, so the cost follows the batch and not the table; a patch
+        that has grown large is folded in first. Files are sorted by ``order``, by default the key.
         """
         table, order = self._table(name), order or key
+        if "patch" in table and (table["key"] != key or self._patch_share(table) > MAX_PATCH_SHARE):
+            self.write(name, self.read(name).sortWithinPartitions(order))
+            table = self._table(name)
         patch = rows.withColumn(REMOVED, F.lit(False))
         if remove is not None:
             patch = patch.unionByName(remove.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
         if "patch" in table:
             patch = patch.unionByName(self._patch(table).join(patch.select(key), key, "left_anti"))
-        part = self._save(name, patch.sortWithinPartitions(order), {})
-        self._tables[name] = table | {"patch": part, "key": key}
-        if self._size([part]) > MAX_PATCH_SHARE * self._size(table["parts"]):
-            self.write(name, self.read(name).sortWithinPartitions(order))
+        self._tables[name] = table | {"patch": self._save(name, patch.sortWithinPartitions(order), {}), "key": key}
 
     def link(self, other: "Store", *names: str) -> None:
         """Take over tables of a store in the same workspace, by default all, without copying their files."""
@@ -144,19 +150,26 @@ class Store:
         return part
 
     def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+        """Parts never change, so their file listings are kept."""
+        paths = tuple(f"{self.folder}/{part}" for part in parts)
+        if paths not in self._scans:
+            self._scans[paths] = self.spark.read.schema(schema).parquet(*paths)
+        return self._scans[paths]
 
     def _patch(self, table: dict) -> DataFrame:
         return self._scan(StructType.fromJson(table["schema"]).add(REMOVED, "boolean"), [table["patch"]])
 
-    def _size(self, parts: list[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, f"{self.folder}/{part}") for part in parts)
+    def _patch_share(self, table: dict) -> float:
+        parts = [table["patch"], *table["parts"]]
+        patch, *others = (files.size_in_bytes(self.spark, f"{self.folder}/{part}") for part in parts)
+        return patch / max(1, sum(others))
 
 
 class Workspace:
     """The output folder of a deployment: one store per artefact, such as ``index`` or ``means``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
+        expect_skew(spark)
         self.spark = spark
         self.folder = (folder or scratch_path(spark)).rstrip("/")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import tokens
 from reelrank.operators.index import TextIndex
 from reelrank.operators.ranking import Search, Tastes
-from reelrank.operators.requests import invalid, parse_requests, valid
+from reelrank.operators.requests import answerable, invalid, parse_requests
 from reelrank.operators.skew import narrowed
 from reelrank.plans.build import Build
 from reelrank.session import concurrently
@@ -32,8 +32,7 @@ def search_stream(
 ) -> DataFrame:
     """Prepare what ``tier`` needs, answer the requests batch by batch, and return all answers written."""
     build = Build(spark, data_dir, output)
-    steps = [lambda: build.index_store, lambda: build.means_store, build.filled_store, build.forests_store]
-    concurrently(spark, *steps[:tier])
+    build.prepare(tier)
     return serve(build, tier, feed)
 
 
@@ -45,11 +44,11 @@ def serve(build: Build, tier: int, feed: Feed) -> DataFrame:
         requests = _log_new_requests(store, batch)
         concurrently(
             build.spark,
-            lambda: store.append("answers", Search.run(index, valid(requests)).answers(tier, tastes)),
-            lambda: store.append("quarantine", invalid(requests)),
+            lambda: store.append("answers", Search.run(index, answerable(requests, tier)).answers(tier, tastes)),
+            lambda: store.append("quarantine", invalid(requests).where(F.lit(tier > 1))),
         )
 
-    store = consume(build, "search_requests", feed, build.workspace.store(f"tier_{tier}_answers"), answer)
+    store = consume(build, "search_requests", feed, build.workspace.store(f"tier_{tier}_stream"), answer)
     if not store.has("answers"):
         answer(store, build.spark.createDataFrame([], SCHEMAS["search_requests"]))
     return store.read("answers")

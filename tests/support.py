@@ -1,12 +1,17 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
+import io
+from collections.abc import Callable
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources.tables import SCHEMAS, table_path
 
@@ -22,7 +27,8 @@ _ARROW_TYPES = {
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     """Rows in the shape of the input table ``name``."""
     fields = [column.split() for column in SCHEMAS[name].split(",")]
-    return pa.table({field: pa.array([row[at] for row in rows], _ARROW_TYPES[kind]) for at, (field, kind) in enumerate(fields)})
+    columns = [pa.array([row[at] for row in rows], _ARROW_TYPES[kind]) for at, (_, kind) in enumerate(fields)]
+    return pa.table(columns, names=[field for field, _ in fields])
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -79,3 +85,38 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
         np.testing.assert_allclose(actual.fill_null(0), expected.fill_null(0), rtol=1e-9, atol=1e-11, err_msg=name)
     else:
         assert actual.equals(expected), f"{name} differs"
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *arguments, **options: True):
+    """Expect the enclosed job to stop at the first call of a method for which ``when`` holds."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if when(*arguments, **options):
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """Change a session setting for the enclosed block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
