@@ -41,11 +41,13 @@ def count_documents(documents: pa.Table, probes: pa.Table) -> pa.Table:
 
 def _scores(documents: pa.Table, probes: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """For each probe, the row where its cell begins and the cell's scores. Documents are in cell order."""
+    # A cell or term that no document has gets the number -1, which leads to an empty range.
     cells = documents["cell"].combine_chunks().dictionary_encode()
     cell_sizes = np.bincount(cells.indices, minlength=len(cells.dictionary) + 1)
     probe_cell = pc.index_in(probes["cell"], cells.dictionary).fill_null(-1).to_numpy()
     first, size = starts_of(cell_sizes)[probe_cell], cell_sizes[probe_cell]
 
+    # Postings sorted by term and then row, which makes a term's postings within one cell a single run.
     n_held, held = unnest(documents["terms"].combine_chunks())
     terms, row = held.dictionary_encode(), owners(n_held)
     posting = terms.indices.to_numpy().astype(np.int64) * len(documents) + row
@@ -56,7 +58,7 @@ def _scores(documents: pa.Table, probes: pa.Table) -> Iterator[tuple[int, np.nda
     n_asked, asked = unnest(probes["terms"].combine_chunks())
     term = pc.index_in(asked, terms.dictionary).fill_null(-1).to_numpy().astype(np.int64)
     lowest = term * len(documents) + first.repeat(n_asked)
-    runs = map(slice, posting.searchsorted(lowest).tolist(), posting.searchsorted(lowest + size.repeat(n_asked)).tolist())
+    runs = map(slice, *posting.searchsorted([lowest, lowest + size.repeat(n_asked)]).tolist())
     for start, length, weights in zip(first.tolist(), size.tolist(), probes["weights"].to_pylist()):
         scores = np.zeros(length)
         for weight, run in zip(weights, runs):

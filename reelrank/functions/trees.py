@@ -11,6 +11,7 @@ class shares of the mixed leaves follow one another in ``mixes``.
 """
 
 import math
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -45,6 +46,17 @@ class Runs(NamedTuple):
         return Runs(node[kept], self.test[kept], length[kept], samples)
 
 
+class Tests(NamedTuple):
+    """The possible tests of all forests, by forest; and for each test, the training rows that pass it."""
+
+    per_forest: np.ndarray
+    feature: pa.Array
+    feature_key: np.ndarray
+    threshold: np.ndarray
+    n_passing: np.ndarray
+    passing_rows: np.ndarray
+
+
 def grow_forests(batch: pa.RecordBatch, n_features: int) -> dict[str, pa.Array]:
     """Grow trees ``first_tree`` onwards, ``n_trees`` of them, on each row's ``examples``.
 
@@ -52,49 +64,48 @@ def grow_forests(batch: pa.RecordBatch, n_features: int) -> dict[str, pa.Array]:
     is the same whichever other trees are grown with it.
     """
     n_rows, examples = unnest(batch["examples"])
-    row_forest = owners(n_rows)
-    label, n_classes, classes = _encode_labels(row_forest, examples.field("rating").to_numpy())
-    n_cells, cells = unnest(examples.field("features"))
-    cell_row = owners(n_cells)
-    cell_feature = pc.rank(cells.field("feature"), tiebreaker="dense").to_numpy()
-    test_cell, threshold, n_passing, passing = _find_tests(
-        row_forest[cell_row], cell_feature, cells.field("value").to_numpy()
-    )
-    test_forest = row_forest[cell_row[test_cell]]
-    n_tests = np.bincount(test_forest, minlength=len(batch))
-    feature_no = np.cumsum(opens_run(test_forest, cell_feature[test_cell]))
-    feature_key = _scramble(feature_no - feature_no[starts_of(n_tests)[test_forest]])
+    label, n_classes, classes = _encode_labels(owners(n_rows), examples.field("rating").to_numpy())
+    tests = _find_tests(n_rows, examples.field("features"))
 
+    # A sample is one training row as seen by one tree.
     n_trees = batch["n_trees"].to_numpy()
     forest = owners(n_trees)
     key = _scramble(batch["seed"].to_numpy()[forest] + ranges(batch["first_tree"].to_numpy(), n_trees))
-    first_row = starts_of(n_rows)[forest]
-    sample_tree, sample_row = owners(n_rows[forest]), ranges(first_row, n_rows[forest])
+    sample_tree, sample_row = owners(n_rows[forest]), ranges(starts_of(n_rows)[forest], n_rows[forest])
     weight = _bootstrap(key, sample_tree, examples.field("copies").to_numpy()[sample_row])
 
-    test = ranges(starts_of(n_tests)[forest], n_tests[forest])
-    tree, length = owners(n_tests[forest]), n_passing[test]
-    row_to_sample = np.repeat((starts_of(n_rows[forest]) - first_row)[tree], length)
-    runs = Runs(tree, test, length, cell_row[passing][ranges(starts_of(n_passing)[test], length)] + row_to_sample)
+    runs = _root_runs(tests, forest, n_rows)
+    levels = _grow_levels(key, forest, runs, sample_tree, label[sample_row], weight, tests.feature_key, n_features)
+    return {"classes": nest(n_classes, classes)} | _by_forest(levels, tests, n_classes)
+
 
-    levels = _grow_levels(key, forest, runs, sample_tree, label[sample_row], weight, feature_key, n_features)
-    node_forest, nodes, gains, shares = (np.concatenate(column) for column in zip(*levels))
-    gain = np.bincount(nodes[nodes >= 0], gains, len(test_cell)).astype(np.float64)
-    nodes -= starts_of(n_tests).astype(np.int32)[node_forest] * (nodes >= 0)
-    mixed_forest = node_forest[nodes == MIXED_LEAF]
+def _root_runs(tests: Tests, forest: np.ndarray, n_rows: np.ndarray) -> Runs:
+    """Give the root of every tree all the tests of its ``forest``."""
+    test = ranges(starts_of(tests.per_forest)[forest], tests.per_forest[forest])
+    tree, length = owners(tests.per_forest[forest]), tests.n_passing[test]
+    rows = tests.passing_rows[ranges(starts_of(tests.n_passing)[test], length)]
+    row_to_sample = starts_of(n_rows[forest]) - starts_of(n_rows)[forest]
+    return Runs(tree, test, length, rows + np.repeat(row_to_sample[tree], length))
+
+
+def _by_forest(levels: Iterator[tuple], tests: Tests, n_classes: np.ndarray) -> dict[str, pa.Array]:
+    """Sort the levels of the whole batch into the stored form of each forest."""
+    forest, nodes, gains, shares = map(np.concatenate, zip(*levels))
+    gain = np.bincount(nodes[nodes >= 0], gains, len(tests.threshold)).astype(np.float64)
+    described = pa.StructArray.from_arrays([tests.feature, tests.threshold, gain], ["feature", "threshold", "gain"])
+    nodes -= starts_of(tests.per_forest).astype(np.int32)[forest] * (nodes >= 0)
+    node_order = np.argsort(forest.astype(np.min_scalar_type(len(n_classes))), kind="stable")
+    mixed_forest = forest[nodes == MIXED_LEAF]
     mixed_order = np.argsort(mixed_forest, kind="stable")
     is_class = np.arange(shares.shape[1]) < n_classes[mixed_forest[mixed_order], None]
-    tests = [cells.field("feature").take(test_cell), pa.array(threshold), pa.array(gain)]
-    by_forest = np.argsort(node_forest.astype(np.min_scalar_type(len(batch))), kind="stable")
     return {
-        "classes": nest(n_classes, classes),
-        "tests": nest(n_tests, pa.StructArray.from_arrays(tests, ["feature", "threshold", "gain"])),
-        "nodes": nest(np.bincount(node_forest), nodes[by_forest]),
-        "mixes": nest(np.bincount(mixed_forest, minlength=len(batch)) * n_classes, shares[mixed_order][is_class]),
+        "tests": nest(tests.per_forest, described),
+        "nodes": nest(np.bincount(forest), nodes[node_order]),
+        "mixes": nest(np.bincount(mixed_forest, minlength=len(n_classes)) * n_classes, shares[mixed_order][is_class]),
     }
 
 
-def _encode_labels(forest: np.ndarray, rating: np.ndarray):
+def _encode_labels(forest: np.ndarray, rating: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each row's label, and per forest the number and values of its classes, ascending."""
     order = np.lexsort((rating, forest))
     opens = opens_run(forest[order], rating[order])
@@ -104,20 +115,31 @@ def _encode_labels(forest: np.ndarray, rating: np.ndarray):
     return label, n_classes, rating[order][opens]
 
 
-def _find_tests(forest: np.ndarray, feature: np.ndarray, value: np.ndarray):
+def _find_tests(n_rows: np.ndarray, vectors: pa.Array) -> Tests:
     """One test per forest, feature and value, halfway to the next value towards 0.
 
-    Returns for each test a cell that has its value, its threshold, and the number of cells that pass;
-    then the passing cells of all tests.
+    Cells are sorted from the outside in on each side of 0, so those that pass a test are the ones up to it.
     """
+    n_cells, cells = unnest(vectors)
+    row, value = owners(n_cells), cells.field("value").to_numpy()
+    forest, feature = owners(n_rows)[row], pc.rank(cells.field("feature"), tiebreaker="dense").to_numpy()
     order = np.lexsort((-np.abs(value), value > 0, feature, forest))
-    value = value[order]
-    opens_side = opens_run(forest[order], feature[order], value > 0)
-    side_start = np.flatnonzero(opens_side)[np.cumsum(opens_side) - 1]
+    row, forest, feature, value = row[order], forest[order], feature[order], value[order]
+
+    opens_side = opens_run(forest, feature, value > 0)
     nearer = np.where(np.roll(opens_side, -1), 0.0, np.roll(value, -1))
     last = np.flatnonzero(nearer != value)
-    n_passing = last + 1 - side_start[last]
-    return order[last], (value[last] + nearer[last]) / 2, n_passing, order[ranges(side_start[last], n_passing)]
+    first = np.flatnonzero(opens_side)[np.cumsum(opens_side)[last] - 1]
+    per_forest = np.bincount(forest[last], minlength=len(n_rows))
+    feature_no = np.cumsum(opens_run(forest[last], feature[last]))
+    return Tests(
+        per_forest=per_forest,
+        feature=cells.field("feature").take(order[last]),
+        feature_key=_scramble(feature_no - feature_no[starts_of(per_forest)[forest[last]]]),
+        threshold=(value[last] + nearer[last]) / 2,
+        n_passing=last + 1 - first,
+        passing_rows=row[ranges(first, last + 1 - first)],
+    )
 
 
 def _bootstrap(tree_key: np.ndarray, sample_tree: np.ndarray, copies: np.ndarray) -> np.ndarray:
@@ -130,7 +152,16 @@ def _bootstrap(tree_key: np.ndarray, sample_tree: np.ndarray, copies: np.ndarray
     return np.bincount(sample[first + (draw * size[tree]).astype(np.int64)], minlength=len(copies)).astype(np.float64)
 
 
-def _grow_levels(key, forest, runs: Runs, sample_tree, label, weight, feature_key, n_features: int):
+def _grow_levels(
+    key: np.ndarray,
+    forest: np.ndarray,
+    runs: Runs,
+    sample_tree: np.ndarray,
+    label: np.ndarray,
+    weight: np.ndarray,
+    feature_key: np.ndarray,
+    n_features: int,
+) -> Iterator[tuple]:
     """Yield each level's forests and nodes, the Gini gain of its splits, and its mixed leaves' shares."""
     n_labels = label.max() + 1
 
@@ -145,6 +176,7 @@ def _grow_levels(key, forest, runs: Runs, sample_tree, label, weight, feature_ke
     runs = runs.narrow(drawn, runs.count(drawn), runs.node, size * impure)
     key = _scramble(~key)
     while True:
+        # Among the tests on offer, each node takes the one with the purest sides, the first drawn on ties.
         offered = _offer(runs, key, feature_key, n_features)
         node, start, length = runs.node[offered], starts_of(runs.length)[offered], runs.length[offered]
         passing = class_weights(owners(length), runs.samples[ranges(start, length)], len(offered))
@@ -156,6 +188,7 @@ def _grow_levels(key, forest, runs: Runs, sample_tree, label, weight, feature_ke
         best = best[opens_run(node[best])]
         split = node[best]
 
+        # A node that no test divides is a leaf.
         sole_label = (np.arange(n_labels, dtype=np.float32) @ (weights > 0)).astype(np.int32)
         nodes = np.where(impure, np.int32(MIXED_LEAF), PURE_LEAF - sole_label)
         nodes[split] = runs.test[offered[best]]
@@ -165,6 +198,7 @@ def _grow_levels(key, forest, runs: Runs, sample_tree, label, weight, feature_ke
         if not len(split):
             return
 
+        # The children of all splits form the next level, and the runs divide between them.
         place = np.zeros(len(key), np.int64)
         place[split] = np.arange(len(split))
         passes = np.zeros(len(label), bool)
@@ -195,18 +229,22 @@ def _offer(runs: Runs, node_key: np.ndarray, feature_key: np.ndarray, n_features
     turns = turns[opens_run(turns)]
     first = np.flatnonzero(opens_run(turns >> 32))
     node, n_dividing = turns[first] >> 32, np.diff(first, append=len(turns))
-    chance, n_drawn = _uniform(node_key[node]), np.ones(len(node), np.int64)
+    last_turn = np.zeros(len(node_key), np.int64)
+    last_turn[node] = turns[first + _count_drawn(n_features, n_dividing, _uniform(node_key[node])) - 1]
+    offered = np.flatnonzero(turn <= last_turn[runs.node])
+    return offered[np.argsort(turn[offered], kind="stable")]
+
+
+def _count_drawn(n_features: int, n_dividing: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """How many of its dividing features each node draws: mostly one, and never none."""
     sizes = np.flatnonzero(np.bincount(n_dividing))
     at_most_one = np.zeros(n_dividing.max(initial=0) + 1)
     at_most_one[sizes] = [_draw_distribution(n_features, size)[1] for size in sizes.tolist()]
-    lucky = np.flatnonzero(chance > at_most_one[n_dividing])
+    lucky, n_drawn = np.flatnonzero(chance > at_most_one[n_dividing]), np.ones(len(chance), np.int64)
     for size in np.unique(n_dividing[lucky]).tolist():
         alike = lucky[n_dividing[lucky] == size]
         n_drawn[alike] = np.searchsorted(_draw_distribution(n_features, size), chance[alike])
-    last_turn = np.zeros(len(node_key), np.int64)
-    last_turn[node] = turns[first + n_drawn - 1]
-    offered = np.flatnonzero(turn <= last_turn[runs.node])
-    return offered[np.argsort(turn[offered], kind="stable")]
+    return n_drawn
 
 
 @cache

@@ -50,8 +50,8 @@ class FilledRatings:
         """One user's cells in movie order, missing ones included. A user without ratings has none."""
         is_user = F.col("user_id") == user_id
         own = FilledRatings(self.ratings.where(is_user), self.means, self.assignment.where(is_user), self.cluster_means)
-        row = self.means.where(own.assignment.exists()).select(F.lit(user_id).cast("bigint").alias("user_id"), "movie_id")
-        return own.at(row).orderBy("movie_id")
+        movies = self.means.where(own.assignment.exists()).select("movie_id")
+        return own.at(movies.withColumn("user_id", F.lit(user_id).cast("bigint"))).orderBy("movie_id")
 
     def summary(self) -> DataFrame:
         """Per user, the numbers of own, filled and missing cells, and the mean of those not missing.

@@ -63,7 +63,8 @@ class UserDatasets:
                 "user_id",
                 """stack(2,
                     'train', n_rated, n_rated - own.movies, own.words, own.genres, mean_rating,
-                    'predict', catalog.movies - own.movies, 0L, catalog.words - own.words, catalog.genres - own.genres, null
+                    'predict', catalog.movies - own.movies, 0L,
+                        catalog.words - own.words, catalog.genres - own.genres, null
                 ) as (split, n_rows, n_featureless, n_word_cells, n_genre_cells, mean_label)""",
             )
         )

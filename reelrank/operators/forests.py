@@ -44,16 +44,20 @@ class ForestSettings:
     n_trees: int = 100
     seed: int = 42
     samples_per_shard: int = 50_000
-    vectors_per_part: int = 200_000
+    vectors_per_part: int = 25_000
 
 
 @dataclass(frozen=True)
 class UserForests:
-    """``trees`` has one row per shard, and ``divided`` lists ``(user_id, n_parts)`` for users in parts."""
+    """``trees`` has one row per shard, and ``divided`` lists ``(user_id, n_parts)`` for users in parts.
+
+    Without ``decode``, a prediction is the number of its class among the user's ratings, not the rating itself.
+    """
 
     trees: DataFrame
     vectors: MovieVectors
     divided: DataFrame
+    decode: bool = True
 
     @classmethod
     def train(
@@ -115,11 +119,10 @@ class UserForests:
     def narrowed_to(self, users: DataFrame) -> "UserForests":
         return replace(self, trees=narrowed(self.trees, users, ["user_id"]))
 
-    def predict(self, pairs: DataFrame, decode: bool = True) -> DataFrame:
+    def predict(self, pairs: DataFrame) -> DataFrame:
         """``predicted`` for each of the distinct ``pairs`` whose user has a forest and whose movie has a vector.
 
-        It is the class with the highest mean probability over the trees, the lowest on ties. Without
-        ``decode``, the class is given by its number among the user's ratings instead of by the rating.
+        It is the class with the highest mean probability over the trees, the lowest on ties.
         """
         pairs = pairs.select(PAIR)
         chunks = (
@@ -133,12 +136,13 @@ class UserForests:
             .repartition(task_count(pairs.sparkSession), "user_id", "part", "first_tree", "chunk")
             .mapInArrow(_vote, "user_id bigint, movie_id bigint, rating double, label bigint, votes bigint")
         )
+        most_votes_then_lowest = F.shiftleft("votes", 32) - F.col("label")
         return (
             votes.repartition(*PAIR)
             .groupBy(*PAIR, "rating", "label")
             .agg(F.sum("votes").alias("votes"))
             .groupBy(PAIR)
-            .agg(F.max_by("rating" if decode else "label", F.expr("shiftleft(votes, 32) - label")).alias("predicted"))
+            .agg(F.max_by("rating" if self.decode else "label", most_votes_then_lowest).alias("predicted"))
         )
 
     def estimate(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:

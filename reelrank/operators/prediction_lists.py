@@ -12,18 +12,19 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelrank.functions.voting import Movies, count_votes, read_forests, read_vectors
+from reelrank.functions.voting import Forest, Movies, count_votes, read_forests, read_vectors
 from reelrank.operators.features import MovieVectors
 from reelrank.operators.ratings import PAIR
-from reelrank.operators.skew import having_key
+from reelrank.operators.skew import having_key, number_rows
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
 
-MOVIES_PER_BLOCK = 65_536
+VECTORS_PER_BLOCK = 65_536
 # A task scores one block for a group of users who have about this many ratings between them.
 RATINGS_PER_GROUP = 20_000
 
@@ -38,23 +39,25 @@ _CODES_SCHEMA = pa.schema(
         "n_movies": pa.list_(pa.int64()),
     }
 )
-_CODES_DDL = (
-    "user_id bigint, part bigint, n_parts bigint, block bigint, "
-    "classes array<double>, labels binary, n_movies array<bigint>"
-)
 # A label takes one byte, or four if the user has more classes than a byte can number.
 _LABEL_BYTES = "if(size(classes) <= 256, 1, 4)"
 
 
-def lay_out(vectors: MovieVectors, n_blocks: int) -> DataFrame:
-    """The distinct vectors, each with its ``block``, its ``slot``, and the ``n_movies`` that share it."""
-    return (
-        vectors.rows.groupBy("features")
-        .agg(F.count("*").alias("n_movies"))
-        .withColumn("vector_hash", F.xxhash64("features"))
-        .withColumn("block", F.pmod(F.xxhash64("vector_hash"), F.lit(n_blocks)))
-        .withColumn("slot", F.row_number().over(Window.partitionBy("block").orderBy("features")) - 1)
+def lay_out(vectors: MovieVectors) -> tuple[DataFrame, int]:
+    """The distinct vectors, each with ``block``, ``slot`` and the ``n_movies`` that share it; and the block count.
+
+    Blocks follow the order of the features, so that a forest finds few differences within one.
+    """
+    distinct = vectors.rows.groupBy("features").agg(F.count("*").alias("n_movies"))
+    numbered, count = number_rows(distinct.withColumn("text", F.to_json("features")), ["text"], "number")
+    layout = numbered.selectExpr(
+        "features",
+        "n_movies",
+        "xxhash64(features) as vector_hash",
+        f"number div {VECTORS_PER_BLOCK} as block",
+        f"int(number % {VECTORS_PER_BLOCK}) as slot",
     )
+    return layout, max(1, math.ceil(count / VECTORS_PER_BLOCK))
 
 
 def predict_blocks(trees: DataFrame, layout: DataFrame, n_blocks: int, n_ratings: int) -> DataFrame:
@@ -62,16 +65,17 @@ def predict_blocks(trees: DataFrame, layout: DataFrame, n_blocks: int, n_ratings
     n_tasks = 3 * task_count(trees.sparkSession)
     n_groups = max(math.ceil(n_ratings / RATINGS_PER_GROUP), math.ceil(n_tasks / n_blocks))
 
-    def every(count: int):
+    def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
-    def tiles(rows: DataFrame):
+    def tiles(rows: DataFrame) -> GroupedData:
         task = F.pmod(F.col("block") * n_groups + F.col("group"), F.lit(n_tasks)).cast("int")
         return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "group", "block")
 
     group = F.pmod(F.xxhash64("user_id", "part"), F.lit(n_groups))
     forests = tiles(trees.withColumn("group", group).withColumn("block", every(n_blocks)))
-    return forests.cogroup(tiles(layout.withColumn("group", every(n_groups)))).applyInArrow(_predict_tile, _CODES_DDL)
+    blocks = tiles(layout.withColumn("group", every(n_groups)))
+    return forests.cogroup(blocks).applyInArrow(_predict_tile, from_arrow_schema(_CODES_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -142,7 +146,7 @@ def _predict_tile(trees: pa.Table, block: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, _CODES_SCHEMA)
 
 
-def _winners(shards: list, movies: Movies) -> np.ndarray:
+def _winners(shards: list[Forest], movies: Movies) -> np.ndarray:
     """Each movie's class with the most votes from all shards of a forest."""
     if shards[0].n_classes == 1:
         return np.zeros(movies.count, np.int64)

@@ -124,8 +124,10 @@ class Search:
         )
 
 
-def rank_in_tier(tier: int) -> Column:
+def rank_by(score: Column) -> Column:
     """A hit's rank within its request, for rows of ``Search.signals``. The cut bounds the window."""
-    if tier == 1:
-        return F.col("text_rank")
-    return F.row_number().over(Window.partitionBy("request_id").orderBy(*best_first(blend(*SIGNALS[tier]), "movie_id")))
+    return F.row_number().over(Window.partitionBy("request_id").orderBy(*best_first(score, "movie_id")))
+
+
+def rank_in_tier(tier: int) -> Column:
+    return F.col("text_rank") if tier == 1 else rank_by(blend(*SIGNALS[tier]))

@@ -36,7 +36,8 @@ def answerable(requests: DataFrame, tier: int) -> DataFrame:
 
 def invalid(requests: DataFrame) -> DataFrame:
     """The requests that cannot be personalised, as received, with the ``reason``."""
-    return requests.where("user_id is null").drop("words", "query_key", "user_id").withColumn("reason", F.lit("bad_user"))
+    received = requests.where("user_id is null").drop("words", "query_key", "user_id")
+    return received.withColumn("reason", F.lit("bad_user"))
 
 
 def single_request(spark: SparkSession, query: str, user_id: int | None = None) -> DataFrame:

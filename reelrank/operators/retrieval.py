@@ -17,20 +17,19 @@ and are scored under two anchors of their own.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.probing import best_documents, count_documents
 from reelrank.functions.scoring import Bm25, bm25_idf
 from reelrank.functions.text import digest
 from reelrank.operators.index import TextIndex
-from reelrank.operators.skew import fan_out, having_key, hot_keys, join_side, top_k
+from reelrank.operators.skew import fan_out, having_key, join_side, top_k
+from reelrank.operators.tiles import Tiling
 from reelrank.session import concurrently, task_count
-from reelrank.sources.scratch import materialize, ship_package
+from reelrank.sources.scratch import materialize
 
 MAX_HITS = 1000
 # HyperLogLog precision: 2^14 registers give a standard error of 0.8%.
@@ -42,16 +41,8 @@ _LONG_DOCUMENTS = "<long documents>"
 # The hit lists of this many cells are merged at a time.
 _MERGE_WIDTH = 64
 
-
-@dataclass(frozen=True)
-class Tiling:
-    """How the scoring is divided among tasks. These values affect speed and memory, never a result."""
-
-    short_query_terms: int = 12
-    short_document_terms: int = 32
-    documents_per_cell: int = 65_536
-    postings_per_cell: int = 4_000_000
-    probes_per_cell: int = 2048
+_HIT_LISTS = "probe_key binary, hits array<struct<place: double, id: bigint, score: double>>"
+_COUNTS = "probe_key binary, n_documents bigint, n_matches bigint"
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -97,38 +88,32 @@ class Matcher:
     """A batch of ``(query_key, words)`` queries, prepared against one index."""
 
     def __init__(self, index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()):
-        self._index, self._bm25, self._tiling, self._spark = index, bm25, tiling, queries.sparkSession
-        ship_package(self._spark)
+        self._index, self._bm25, self._tiling = index, bm25, tiling
+        self._n_tasks = task_count(queries.sparkSession)
         long_documents = index.documents.where(F.col("dl") > tiling.short_document_terms)
-        self._uses, self._long_document_totals = concurrently(
-            self._spark,
+        self._query_probes, long_totals = concurrently(
+            queries.sparkSession,
             lambda: materialize(self._probes_of(queries)),
             long_documents.selectExpr("count(*)", "nvl(sum(dl), 0)").first,
         )
+        self._salts = {
+            _LONG_QUERIES: tiling.salts_for(index.totals.n_docs, index.totals.sum_df, self._n_tasks),
+            _LONG_DOCUMENTS: tiling.salts_for(*long_totals, self._n_tasks),
+        }
 
     def top_hits(self, size: int = MAX_HITS, priors: DataFrame | None = None) -> DataFrame:
         """Each query's best ``size`` matches as ``(query_key, key, bm25_score, rank)``.
 
-        ``priors`` is an optional ``(key, prior)`` table whose values are added to the score for ranking.
-        Hit lists travel as arrays of at most ``size`` entries, and become rows only once they are with their query.
+        ``priors`` is an optional ``(key, prior)`` table whose values are added to the score for ranking. Hit lists
+        travel as arrays of at most ``size`` entries, and become rows only once they are with their query.
         """
-        lists = self._score_cells(
-            self._uses,
-            self._documents(priors),
-            lambda documents, probes: best_documents(documents, probes, size),
-            "probe_key binary, hits array<struct<place: double, id: bigint, score: double>>",
-        )
-        n_cells = self._n_cells(self._index.totals.n_docs, self._index.totals.sum_df)
-        while n_cells > 1:
-            n_cells = math.ceil(n_cells / _MERGE_WIDTH)
-            lists = lists.groupBy("probe_key", F.expr(f"pmod(xxhash64(get(hits, 0)), {n_cells}) as cell")).agg(
-                F.expr(f"slice(sort_array(flatten(collect_list(hits))), 1, {size}) as hits")
-            )
         key = self._index.key
+        lists = self._score(self._query_probes, priors, partial(best_documents, size=size), _HIT_LISTS)
+        askers = self._query_probes.select("query_key", "probe_key")
         candidates = (
-            fan_out(self._uses.select("query_key", "probe_key"), lists, "probe_key", asker_id="query_key")
-            .repartition(task_count(self._spark), "query_key")
-            .selectExpr("query_key", f"inline(hits) as (place, `{key}`, score)")
+            fan_out(askers, _merge_lists(lists, max(self._salts.values()), size), "probe_key", asker_id="query_key")
+            .repartition(self._n_tasks, "query_key")
+            .select("query_key", F.inline("hits").alias("place", key, "score"))
             .groupBy("query_key", key)
             .agg(F.min("place").alias("place"), F.max("score").alias("bm25_score"))
         )
@@ -137,105 +122,77 @@ class Matcher:
     def hit_counts(self) -> DataFrame:
         """The exact ``total_hits`` of each query that has any.
 
-        Under a term's anchor, only documents without any of the probe's earlier terms are counted.
+        So that no document counts twice, a term's anchor counts only those without the probe's earlier terms.
         """
-        is_whole = f"anchor in ('{_LONG_QUERIES}', '{_LONG_DOCUMENTS}')"
-        earlier = {name: F.expr(f"slice({name}, 1, size({name}) - if({is_whole}, 0, 1))") for name in ("terms", "weights")}
-        counts = self._score_cells(
-            self._uses.withColumns(earlier),
-            self._documents(),
-            count_documents,
-            "probe_key binary, n_documents bigint, n_matches bigint",
+        n_earlier = F.size("terms") - F.when(F.col("whole"), 0).otherwise(1)
+        earlier = self._query_probes.withColumns({name: F.slice(name, 1, n_earlier) for name in ("terms", "weights")})
+        counts = (
+            self._score(earlier, None, count_documents, _COUNTS)
+            .groupBy("probe_key")
+            .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_matches").alias("n_matches"))
         )
-        totals = counts.groupBy("probe_key").agg(*(F.sum(name).alias(name) for name in ("n_documents", "n_matches")))
         return (
-            self._uses.join(join_side(totals), "probe_key")
+            self._query_probes.join(join_side(counts), "probe_key")
             .groupBy("query_key")
-            .agg(F.expr(f"sum(if({is_whole}, n_matches, n_documents - n_matches)) as total_hits"))
+            .agg(F.expr("sum(if(whole, n_matches, n_documents - n_matches)) as total_hits"))
         )
 
     def _probes_of(self, queries: DataFrame) -> DataFrame:
-        """``(query_key, anchor, df, terms, weights, probe_key)`` for every probe of every query."""
-        probes = f"""
-            if(size(entries) > {self._tiling.short_query_terms},
-               {_whole(_LONG_QUERIES)}, concat({_LEADING_RUNS}, {_whole(_LONG_DOCUMENTS)}))"""
+        """One row per query and probe. Exactly one probe of each query is ``whole``."""
+        runs = f"""
+            case when size(entries) > {self._tiling.short_query_terms} then {_whole_run(_LONG_QUERIES)}
+                 else concat({_LEADING_RUNS}, {_whole_run(_LONG_DOCUMENTS)}) end"""
         terms = weighted_terms(self._index, queries).groupBy("query_key").agg(_commonest_first("weight"))
-        return _cut_runs(terms, probes, "weights").withColumn(
-            "probe_key", digest(F.expr("to_json(struct(anchor, terms, weights))"))
-        )
+        probe_key = digest(F.to_json(F.struct("anchor", "terms", "weights")))
+        return _cut_runs(terms, runs, "weights").withColumn("probe_key", probe_key)
 
-    def _documents(self, priors: DataFrame | None = None) -> DataFrame:
-        """``(id, prior, anchor, df, terms, impacts)``: each document's searched terms, once per anchor it has."""
+    def _documents(self, priors: DataFrame | None) -> DataFrame:
+        """Each document's searched ``terms`` and their ``impacts``, once for each anchor that it falls under."""
         index = self._index
-        searched = self._uses.where("df is null").selectExpr(
+        searched = self._query_probes.where("whole").selectExpr(
             "inline(arrays_zip(terms, dfs)) as (term, df)", f"anchor = '{_LONG_QUERIES}' as for_long_queries"
         )
         documents = (
             index.postings.join(join_side(searched.distinct()), "term")
             .withColumn("impact", self._bm25.impact(index.totals.avgdl))
-            .repartition(task_count(self._spark), index.key)
+            .repartition(self._n_tasks, index.key)
             .groupBy(index.key, "for_long_queries")
             .agg(_commonest_first("impact"))
         )
-        documents = documents.withColumn("prior", F.lit(0.0)) if priors is None else documents.join(priors, index.key, "left")
-        anchors = f"""
-            case when for_long_queries then {_whole(_LONG_QUERIES)}
-                 when size(entries) > {self._tiling.short_document_terms} then {_whole(_LONG_DOCUMENTS)}
+        if priors is None:
+            documents = documents.withColumn("prior", F.lit(0.0))
+        else:
+            documents = documents.join(priors, index.key, "left").fillna({"prior": 0.0})
+        runs = f"""
+            case when for_long_queries then {_whole_run(_LONG_QUERIES)}
+                 when size(entries) > {self._tiling.short_document_terms} then {_whole_run(_LONG_DOCUMENTS)}
                  else {_LEADING_RUNS} end"""
-        return _cut_runs(documents, anchors, "impacts").selectExpr(
-            f"`{index.key}` as id", "nvl(prior, 0) as prior", "anchor", "df", "terms", "impacts"
-        )
-
-    def _score_cells(
-        self, uses: DataFrame, documents: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Bring each anchor's documents and distinct probes together, and apply ``score`` to them.
+        return _cut_runs(documents, runs, "impacts").withColumnRenamed(index.key, "id")
 
-        An anchor with many of either is divided into *cells* of bounded size, by a salt on each side. Small cells
-        share a *tile*, the unit that a task loads; large ones have their own.
-        """
-        totals, tiling, n_tasks = self._index.totals, self._tiling, task_count(self._spark)
-        probes = uses.drop("query_key", "dfs").distinct()
-        crowded = hot_keys(probes, "anchor", tiling.probes_per_cell)
-        probe_salts = "nvl(n_salts, 1)"
+    def _score(self, probes: DataFrame, priors: DataFrame | None, score, schema: str) -> DataFrame:
+        """Apply ``score`` to each distinct probe, once for every cell of its anchor's documents."""
         document_salts = f"""
-            case anchor when '{_LONG_QUERIES}' then {self._n_cells(totals.n_docs, totals.sum_df)}
-                        when '{_LONG_DOCUMENTS}' then {self._n_cells(*self._long_document_totals)}
-                        else ceil(df / {tiling.documents_per_cell}) end"""
-        shared_tiles = max(4 * n_tasks, math.ceil(totals.sum_df / tiling.documents_per_cell))
-        is_small = f"n_salts is null and df <= {tiling.documents_per_cell}"
-
-        def tiles(rows: DataFrame, document_salt: str, probe_salt: str):
-            return (
-                rows.join(crowded, "anchor", "left")
-                .selectExpr("*", f"{document_salt} as document_salt", f"{probe_salt} as probe_salt")
-                .selectExpr(
-                    "* except (anchor, df, n_salts, document_salt, probe_salt)",
-                    "concat_ws(' ', anchor, document_salt, probe_salt) as cell",
-                    f"if({is_small}, pmod(xxhash64(anchor), {shared_tiles}), xxhash64(cell)) as tile",
-                )
-                .repartition(n_tasks, "tile")
-                .groupBy("tile")
-            )
-
-        document_tiles = tiles(documents, f"pmod(xxhash64(id), {document_salts})", _every(probe_salts))
-        probe_tiles = tiles(probes, _every(document_salts), f"pmod(xxhash64(probe_key), {probe_salts})")
-        return document_tiles.cogroup(probe_tiles).applyInArrow(score, schema)
-
-    def _n_cells(self, n_documents: int, n_postings: int) -> int:
-        tiling = self._tiling
-        return math.ceil(max(1, n_documents / tiling.documents_per_cell, n_postings / tiling.postings_per_cell))
+            case anchor when '{_LONG_QUERIES}' then {self._salts[_LONG_QUERIES]}
+                        when '{_LONG_DOCUMENTS}' then {self._salts[_LONG_DOCUMENTS]}
+                        else ceil(element_at(dfs, -1) / {self._tiling.documents_per_cell}) end as document_salts"""
+        return self._tiling.apply(
+            self._documents(priors).selectExpr("anchor", document_salts, "id", "prior", "terms", "impacts"),
+            probes.selectExpr("anchor", document_salts, "probe_key", "terms", "weights").distinct(),
+            self._index.totals.sum_df,
+            score,
+            schema,
+        )
 
 
-# Lists of ``(anchor, df, length)`` that say which leading runs of a text's ``entries`` are wanted.
-_LEADING_RUNS = "transform(entries, (entry, at) -> struct(entry.term as anchor, entry.df as df, at + 1 as length))"
+# SQL for lists of ``(anchor, whole, length)``, which say what leading runs of a text's ``entries`` to cut.
+_LEADING_RUNS = "transform(entries, (entry, at) -> struct(entry.term as anchor, false as whole, at + 1 as length))"
 
 
-def _whole(anchor: str) -> str:
-    return f"array(struct('{anchor}' as anchor, bigint(null) as df, size(entries) as length))"
+def _whole_run(anchor: str) -> str:
+    return f"array(struct('{anchor}' as anchor, true as whole, size(entries) as length))"
 
 
-def _commonest_first(value: str):
+def _commonest_first(value: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct(df, term, {value} as value)), false) as entries")
 
 
@@ -248,5 +205,10 @@ def _cut_runs(texts: DataFrame, runs: str, values: str) -> DataFrame:
     )
 
 
-def _every(count: str) -> str:
-    return f"explode(sequence(0L, {count} - 1))"
+def _merge_lists(lists: DataFrame, n_cells: int, size: int) -> DataFrame:
+    """Reduce a probe's lists from up to ``n_cells`` cells to one, in as many steps as keep each group small."""
+    while n_cells > 1:
+        n_cells = math.ceil(n_cells / _MERGE_WIDTH)
+        merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, size)
+        lists = lists.groupBy("probe_key", F.pmod(F.xxhash64(F.get("hits", 0)), n_cells)).agg(merged.alias("hits"))
+    return lists.select("probe_key", "hits")

@@ -9,7 +9,6 @@ Asking for an artefact builds it, after its inputs, unless the stored one was ma
 A stopped build therefore resumes with the first artefact that it had not finished.
 """
 
-import math
 from collections.abc import Callable
 from functools import cached_property
 from threading import Lock
@@ -25,7 +24,7 @@ from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.index import TextIndex, write_index
 from reelrank.operators.kmeans import N_CLUSTERS, N_STARTS, SEED, KMeans, centroid_table, distances_to, nearest_cluster
 from reelrank.operators.matrix import TasteSpace, residual_vectors, taste_dimensions
-from reelrank.operators.prediction_lists import MOVIES_PER_BLOCK, lay_out, predict_blocks
+from reelrank.operators.prediction_lists import lay_out, predict_blocks
 from reelrank.operators.ratings import N_MOST_RATED, PAIR, current_ratings, genre_means, movie_means
 from reelrank.operators.requests import parse_requests
 from reelrank.operators.skew import having_key
@@ -157,7 +156,8 @@ class Build:
                 "user_id", nearest_cluster(run.placing).alias("cluster_id"), distances_to(run.centroids).alias("gaps")
             )
             assignment = placed.selectExpr("user_id", "cluster_id", "gaps[cluster_id] as sq_distance")
-            store.write_all({"user_clusters": assignment, "centroids": centroid_table(run.centroids, self.space.dimensions)})
+            centroids = centroid_table(run.centroids, self.space.dimensions)
+            store.write_all({"user_clusters": assignment, "centroids": centroids})
 
         return self.ensure("user_clusters", [self.space_store.version, "fitted", k, seed, n_starts], write)
 
@@ -175,7 +175,8 @@ class Build:
         def write(store: Store):
             store.link(self.means_store, "ratings", "movie_means")
             assignment = clusters.read("user_clusters").selectExpr("user_id", "int(cluster_id) as cluster_id")
-            store.write_all({"user_clusters": assignment, "cluster_means": cluster_means(store.read("ratings"), assignment)})
+            means = cluster_means(store.read("ratings"), assignment)
+            store.write_all({"user_clusters": assignment, "cluster_means": means})
 
         return self.ensure("filled_ratings", [self.means_store.version, clusters.folder, clusters.version], write)
 
@@ -222,7 +223,7 @@ class Build:
 
     def forests_store_for(self, artefact: str, users: DataFrame, *users_from: str) -> Store:
         """Stored forests for just the ``users`` that come from the input tables ``users_from``."""
-        inputs = [self.catalog_version, self.ratings_store.version, *map(self.stamp, users_from)]
+        inputs = [*self.training_inputs, *map(self.stamp, users_from)]
         return self.ensure(artefact, inputs, lambda store: self.forests_of(users).write(store))
 
     def forests_store(self, settings: ForestSettings = ForestSettings(), n_waves: int | None = None) -> Store:
@@ -247,9 +248,9 @@ class Build:
         def write(store: Store):
             model, progress = UserForests.load(forests), store.progress(forests.version)
             if not progress.has("layout"):
-                n_blocks = max(1, math.ceil(model.vectors.rows.count() / MOVIES_PER_BLOCK))
-                layout = progress.write("layout", lay_out(model.vectors, n_blocks))
-                progress.write("slots", model.vectors.rows.join(layout, "features").drop("features", "n_movies"))
+                layout, n_blocks = lay_out(model.vectors)
+                slots = model.vectors.rows.join(layout, "features").drop("features", "n_movies")
+                progress.write_all({"layout": layout, "slots": slots})
                 progress.commit(n_blocks=n_blocks)
 
             def predict(in_wave: Column, n_ratings: int) -> DataFrame:

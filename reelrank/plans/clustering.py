@@ -57,7 +57,7 @@ def cluster_centroids(spark: SparkSession, data_dir: str, output: str | None = N
     """Each cluster's typical rating of each dimension, and how many members really rated it."""
     build = Build(spark, data_dir, output)
     members = build.space.vectors.join(build.assignment, "user_id")
-    raters = members.select("cluster_id", F.explode("cells.position").alias("position")).groupBy("cluster_id", "position")
+    raters = members.selectExpr("cluster_id", "explode(cells.position) as position").groupBy("cluster_id", "position")
     return (
         centroid_table(KMeans(build.space).start_from(build.assignment).centroids, build.space.dimensions)
         .join(raters.count(), ["cluster_id", "position"], "left")
@@ -95,7 +95,11 @@ def cluster_genre_tastes(spark: SparkSession, data_dir: str, output: str | None
         build.ratings.join(build.assignment, "user_id")
         .join(movie_genres(build.movies), "movie_id")
         .groupBy("cluster_id", "genre")
-        .agg(F.count("*").alias("n_ratings"), F.count_distinct("user_id").alias("n_users"), F.sum("rating").alias("total"))
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.sum("rating").alias("total"),
+        )
         .withColumn("avg_rating", F.col("total") / F.col("n_ratings"))
         .withColumn("overall_rating", F.sum("total").over(of_genre) / F.sum("n_ratings").over(of_genre))
         .drop("total")

@@ -1,14 +1,13 @@
 """The text operators applied to long documents instead of titles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
 from reelrank.operators.features import tfidf
 from reelrank.operators.index import TextIndex
 from reelrank.operators.requests import with_query
 from reelrank.operators.retrieval import MAX_HITS, Matcher
-from reelrank.operators.skew import top_k
+from reelrank.operators.skew import fan_out, top_k
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import read_table
@@ -18,8 +17,8 @@ def document_search(spark: SparkSession, data_dir: str, size: int = MAX_HITS) ->
     """The best ``size`` documents by BM25 for each passage in ``benchmark``."""
     passages = with_query(read_table(spark, data_dir, "benchmark"), "text").drop("text")
     index, queries = concurrently(spark, lambda: _index(spark, data_dir), lambda: materialize(passages))
-    hits = Matcher(index, queries).top_hits(size)
-    return hits.join(queries, "query_key").select("item_id", "doc_id", "rank", "bm25_score")
+    hits = materialize(Matcher(index, queries).top_hits(size))
+    return fan_out(queries, hits, "query_key", asker_id="item_id").select("item_id", "doc_id", "rank", "bm25_score")
 
 
 def document_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -14,8 +14,8 @@ scores AS (
     JOIN postings USING (term) JOIN terms USING (term), corpus
     GROUP BY ALL
 )
-SELECT item_id, doc_id, row_number() OVER (PARTITION BY item_id ORDER BY round(bm25_score, 6) DESC, doc_id)::INT AS rank,
-    bm25_score
+SELECT item_id, doc_id,
+    row_number() OVER (PARTITION BY item_id ORDER BY round(bm25_score, 6) DESC, doc_id)::INT AS rank, bm25_score
 FROM scores QUALIFY rank <= 1000
 """
 

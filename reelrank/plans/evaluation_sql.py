@@ -35,3 +35,21 @@ SELECT request_id, count(*) FILTER (gain > 0) AS n_judged,
     {dcg("clustered_rank")} / {dcg("ideal_rank")} AS ndcg_clustered
 FROM gains GROUP BY request_id HAVING n_judged > 0
 """
+
+QUALITY_BY_TEXT_WEIGHT = f"""
+WITH {CLUSTERED_SEARCH}, {LATER},
+weights AS (SELECT unnest([0.25, 0.5, 1, 2, 4])::DOUBLE AS text_weight),
+gains AS (
+    SELECT request_id, text_weight, greatest(coalesce(actual, 0), 0) AS gain,
+        text_weight * bm25_score + coalesce(avg_rating, 0) + coalesce(user_rating_after_clustering, 0) AS score,
+        row_number() OVER (PARTITION BY request_id, text_weight ORDER BY round(score, 6) DESC, movie_id) AS place,
+        row_number() OVER (PARTITION BY request_id, text_weight ORDER BY gain DESC) AS ideal_place
+    FROM tier_3 LEFT JOIN later USING (user_id, movie_id), weights
+),
+scores AS (
+    SELECT text_weight, {dcg("place")} / {dcg("ideal_place")} AS ndcg
+    FROM gains WHERE gain > 0 GROUP BY request_id, text_weight
+)
+SELECT text_weight, count(ndcg) AS n_requests, avg(ndcg) AS mean_ndcg
+FROM weights LEFT JOIN scores USING (text_weight) GROUP BY text_weight
+"""

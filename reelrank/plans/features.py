@@ -46,12 +46,12 @@ def tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
     return (
         cells.unionByName(index.documents.select("movie_id"), allowMissingColumns=True)
         .groupBy("movie_id")
-        .agg(F.expr("sort_array(collect_list(cell)) as cells"), F.expr("nvl(sum(cell.weight - fill_value), 0) as shift"))
+        .agg(F.expr("sort_array(collect_list(cell)) as cells"), F.expr("sum(cell.weight - fill_value) as shift"))
         .select(
             "movie_id",
             F.col("cells.position").alias("positions"),
             F.col("cells.weight").alias("weights"),
-            (all_fills + F.col("shift")).alias("filled_sum"),
+            (all_fills + F.zeroifnull("shift")).alias("filled_sum"),
         )
     )
 

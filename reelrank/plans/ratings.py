@@ -1,6 +1,6 @@
 """Jobs that clean, merge, summarise and split the ratings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import is_finite
@@ -102,18 +102,19 @@ def ratings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("rated").alias("rated"), F.max("listed").alias("listed"))
     )
 
-    def figures(rows: DataFrame, *aggregates: str):
+    def figures(rows: DataFrame, *aggregates: str) -> Column:
         return rows.selectExpr(f"struct({', '.join(aggregates)})").scalar()
 
     of_pairs = figures(
         pairs, "count(*) n_pairs", "count_if(repeated) n_repeated_pairs", "count_if(conflicting) n_conflicting_pairs"
     )
+    of_users = figures(pairs, "count(distinct user_id) n_users")
     of_movies = figures(
         movies, "count_if(rated) n_movies", "count_if(not listed) n_uncatalogued", "count_if(not rated) n_unrated"
     )
     return (
         history.agg(F.count("*").alias("n_rows"), F.count_if(~is_finite(F.col("rating"))).alias("n_unusable"))
-        .withColumns({"pairs": of_pairs, "users": figures(pairs, "count(distinct user_id) n_users"), "movies": of_movies})
+        .withColumns({"pairs": of_pairs, "users": of_users, "movies": of_movies})
         .select("n_rows", "n_unusable", "pairs.*", "users.*", "movies.*")
         .withColumn("n_empty_cells", F.col("n_users") * F.col("n_movies") - F.col("n_pairs"))
     )
@@ -138,11 +139,12 @@ def approx_matrix_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     count in every year. The window holds one row per year.
     """
     counted = {"users": F.col("user_id"), "movies": F.col("movie_id"), "pairs": F.xxhash64(*PAIR)}
+    sketches = [F.theta_sketch_agg(key, YEAR_SKETCH_BITS).alias(name) for name, key in counted.items()]
     so_far = Window.orderBy("rating_year")
     return (
         usable(read_table(spark, data_dir, "ratings"))
         .groupBy(F.year("rated_at").alias("rating_year"))
-        .agg(F.count("*").alias("rows"), *(F.theta_sketch_agg(key, YEAR_SKETCH_BITS).alias(name) for name, key in counted.items()))
+        .agg(F.count("*").alias("rows"), *sketches)
         .select(
             "rating_year",
             F.sum("rows").over(so_far).alias("n_rows"),

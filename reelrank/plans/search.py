@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.scoring import Bm25, best_first, blend
-from reelrank.operators.forests import UserForests
+from reelrank.functions.scoring import Bm25
 from reelrank.operators.index import TextIndex
 from reelrank.operators.ranking import Search, Tastes
-from reelrank.operators.ratings import PAIR
 from reelrank.operators.requests import answerable, invalid, single_request, user_id_from, valid
-from reelrank.operators.retrieval import Matcher, term_scores, weighted_terms
-from reelrank.operators.skew import having_key, top_k
+from reelrank.operators.retrieval import Matcher, term_scores
+from reelrank.operators.skew import join_side
+from reelrank.operators.uncut import uncut_pages
 from reelrank.plans.build import Build, CsvBuild
 from reelrank.session import concurrently
-from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Workspace
 from reelrank.sources.tables import read_table
 
@@ -102,7 +100,11 @@ def answer_one(workspace: Workspace, query: str, user_id: int | None, tier: int)
 
 
 def bm25_all_matches(
-    spark: SparkSession, data_dir: str, query: str = "The VORMEL, vormel of Dracly (2023)", k1: float = 1.2, b: float = 0.75
+    spark: SparkSession,
+    data_dir: str,
+    query: str = "The VORMEL, vormel of Dracly (2023)",
+    k1: float = Bm25.k1,
+    b: float = Bm25.b,
 ) -> DataFrame:
     """Explain one query: what each of its words contributes to the score of every matching title."""
     request = single_request(spark, query)
@@ -117,49 +119,17 @@ def approx_top_hits(spark: SparkSession, data_dir: str, output: str | None = Non
     """Just the first page of every request. A short cut prunes so well that no hit has to be given up."""
     build = Build(spark, data_dir, output)
     index, requests = concurrently(spark, lambda: build.index, lambda: build.requests)
-    hits = Matcher(index, requests).top_hits(size)
+    hits = join_side(Matcher(index, requests).top_hits(size))
     return requests.join(hits, "query_key").select("request_id", "rank", "movie_id", "bm25_score")
 
 
-def search_rerank_uncut(spark: SparkSession, data_dir: str, output: str | None = None, size: int = PAGE_SIZE) -> DataFrame:
-    """Each request's tier 2 first page among all matches, flagging the titles that the cut at 1,000 loses.
-
-    A page can only hold matches that the user rated, or that lead by text score plus mean rating, which is
-    the same for all users. Each negative own rating can push one leader out, so as many more are fetched.
-    """
+def search_rerank_uncut(
+    spark: SparkSession, data_dir: str, output: str | None = None, size: int = PAGE_SIZE
+) -> DataFrame:
+    """Each request's tier 2 first page among all matches, flagging the titles that the cut at 1,000 loses."""
     build = Build(spark, data_dir, output)
-    index, requests, means = concurrently(spark, lambda: build.index, lambda: valid(build.requests), lambda: build.means)
-    askers, asker = requests.select("query_key", "user_id").distinct(), ["query_key", "user_id"]
-
-    def rated_matches() -> DataFrame:
-        ratings = having_key(build.ratings, askers, "user_id").join(means, "movie_id")
-        return materialize(
-            ratings.join(index.postings, "movie_id")
-            .join(askers.join(weighted_terms(index, requests), "query_key"), ["user_id", "term"])
-            .groupBy(*asker, "movie_id", "rating", "avg_rating")
-            .agg(F.sum(F.col("weight") * Bm25().impact(index.totals.avgdl)).alias("bm25_score"))
-        )
-
-    matcher, rated = concurrently(spark, lambda: Matcher(index, requests), rated_matches)
-
-    def leading_matches() -> DataFrame:
-        demoted = rated.where("rating < 0").groupBy(asker).count().agg(F.max("count")).first()[0] or 0
-        hits = matcher.top_hits(size + demoted, priors=means.selectExpr("movie_id", "avg_rating as prior"))
-        return materialize(hits.drop("rank").join(means.drop("n_ratings"), "movie_id", "left"))
-
-    leaders, within_cut = concurrently(
-        spark, leading_matches, lambda: materialize(matcher.top_hits().selectExpr("query_key", "movie_id", "true as kept"))
-    )
-    unrated = askers.join(leaders, "query_key").join(rated, [*PAIR, "query_key"], "left_anti")
-    scored = rated.unionByName(unrated, allowMissingColumns=True).withColumn(
-        "final_score", blend("bm25_score", "avg_rating", "rating")
-    )
-    return (
-        top_k(scored, asker, best_first("final_score", "movie_id"), size)
-        .join(within_cut, ["query_key", "movie_id"], "left")
-        .join(requests, asker)
-        .selectExpr("request_id", "movie_id", "rank", "bm25_score", "final_score", "kept is null as beyond_cut")
-    )
+    requests, _ = concurrently(spark, lambda: valid(build.requests), lambda: build.prepare(tier=2))
+    return uncut_pages(build.index, requests, Tastes.load(build.workspace, 2), size)
 
 
 def run_search(build: Build, tier: int) -> Search:

@@ -11,6 +11,7 @@ from reelrank.operators.index import TextIndex
 from reelrank.operators.ranking import SIGNALS, Tastes, rank_in_tier
 from reelrank.operators.requests import parse_requests, valid
 from reelrank.operators.retrieval import MAX_HITS, Matcher, estimate_hit_counts
+from reelrank.operators.skew import join_side
 from reelrank.plans.build import Build
 from reelrank.plans.search import PAGE_SIZE, run_search
 from reelrank.session import concurrently
@@ -33,7 +34,7 @@ def request_hit_counts(spark: SparkSession, data_dir: str, output: str | None =
     build = Build(spark, data_dir, output)
     index, requests = concurrently(spark, lambda: build.index, lambda: build.requests)
     return (
-        requests.join(Matcher(index, requests).hit_counts(), "query_key", "left")
+        requests.join(join_side(Matcher(index, requests).hit_counts()), "query_key", "left")
         .select("request_id", F.zeroifnull("total_hits").alias("total_hits"))
         .withColumn("returned_hits", F.least("total_hits", F.lit(MAX_HITS)))
     )
@@ -43,7 +44,7 @@ def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the matches of each request at a cost that does not depend on how common its words are."""
     build = Build(spark, data_dir)
     index, requests = concurrently(spark, lambda: TextIndex.of(build.movies), lambda: build.requests)
-    estimates = estimate_hit_counts(index, requests)
+    estimates = join_side(estimate_hit_counts(index, requests))
     return requests.join(estimates, "query_key", "left").select("request_id", "n_terms", "est_hits").fillna(0)
 
 
@@ -52,9 +53,9 @@ def unmatched_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = read_table(spark, data_dir, "movies").select(F.explode(tokens("title")).alias("term")).distinct()
     queries = parse_requests(read_table(spark, data_dir, "search_requests")).groupBy("query_key", "words").count()
     return (
-        queries.selectExpr("query_key", "count", "size(array_distinct(words)) as n_terms", "array_distinct(words) as terms")
-        .withColumn("term", F.explode("terms"))
-        .join(vocabulary, "term", "left_anti")
+        queries.selectExpr("query_key", "count", "array_distinct(words) as terms")
+        .selectExpr("query_key", "count", "size(terms) as n_terms", "explode(terms) as term")
+        .join(join_side(vocabulary), "term", "left_anti")
         .withColumn("empty", F.expr("count(*) over (partition by query_key) = n_terms"))
         .groupBy("term")
         .agg(F.sum("count").alias("n_requests"), F.expr("sum(if(empty, count, 0)) as n_empty_requests"))
@@ -91,7 +92,8 @@ def search_signal_coverage(spark: SparkSession, data_dir: str, output: str | Non
         "n_mean_only": "count(avg_rating) - count(user_rating_after_clustering)",
         "n_text_only": "count(*) - count(avg_rating)",
     }
-    counted = _signals(build, tier=3).groupBy("request_id").agg(*(F.expr(sql).alias(name) for name, sql in counts.items()))
+    aggregates = [F.expr(sql).alias(name) for name, sql in counts.items()]
+    counted = _signals(build, tier=3).groupBy("request_id").agg(*aggregates)
     return (
         valid(build.requests)
         .join(build.assignment, "user_id", "left")

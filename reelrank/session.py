@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from typing import Any
 
@@ -21,6 +22,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
+    # Lets Python tasks reuse the memory of NumPy's temporary arrays instead of mapping it anew each time.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(256 * 2**20),
 }
 
 
@@ -43,12 +47,12 @@ def task_count(spark: SparkSession) -> int:
     Adaptive execution sizes stages by input bytes, so it would merge such a stage into a few
     long tasks.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that one's stragglers overlap with another's work."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

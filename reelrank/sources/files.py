@@ -56,9 +56,15 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that lasts until the application ends."""
-    system, location = _locate(spark, f"{parent.rstrip('/')}/reelrank-{uuid4().hex}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that lasts until it is closed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._system, self._location = _locate(spark, f"{parent.rstrip('/')}/reelrank-{uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path = self._system.makeQualified(self._location).toString()
+
+    def close(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

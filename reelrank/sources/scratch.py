@@ -3,6 +3,9 @@
 import io
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -15,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A folder is only ever referred to once it is complete, so it needs no success marker.
 WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_SHORT_LIVED_FOLDER: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a local session may do without one."""
@@ -28,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent)
+    return files.TemporaryFolder(spark, parent).path
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -36,13 +41,25 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Discard on leaving what was materialized inside, so that an endless stream does not fill the storage."""
+    with closing(files.TemporaryFolder(spark, shared_folder(spark))) as folder:
+        outer = _SHORT_LIVED_FOLDER.set(folder.path)
+        try:
+            yield
+        finally:
+            _SHORT_LIVED_FOLDER.reset(outer)
+
+
 def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, by default into their own session.
 
     This cuts the lineage, and later joins are planned from the real size of the result.
     """
     spark = into or rows.sparkSession
-    path = scratch_path(spark)
+    folder = _SHORT_LIVED_FOLDER.get()
+    path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark)
     rows.write.options(**WITHOUT_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from reelrank.session import concurrently, expect_skew
 from reelrank.sources import files
-from reelrank.sources.scratch import WITHOUT_MARKER, scratch_path
+from reelrank.sources.scratch import WITHOUT_MARKER, materialize, scratch_path
 
 REMOVED = "_removed"
 # A patch is folded into its table once it exceeds this share of the table's bytes.
@@ -97,6 +97,7 @@ class Store:
         if remove is not None:
             patch = patch.unionByName(remove.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
         if "patch" in table:
+            patch = materialize(patch)
             patch = patch.unionByName(self._patch(table).join(patch.select(key), key, "left_anti"))
         self._tables[name] = table | {"patch": self._save(name, patch.sortWithinPartitions(order), {}), "key": key}
 

@@ -16,7 +16,7 @@ from reelrank.operators.clusters import cluster_means
 from reelrank.operators.kmeans import KMeans, nearest_cluster
 from reelrank.operators.matrix import residual_vectors
 from reelrank.operators.ratings import PAIR, movie_means, rating_changes, unusable, usable
-from reelrank.operators.skew import look_up
+from reelrank.operators.skew import having_key, look_up
 from reelrank.plans.build import Build
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize, ship_package
@@ -27,31 +27,22 @@ from reelrank.streaming.runner import Feed, consume
 def movie_means_stream(spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Keep the ratings and movie means that tier 2 is served from current."""
     build = Build(spark, data_dir, output)
-
-    def update(store: Store, events: DataFrame) -> None:
-        _merge_events(store, events, "movie_id", lambda ratings: store.upsert("movie_means", movie_means(ratings), ["movie_id"]))
-
+    update = partial(_merge_events, touched="movie_id", refreshes=[_refresh_movie_means])
     return consume(build, "rating_events", feed, build.means_store, update).read("movie_means")
 
 
-def cluster_means_stream(spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def cluster_means_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep all that tier 3 is served from current, with the clusters frozen. Returns the cluster means."""
     build = Build(spark, data_dir, output)
-
-    def update(store: Store, events: DataFrame) -> None:
-        assignment = store.read("user_clusters")
-        _merge_events(
-            store,
-            events,
-            "movie_id",
-            lambda ratings: store.upsert("movie_means", movie_means(ratings), ["movie_id"]),
-            lambda ratings: store.upsert("cluster_means", cluster_means(ratings, assignment), ["movie_id"]),
-        )
-
+    update = partial(_merge_events, touched="movie_id", refreshes=[_refresh_movie_means, _refresh_cluster_means])
     return consume(build, "rating_events", feed, build.filled_store(), update).read("cluster_means")
 
 
-def cluster_assign_stream(spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def cluster_assign_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Place every user who sends a rating at the nearest frozen centroid. Returns those users.
 
     The stored assignment, ``user_clusters`` in the artefact ``live_clusters``, keeps all other users too.
@@ -62,27 +53,21 @@ def cluster_assign_stream(spark: SparkSession, data_dir: str, output: str | None
     def freeze(store: Store) -> None:
         store.link(build.ratings_store, "ratings")
         store.link(build.space_store, "dimensions")
-        users = build.assignment.selectExpr("user_id", "int(null) as n_own", "cluster_id as old_cluster_id", "cluster_id")
+        users = build.assignment
+        untouched = users.selectExpr("user_id", "int(null) as n_own", "cluster_id as old_cluster_id", "cluster_id")
         run, _ = concurrently(
-            spark, lambda: KMeans(build.space).start_from(build.assignment), lambda: store.write("user_clusters", users)
+            spark, lambda: KMeans(build.space).start_from(users), lambda: store.write("user_clusters", untouched)
         )
         store.notes["centroids"] = run.centroids.to_lists()
 
-    def update(store: Store, events: DataFrame) -> None:
-        def place(ratings: DataFrame) -> None:
-            nearest = nearest_cluster(Centroids.from_lists(store.notes["centroids"]))
-            vectors = residual_vectors(ratings, store.read("dimensions"))
-            placed = materialize(vectors.select("user_id", F.size("cells").alias("n_own"), nearest.alias("cluster_id")))
-            known = store.read("user_clusters").select("user_id", "old_cluster_id")
-            store.upsert("user_clusters", look_up(placed, known, ["user_id"]), ["user_id"])
-
-        _merge_events(store, events, "user_id", place)
-
-    frozen = build.ensure("live_clusters", [build.repeatable_clusters().version], freeze)
+    frozen = build.ensure("live_clusters", [build.default_clusters().version], freeze)
+    update = partial(_merge_events, touched="user_id", refreshes=[_place_users])
     return consume(build, "rating_events", feed, frozen, update).read("user_clusters").where("n_own is not null")
 
 
-def _merge_events(store: Store, events: DataFrame, touched: str, *refreshes: Callable[[DataFrame], None]) -> None:
+def _merge_events(
+    store: Store, events: DataFrame, touched: str, refreshes: list[Callable[[Store, DataFrame], None]]
+) -> None:
     """Upsert a batch into the store's ratings, and give each refresh all ratings of the ``touched`` keys."""
     stored = store.read("ratings")
     changes, _ = concurrently(
@@ -90,8 +75,22 @@ def _merge_events(store: Store, events: DataFrame, touched: str, *refreshes: Cal
         lambda: materialize(rating_changes(stored, events).drop("old_rating")),
         lambda: store.append("quarantine", unusable(events)),
     )
-    affected = stored.join(usable(events).select(touched).distinct(), touched, "left_semi")
-    merged = affected.join(changes, PAIR, "left_anti").unionByName(changes)
-    concurrently(
-        store.spark, lambda: store.upsert("ratings", changes, PAIR), *(partial(refresh, merged) for refresh in refreshes)
-    )
+    merged = having_key(stored, usable(events), touched).join(changes, PAIR, "left_anti").unionByName(changes)
+    steps = [partial(refresh, store, merged) for refresh in refreshes]
+    concurrently(store.spark, lambda: store.upsert("ratings", changes, PAIR), *steps)
+
+
+def _refresh_movie_means(store: Store, ratings: DataFrame) -> None:
+    store.upsert("movie_means", movie_means(ratings), ["movie_id"])
+
+
+def _refresh_cluster_means(store: Store, ratings: DataFrame) -> None:
+    store.upsert("cluster_means", cluster_means(ratings, store.read("user_clusters")), ["movie_id"])
+
+
+def _place_users(store: Store, ratings: DataFrame) -> None:
+    nearest = nearest_cluster(Centroids.from_lists(store.notes["centroids"]))
+    vectors = residual_vectors(ratings, store.read("dimensions"))
+    placed = materialize(vectors.select("user_id", F.size("cells").alias("n_own"), nearest.alias("cluster_id")))
+    known = store.read("user_clusters").select("user_id", "old_cluster_id")
+    store.upsert("user_clusters", look_up(placed, known, ["user_id"]), ["user_id"])

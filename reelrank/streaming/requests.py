@@ -4,10 +4,12 @@ A request can come again at any time and none is ever too late, so no watermark
 the ids seen. That record is therefore a stored table, committed with the results, and not streaming state.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import tokens
+from reelrank.functions.text import length_of, tokens
 from reelrank.operators.index import TextIndex
 from reelrank.operators.ranking import Search, Tastes
 from reelrank.operators.requests import answerable, invalid, parse_requests
@@ -18,13 +20,8 @@ from reelrank.sources.store import Store
 from reelrank.sources.tables import SCHEMAS
 from reelrank.streaming.runner import Feed, consume
 
-_HEALTH = {
-    "n_requests": "true",
-    "n_invalid": "user_id is null",
-    "n_no_tokens": "user_id is not null and not has_words",
-    "n_no_match": "user_id is not null and has_words and matched is null",
-    "n_answered": "user_id is not null and matched",
-}
+_OUTCOMES = ("invalid", "no_tokens", "no_match", "answered")
+_COUNTS = ("n_requests", *(f"n_{outcome}" for outcome in _OUTCOMES))
 
 
 def search_stream(
@@ -48,44 +45,56 @@ def serve(build: Build, tier: int, feed: Feed) -> DataFrame:
             lambda: store.append("quarantine", invalid(requests).where(F.lit(tier > 1))),
         )
 
-    store = consume(build, "search_requests", feed, build.workspace.store(f"tier_{tier}_stream"), answer)
-    if not store.has("answers"):
-        answer(store, build.spark.createDataFrame([], SCHEMAS["search_requests"]))
-    return store.read("answers")
+    return _consume_requests(build, feed, f"tier_{tier}_stream", answer, "answers")
 
 
-def request_health_stream(spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def request_health_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep daily counts of the requests that are invalid, have no words, find nothing, or are answered."""
     build = Build(spark, data_dir, output)
     words = build.movies.select(F.explode(tokens("title")).alias("term")).distinct()
-    vocabulary = build.ensure("vocabulary", [build.catalog_version], lambda store: store.write("terms", words)).read("terms")
+    vocabulary = build.ensure("vocabulary", [build.catalog_version], lambda store: store.write("terms", words))
 
     def count(store: Store, batch: DataFrame) -> None:
-        requests = _log_new_requests(store, batch)
-        matched = (
-            requests.select("request_id", F.explode("words").alias("term"))
-            .join(vocabulary, "term")
-            .selectExpr("request_id", "true as matched")
-            .distinct()
-        )
-        outcomes = (
-            requests.join(matched, "request_id", "left")
-            .withColumn("has_words", F.expr("nvl(array_size(words), 0) > 0"))
-            .selectExpr("date(requested_at) as request_date", *(f"if({sql}, 1L, 0L) as {name}" for name, sql in _HEALTH.items()))
-        )
-        days = outcomes.union(store.read("daily_counts")).groupBy("request_date")
-        store.write("daily_counts", days.agg(*(F.sum(name).alias(name) for name in _HEALTH)))
-
-    store = build.workspace.store("request_health")
-    if not store.has("daily_counts"):
-        no_days = spark.range(0).selectExpr("date(null) as request_date", *(f"id as {name}" for name in _HEALTH))
-        store.write("daily_counts", no_days)
-        store.commit()
-    return consume(build, "search_requests", feed, store, count).read("daily_counts")
+        counts = _daily_counts(_log_new_requests(store, batch), vocabulary.read("terms"))
+        if store.has("daily_counts"):
+            days = counts.unionByName(store.read("daily_counts")).groupBy("request_date")
+            counts = days.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        store.write("daily_counts", counts)
+
+    return _consume_requests(build, feed, "request_health", count, "daily_counts")
+
+
+def _daily_counts(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    asked = requests.select("request_id", F.explode("words").alias("term"))
+    matched = asked.join(vocabulary, "term").selectExpr("request_id", "true as matched").distinct()
+    outcome = (
+        F.when(F.isnull("user_id"), "invalid")
+        .when(length_of("words") == 0, "no_tokens")
+        .when(F.isnull("matched"), "no_match")
+        .otherwise("answered")
+    )
+    return (
+        requests.join(matched, "request_id", "left")
+        .groupBy(F.to_date("requested_at").alias("request_date"))
+        .agg(F.count("*").alias("n_requests"), *(F.count_if(outcome == name).alias(f"n_{name}") for name in _OUTCOMES))
+    )
+
+
+def _consume_requests(
+    build: Build, feed: Feed, artefact: str, handle: Callable[[Store, DataFrame], None], result: str
+) -> DataFrame:
+    """The table ``result`` once the stream has ended; empty if no request ever came."""
+    store = consume(build, "search_requests", feed, build.workspace.store(artefact), handle)
+    if not store.has(result):
+        handle(store, build.spark.createDataFrame([], SCHEMAS["search_requests"]))
+    return store.read(result)
 
 
 def _log_new_requests(store: Store, batch: DataFrame) -> DataFrame:
     """Add the requests that no earlier batch held to the table ``requests``, and return them parsed."""
     if store.has("requests"):
-        batch = batch.join(narrowed(store.read("requests").select("request_id"), batch, ["request_id"]), "request_id", "left_anti")
+        seen = narrowed(store.read("requests").select("request_id"), batch, ["request_id"])
+        batch = batch.join(seen, "request_id", "left_anti")
     return store.append("requests", parse_requests(batch))

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from reelrank.plans.build import Build
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, short_lived_results
 from reelrank.sources.store import Store
 from reelrank.sources.tables import SCHEMAS
 
@@ -43,7 +43,8 @@ def consume(build: Build, table: str, feed: Feed, store: Store, handle: Callable
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         latest = Store(spark, store.folder)
         if batch_no > latest.notes[note]["last_batch"]:
-            handle(latest, materialize(batch, into=spark))
+            with short_lived_results(spark):
+                handle(latest, materialize(batch, into=spark))
             latest.commit(**{note: stream | {"last_batch": batch_no}})
 
     rows = (

@@ -1,15 +1,16 @@
 """The forest jobs: exact counts from SQL, the laws that any correct forest obeys, and held-out accuracy."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import forests as forest_operators
+from reelrank.operators import prediction_lists
 from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.prediction_lists import PredictionLists
-from reelrank.plans import build as build_module
 from reelrank.plans import evaluation, features, models, search
 from reelrank.plans.build import Build
 from reelrank.plans.evaluation_sql import dcg
@@ -267,9 +268,10 @@ def test_a_user_too_large_for_one_task_still_learns_a_planted_taste(spark, tmp_p
     assert sorted(tuples(forests.divided)) == [(1, 3), (2, 3)]
     wanted = build.movies.select(F.lit(1).cast("bigint").alias("user_id"), "movie_id")
     assert dict(tuples(forests.predict(wanted).drop("user_id"))) == taste
-    assert dict(tuples(forests.predict(wanted, decode=False).drop("user_id"))) == {movie: movie & 1 for movie in taste}
+    codes = replace(forests, decode=False).predict(wanted).drop("user_id")
+    assert dict(tuples(codes)) == {movie: movie & 1 for movie in taste}
 
-    monkeypatch.setattr(build_module, "MOVIES_PER_BLOCK", 200)
+    monkeypatch.setattr(prediction_lists, "VECTORS_PER_BLOCK", 20)
     lists = PredictionLists.load(build.predictions_store(store, n_waves=2))
     assert sorted(tuples(lists.of_user(1))) == list(taste.items())
     assert dict(tuples(lists.of_user(2)))[639] == 9.0

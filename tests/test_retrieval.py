@@ -10,7 +10,8 @@ from reelrank.functions.scoring import Bm25
 from reelrank.operators import retrieval
 from reelrank.operators.index import TextIndex
 from reelrank.operators.requests import with_query
-from reelrank.operators.retrieval import Matcher, Tiling
+from reelrank.operators.retrieval import Matcher
+from reelrank.operators.tiles import Tiling
 from reelrank.sources.scratch import materialize
 from tests.support import tuples
 

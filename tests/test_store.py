@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from reelrank.sources.scratch import materialize, shared_folder
+from reelrank.session import concurrently
+from reelrank.sources.scratch import materialize, shared_folder, short_lived_results
 from reelrank.sources.store import NotBuiltError, Store, Workspace
 from tests.support import tuples
 
@@ -91,6 +92,16 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_short_lived_results_are_discarded_and_others_kept(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_results(spark):
+        (brief,) = concurrently(spark, lambda: materialize(spark.range(1, numPartitions=1)))
+        file = Path.from_uri(brief.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
