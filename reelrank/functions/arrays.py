@@ -1,22 +1,25 @@
 """Helpers for lists of uneven length that lie back to back in one NumPy array, as Arrow keeps them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list begins."""
-    return np.cumsum(lengths) - lengths
+    return lengths.cumsum() - lengths
 
 
 def owners(lengths: np.ndarray) -> np.ndarray:
     """For each element, the number of its list."""
-    return np.repeat(np.arange(len(lengths)), lengths)
+    return np.arange(len(lengths)).repeat(lengths)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``range(start, start + length)`` over all pairs."""
-    return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())
+    shifts = (starts - starts_of(lengths)).repeat(lengths)
+    return shifts + np.arange(len(shifts))
 
 
 def opens_run(*columns: np.ndarray) -> np.ndarray:
@@ -36,3 +39,20 @@ def unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def nest(lengths: np.ndarray, elements: np.ndarray | pa.Array) -> pa.ListArray:
     """The inverse of ``unnest``."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), elements)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut batches that are sorted by ``key`` anew, between groups only. Each comes with its rows' group numbers."""
+
+    def numbered(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        return batch, opens_run(*(batch[name].to_numpy() for name in key)).cumsum() - 1
+
+    pending = []
+    for batch, group in map(numbered, filter(len, batches)):
+        last = group.searchsorted(group[-1])
+        if last:
+            yield numbered(pa.concat_batches([*pending, batch.slice(0, last)]))
+            pending = []
+        pending.append(batch.slice(last))
+    if pending:
+        yield numbered(pa.concat_batches(pending))

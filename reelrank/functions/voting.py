@@ -15,7 +15,9 @@ MAX_TREES = 255
 # From this many movies on, it pays to merge those that a forest's tests cannot tell apart.
 _MERGE_FROM = 1024
 # Movies are routed in slices of at most this many nodes times movies, which bounds the memory.
-_MAX_BITS = 2**26
+_MAX_BITS = 2**28
+# With more mixed leaves per tree than this, listing their few movies beats a matrix product.
+_MANY_MIXED_LEAVES = 32
 
 
 class Forest(NamedTuple):
@@ -26,31 +28,26 @@ class Forest(NamedTuple):
     nodes: np.ndarray
     mixes: np.ndarray
 
-    def levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each level's nodes, and the tree that each of them belongs to."""
-        tree, start = np.arange(self.n_trees), 0
-        while len(tree):
-            nodes = self.nodes[start : start + len(tree)]
-            yield nodes, tree
-            parents = tree[nodes >= 0]
-            tree, start = np.concatenate([parents, parents]), start + len(nodes)
-
 
 class Movies:
-    """Sparse feature vectors, arranged by feature."""
+    """Sparse feature vectors, kept by feature as spans of neighbouring movies that share a value."""
 
     def __init__(self, n_cells: np.ndarray, feature: np.ndarray, value: np.ndarray):
         order = feature.argsort(kind="stable")
+        movie, feature, value = owners(n_cells)[order], feature[order], value[order]
+        opens = opens_run(feature, value, movie - np.arange(len(movie)))
         self.count = len(n_cells)
-        self._movie, self._feature, self._value = owners(n_cells)[order], feature[order], value[order]
+        self._feature, self._value, self._start = feature[opens], value[opens], movie[opens]
+        self._length = np.bincount(opens.cumsum())[1:]
 
-    def passing(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a test and a movie that passes it."""
+    def passing(self, forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The test, first movie and length of every span that passes a test."""
         first = self._feature.searchsorted(forest.features)
-        lengths = self._feature.searchsorted(forest.features, side="right") - first
-        cells, threshold = ranges(first, lengths), forest.thresholds.repeat(lengths)
-        passes = (self._value[cells] > threshold) == (threshold > 0)
-        return owners(lengths)[passes], self._movie[cells[passes]]
+        n_spans = self._feature.searchsorted(forest.features, side="right") - first
+        spans, threshold = ranges(first, n_spans), forest.thresholds.repeat(n_spans)
+        passes = (self._value[spans] > threshold) == (threshold > 0)
+        spans = spans[passes]
+        return owners(n_spans)[passes], self._start[spans], self._length[spans]
 
 
 def read_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -69,47 +66,80 @@ def read_forests(batch: pa.RecordBatch, feature_names: pa.Array) -> Iterator[For
     return map(Forest, batch["n_trees"].to_pylist(), batch["classes"].value_lengths().to_pylist(), *pieces)
 
 
+def winners(shards: list[Forest], movies: Movies) -> np.ndarray:
+    """Each movie's class with the most votes from all shards of a forest, the lowest on ties."""
+    if shards[0].n_classes == 1 or not movies.count:
+        return np.zeros(movies.count, np.int64)
+    if len(shards) == 1:
+        votes, kind = count_votes(shards[0], movies)
+        return votes.argmax(axis=0)[kind]
+    return sum(np.take(*count_votes(shard, movies), axis=1) for shard in shards).argmax(axis=0)
+
+
 def count_votes(forest: Forest, movies: Movies) -> tuple[np.ndarray, np.ndarray]:
     """The votes per class (row) and kind of movie (column), and each movie's kind."""
-    test, movie = movies.passing(forest)
-    n_tests = len(forest.features)
-    if movies.count >= _MERGE_FROM and n_tests < 64:
-        outcomes = np.zeros(movies.count, np.int64)
-        np.add.at(outcomes, movie, 1 << test)
-        outcomes, kind = np.unique(outcomes, return_inverse=True)
-        passes = (outcomes & (1 << np.arange(n_tests))[:, None]) != 0
-    else:
-        passes, kind = np.zeros((n_tests, movies.count), bool), np.arange(movies.count)
-        passes[test, movie] = True
+    passes, kind = _kinds(forest, movies)
     step = max(64, _MAX_BITS // len(forest.nodes))
     return np.hstack([_route(forest, passes[:, at : at + step]) for at in range(0, passes.shape[1], step)]), kind
 
 
+def _kinds(forest: Forest, movies: Movies) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each test (row) is passed by each kind of movie (column), and each movie's kind."""
+    test, start, length = movies.passing(forest)
+    n_tests = len(forest.features)
+    if movies.count < _MERGE_FROM or n_tests >= 64:
+        passes = np.zeros((n_tests, movies.count), bool)
+        passes[test.repeat(length), ranges(start, length)] = True
+        return passes, np.arange(movies.count)
+    # A movie's outcomes are the bits of one number, which changes only where a span begins or ends.
+    changes = np.zeros(movies.count + 1, np.int64)
+    np.add.at(changes, start, 1 << test)
+    np.subtract.at(changes, start + length, 1 << test)
+    edges = np.append(0, (changes[1:-1] != 0).nonzero()[0] + 1)
+    outcomes, kind = np.unique(changes[edges].cumsum(), return_inverse=True)
+    return (outcomes & (1 << np.arange(n_tests))[:, None]) != 0, kind.repeat(np.diff(edges, append=movies.count))
+
+
 def _route(forest: Forest, passes: np.ndarray) -> np.ndarray:
     """Send all movies down all trees at once; each node holds the set that reaches it as bits."""
     n_movies = passes.shape[1]
     passing = np.zeros((len(passes), -(-n_movies // 64)), np.uint64)
     passing.view(np.uint8)[:, : -(-n_movies // 8)] = np.packbits(passes, axis=1)
-    reached, trees = [np.full((forest.n_trees, passing.shape[1]), ~np.uint64(0))], []
-    for nodes, tree in forest.levels():
-        splits = (nodes >= 0).nonzero()[0]
-        arriving = reached[-1].take(splits, axis=0)
-        passed = arriving & passing.take(nodes[splits], axis=0)
-        reached.append(np.concatenate([arriving ^ passed, passed]))
-        trees.append(tree)
-    reached, nodes = np.concatenate(reached), forest.nodes
-
-    def members(sets: np.ndarray) -> np.ndarray:
-        return np.unpackbits(sets.view(np.uint8), axis=1, count=n_movies)
-
-    shares = forest.mixes.reshape(-1, forest.n_classes).T.astype(np.float32)
-    votes = (shares @ members(reached[nodes == MIXED_LEAF]).astype(np.float32)).astype(np.int64)
-    pure = (nodes <= PURE_LEAF).nonzero()[0]
-    ballot = (PURE_LEAF - nodes[pure]) * forest.n_trees + np.concatenate(trees)[pure]
+    reached, tree = np.empty((len(forest.nodes), passing.shape[1]), np.uint64), np.arange(len(forest.nodes))
+    reached[: forest.n_trees] = ~np.uint64(0)
+    splits = (forest.nodes >= 0).nonzero()[0]
+    tests, done = forest.nodes[splits], 0
+    while done < len(splits):
+        end = forest.n_trees + 2 * done
+        level = splits[done : splits.searchsorted(end)]
+        failed, passed = slice(end, end + len(level)), slice(end + len(level), end + 2 * len(level))
+        arriving = reached.take(level, axis=0)
+        np.bitwise_and(arriving, passing.take(tests[done : done + len(level)], axis=0), out=reached[passed])
+        np.bitwise_xor(arriving, reached[passed], out=reached[failed])
+        tree[failed] = tree[passed] = tree[level]
+        done += len(level)
+    votes = _pure_votes(forest, reached, tree, n_movies)
+    return votes + _mixed_votes(forest, reached, n_movies) if len(forest.mixes) else votes
+
+
+def _pure_votes(forest: Forest, reached: np.ndarray, tree: np.ndarray, n_movies: int) -> np.ndarray:
+    """A tree's pure leaves of one class are disjoint, so they are united before their bits are counted."""
+    pure = (forest.nodes <= PURE_LEAF).nonzero()[0]
+    ballot = (PURE_LEAF - forest.nodes[pure]) * forest.n_trees + tree[pure]
     order = ballot.argsort()
     first = opens_run(ballot[order]).nonzero()[0]
-    won = members(np.bitwise_or.reduceat(reached.take(pure[order], axis=0), first))
-    bounds = ballot[order[first]].searchsorted(np.arange(forest.n_classes + 1) * forest.n_trees)
-    for label in range(forest.n_classes):
-        votes[label] += np.int64(VOTE) * won[bounds[label] : bounds[label + 1]].sum(axis=0, dtype=np.uint8)
-    return votes
+    won = np.zeros((forest.n_classes * forest.n_trees, reached.shape[1]), np.uint64)
+    won[ballot[order[first]]] = np.bitwise_or.reduceat(reached.take(pure[order], axis=0), first)
+    members = np.unpackbits(won.view(np.uint8), axis=1, count=n_movies)
+    return members.reshape(forest.n_classes, forest.n_trees, -1).sum(axis=1, dtype=np.uint8) * np.int64(VOTE)
+
+
+def _mixed_votes(forest: Forest, reached: np.ndarray, n_movies: int) -> np.ndarray:
+    sets, shares = reached[forest.nodes == MIXED_LEAF], forest.mixes.reshape(-1, forest.n_classes).T
+    if len(sets) <= _MANY_MIXED_LEAVES * forest.n_trees:
+        members = np.unpackbits(sets.view(np.uint8), axis=1, count=n_movies)
+        return (shares.astype(np.float32) @ members.astype(np.float32)).astype(np.int64)
+    leaf, word = (sets != 0).nonzero()
+    found, bit = np.divmod(np.unpackbits(sets[leaf, word].view(np.uint8)).view(bool).nonzero()[0], 64)
+    leaf, movie = leaf[found], word[found] * 64 + bit
+    return np.array([np.bincount(movie, of_class[leaf], n_movies)[:n_movies] for of_class in shares], np.int64)

@@ -11,15 +11,16 @@ by a hash of the vector, as if that were every tree's first split; a movie is th
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import opens_run, owners, starts_of, unnest
+from reelrank.functions.arrays import opens_run, starts_of, whole_groups
 from reelrank.functions.trees import grow_forests
-from reelrank.functions.voting import MAX_TREES, Movies, count_votes, read_forests, read_vectors
+from reelrank.functions.voting import MAX_TREES, Movies, read_forests, read_vectors, winners
 from reelrank.operators.features import MovieVectors
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.skew import hot_keys, narrowed
@@ -29,11 +30,12 @@ from reelrank.sources.store import Store
 
 # Trees times training rows that a task grows in one go; enough to amortise NumPy's cost per call.
 SAMPLES_PER_STEP = 150_000
-MOVIES_PER_CHUNK = 4096
+MOVIES_PER_CHUNK = 16_384
 
-_SHARD_COLUMNS = ["user_id", "part", "n_parts", "n_shards", "first_tree", "n_trees"]
+_CHUNK = ["user_id", "part", "chunk"]
+_SHARD_COLUMNS = ["user_id", "part", "n_parts", "first_tree", "n_trees"]
 _TREES_SCHEMA = (
-    "user_id bigint, part bigint, n_parts bigint, n_shards bigint, first_tree bigint, n_trees bigint, "
+    "user_id bigint, part bigint, n_parts bigint, first_tree bigint, n_trees bigint, "
     "classes array<double>, tests array<struct<feature: string, threshold: double, gain: double>>, "
     "nodes array<int>, mixes array<int>"
 )
@@ -44,7 +46,7 @@ class ForestSettings:
     n_trees: int = 100
     seed: int = 42
     samples_per_shard: int = 50_000
-    vectors_per_part: int = 25_000
+    vectors_per_part: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -87,15 +89,13 @@ class UserForests:
             .selectExpr(
                 "*",
                 f"least({per_shard}, {total} - first_tree) as n_trees",
-                f"ceil({total} / {per_shard}) as n_shards",
                 f"xxhash64({settings.seed}, user_id, part) as seed",
             )
             .repartition(task_count(spark), "user_id", "part", "first_tree")
             .sortWithinPartitions(F.size("examples"))
         )
         trees = shards.mapInArrow(partial(_grow, n_features=vectors.n_features), _TREES_SCHEMA)
-        # Trees far outweigh the rows they come from, so Spark's size estimate must not lead to a broadcast.
-        return cls(trees.hint("merge"), vectors, divided)
+        return cls(trees, vectors, divided)
 
     @classmethod
     def load(cls, store: Store) -> "UserForests":
@@ -122,27 +122,28 @@ class UserForests:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``predicted`` for each of the distinct ``pairs`` whose user has a forest and whose movie has a vector.
 
-        It is the class with the highest mean probability over the trees, the lowest on ties.
+        It is the class with the highest mean probability over the trees, the lowest on ties. A user's movies are
+        dealt into chunks of bounded size, and the forest is sent once to each chunk.
         """
         pairs = pairs.select(PAIR)
-        chunks = (
+        crowded = hot_keys(pairs, "user_id", MOVIES_PER_CHUNK)
+        n_chunks = F.ceil(F.coalesce("n_salts", F.lit(1)) / F.col("n_parts"))
+        movies = (
             _with_part(pairs.join(_with_hash(self.vectors), "movie_id"), self.divided)
-            .join(hot_keys(pairs, "user_id", MOVIES_PER_CHUNK), "user_id", "left")
-            .groupBy("user_id", "part", F.expr("pmod(xxhash64(movie_id), ceil(nvl(n_salts, 1) / n_parts)) as chunk"))
-            .agg(F.collect_list(F.struct("movie_id", "features")).alias("movies"))
+            .join(crowded, "user_id", "left")
+            .withColumn("chunk", F.pmod(F.xxhash64("movie_id"), n_chunks))
+            .select(*_CHUNK, "movie_id", "features")
         )
-        votes = (
-            self.trees.join(chunks, ["user_id", "part"])
-            .repartition(task_count(pairs.sparkSession), "user_id", "part", "first_tree", "chunk")
-            .mapInArrow(_vote, "user_id bigint, movie_id bigint, rating double, label bigint, votes bigint")
+        shards = (
+            self.trees.join(crowded, "user_id", "left")
+            .withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+            .select(*_CHUNK, "n_trees", "classes", "tests", "nodes", "mixes")
         )
-        most_votes_then_lowest = F.shiftleft("votes", 32) - F.col("label")
         return (
-            votes.repartition(*PAIR)
-            .groupBy(*PAIR, "rating", "label")
-            .agg(F.sum("votes").alias("votes"))
-            .groupBy(PAIR)
-            .agg(F.max_by("rating" if self.decode else "label", most_votes_then_lowest).alias("predicted"))
+            movies.unionByName(shards, allowMissingColumns=True)
+            .repartition(task_count(pairs.sparkSession), *_CHUNK)
+            .sortWithinPartitions(_CHUNK)
+            .mapInArrow(partial(_predict, decode=self.decode), "user_id bigint, movie_id bigint, predicted double")
         )
 
     def estimate(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -176,29 +177,18 @@ def _grow(batches: Iterator[pa.RecordBatch], n_features: int) -> Iterator[pa.Rec
             yield pa.record_batch({name: step[name] for name in _SHARD_COLUMNS} | grow_forests(step, n_features))
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard's votes per movie and class. A shard that is a whole forest reports only the winner."""
-    for batch in batches:
-        n_movies, movies = unnest(batch["movies"])
-        n_cells, feature, value, names = read_vectors(movies.field("features"))
-        n_classes, classes = unnest(batch["classes"])
-        movie_at, cell_at = np.append(0, n_movies.cumsum()), np.append(0, n_cells.cumsum())
-        n_shards, ballots = batch["n_shards"].to_numpy(), []
-        for row, forest in enumerate(read_forests(batch, names)):
-            first, end = movie_at[row : row + 2]
+def _predict(batches: Iterator[pa.RecordBatch], decode: bool) -> Iterator[pa.RecordBatch]:
+    """Apply the shards of each chunk to its movies. Movies in a chunk without shards are left out."""
+    for batch, chunk in whole_groups(batches, _CHUNK):
+        is_movie = batch["movie_id"].is_valid().to_numpy(zero_copy_only=False)
+        movies, shards = batch.select([*PAIR, "features"]).filter(is_movie), batch.filter(~is_movie)
+        n_cells, feature, value, names = read_vectors(movies["features"])
+        movie_at, cell_at = chunk[is_movie].searchsorted(np.arange(chunk[-1] + 2)), np.append(0, n_cells.cumsum())
+        predicted = np.full(len(movies), np.nan)
+        found = zip(chunk[~is_movie], shards["classes"].to_pylist(), read_forests(shards, names))
+        for (number, classes), own in groupby(found, key=lambda shard: shard[:2]):
+            first, end = movie_at[number : number + 2]
             cells = slice(cell_at[first], cell_at[end])
-            votes, kind = count_votes(forest, Movies(n_cells[first:end], feature[cells], value[cells]))
-            votes = votes.take(kind, axis=1)
-            label, movie = votes.nonzero() if n_shards[row] > 1 else (votes.argmax(axis=0), np.arange(end - first))
-            ballots.append((first + movie, label, votes[label, movie]))
-        movie, label, votes = map(np.concatenate, zip(*ballots))
-        row = owners(n_movies)[movie]
-        yield pa.record_batch(
-            {
-                "user_id": batch["user_id"].take(row),
-                "movie_id": movies.field("movie_id").take(movie),
-                "rating": classes.take(starts_of(n_classes)[row] + label),
-                "label": label,
-                "votes": votes,
-            }
-        )
+            labels = winners([forest for *_, forest in own], Movies(n_cells[first:end], feature[cells], value[cells]))
+            predicted[first:end] = np.take(classes, labels) if decode else labels
+        yield movies.select(PAIR).append_column("predicted", pa.array(predicted)).filter(~np.isnan(predicted))

@@ -105,13 +105,14 @@ def pivot_ratings(ratings: DataFrame, movie_ids: list[int]) -> DataFrame:
 def unpivot_ratings(wide: DataFrame) -> DataFrame:
     """The inverse of ``pivot_ratings``, null cells included, with each partition in user and movie order.
 
-    Sorting the wide rows and unrolling them in column order avoids a sort of the long table.
+    Sorting the wide rows and unrolling them in column order avoids a sort of the long table. The cells
+    are gathered through ``transform`` because Spark would otherwise try, and fail, to compile them into one method.
     """
     movie_columns = sorted((name for name in wide.columns if name != "user_id"), key=int)
     ids = ", ".join(f"{int(name)}L" for name in movie_columns)
     cells = ", ".join(f"`{name}`" for name in movie_columns)
     return (
-        wide.selectExpr("user_id", f"cast(array({cells}) as array<double>) as cells")
+        wide.selectExpr("user_id", f"transform(array({cells}), cell -> double(cell)) as cells")
         .sortWithinPartitions("user_id")
         .selectExpr("user_id", "posexplode_outer(cells) as (position, rating)")
         .where("position is not null")

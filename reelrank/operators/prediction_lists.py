@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelrank.functions.voting import Forest, Movies, count_votes, read_forests, read_vectors
-from reelrank.operators.features import MovieVectors
+from reelrank.functions.voting import Movies, read_forests, read_vectors, winners
+from reelrank.operators.features import WORD, MovieVectors
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.skew import having_key, number_rows
 from reelrank.session import task_count
@@ -46,10 +46,12 @@ _LABEL_BYTES = "if(size(classes) <= 256, 1, 4)"
 def lay_out(vectors: MovieVectors) -> tuple[DataFrame, int]:
     """The distinct vectors, each with ``block``, ``slot`` and the ``n_movies`` that share it; and the block count.
 
-    Blocks follow the order of the features, so that a forest finds few differences within one.
+    Vectors are ordered by their genres and then by their words from the shortest, which tend to be the commonest.
+    A forest then finds few differences between neighbours, and judges whole spans of them at once.
     """
     distinct = vectors.rows.groupBy("features").agg(F.count("*").alias("n_movies"))
-    numbered, count = number_rows(distinct.withColumn("text", F.to_json("features")), ["text"], "number")
+    entries = F.transform("features", lambda own: F.struct(own.feature.startswith(WORD), F.length(own.feature), own))
+    numbered, count = number_rows(distinct.withColumn("entries", F.sort_array(entries)), ["entries"], "number")
     layout = numbered.selectExpr(
         "features",
         "n_movies",
@@ -136,21 +138,9 @@ def _predict_tile(trees: pa.Table, block: pa.Table) -> pa.Table:
     heads = shards.select(["user_id", "part", "n_parts", "block", "classes"]).to_pylist()
     for head, own in groupby(zip(heads, read_forests(shards, names)), key=lambda shard: shard[0]):
         inside, weights, movies = movies_of(head["part"], head["n_parts"])
-        if not movies.count:
-            continue
         n_classes = len(head["classes"])
         labels = np.zeros(len(block), "u1" if n_classes <= 256 else ">u4")
-        labels[inside] = winners = _winners([forest for _, forest in own], movies)
-        counts = np.bincount(winners, weights, n_classes).astype(np.int64)
+        labels[inside] = predicted = winners([forest for _, forest in own], movies)
+        counts = np.bincount(predicted, weights, n_classes).astype(np.int64)
         rows.append(head | {"labels": labels.tobytes(), "n_movies": counts})
     return pa.Table.from_pylist(rows, _CODES_SCHEMA)
-
-
-def _winners(shards: list[Forest], movies: Movies) -> np.ndarray:
-    """Each movie's class with the most votes from all shards of a forest."""
-    if shards[0].n_classes == 1:
-        return np.zeros(movies.count, np.int64)
-    if len(shards) == 1:
-        votes, kind = count_votes(shards[0], movies)
-        return votes.argmax(axis=0)[kind]
-    return sum(np.take(*count_votes(shard, movies), axis=1) for shard in shards).argmax(axis=0)

@@ -70,7 +70,7 @@ class Search:
 
     @classmethod
     def run(cls, index: TextIndex, requests: DataFrame, size: int = MAX_HITS, bm25: Bm25 = Bm25()) -> "Search":
-        hits = Matcher(index, requests, bm25).top_hits(size).withColumnRenamed("rank", "text_rank")
+        hits = Matcher.of(index, requests, bm25).top_hits(size).withColumnRenamed("rank", "text_rank")
         return cls(index, requests, materialize(hits))
 
     @classmethod
@@ -111,8 +111,8 @@ class Search:
             rows = rows.withColumn("user_rating_after_clustering", F.coalesce("user_rating", "cluster_rating"))
         if tier >= 4:
             rows = materialize(rows)
-            predictions = tastes.forests.narrowed_to(self.requests).predict(rows.where("user_rating is null"))
-            rows = rows.join(predictions, PAIR, "left")
+            unrated = rows.where("user_rating is null").select(PAIR).distinct()
+            rows = rows.join(tastes.forests.narrowed_to(self.requests).predict(unrated), PAIR, "left")
             rows = rows.withColumn("user_rating_after_rfc", F.coalesce("user_rating", "predicted"))
         return rows
 

@@ -85,15 +85,15 @@ def estimate_hit_counts(index: TextIndex, queries: DataFrame) -> DataFrame:
 
 
 class Matcher:
-    """A batch of ``(query_key, words)`` queries, prepared against one index."""
+    """A batch of queries, given as rows of ``weighted_terms``, prepared against one index."""
 
-    def __init__(self, index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()):
+    def __init__(self, index: TextIndex, terms: DataFrame, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()):
         self._index, self._bm25, self._tiling = index, bm25, tiling
-        self._n_tasks = task_count(queries.sparkSession)
+        self._n_tasks = task_count(terms.sparkSession)
         long_documents = index.documents.where(F.col("dl") > tiling.short_document_terms)
         self._query_probes, long_totals = concurrently(
-            queries.sparkSession,
-            lambda: materialize(self._probes_of(queries)),
+            terms.sparkSession,
+            lambda: materialize(self._probes_of(terms)),
             long_documents.selectExpr("count(*)", "nvl(sum(dl), 0)").first,
         )
         self._salts = {
@@ -101,6 +101,11 @@ class Matcher:
             _LONG_DOCUMENTS: tiling.salts_for(*long_totals, self._n_tasks),
         }
 
+    @classmethod
+    def of(cls, index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()) -> "Matcher":
+        """From ``(query_key, words)`` rows."""
+        return cls(index, weighted_terms(index, queries), bm25, tiling)
+
     def top_hits(self, size: int = MAX_HITS, priors: DataFrame | None = None) -> DataFrame:
         """Each query's best ``size`` matches as ``(query_key, key, bm25_score, rank)``.
 
@@ -137,14 +142,14 @@ class Matcher:
             .agg(F.expr("sum(if(whole, n_matches, n_documents - n_matches)) as total_hits"))
         )
 
-    def _probes_of(self, queries: DataFrame) -> DataFrame:
+    def _probes_of(self, terms: DataFrame) -> DataFrame:
         """One row per query and probe. Exactly one probe of each query is ``whole``."""
         runs = f"""
             case when size(entries) > {self._tiling.short_query_terms} then {_whole_run(_LONG_QUERIES)}
                  else concat({_LEADING_RUNS}, {_whole_run(_LONG_DOCUMENTS)}) end"""
-        terms = weighted_terms(self._index, queries).groupBy("query_key").agg(_commonest_first("weight"))
+        queries = terms.groupBy("query_key").agg(_commonest_first("weight"))
         probe_key = digest(F.to_json(F.struct("anchor", "terms", "weights")))
-        return _cut_runs(terms, runs, "weights").withColumn("probe_key", probe_key)
+        return _cut_runs(queries, runs, "weights").withColumn("probe_key", probe_key)
 
     def _documents(self, priors: DataFrame | None) -> DataFrame:
         """Each document's searched ``terms`` and their ``impacts``, once for each anchor that it falls under."""

@@ -1,18 +1,21 @@
 """Tier 2 first pages drawn from all matches, not only from the best 1,000 by text.
 
-A page can only hold matches that the user has rated, or that lead by text score plus mean rating, which is
-the same for all users. So no request is ever compared with all of its matches.
+Among the movies that a user has not rated, the order is text score plus mean rating, which is the same for all
+users. The rated ones are searched in an index of each user's own. Both are top-k searches with a prior, so no
+request is ever compared with all of its matches, however much its user has rated.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scoring import Bm25, best_first, blend
-from reelrank.operators.index import TextIndex
+from reelrank.functions.scoring import best_first, blend
+from reelrank.functions.text import digest
+from reelrank.operators.index import TextIndex, term_counts
 from reelrank.operators.ranking import Tastes
+from reelrank.operators.ratings import PAIR
 from reelrank.operators.retrieval import Matcher, weighted_terms
-from reelrank.operators.skew import having_key, join_side, top_k
-from reelrank.session import concurrently, task_count
+from reelrank.operators.skew import having_key, join_side, number_rows, top_k
+from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 
 _ASKER = ["query_key", "user_id"]
@@ -20,22 +23,19 @@ _ASKER = ["query_key", "user_id"]
 
 def uncut_pages(index: TextIndex, requests: DataFrame, tastes: Tastes, size: int) -> DataFrame:
     """The best ``size`` matches of each valid request; ``beyond_cut`` marks those that are not among its hits."""
-    spark, askers = requests.sparkSession, requests.select(_ASKER).distinct()
-    matcher, rated = concurrently(
-        spark, lambda: Matcher(index, requests), lambda: materialize(_rated_matches(index, requests, tastes.ratings))
+    spark = requests.sparkSession
+    matcher, askers, ratings = concurrently(
+        spark,
+        lambda: Matcher.of(index, requests),
+        lambda: materialize(requests.select(_ASKER).distinct()),
+        lambda: number_rows(having_key(tastes.ratings, requests, "user_id"), PAIR, "rating_no")[0],
+    )
+    unrated, rated, hits = concurrently(
+        spark,
+        lambda: _best_unrated(matcher, askers, ratings, tastes.means, size),
+        lambda: materialize(_best_rated(index, weighted_terms(index, requests), askers, ratings, tastes.means, size)),
+        lambda: materialize(matcher.top_hits().selectExpr("query_key", "movie_id", "true as is_hit")),
     )
-
-    def leading_matches() -> DataFrame:
-        # Each negative own rating can push one leader off the page, so as many more are fetched.
-        demoted = rated.where("rating < 0").groupBy(_ASKER).count().agg(F.max("count")).first()[0] or 0
-        priors = tastes.means.selectExpr("movie_id", "avg_rating as prior")
-        return materialize(matcher.top_hits(size + demoted, priors).drop("rank"))
-
-    def text_hits() -> DataFrame:
-        return materialize(matcher.top_hits().selectExpr("query_key", "movie_id", "true as is_hit"))
-
-    leaders, hits = concurrently(spark, leading_matches, text_hits)
-    unrated = join_side(askers).join(leaders, "query_key").join(rated, [*_ASKER, "movie_id"], "left_anti")
     candidates = (
         rated.unionByName(unrated, allowMissingColumns=True)
         .join(tastes.means, "movie_id", "left")
@@ -49,14 +49,39 @@ def uncut_pages(index: TextIndex, requests: DataFrame, tastes: Tastes, size: int
     )
 
 
-def _rated_matches(index: TextIndex, requests: DataFrame, ratings: DataFrame) -> DataFrame:
-    """For each distinct query and user, the matches that the user has rated, with ``rating`` and ``bm25_score``."""
-    asked = join_side(requests.select(_ASKER).distinct()).join(weighted_terms(index, requests), "query_key")
-    return (
-        having_key(ratings, requests, "user_id")
-        .repartition(task_count(requests.sparkSession), "user_id", "movie_id")
-        .join(index.postings, "movie_id")
-        .join(join_side(asked), ["user_id", "term"])
-        .groupBy(*_ASKER, "movie_id", "rating")
-        .agg(F.sum(F.col("weight") * Bm25().impact(index.totals.avgdl)).alias("bm25_score"))
+def _best_unrated(matcher: Matcher, askers: DataFrame, ratings: DataFrame, means: DataFrame, size: int) -> DataFrame:
+    """The unrated matches that can make a page.
+
+    An own rating only lifts a leading match, unless it is negative. Then the list is deepened until every
+    asker has enough leaders left.
+    """
+    depth, priors = size, means.selectExpr("movie_id", "avg_rating as prior")
+    while True:
+        leaders = askers.join(materialize(matcher.top_hits(depth, priors).drop("rank")), "query_key")
+        demoted = leaders.join(ratings.where("rating < 0"), PAIR).groupBy(_ASKER).count()
+        if demoted.where(F.col("count") > depth - size).isEmpty():
+            return leaders.join(ratings, PAIR, "left_anti")
+        depth *= 4
+
+
+def _best_rated(
+    index: TextIndex, terms: DataFrame, askers: DataFrame, ratings: DataFrame, means: DataFrame, size: int
+) -> DataFrame:
+    """Each asker's best rated matches. Every rating is a document whose terms carry the user's id."""
+    own_term = F.concat_ws(" ", "user_id", "term")
+    rated_postings = having_key(index.postings, terms, "term").join(ratings, "movie_id")
+    postings = materialize(rated_postings.select(own_term.alias("term"), "rating_no", "tf", "dl"))
+    documents = postings.select("rating_no", "dl").distinct()
+    corpus = index.corpus.withColumns(dict.fromkeys(["n_docs", "sum_df"], F.lit(postings.count())))
+    own_index = TextIndex("rating_no", documents, postings, join_side(term_counts(postings)), corpus)
+
+    askers = askers.withColumn("own_key", digest(F.concat_ws(" ", F.hex("query_key"), "user_id")))
+    own_terms = (
+        askers.join(join_side(terms), "query_key")
+        .select(F.col("own_key").alias("query_key"), own_term.alias("term"), "weight")
+        .join(own_index.terms, "term")
     )
+    priors = ratings.join(means, "movie_id").selectExpr("rating_no", "avg_rating + rating as prior")
+    best = Matcher(own_index, own_terms).top_hits(size, priors).withColumnRenamed("query_key", "own_key")
+    rated = best.join(askers, "own_key").join(ratings.drop("user_id"), "rating_no")
+    return rated.select(*_ASKER, "movie_id", "bm25_score", "rating")

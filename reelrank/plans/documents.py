@@ -17,7 +17,7 @@ def document_search(spark: SparkSession, data_dir: str, size: int = MAX_HITS) ->
     """The best ``size`` documents by BM25 for each passage in ``benchmark``."""
     passages = with_query(read_table(spark, data_dir, "benchmark"), "text").drop("text")
     index, queries = concurrently(spark, lambda: _index(spark, data_dir), lambda: materialize(passages))
-    hits = materialize(Matcher(index, queries).top_hits(size))
+    hits = materialize(Matcher.of(index, queries).top_hits(size))
     return fan_out(queries, hits, "query_key", asker_id="item_id").select("item_id", "doc_id", "rank", "bm25_score")
 
 

@@ -119,7 +119,7 @@ def approx_top_hits(spark: SparkSession, data_dir: str, output: str | None = Non
     """Just the first page of every request. A short cut prunes so well that no hit has to be given up."""
     build = Build(spark, data_dir, output)
     index, requests = concurrently(spark, lambda: build.index, lambda: build.requests)
-    hits = join_side(Matcher(index, requests).top_hits(size))
+    hits = join_side(Matcher.of(index, requests).top_hits(size))
     return requests.join(hits, "query_key").select("request_id", "rank", "movie_id", "bm25_score")
 
 

@@ -34,7 +34,7 @@ def request_hit_counts(spark: SparkSession, data_dir: str, output: str | None =
     build = Build(spark, data_dir, output)
     index, requests = concurrently(spark, lambda: build.index, lambda: build.requests)
     return (
-        requests.join(join_side(Matcher(index, requests).hit_counts()), "query_key", "left")
+        requests.join(join_side(Matcher.of(index, requests).hit_counts()), "query_key", "left")
         .select("request_id", F.zeroifnull("total_hits").alias("total_hits"))
         .withColumn("returned_hits", F.least("total_hits", F.lit(MAX_HITS)))
     )

@@ -88,12 +88,19 @@ def awkward_tables() -> dict[str, list[tuple]]:
     changes = [rating() for _ in range(150)] + [(None, 1, 3.0, now), (1, None, 3.0, now), (60, 4, 2.0, None)]
     events = [(event_id, *change, now) for event_id, change in enumerate([*changes, (52, 778, 1.0, now)])]
     arrivals = [
-        (number, draw.randint(1, 4), draw.choice([None, -7, 1, 2, 9, 100, 101, 102]), draw.choice([None, text(), text()]))
-        + (draw.choice(_GENRES), now - timedelta(days=draw.randint(0, 2)))
+        (
+            number,
+            draw.randint(1, 4),
+            draw.choice([None, -7, 1, 2, 9, 100, 101, 102]),
+            draw.choice([None, text(), text()]),
+            draw.choice(_GENRES),
+            now - timedelta(days=draw.randint(0, 2)),
+        )
         for number in range(30)
     ]
     typed = [(title, "3") for title in _ODD_TITLES] + [("of THE", user) for user in _ODD_USERS]
-    typed += [(text(), str(draw.choice(users + [50, 51, 99]))) for _ in range(30)] + [("zzz yyy", "1"), ("zzz the", "1")]
+    typed += [(text(), str(draw.choice(users + [50, 51, 99]))) for _ in range(30)]
+    typed += [("zzz yyy", "1"), ("zzz the", "1")]
     requests = [(number, *entry, now + timedelta(hours=number)) for number, entry in enumerate(typed)]
     pairs = [pair() for _ in range(200)] + [(None, 1), (1, None), (99, 1), (50, 1), (51, 2), (52, 778), (60, 5)]
     movie_header, rating_header = "movieId,title,genres", "userId,movieId,rating,timestamp"

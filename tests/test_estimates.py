@@ -54,7 +54,8 @@ def test_the_most_rated_movies_are_found(results, data):
 
 
 def test_score_percentiles_are_within_half_a_percent(results, data):
-    answers, found = results.of(search.search_personalized, data), results.of(search_reports.approx_score_quantiles, data)
+    answers = results.of(search.search_personalized, data)
+    found = results.of(search_reports.approx_score_quantiles, data)
     assert len(found) == 24
     for component, percent, n_values, estimate in tuples(found):
         values = answers[component].drop_null().to_numpy()
@@ -65,7 +66,8 @@ def test_score_percentiles_are_within_half_a_percent(results, data):
 
 def test_a_fifth_of_each_users_ratings_is_held_out(results, data):
     found = results.of(ratings.holdout_split, data)
-    expected = f"WITH {CURRENT} SELECT *, ceil(count(*) OVER (PARTITION BY user_id) / 5)::BIGINT AS n_test FROM current_ratings"
+    n_test = "ceil(count(*) OVER (PARTITION BY user_id) / 5)::BIGINT"
+    expected = f"WITH {CURRENT} SELECT *, {n_test} AS n_test FROM current_ratings"
     assert_same_rows(found.drop_columns("split"), run_sql(data, expected))
     miscounted = "SELECT user_id FROM found GROUP BY user_id, n_test HAVING count(*) FILTER (split = 'test') <> n_test"
     assert tuples(run_sql(data, miscounted, found=found)) == []

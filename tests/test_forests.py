@@ -36,9 +36,11 @@ vectors AS (
 training AS (FROM current_ratings JOIN vectors USING (movie_id)),
 classes AS (SELECT user_id, rating, count(*) AS n FROM training GROUP BY ALL),
 learners AS (
-    SELECT user_id, sum(n)::BIGINT AS n_train, count(*)::INT AS n_classes, first(rating ORDER BY n DESC, rating) AS baseline
+    SELECT user_id, sum(n)::BIGINT AS n_train, count(*)::INT AS n_classes,
+        first(rating ORDER BY n DESC, rating) AS baseline
     FROM classes GROUP BY user_id
-)
+),
+searchers AS (SELECT DISTINCT request_id, try_cast(user_text AS BIGINT) AS user_id FROM search_requests)
 """
 
 
@@ -55,19 +57,24 @@ def assert_lawful(data, predictions):
     known = "FROM predictions JOIN vectors USING (movie_id)"
     stray = "FROM predictions p ANTI JOIN classes c ON p.user_id = c.user_id AND p.predicted = c.rating"
     unequal = f"SELECT user_id {known} GROUP BY user_id, vector HAVING min(predicted) < max(predicted)"
-    twins = "SELECT user_id, vector, min(rating) AS agreed FROM training GROUP BY ALL HAVING count(*) > 1 AND agreed = max(rating)"
+    twins = """
+        SELECT user_id, vector, min(rating) AS agreed FROM training
+        GROUP BY ALL HAVING count(*) > 1 AND agreed = max(rating)"""
     for sql in (stray, unequal, f"{known} JOIN ({twins}) USING (user_id, vector) WHERE predicted <> agreed"):
         assert_none(data, sql, predictions=predictions)
 
 
 def error_ratio(cases):
-    errors = (pc.mean(pc.abs(pc.subtract(cases[guess], cases["actual"]))).as_py() for guess in ("predicted", "baseline"))
-    return next(errors) / next(errors)
+    def mean_error(guess):
+        return abs(cases[guess].to_numpy() - cases["actual"].to_numpy()).mean()
+
+    return mean_error("predicted") / mean_error("baseline")
 
 
 def test_forests_fit_their_training_rows_as_well_as_features_allow(results, data):
     found = results.of(models.user_forest_train, data)
-    assert_same_rows(found.drop_columns("n_fit"), query(data, "SELECT user_id, n_train, n_classes, 100 AS n_trees FROM learners"))
+    expected = query(data, "SELECT user_id, n_train, n_classes, 100 AS n_trees FROM learners")
+    assert_same_rows(found.drop_columns("n_fit"), expected)
     twins = "SELECT user_id, vector, rating, count(*) AS n FROM training GROUP BY ALL"
     best = f"SELECT user_id, max(n) AS n FROM ({twins}) GROUP BY user_id, vector"
     ceiling = dict(tuples(query(data, f"SELECT user_id, sum(n)::BIGINT FROM ({best}) GROUP BY user_id")))
@@ -92,7 +99,9 @@ def test_candidates_get_their_own_rating_or_a_lawful_prediction(results, data):
 
 def test_prediction_lists_cover_every_unrated_movie(results, data):
     found = results.of(models.predictions_store, data)
-    observed = "SELECT user_id, rating, count(*) AS n_observed FROM current_ratings JOIN learners USING (user_id) GROUP BY ALL"
+    observed = """
+        SELECT user_id, rating, count(*) AS n_observed
+        FROM current_ratings JOIN learners USING (user_id) GROUP BY ALL"""
     assert_same_rows(found.drop_columns("n_predicted"), query(data, observed))
     incomplete = """
         SELECT user_id FROM found JOIN learners USING (user_id)
@@ -103,7 +112,8 @@ def test_prediction_lists_cover_every_unrated_movie(results, data):
 
 @pytest.mark.parametrize("user", [3, -13, 51])
 def test_one_users_list_agrees_with_the_counts_and_the_candidates(results, awkward, user):
-    counts = {row[1]: row[2] + row[3] for row in tuples(results.of(models.predictions_store, awkward)) if row[0] == user}
+    histogram = results.of(models.predictions_store, awkward).filter(pc.field("user_id") == user)
+    counts = {rating: n_observed + n_predicted for _, rating, n_observed, n_predicted in tuples(histogram)}
     lists = PredictionLists.load(results.workspace(models.predictions_store, awkward).store("predictions"))
     listed = tuples(lists.of_user(user))
     assert Counter(rating for _, rating in listed) == counts
@@ -116,10 +126,12 @@ def test_one_users_list_agrees_with_the_counts_and_the_candidates(results, awkwa
 def test_importance_counts_varying_features_and_shares_out_the_gain(results, data):
     found = results.of(models.forest_feature_importance, data)
     varying = """
-        SELECT user_id, feature FROM training JOIN cells USING (movie_id) JOIN learners USING (user_id) WHERE residual <> 0
+        SELECT user_id, feature FROM training JOIN cells USING (movie_id) JOIN learners USING (user_id)
+        WHERE residual <> 0
         GROUP BY user_id, feature, n_train HAVING count(*) < n_train OR count(DISTINCT feature_value) > 1"""
     expected = f"""
-        SELECT user_id, count(*) FILTER (feature LIKE 'Word%') AS n_words, count(*) FILTER (feature LIKE 'Genre%') AS n_genres
+        SELECT user_id, count(*) FILTER (feature LIKE 'Word%') AS n_words,
+            count(*) FILTER (feature LIKE 'Genre%') AS n_genres
         FROM learners LEFT JOIN ({varying}) USING (user_id) GROUP BY user_id"""
     assert_same_rows(found.select([0, 1, 2]), query(data, expected))
     unlawful = """
@@ -133,18 +145,21 @@ def test_holdout_figures_follow_from_the_stored_rows(results, data):
     found = results.of(evaluation.holdout_accuracy, data)
     held = results.workspace(evaluation.holdout_accuracy, data).store("holdout").read("holdout")
     rest = "SELECT user_id, rating, count(*) AS n FROM training ANTI JOIN held USING (user_id, movie_id) GROUP BY ALL"
+    commonest = f"SELECT user_id, first(rating ORDER BY n DESC, rating) AS commonest FROM ({rest}) GROUP BY ALL"
     expected = f"""
         SELECT user_id, learners.n_train - count(*) AS n_train, ceil(learners.n_train / 5)::BIGINT AS n_test,
             count(*) FILTER (predicted = rating) AS n_correct, n_correct / n_test AS accuracy,
             accuracy < 0.51 AS below_threshold, count(*) FILTER (commonest = rating) AS n_baseline
         FROM learners LEFT JOIN held USING (user_id)
-        LEFT JOIN (SELECT user_id, first(rating ORDER BY n DESC, rating) AS commonest FROM ({rest}) GROUP BY ALL) USING (user_id)
+        LEFT JOIN ({commonest}) USING (user_id)
         WHERE learners.n_train >= 2 GROUP BY user_id, learners.n_train"""
     assert_same_rows(found, query(data, expected, held=held))
 
 
 def test_backtests_cover_all_later_ratings_that_a_forest_can_judge(results, data):
-    cases = "SELECT user_id, movie_id, actual, n_train, baseline FROM later JOIN learners USING (user_id) JOIN movies USING (movie_id)"
+    cases = """
+        SELECT user_id, movie_id, actual, n_train, baseline
+        FROM later JOIN learners USING (user_id) JOIN movies USING (movie_id)"""
     expected, found = query(data, cases), results.of(evaluation.forest_backtest, data)
     assert_same_rows(found.drop_columns("predicted"), expected)
     assert_lawful(data, found)
@@ -162,20 +177,22 @@ def test_forests_beat_the_commonest_rating_where_tastes_follow_genres(results, s
     holdout = results.of(evaluation.holdout_accuracy, sample)
     assert pc.sum(holdout["n_correct"]).as_py() > pc.sum(holdout["n_baseline"]).as_py()
     assert error_ratio(results.of(evaluation.forest_backtest, sample)) <= 0.9
-    assert error_ratio(results.of(evaluation.forest_feature_ablation, sample).filter(pc.field("variant") == "genres")) <= 0.9
+    ablation = results.of(evaluation.forest_feature_ablation, sample)
+    assert error_ratio(ablation.filter(pc.field("variant") == "genres")) <= 0.9
 
 
 def test_tier_4_adds_a_lawful_estimate_to_tier_3(results, data):
     found, ranked = results.of(search.search_with_model, data), ["rank", "final_score"]
     clustered = results.of(search.search_clustered, data)
     assert_same_rows(found.drop_columns([*ranked, "user_rating_after_rfc"]), clustered.drop_columns(ranked))
-    expected = f"""
-        SELECT request_id, movie_id, coalesce(rating, if(n_train > 0, coalesce(user_rating_after_rfc, 99), NULL)) AS estimate,
-            list_sum([bm25_score, avg_rating, user_rating_after_clustering, estimate]) AS total, {rank_by("total")} AS place
-        FROM found LEFT JOIN current_ratings USING (user_id, movie_id) LEFT JOIN learners USING (user_id)"""
-    found = run_sql(data, "SELECT DISTINCT f.*, try_cast(user_text AS BIGINT) AS user_id FROM f JOIN search_requests USING (request_id)", f=found)
-    names = {"user_rating_after_rfc": "estimate", "final_score": "total", "rank": "place"}
-    assert_same_rows(found.select(["request_id", "movie_id", *names]).rename_columns(names), query(data, expected, found=found))
+    found = query(data, "FROM answers JOIN searchers USING (request_id)", answers=found)
+    wrong = f"""
+        SELECT request_id, list_sum([bm25_score, avg_rating, user_rating_after_clustering, estimate]) AS total
+        FROM (SELECT *, user_rating_after_rfc AS estimate FROM found)
+        LEFT JOIN current_ratings USING (user_id, movie_id) LEFT JOIN learners USING (user_id)
+        QUALIFY rank <> {rank_by("total")} OR abs(final_score - total) > 1e-11
+            OR estimate <> rating OR (estimate IS NULL) <> (rating IS NULL AND n_train IS NULL)"""
+    assert_none(data, wrong, found=found)
     predictions = """
         SELECT user_id, movie_id, user_rating_after_rfc AS predicted
         FROM found JOIN learners USING (user_id) ANTI JOIN current_ratings USING (user_id, movie_id)"""
@@ -187,18 +204,17 @@ def test_the_ranking_gain_follows_from_the_tier_4_answers(results, data):
         , gains AS (
             SELECT *, greatest(coalesce(actual, 0), 0) AS gain,
                 row_number() OVER (PARTITION BY request_id ORDER BY gain DESC) AS ideal
-            FROM answers
-            JOIN (SELECT DISTINCT request_id, try_cast(user_text AS BIGINT) AS user_id FROM search_requests) USING (request_id)
-            LEFT JOIN later USING (user_id, movie_id)
+            FROM answers JOIN searchers USING (request_id) LEFT JOIN later USING (user_id, movie_id)
         )
         SELECT request_id, n_judged, n_train IS NOT NULL AS has_forest, ndcg_clustered,
             {dcg("rank")} / {dcg("ideal")} AS ndcg_model,
-            CASE WHEN abs(ndcg_model - ndcg_clustered) <= 1e-9 THEN 'same' WHEN ndcg_model > ndcg_clustered THEN 'better'
-                 ELSE 'worse' END AS verdict
+            CASE WHEN abs(ndcg_model - ndcg_clustered) <= 1e-9 THEN 'same'
+                 WHEN ndcg_model > ndcg_clustered THEN 'better' ELSE 'worse' END AS verdict
         FROM gains JOIN quality USING (request_id) LEFT JOIN learners USING (user_id)
         GROUP BY request_id, n_judged, n_train, ndcg_clustered"""
     answers, quality = results.of(search.search_with_model, data), results.of(evaluation.search_quality, data)
-    assert_same_rows(results.of(evaluation.model_ranking_gain, data), query(data, expected, answers=answers, quality=quality))
+    found = results.of(evaluation.model_ranking_gain, data)
+    assert_same_rows(found, query(data, expected, answers=answers, quality=quality))
 
 
 def test_exported_nodes_reproduce_the_predictions(results, awkward):
@@ -210,7 +226,8 @@ def test_exported_nodes_reproduce_the_predictions(results, awkward):
     for movie, feature, _, _, residual in tuples(results.of(features.item_features, awkward)):
         residuals[movie, feature] = residual
     assert {len(trees) for trees in roots.values()} == {100}
-    for user, movie, _, _, rating in tuples(results.of(models.predict_candidates, awkward).filter(pc.field("source") == "model")):
+    predicted = results.of(models.predict_candidates, awkward).filter(pc.field("source") == "model")
+    for user, movie, _, _, rating in tuples(predicted):
         votes = Counter()
         for node in roots[user]:
             while node["feature"]:

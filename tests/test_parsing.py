@@ -67,7 +67,8 @@ def test_a_very_long_token_is_kept_whole(spark):
 def test_csv_fields_of_all_short_lines(spark):
     lines = ["".join(letters) for length in range(9) for letters in itertools.product('a,"', repeat=length)]
     line = F.col("text")
-    for text, is_record, *fields in evaluate(spark, lines, is_csv_record(line, 3), *(csv_field(line, 3, n) for n in range(3))):
+    columns = [is_csv_record(line, 3), *(csv_field(line, 3, position) for position in range(3))]
+    for text, is_record, *fields in evaluate(spark, lines, *columns):
         expected = split_by_hand(text)
         assert is_record == (expected is not None and len(expected) == 3), text
         assert fields == (expected if is_record else [None] * 3), text

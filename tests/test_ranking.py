@@ -62,7 +62,8 @@ def filled(build):
 )
 def test_scores_and_order(build, tier, user, expected):
     rows = search.answer_one(build.workspace, "Toy, STORY!", user, tier).collect()
-    assert [(row.rank, row.movie_id, row.total_hits) for row in rows] == [(*entry, 5) for entry in enumerate(expected, 1)]
+    assert [(row.rank, row.movie_id) for row in rows] == list(enumerate(expected, 1))
+    assert {row.total_hits for row in rows} == {5}
     scores = [row.final_score if tier > 1 else row.bm25_score for row in rows]
     assert scores == pytest.approx(list(expected.values()), abs=1e-6)
 
@@ -79,6 +80,13 @@ def test_a_query_without_words_finds_nothing(build):
     assert search.answer_one(build.workspace, "?!", 1, tier=2).isEmpty()
 
 
+def test_an_uncut_page_looks_past_leaders_that_the_user_rated_below_zero(spark, tmp_path):
+    movies = [(movie, "toy", None) for movie in range(9)]
+    ratings = [(user, movie, 9.0 if user else -20.0, None) for movie in range(6) for user in range(9)]
+    data = write_tables(tmp_path, movies=movies, ratings=ratings, search_requests=[(1, "toy", "0", None)])
+    assert tuples(search.search_rerank_uncut(spark, data, size=1).select("movie_id", "rank")) == [(6, 1)]
+
+
 def test_unscaled_scores_are_smaller_by_a_constant(build):
     hits = Search.run(build.index, build.requests, size=1, bm25=Bm25(scaled=False)).answers(1)
     assert hits.where("request_id = 1").first().bm25_score == pytest.approx(1.205427 / 2.2, abs=1e-6)
@@ -114,7 +122,8 @@ def test_one_users_datasets_divide_the_catalog(build):
     datasets = UserDatasets.load(build.datasets_store())
     uncatalogued = datasets.ratings.where("movie_id = 1").withColumn("movie_id", F.lit(9))
     datasets = replace(datasets, ratings=datasets.ratings.union(uncatalogued))
-    train, predict = ({row.movie_id: row for row in datasets.of_user(1, split).collect()} for split in ("train", "predict"))
+    train = {row.movie_id: row for row in datasets.of_user(1, "train").collect()}
+    predict = {row.movie_id: row for row in datasets.of_user(1, "predict").collect()}
     assert {movie: row.label for movie, row in train.items()} == RATINGS[1] | {9: 5.0}
     assert train[9].features is None
     assert {movie: row.label for movie, row in predict.items()} == dict.fromkeys([3, 5, 6])

@@ -48,7 +48,8 @@ def assert_best(found, priors, **bm25):
     for number, query in enumerate(QUERIES):
         scores = score_every_title(query, **bm25)
         ranking = sorted((-round(score + priors.get(movie, 0), 6), movie) for movie, score in scores.items())
-        expected += [(number, rank, movie, pytest.approx(scores[movie])) for rank, (_, movie) in enumerate(ranking[:SIZE], 1)]
+        for rank, (_, movie) in enumerate(ranking[:SIZE], 1):
+            expected.append((number, rank, movie, pytest.approx(scores[movie])))
     assert sorted(tuples(found.select("number", "rank", "movie_id", "bm25_score"))) == expected
 
 
@@ -66,7 +67,7 @@ def queries(spark):
 @pytest.mark.parametrize("tiling", TILINGS)
 def test_hits_and_counts_are_exact(index, queries, tiling, monkeypatch):
     monkeypatch.setattr(retrieval, "_MERGE_WIDTH", 4)
-    matcher = Matcher(index, queries, tiling=TILINGS[tiling])
+    matcher = Matcher.of(index, queries, tiling=TILINGS[tiling])
     assert_best(matcher.top_hits(SIZE).join(queries, "query_key"), {})
     counts = {number: len(score_every_title(query)) for number, query in enumerate(QUERIES)}
     found = matcher.hit_counts().join(queries, "query_key").select("number", "total_hits")
@@ -75,7 +76,7 @@ def test_hits_and_counts_are_exact(index, queries, tiling, monkeypatch):
 
 def test_priors_and_other_parameters_keep_it_exact(spark, index, queries):
     priors = spark.createDataFrame(PRIORS.items(), "movie_id bigint, prior double")
-    hits = Matcher(index, queries, Bm25(k1=2.0, b=0.3), TILINGS["tiny cells"]).top_hits(SIZE, priors)
+    hits = Matcher.of(index, queries, Bm25(k1=2.0, b=0.3), TILINGS["tiny cells"]).top_hits(SIZE, priors)
     assert_best(hits.join(queries, "query_key"), PRIORS, k1=2.0, b=0.3)
 
 

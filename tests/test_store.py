@@ -73,7 +73,8 @@ def test_small_upserts_accumulate_beside_a_large_table(spark, workspace):
     original_files = set(store.write("t", numbers(0, 5000, 1)).inputFiles())
     store.upsert("t", numbers(0, 4, 2), ["key"], remove=numbers(10, 12, 0))
     store.upsert("t", numbers(2, 11, 3), ["key"])
-    assert contents(store) == [(key, key * (2 if key < 2 else 3 if key < 11 else 1)) for key in range(5000) if key != 11]
+    factors = dict.fromkeys(range(2), 2) | dict.fromkeys(range(2, 11), 3)
+    assert contents(store) == [(key, key * factors.get(key, 1)) for key in range(5000) if key != 11]
     assert original_files <= set(store.read("t").inputFiles())
 
 

@@ -21,7 +21,10 @@ STREAMS = {
 
 
 def is_batch(number):
-    return lambda store, **notes: any(isinstance(note, dict) and note["last_batch"] == number for note in notes.values())
+    def commits_batch(store, **notes):
+        return any(isinstance(note, dict) and note["last_batch"] == number for note in notes.values())
+
+    return commits_batch
 
 
 @pytest.fixture
@@ -64,7 +67,8 @@ def test_daily_counts_grow_with_each_delivery(spark, awkward, tmp_path, inbox):
 
     monday, friday = datetime(2025, 1, 6), datetime(2025, 1, 10)
     assert counts() == []
-    pq.write_table(arrow_table("search_requests", [(1, "the", "1", friday)]), inbox / "a.parquet")
+    first, late = (1, "the", "1", friday), (2, "?", "1", monday)
+    pq.write_table(arrow_table("search_requests", [first]), inbox / "a.parquet")
     assert counts() == [(friday.date(), 1, 0, 0, 0, 1)]
-    pq.write_table(arrow_table("search_requests", [(1, "the", "1", friday), (2, "?", "1", monday)]), inbox / "b.parquet")
+    pq.write_table(arrow_table("search_requests", [first, late]), inbox / "b.parquet")
     assert counts() == [(monday.date(), 1, 0, 1, 0, 0), (friday.date(), 1, 0, 0, 0, 1)]

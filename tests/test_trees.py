@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.functions import trees, voting
+from reelrank.functions.arrays import whole_groups
 from reelrank.functions.trees import MIXED_LEAF, PURE_LEAF, VOTE, grow_forests
 from reelrank.functions.voting import Movies, count_votes, read_forests, read_vectors
 
@@ -90,11 +91,14 @@ def test_repeated_unanimous_examples_are_predicted_correctly(user):
 
 def test_merging_and_slicing_many_movies_changes_no_vote(monkeypatch):
     random = np.random.default_rng(0)
-    movies = [{name: float(value) for name, value in zip("abcdef", row) if value} for row in random.integers(-1, 3, (300, 6))]
-    grown = grow([(movie, float(random.integers(4)), 1) for movie in movies[:40]])
+    rows = random.integers(-1, 3, (300, 6))
+    movies = [{name: float(value) for name, value in zip("abcdef", row) if value} for row in rows]
+    grown = grow([(movie, float(random.integers(4)), 1) for movie in movies[:40] + movies[:10]])
     plain = votes_for(grown, movies)
     monkeypatch.setattr(voting, "_MERGE_FROM", 1)
     monkeypatch.setattr(voting, "_MAX_BITS", 1)
+    monkeypatch.setattr(voting, "_MANY_MIXED_LEAVES", 0)
+    assert len(grown["mixes"][0]) > 0
     assert (votes_for(grown, movies) == plain).all()
 
 
@@ -121,6 +125,16 @@ def test_gain_is_the_impurity_that_the_splits_remove():
 @pytest.mark.parametrize(("n_features", "n_dividing"), [(1, 1), (21, 3), (21, 20), (20_000, 400)])
 def test_the_number_of_features_drawn_is_hypergeometric(n_features, n_dividing):
     drawn = math.isqrt(n_features)
-    ways = [math.comb(n_dividing, k) * math.comb(n_features - n_dividing, drawn - k) for k in range(min(drawn, n_dividing) + 1)]
+    possible = range(min(drawn, n_dividing) + 1)
+    ways = [math.comb(n_dividing, k) * math.comb(n_features - n_dividing, drawn - k) for k in possible]
     expected = np.cumsum([count / math.comb(n_features, drawn) for count in ways])
     assert trees._draw_distribution(n_features, n_dividing) == pytest.approx(expected)
+
+
+@quick
+@given(st.lists(st.integers(0, 5), min_size=1).map(sorted), st.integers(1, 4))
+def test_batches_are_cut_between_groups_only(keys, batch_size):
+    batches = pa.table({"key": keys}).to_batches(batch_size)
+    pieces = [batch["key"].to_pylist() for batch, _ in whole_groups(iter(batches), ["key"])]
+    assert sum(pieces, []) == keys
+    assert sum(len(set(piece)) for piece in pieces) == len(set(keys))

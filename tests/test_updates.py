@@ -31,7 +31,8 @@ def test_a_stopped_build_is_not_an_index_and_a_finished_one_is_reused(spark, awk
 def test_changed_input_is_indexed_again(spark, tmp_path):
     for title in ("first", "second edition"):
         data = write_tables(tmp_path / "data", movies=[(1, title, None)])
-        assert {row.term for row in indexing.index_build(spark, data, str(tmp_path / "out")).collect()} == set(title.split())
+        postings = indexing.index_build(spark, data, str(tmp_path / "out")).collect()
+        assert {row.term for row in postings} == set(title.split())
 
 
 def test_appending_load_by_load_and_twice_equals_appending_once(spark, results, awkward):
