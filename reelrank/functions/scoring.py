@@ -46,9 +46,9 @@ def blend(*signals: str) -> Column:
 
 
 def best_first(score: Column | str, tie_break: str, decimals: int = 6) -> list[Column]:
-    """Descending by the rounded score, so that the order of summation cannot decide a tie."""
+    """Sort keys for the highest score first. It is rounded, so that the order of summation cannot decide a tie."""
     score = F.col(score) if isinstance(score, str) else score
-    return [F.rint(score * 10.0**decimals).desc(), F.col(tie_break).asc()]
+    return [-F.rint(score * 10.0**decimals), F.col(tie_break)]
 
 
 def random_draw(seed: int, *key: str) -> Column:

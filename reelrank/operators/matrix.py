@@ -7,11 +7,11 @@ minus fill, which are zero in every gap: the grid of all users and movies is nev
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ratings import N_MOST_RATED, PAIR, genre_means, most_rated
-from reelrank.operators.skew import having_key, join_side
+from reelrank.operators.skew import first_k, having_key, join_side
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
@@ -40,11 +40,8 @@ def fill_values(means: DataFrame, movies: DataFrame) -> DataFrame:
 def taste_dimensions(means: DataFrame, movies: DataFrame, n: int = N_MOST_RATED) -> DataFrame:
     """``(position, movie_id, fill_value)`` for those of the ``n`` most-rated movies that can be filled."""
     chosen = movies.join(F.broadcast(most_rated(means, n)), "movie_id").join(genre_means(means, movies), "genres")
-    return chosen.select(
-        (F.row_number().over(Window.orderBy("rank")) - 1).alias("position"),
-        "movie_id",
-        F.col("avg_rating_per_genre").alias("fill_value"),
-    )
+    fillable = chosen.selectExpr("rank as popularity", "movie_id", "avg_rating_per_genre as fill_value")
+    return first_k(fillable, [F.col("popularity")], n).selectExpr("rank - 1 as position", "movie_id", "fill_value")
 
 
 def residual_vectors(ratings: DataFrame, dimensions: DataFrame) -> DataFrame:

@@ -105,15 +105,13 @@ class Search:
         rows = fan_out(askers, hits, "query_key", asker_id="request_id").drop("query_key")
         if tier >= 2:
             rows = rows.join(of_users(tastes.ratings.selectExpr(*PAIR, "rating as user_rating")), PAIR, "left")
+        if tier >= 4:
+            rows = rows.join(self._predictions(tastes.forests), PAIR, "left")
+            rows = rows.withColumn("user_rating_after_rfc", F.coalesce("user_rating", "predicted"))
         if tier >= 3:
             means = tastes.filled.cluster_means.selectExpr("cluster_id", "movie_id", "avg_rating as cluster_rating")
             rows = rows.join(of_hits(means), ["cluster_id", "movie_id"], "left")
             rows = rows.withColumn("user_rating_after_clustering", F.coalesce("user_rating", "cluster_rating"))
-        if tier >= 4:
-            rows = materialize(rows)
-            unrated = rows.where("user_rating is null").select(PAIR).distinct()
-            rows = rows.join(tastes.forests.narrowed_to(self.requests).predict(unrated), PAIR, "left")
-            rows = rows.withColumn("user_rating_after_rfc", F.coalesce("user_rating", "predicted"))
         return rows
 
     def answers(self, tier: int, tastes: Tastes | None = None) -> DataFrame:
@@ -123,6 +121,12 @@ class Search:
             "request_id", "movie_id", rank_in_tier(tier).alias("rank"), "title", *SIGNALS[tier], *final_score
         )
 
+    def _predictions(self, forests: UserForests) -> DataFrame:
+        """One prediction per user and hit, however many of the user's requests found the movie."""
+        askers = self.requests.select("user_id", "query_key").distinct()
+        pairs = fan_out(askers, self.hits, "query_key", asker_id="user_id").select(PAIR).distinct()
+        return forests.narrowed_to(self.requests).predict(materialize(pairs))
+
 
 def rank_by(score: Column) -> Column:
     """A hit's rank within its request, for rows of ``Search.signals``. The cut bounds the window."""

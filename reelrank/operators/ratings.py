@@ -94,7 +94,7 @@ def genre_means(means: DataFrame, movies: DataFrame) -> DataFrame:
 
 def most_rated(means: DataFrame, n: int = N_MOST_RATED) -> DataFrame:
     """The ``n`` movies with the most ratings, lower ids first on ties."""
-    return first_k(means, [F.desc("n_ratings"), F.asc("movie_id")], n).select("movie_id", "rank", "n_ratings")
+    return first_k(means, [-F.col("n_ratings"), F.col("movie_id")], n).select("movie_id", "rank", "n_ratings")
 
 
 def commonest_ratings(ratings: DataFrame) -> DataFrame:

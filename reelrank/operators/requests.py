@@ -41,9 +41,9 @@ def invalid(requests: DataFrame) -> DataFrame:
 
 
 def single_request(spark: SparkSession, query: str, user_id: int | None = None) -> DataFrame:
-    """One parsed request from arguments."""
+    """One parsed request from arguments. It is a real row, since joins on constants would become products."""
     row = spark.range(0, 1, numPartitions=1).toDF("request_id").withColumn("user_id", F.lit(user_id).cast("bigint"))
-    return with_query(row, F.lit(query).cast("string"))
+    return spark.createDataFrame(with_query(row, F.lit(query).cast("string")).toArrow())
 
 
 def user_id_from(text: str) -> int:

@@ -51,8 +51,10 @@ def top_k(rows: DataFrame, group: list[str], order: list[Column], k: int) -> Dat
 
 
 def first_k(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """The first ``k`` rows overall, with their ``rank`` from 1. Only those ``k`` meet in one task."""
-    return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    """The first ``k`` rows by ascending keys, with their ``rank`` from 1. Only those ``k`` meet in one task."""
+    entry = F.struct(*order, F.struct(*rows.columns).alias("row"))
+    ranked = rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+    return ranked.selectExpr("posexplode(ranked.row) as (place, row)").selectExpr("row.*", "place + 1 as rank")
 
 
 def number_rows(rows: DataFrame, order: list[str], name: str) -> tuple[DataFrame, int]:

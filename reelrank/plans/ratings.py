@@ -136,24 +136,22 @@ def approx_matrix_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the users, movies and pairs rated up to the end of each year, in one scan.
 
     Theta sketches keep the smallest hashes, so neither order nor copies affect them. Rows without a time
-    count in every year. The window holds one row per year.
+    count in every year.
     """
-    counted = {"users": F.col("user_id"), "movies": F.col("movie_id"), "pairs": F.xxhash64(*PAIR)}
+    counted = {"est_users": "user_id", "est_movies": "movie_id", "est_pairs": F.xxhash64(*PAIR)}
     sketches = [F.theta_sketch_agg(key, YEAR_SKETCH_BITS).alias(name) for name, key in counted.items()]
-    so_far = Window.orderBy("rating_year")
+    so_far = Window.partitionBy("measure").orderBy("rating_year")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", YEAR_SKETCH_BITS).over(so_far))
     return (
         usable(read_table(spark, data_dir, "ratings"))
         .groupBy(F.year("rated_at").alias("rating_year"))
         .agg(F.count("*").alias("rows"), *sketches)
-        .select(
-            "rating_year",
-            F.sum("rows").over(so_far).alias("n_rows"),
-            *(
-                F.theta_sketch_estimate(F.theta_union_agg(name, YEAR_SKETCH_BITS).over(so_far)).alias(f"est_{name}")
-                for name in counted
-            ),
-        )
+        .unpivot(["rating_year", "rows"], list(counted), "measure", "sketch")
+        .withColumns({"n_rows": F.sum("rows").over(so_far), "estimate": estimate})
         .where("rating_year is not null")
+        .groupBy("rating_year", "n_rows")
+        .pivot("measure", list(counted))
+        .max("estimate")
     )
 
 

@@ -96,8 +96,8 @@ def data(request) -> str:
 @pytest.fixture(scope="module", autouse=True)
 def start_listed_jobs(request):
     """A module lists in ``JOBS`` the jobs whose results it checks, so that they need not run one by one."""
-    jobs = getattr(request.module, "JOBS", ())
-    selected = [item for item in request.session.items if item.module is request.module]
-    if jobs and len(selected) >= len(jobs):
-        for folder in ("sample", "awkward"):
-            request.getfixturevalue("results").start(jobs, request.getfixturevalue(folder))
+    for item in request.session.items:
+        chosen = item.callspec.params if hasattr(item, "callspec") else {}
+        if item.module is request.module and hasattr(item.module, "JOBS") and "data" in chosen:
+            jobs = [chosen["job"]] if "job" in chosen else item.module.JOBS
+            request.getfixturevalue("results").start(jobs, request.getfixturevalue(chosen["data"]))
