@@ -5,6 +5,7 @@ therefore kept as *residuals* from that fill value. Absent words are then zero a
 sparse, and a tree splits on it exactly as it would on the filled one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from reelrank.functions.text import genre_names
 from reelrank.operators.index import TextIndex
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
+from reelrank.sources.store import Store
 
 WORD = "Word_"
 GENRE = "Genre_"
@@ -72,7 +74,13 @@ class MovieVectors:
     n_features: int
 
     @classmethod
-    def of(cls, cells: DataFrame, movies: DataFrame, value: str = "residual") -> "MovieVectors":
+    def of(
+        cls,
+        cells: DataFrame,
+        movies: DataFrame,
+        value: str = "residual",
+        save: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> "MovieVectors":
         """With ``value="feature_value"``, absent words are worth zero instead of their mean."""
         entries = cells.where(F.col(value) != 0).select(
             "movie_id", F.struct("feature", F.col(value).alias("value")).alias("entry")
@@ -83,4 +91,8 @@ class MovieVectors:
             .agg(F.sort_array(F.collect_list("entry")).alias("features"))
         )
         count_features = cells.select("feature").distinct().count
-        return cls(*concurrently(cells.sparkSession, lambda: materialize(rows), count_features))
+        return cls(*concurrently(cells.sparkSession, lambda: save(rows), count_features))
+
+    @classmethod
+    def load(cls, store: Store) -> "MovieVectors":
+        return cls(store.read("vectors"), store.notes["n_features"])

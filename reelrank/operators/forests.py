@@ -66,48 +66,23 @@ class UserForests:
         cls, ratings: DataFrame, vectors: MovieVectors, settings: ForestSettings = ForestSettings()
     ) -> "UserForests":
         """A forest for every user who rated a catalog movie. The classes are the user's own rating values."""
-        spark = ratings.sparkSession
-        ship_package(spark)
-        rows = ratings.select(*PAIR, "rating").join(_with_hash(vectors), "movie_id")
+        ship_package(ratings.sparkSession)
         divided = (
             ratings.join(hot_keys(ratings, "user_id", settings.vectors_per_part), "user_id")
             .join(_with_hash(vectors), "movie_id")
             .groupBy("user_id")
             .agg(F.ceil(F.count_distinct("vector_hash") / settings.vectors_per_part).alias("n_parts"))
         )
-        parts = (
-            _with_part(rows, divided)
-            .groupBy("user_id", "part", "n_parts", "vector_hash", "rating", "features")
-            .agg(F.count("*").alias("copies"))
-            .groupBy("user_id", "part", "n_parts")
-            .agg(F.expr("sort_array(collect_list(struct(vector_hash, rating, features, copies))) as examples"))
-        )
-        total = settings.n_trees
-        per_shard = f"greatest(1, least({min(total, MAX_TREES)}, {settings.samples_per_shard} div size(examples)))"
-        shards = (
-            parts.selectExpr("*", f"explode(sequence(0L, {total - 1}, {per_shard})) as first_tree")
-            .selectExpr(
-                "*",
-                f"least({per_shard}, {total} - first_tree) as n_trees",
-                f"xxhash64({settings.seed}, user_id, part) as seed",
-            )
-            .repartition(task_count(spark), "user_id", "part", "first_tree")
-            .sortWithinPartitions(F.size("examples"))
-        )
-        trees = shards.mapInArrow(partial(_grow, n_features=vectors.n_features), _TREES_SCHEMA)
-        return cls(trees, vectors, divided)
+        rows = _with_part(ratings.select(*PAIR, "rating").join(_with_hash(vectors), "movie_id"), divided)
+        shards = _into_shards(_gather_examples(rows), settings)
+        return cls(shards.mapInArrow(partial(_grow, n_features=vectors.n_features), _TREES_SCHEMA), vectors, divided)
 
     @classmethod
     def load(cls, store: Store) -> "UserForests":
         ship_package(store.spark)
         trees = store.read("trees")
         divided = trees.where("n_parts > 1 and part = 0 and first_tree = 0").select("user_id", "n_parts")
-        return cls(trees, MovieVectors(store.read("vectors"), store.notes["n_features"]), divided)
-
-    def write(self, store: Store) -> None:
-        """Files are in user order, so that reading one user's forest skips the others."""
-        store.write_all({"trees": self.trees.sortWithinPartitions("user_id"), "vectors": self.vectors.rows})
-        store.notes["n_features"] = self.vectors.n_features
+        return cls(trees, MovieVectors.load(store), divided)
 
     def users(self) -> DataFrame:
         """The ``user_id`` of everyone who has a forest."""
@@ -168,6 +143,29 @@ def _with_part(rows: DataFrame, divided: DataFrame) -> DataFrame:
     )
 
 
+def _gather_examples(rows: DataFrame) -> DataFrame:
+    """One row per part. Equal training rows are merged, and sorting makes the forest independent of row order."""
+    return (
+        rows.groupBy("user_id", "part", "n_parts", "vector_hash", "rating", "features")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("user_id", "part", "n_parts")
+        .agg(F.expr("sort_array(collect_list(struct(vector_hash, rating, features, copies))) as examples"))
+    )
+
+
+def _into_shards(parts: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Deal the trees out in shards of similar cost. Sorting puts shards of similar depth into the same step."""
+    total = settings.n_trees
+    per_shard = f"greatest(1, least({min(total, MAX_TREES)}, {settings.samples_per_shard} div size(examples)))"
+    return (
+        parts.selectExpr("*", f"explode(sequence(0L, {total - 1}, {per_shard})) as first_tree")
+        .withColumn("n_trees", F.expr(f"least({per_shard}, {total} - first_tree)"))
+        .withColumn("seed", F.xxhash64(F.lit(settings.seed), "user_id", "part"))
+        .repartition(task_count(parts.sparkSession), "user_id", "part", "first_tree")
+        .sortWithinPartitions(F.size("examples"))
+    )
+
+
 def _grow(batches: Iterator[pa.RecordBatch], n_features: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         samples = batch["examples"].value_lengths().to_numpy() * batch["n_trees"].to_numpy()

@@ -82,7 +82,7 @@ def postings_of(documents: DataFrame, key: str, in_term_order: bool = False) ->
     """
     occurrences = documents.select(F.explode_outer("tokens").alias("term"), key, "dl").where("term is not null")
     if in_term_order:
-        occurrences = occurrences.repartitionByRange("term", key)
+        occurrences = occurrences.repartitionByRange(task_count(documents.sparkSession), "term", key)
     postings = occurrences.groupBy("term", key, "dl").agg(F.count("*").alias("tf")).select("term", key, "tf", "dl")
     return postings.sortWithinPartitions("term", key) if in_term_order else postings
 

@@ -65,7 +65,7 @@ def dense_rows(ratings: DataFrame, columns: DataFrame) -> DataFrame:
         ratings.join(F.broadcast(columns), "movie_id", "left")
         .groupBy("user_id")
         .agg(own.alias("own"))
-        .repartition(task_count(ratings.sparkSession))
+        .repartition(task_count(ratings.sparkSession), "user_id")
         .withColumn("fills", fills)
         .selectExpr(
             "user_id",
@@ -95,7 +95,7 @@ def pivot_ratings(ratings: DataFrame, movie_ids: list[int]) -> DataFrame:
     listed = f"movie_id in ({', '.join(map(str, movie_ids)) or 'null'})"
     own = F.expr(f"map_from_entries(collect_list(struct(movie_id, rating)) filter (where {listed})) as own")
     cells = [f"try_element_at(own, {movie_id}L) as `{movie_id}`" for movie_id in movie_ids]
-    users = ratings.groupBy("user_id").agg(own).repartition(task_count(ratings.sparkSession))
+    users = ratings.groupBy("user_id").agg(own).repartition(task_count(ratings.sparkSession), "user_id")
     return users.selectExpr("user_id", *cells)
 
 

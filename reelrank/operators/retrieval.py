@@ -64,7 +64,7 @@ def weighted_terms(index: TextIndex, queries: DataFrame) -> DataFrame:
 def term_scores(index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
     """Every query term's ``term_score`` in every document that holds it."""
     score = F.col("weight") * bm25.impact(index.totals.avgdl)
-    return index.postings.join(weighted_terms(index, queries), "term").withColumn("term_score", score)
+    return index.postings.join(join_side(weighted_terms(index, queries)), "term").withColumn("term_score", score)
 
 
 def estimate_hit_counts(index: TextIndex, queries: DataFrame) -> DataFrame:

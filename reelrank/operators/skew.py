@@ -34,7 +34,7 @@ def fan_out(askers: DataFrame, lists: DataFrame, key: str, asker_id: str, askers
 
 
 def top_k(rows: DataFrame, group: list[str], order: list[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``rank`` from 1.
+    """The first ``k`` rows of each group, with their ``rank`` from 1. The last sort key is unique in a group.
 
     Up to its group limit threshold, Spark cuts every input partition before the shuffle. Beyond it
     a salted cut comes first, so that no task ever sorts a whole group.
@@ -46,7 +46,7 @@ def top_k(rows: DataFrame, group: list[str], order: list[Column], k: int) -> Dat
 
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(spark))))
+        rows = cut(rows, *group, F.pmod(F.xxhash64(order[-1]), F.lit(task_count(spark))))
     return cut(rows, *group)
 
 

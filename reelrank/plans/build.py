@@ -1,16 +1,22 @@
 """The offline artefacts of a workspace, and what each is made from.
 
-    catalog ── index                       ratings ── movie_means ── genre_means
-       │                                      │           └── taste_space ── user_clusters ── filled_ratings
-       └── item_features ── forests ──────────┘
-                               └── predictions
+    index, item_features    the catalog
+    movie_means             ratings
+    genre_means             movie_means, the catalog
+    taste_space             movie_means, the catalog
+    user_clusters           taste_space
+    filled_ratings          user_clusters, movie_means
+    movie_vectors           item_features
+    user_datasets           item_features, ratings
+    forests                 movie_vectors, ratings
+    predictions             forests
 
 Asking for an artefact builds it, after its inputs, unless the stored one was made from the same inputs.
 A stopped build therefore resumes with the first artefact that it had not finished.
 """
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -196,13 +202,16 @@ class Build:
         return self.features_store.read("item_features")
 
     @cached_property
-    def vectors(self) -> MovieVectors:
-        return MovieVectors.of(self.features, self.movies)
+    def vectors_store(self) -> Store:
+        def write(store: Store):
+            save = partial(store.write, "vectors")
+            store.notes["n_features"] = MovieVectors.of(self.features, self.movies, save=save).n_features
+
+        return self.ensure("movie_vectors", [self.features_store.version], write)
 
     @cached_property
-    def training_inputs(self) -> list[int]:
-        """The versions of the stored ratings and features."""
-        return concurrently(self.spark, lambda: self.ratings_store.version, lambda: self.features_store.version)
+    def vectors(self) -> MovieVectors:
+        return MovieVectors.load(self.vectors_store)
 
     def datasets_store(self) -> Store:
         """Every user's training and prediction rows, with the features stored once for all."""
@@ -211,7 +220,8 @@ class Build:
             store.link(self.ratings_store, "ratings")
             store.write_all({"movies": movie_rows(self.features, self.movies), "layout": feature_layout(self.features)})
 
-        return self.ensure("user_datasets", self.training_inputs, write)
+        inputs = concurrently(self.spark, lambda: self.ratings_store.version, lambda: self.features_store.version)
+        return self.ensure("user_datasets", inputs, write)
 
     def forests_of(self, users: DataFrame) -> UserForests:
         """The forests of just these users, not stored. A forest depends on its own user's ratings alone."""
@@ -221,32 +231,38 @@ class Build:
     def ratings_of(self, users: DataFrame) -> DataFrame:
         return materialize(having_key(self.ratings, users, "user_id"))
 
-    def forests_store_for(self, artefact: str, users: DataFrame, *users_from: str) -> Store:
-        """Stored forests for just the ``users`` that come from the input tables ``users_from``."""
-        inputs = [*self.training_inputs, *map(self.stamp, users_from)]
-        return self.ensure(artefact, inputs, lambda store: self.forests_of(users).write(store))
+    def forests_store_for(self, artefact: str, users: DataFrame, users_from: str) -> Store:
+        """Stored forests for just the ``users`` that come from the input table ``users_from``."""
+
+        def write(store: Store):
+            store.write("trees", self.forests_of(users).trees.sortWithinPartitions("user_id"))
+            self._link_training_inputs(store)
+
+        return self.ensure(artefact, [*self._training_versions(), self.stamp(users_from)], write)
 
     def forests_store(self, settings: ForestSettings = ForestSettings(), n_waves: int | None = None) -> Store:
-        """Every user's ``trees``, the movie ``vectors`` they apply to, and the ``ratings`` they were grown from."""
-        inputs = [*self.training_inputs, settings]
+        """Every user's ``trees``, the movie ``vectors`` they apply to, and the ``ratings`` they were grown from.
 
-        def write(store: Store):
-            def train(in_wave: Column, _: int) -> DataFrame:
-                forests = UserForests.train(self.ratings.where(in_wave), self.vectors, settings)
-                return forests.trees.sortWithinPartitions("user_id")
+        Files are in user order, so that reading one user's forest skips the others.
+        """
+        inputs = [*self._training_versions(), settings]
+
+        def train(in_wave: Column, _: int) -> DataFrame:
+            forests = UserForests.train(self.ratings.where(in_wave), self.vectors, settings)
+            return forests.trees.sortWithinPartitions("user_id")
 
+        def write(store: Store):
             self._in_waves(store, store.progress(inputs), "trees", train, n_waves)
-            store.link(self.ratings_store, "ratings")
-            store.write("vectors", self.vectors.rows)
-            store.notes["n_features"] = self.vectors.n_features
+            self._link_training_inputs(store)
 
         return self.ensure("forests", inputs, write)
 
     def predictions_store(self, forests: Store, n_waves: int | None = None) -> Store:
         """The complete lists of everyone in a store of forests."""
+        inputs = [forests.folder, forests.version]
 
         def write(store: Store):
-            model, progress = UserForests.load(forests), store.progress(forests.version)
+            model, progress = UserForests.load(forests), store.progress(inputs)
             if not progress.has("layout"):
                 layout, n_blocks = lay_out(model.vectors)
                 slots = model.vectors.rows.join(layout, "features").drop("features", "n_movies")
@@ -260,13 +276,21 @@ class Build:
             self._in_waves(store, progress, "codes", predict, n_waves, compression="zstd")
             store.link(forests, "ratings")
 
-        return self.ensure("predictions", [forests.version], write)
+        return self.ensure("predictions", inputs, write)
 
     def prepare(self, tier: int) -> None:
         """Build all that serving ``tier`` needs."""
         steps = [lambda: self.index_store, lambda: self.means_store, self.filled_store, self.forests_store]
         concurrently(self.spark, *steps[:tier])
 
+    def _training_versions(self) -> list[int]:
+        return concurrently(self.spark, lambda: self.ratings_store.version, lambda: self.vectors_store.version)
+
+    def _link_training_inputs(self, store: Store) -> None:
+        store.link(self.ratings_store, "ratings")
+        store.link(self.vectors_store, "vectors")
+        store.notes["n_features"] = self.vectors.n_features
+
     def _in_waves(
         self,
         store: Store,

@@ -57,7 +57,11 @@ def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _apply_arrivals(build: Build, update: Callable[[Store, DataFrame], None]) -> DataFrame:
     """All pending loads go into one commit. Both updates ignore what they have seen, so reruns are safe."""
     store, arrivals = build.index_store, build.table("movie_arrivals")
-    concurrently(build.spark, lambda: update(store, arrivals), lambda: store.write("quarantine", without_key(arrivals)))
+    concurrently(
+        build.spark,
+        lambda: update(store, arrivals),
+        lambda: store.append_once("quarantine", without_key(arrivals), build.stamp("movie_arrivals")),
+    )
     store.commit()
     return _listing(TextIndex.load(store))
 

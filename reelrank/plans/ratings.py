@@ -55,7 +55,7 @@ def ratings_merge(spark: SparkSession, data_dir: str, output: str | None = None)
     changes, _ = concurrently(
         spark,
         lambda: materialize(rating_changes(build.ratings, events)),
-        lambda: store.write("quarantined_events", unusable(events)),
+        lambda: store.append_once("quarantined_events", unusable(events), build.stamp("rating_events")),
     )
     store.upsert("ratings", changes.drop("old_rating"), PAIR)
     store.commit()

@@ -76,6 +76,13 @@ class Store:
         self._tables[name] = table | {"parts": [*table["parts"], part]}
         return self._scan(rows.schema, [part])
 
+    def append_once(self, name: str, rows: DataFrame, source: str) -> None:
+        """Append ``rows`` unless those of ``source`` have been appended before."""
+        sources = self.notes.get(f"sources of {name}", [])
+        if source not in sources:
+            self.append(name, rows)
+            self.notes[f"sources of {name}"] = [*sources, source]
+
     def upsert(
         self,
         name: str,

@@ -67,6 +67,8 @@ def test_a_stopped_merge_keeps_the_old_ratings_and_can_be_repeated(spark, awkwar
     again = ratings.ratings_merge(spark, awkward, str(tmp_path)).toArrow()
     assert_same_rows(again.select([0, 1, 2]), expected.select([0, 1, 2]))
     assert set(again["outcome"].to_pylist()) == {"unchanged"}
+    unusable = "SELECT count(*) FROM rating_events WHERE isfinite(user_id::DOUBLE + movie_id + rating) IS NOT TRUE"
+    assert (build.workspace.store("ratings").read("quarantined_events").count(),) == sql_row(awkward, unusable)
 
 
 def test_every_history_row_is_either_current_or_in_quarantine(results, data):
