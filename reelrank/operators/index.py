@@ -2,7 +2,7 @@
 
 An index is four tables:
 
-``documents``  every record with its ``tokens``, their number ``dl`` and distinct number ``n_terms``
+``documents``  every record with its number of tokens ``dl``, and ``counts`` of ``(term, tf)`` for its ``n_terms``
 ``postings``   ``(term, key, tf, dl)``, stored in term order so that Parquet can skip other terms
 ``terms``      ``(term, df, total_tf)``
 ``corpus``     one row: ``n_records``, ``n_docs`` (records with a token), ``sum_dl``, ``sum_df``, ``avgdl``
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import length_of, tokens
-from reelrank.operators.skew import having_key, join_side, look_up
+from reelrank.operators.skew import having_key, join_side, look_up, use_all_tasks
 from reelrank.session import concurrently, task_count
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
@@ -34,17 +34,10 @@ class TextIndex:
 
     @classmethod
     def of(cls, records: DataFrame, key: str = "movie_id", text: str = "title") -> "TextIndex":
-        """An index for use within one job, made in a single pass. Its ``documents`` hold only key and ``dl``."""
-        counts = materialize(
-            analyse(records.select(key, text).repartition(task_count(records.sparkSession), key), text)
-            .selectExpr(f"`{key}`", "dl", "posexplode_outer(tokens) as (place, term)")
-            .groupBy("term", key, "dl")
-            .agg(F.count("*").alias("tf"), F.expr("nvl(min(place), 0) = 0 as opens_document"))
-        )
-        documents = counts.where("opens_document").select(key, "dl")
-        postings = counts.where("term is not null").select("term", key, "tf", "dl")
-        shares = counts.selectExpr("if(opens_document, dl, null) as dl", "bigint(term is not null) as n_terms")
-        return cls(key, documents, postings, join_side(term_counts(postings)), corpus_counts(shares))
+        """An index for use within one job. The texts are analysed once; the rest is derived on demand."""
+        documents = materialize(analyse(use_all_tasks(records.select(key, text), key), text).drop(text))
+        postings = postings_of(documents, key)
+        return cls(key, documents, postings, join_side(term_counts(postings)), corpus_counts(documents))
 
     @classmethod
     def load(cls, store: Store) -> "TextIndex":
@@ -68,23 +61,28 @@ class TextIndex:
 
 
 def analyse(records: DataFrame, text: str) -> DataFrame:
-    """Add ``tokens``, ``dl`` and ``n_terms`` for the column ``text``."""
-    return records.withColumn("tokens", tokens(text)).withColumns(
-        {"dl": length_of("tokens"), "n_terms": length_of(F.array_distinct("tokens"))}
+    """Add ``dl``, ``counts`` and ``n_terms`` for the column ``text``.
+
+    Terms are counted within the row, as runs of its sorted tokens, so this needs no shuffle.
+    """
+    ends = "array_remove(transform(sorted, (term, at) -> if(term <=> get(sorted, at + 1), 0, at + 1)), 0)"
+    count = "struct(sorted[run_end - 1] as term, bigint(run_end - nvl(get(ends, run - 1), 0)) as tf)"
+    return (
+        records.withColumn("sorted", F.sort_array(tokens(text)))
+        .withColumn("ends", F.expr(ends))
+        .withColumns({"dl": length_of("sorted"), "n_terms": length_of("ends")})
+        .withColumn("counts", F.expr(f"transform(ends, (run_end, run) -> {count})"))
+        .drop("sorted", "ends")
     )
 
 
-def postings_of(documents: DataFrame, key: str, in_term_order: bool = False) -> DataFrame:
-    """Count each token per document.
+def postings_of(documents: DataFrame, key: str) -> DataFrame:
+    return documents.select(key, "dl", F.inline("counts")).select("term", key, "tf", "dl")
 
-    Term order partitions by term and key together, so a very common term is spread over many files,
-    and the same shuffle serves the counting.
-    """
-    occurrences = documents.select(F.explode_outer("tokens").alias("term"), key, "dl").where("term is not null")
-    if in_term_order:
-        occurrences = occurrences.repartitionByRange(task_count(documents.sparkSession), "term", key)
-    postings = occurrences.groupBy("term", key, "dl").agg(F.count("*").alias("tf")).select("term", key, "tf", "dl")
-    return postings.sortWithinPartitions("term", key) if in_term_order else postings
+
+def in_term_order(postings: DataFrame, key: str) -> DataFrame:
+    """Ranges are cut by term and key together, so that a very common term is spread over many files."""
+    return postings.repartitionByRange(task_count(postings.sparkSession), "term", key).sortWithinPartitions("term", key)
 
 
 def term_counts(postings: DataFrame) -> DataFrame:
@@ -93,7 +91,7 @@ def term_counts(postings: DataFrame) -> DataFrame:
 
 def corpus_counts(documents: DataFrame) -> DataFrame:
     return documents.agg(
-        F.count("dl").alias("n_records"),
+        F.count("*").alias("n_records"),
         F.count_if(F.col("dl") > 0).alias("n_docs"),
         F.zeroifnull(F.sum("dl")).alias("sum_dl"),
         F.zeroifnull(F.sum("n_terms")).alias("sum_df"),
@@ -103,12 +101,9 @@ def corpus_counts(documents: DataFrame) -> DataFrame:
 def write_index(store: Store, records: DataFrame, key: str = "movie_id", text: str = "title") -> None:
     """Write an index of records with unique keys. It replaces the stored one at the next commit."""
     documents = store.write("documents", analyse(records, text).withColumn("revision", F.lit(None).cast(_REVISION)))
-
-    def write_postings_and_terms():
-        postings = store.write("postings", postings_of(documents, key, in_term_order=True))
-        store.write("terms", term_counts(postings).sortWithinPartitions("term"))
-
-    concurrently(store.spark, write_postings_and_terms, lambda: store.write("corpus", corpus_counts(documents)))
+    postings = postings_of(documents, key)
+    terms = term_counts(postings).sortWithinPartitions("term")
+    store.write_all({"postings": in_term_order(postings, key), "terms": terms, "corpus": corpus_counts(documents)})
     store.notes |= {"key": key, "text": text, "fields": [name for name in records.columns if name != key]}
 
 
@@ -121,12 +116,13 @@ def append_documents(store: Store, arrivals: DataFrame) -> None:
     new = look_up(offered, known, [key]).where("known is null")
     records = new.select(key, *fields, F.struct("edited_at", "arrival_id").alias("revision"))
     documents = store.append("documents", analyse(records, store.notes["text"]))
-
-    def append_postings_and_terms():
-        postings = store.append("postings", postings_of(documents, key, in_term_order=True))
-        _adjust_terms(store, term_counts(postings))
-
-    concurrently(store.spark, append_postings_and_terms, lambda: _recount_corpus(store))
+    postings = postings_of(documents, key)
+    concurrently(
+        store.spark,
+        lambda: store.append("postings", in_term_order(postings, key)),
+        lambda: _adjust_terms(store, term_counts(postings)),
+        lambda: _recount_corpus(store),
+    )
 
 
 def upsert_documents(store: Store, arrivals: DataFrame) -> None:
@@ -137,7 +133,7 @@ def upsert_documents(store: Store, arrivals: DataFrame) -> None:
     key, fields = store.notes["key"], store.notes["fields"]
     latest = F.max(F.struct(F.struct("edited_at", "arrival_id").alias("revision"), *fields)).alias("latest")
     offered = arrivals.where(F.col(key).isNotNull()).groupBy(key).agg(latest).select(key, "latest.*")
-    stored = store.read("documents").select(key, F.struct("revision", "tokens", "dl").alias("old"))
+    stored = store.read("documents").select(key, F.struct("revision", "counts", "dl").alias("old"))
     newer = look_up(offered, stored, [key]).where("old.revision is null or revision > old.revision")
     changes = materialize(analyse(newer, store.notes["text"]))
 

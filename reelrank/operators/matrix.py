@@ -65,7 +65,7 @@ def dense_rows(ratings: DataFrame, columns: DataFrame) -> DataFrame:
         ratings.join(F.broadcast(columns), "movie_id", "left")
         .groupBy("user_id")
         .agg(own.alias("own"))
-        .repartition(task_count(ratings.sparkSession), "user_id")
+        .transform(_spread_users)
         .withColumn("fills", fills)
         .selectExpr(
             "user_id",
@@ -95,7 +95,7 @@ def pivot_ratings(ratings: DataFrame, movie_ids: list[int]) -> DataFrame:
     listed = f"movie_id in ({', '.join(map(str, movie_ids)) or 'null'})"
     own = F.expr(f"map_from_entries(collect_list(struct(movie_id, rating)) filter (where {listed})) as own")
     cells = [f"try_element_at(own, {movie_id}L) as `{movie_id}`" for movie_id in movie_ids]
-    users = ratings.groupBy("user_id").agg(own).repartition(task_count(ratings.sparkSession), "user_id")
+    users = ratings.groupBy("user_id").agg(own).transform(_spread_users)
     return users.selectExpr("user_id", *cells)
 
 
@@ -115,3 +115,8 @@ def unpivot_ratings(wide: DataFrame) -> DataFrame:
         .where("position is not null")
         .selectExpr("user_id", f"cast(array({ids}) as array<bigint>)[position] as movie_id", "rating")
     )
+
+
+def _spread_users(users: DataFrame) -> DataFrame:
+    """Use all tasks for rows that are about to grow. By the plain id, Spark would skip this as already done."""
+    return users.repartition(task_count(users.sparkSession), F.xxhash64("user_id"))

@@ -134,6 +134,16 @@ def look_up(wanted: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
     return wanted.join(narrowed(table, wanted, key), key, "left")
 
 
+def use_all_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Spread out an input that is too small to give every task a split of its own, before costly work per row."""
+    spark = rows.sparkSession
+    is_small = _estimated_bytes(rows) < task_count(spark) * spark._jconf.filesMaxPartitionBytes()
+    return rows.repartition(task_count(spark), key) if is_small else rows
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import bm25_idf, idf
-from reelrank.operators.index import TextIndex, analyse, append_documents, upsert_documents, without_key
+from reelrank.functions.text import length_of, tokens
+from reelrank.operators.index import TextIndex, append_documents, upsert_documents, without_key
 from reelrank.plans.build import Build
 from reelrank.session import concurrently
 from reelrank.sources.store import Store
@@ -15,7 +16,8 @@ from reelrank.sources.tables import read_table
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title as the tokens that indexing and search share."""
-    return analyse(read_table(spark, data_dir, "movies"), "title").select("movie_id", "tokens", "dl")
+    titles = read_table(spark, data_dir, "movies").select("movie_id", tokens("title").alias("tokens"))
+    return titles.withColumn("dl", length_of("tokens"))
 
 
 def index_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
