@@ -25,11 +25,12 @@ def fan_out(askers: DataFrame, lists: DataFrame, key: str, asker_id: str, askers
     Such a join multiplies rows, which adaptive skew handling cannot see from input sizes. The askers
     of a popular key are therefore salted, and its list is repeated once per salt.
     """
-    hot = hot_keys(askers, key, askers_per_salt)
-    n_salts = F.coalesce("n_salts", F.lit(1))
+    hot, n_tasks = hot_keys(askers, key, askers_per_salt), task_count(lists.sparkSession)
+    # A few salts per task spread a key evenly; more would only repeat its list in vain.
+    n_salts = F.least(F.coalesce("n_salts", F.lit(1)), F.lit(4 * n_tasks))
     salted = askers.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(asker_id), n_salts))
     repeated = lists.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    spread = repeated.drop("n_salts").repartition(task_count(lists.sparkSession), key, "salt")
+    spread = repeated.drop("n_salts").repartition(n_tasks, key, "salt")
     return spread.join(salted.drop("n_salts"), [key, "salt"]).drop("salt")
 
 
