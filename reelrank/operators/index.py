@@ -100,7 +100,8 @@ def corpus_counts(documents: DataFrame) -> DataFrame:
 
 def write_index(store: Store, records: DataFrame, key: str = "movie_id", text: str = "title") -> None:
     """Write an index of records with unique keys. It replaces the stored one at the next commit."""
-    documents = store.write("documents", analyse(records, text).withColumn("revision", F.lit(None).cast(_REVISION)))
+    analysed = analyse(use_all_tasks(records, key), text)
+    documents = store.write("documents", analysed.withColumn("revision", F.lit(None).cast(_REVISION)))
     postings = postings_of(documents, key)
     terms = term_counts(postings).sortWithinPartitions("term")
     store.write_all({"postings": in_term_order(postings, key), "terms": terms, "corpus": corpus_counts(documents)})

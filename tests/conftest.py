@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -14,7 +15,7 @@ from reelrank.session import build_session
 from reelrank.sources.store import Workspace
 from reelrank.streaming import catalog, rating_events
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 # These jobs change artefacts that other jobs read, or build them from other input.
 NEED_OWN_WORKSPACE = {
@@ -52,7 +53,9 @@ class Results:
     def _run(self, job: Callable, data_dir: str) -> pa.Table:
         stores = "output" in inspect.signature(job).parameters
         options = {"output": self.workspace(job, data_dir).folder} if stores else {}
-        return job(self._spark, data_dir, **options).toArrow()
+        rows = job(self._spark, data_dir, **options)
+        assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(rows)), "the job pairs all rows with all rows"
+        return rows.toArrow()
 
 
 @pytest.fixture(scope="session")
