@@ -1,66 +1,127 @@
 """Scoring the documents of one tile against its probes, inside a task.
 
 Both tables have a ``cell`` and a list of ``terms``. Documents give the terms' ``impacts`` and probes their
-``weights``, and a probe applies to the documents of its own cell.
+``weights``. A probe applies to those documents of its cell that hold one of its last ``n_anchors`` terms. Documents
+of one ``kind`` score alike, so the work is done on kinds.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.functions.arrays import nest, owners, starts_of, unnest
+from reelrank.functions.arrays import nest, opens_run, owners, ranges, starts_of, unnest
+
+# Scores are compared in these steps.
+PRECISION = 1e-6
+
+
+class Term(NamedTuple):
+    """A term of a probe, with the ascending ``kinds`` in the probe's cell that hold it."""
+
+    is_anchor: bool
+    weight: float
+    kinds: np.ndarray
+    impacts: np.ndarray
 
 
 def best_documents(documents: pa.Table, probes: pa.Table, size: int) -> pa.Table:
     """Each probe's ``hits``: its first ``size`` matches by rounded score plus prior, then by lower id."""
-    documents = documents.sort_by([("cell", "ascending"), ("id", "ascending")])
-    prior = documents["prior"].to_numpy()
-    found = [(np.zeros(0), np.zeros(0, np.int64), np.zeros(0))]
-    for first, scores in _scores(documents, probes):
-        matches = scores.nonzero()[0]
-        order = -np.rint((scores[matches] + prior[first + matches]) * 1e6)
-        if len(matches) > size:
-            last = np.partition(order, size - 1)[size - 1]
-            kept = np.concatenate([(order < last).nonzero()[0], (order == last).nonzero()[0]])[:size]
-            matches, order = matches[kept], order[kept]
-        ranking = order.argsort(kind="stable")
-        found.append((order[ranking], first + matches[ranking], scores[matches[ranking]]))
-    order, row, score = map(np.concatenate, zip(*found))
-    hits = pa.StructArray.from_arrays([order, documents["id"].to_numpy()[row], score], ["place", "id", "score"])
-    return pa.table({"probe_key": probes["probe_key"], "hits": nest([len(rows) for _, rows, _ in found[1:]], hits)})
+    documents, first = _by_kind(documents)
+    ids, prior = documents["id"].to_numpy(), documents["prior"].to_numpy()[first]
+    copies = np.diff(first, append=len(documents))
+    found, n_scored = [(np.zeros(0), ids[:0], np.zeros(0))], []
+    for terms in _terms(documents.take(first), probes):
+        kinds = _contenders(terms, prior, size)
+        n_scored.append(len(kinds))
+        scores = _scores(kinds, terms)
+        order = -np.rint((scores + prior[kinds]) * (1 / PRECISION))
+        best = order.argsort()
+        cut = copies[kinds[best]].cumsum().searchsorted(size)
+        if cut < len(best):
+            best = best[order[best] <= order[best[cut]]]
+        their_ids, best = ids[ranges(first[kinds[best]], copies[kinds[best]])], best.repeat(copies[kinds[best]])
+        ranking = np.lexsort((their_ids, order[best]))[:size]
+        found.append((order[best[ranking]], their_ids[ranking], scores[best[ranking]]))
+    hits = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*found))), ["place", "id", "score"])
+    lists = nest([len(own) for _, own, _ in found[1:]], hits)
+    return pa.table({"probe_key": probes["probe_key"], "hits": lists, "n_scored": pa.array(n_scored, pa.int64())})
 
 
 def count_documents(documents: pa.Table, probes: pa.Table) -> pa.Table:
-    """Per probe, the documents in its cell, and how many of them hold one of its terms."""
-    counts = [(len(scores), np.count_nonzero(scores)) for _, scores in _scores(documents.sort_by("cell"), probes)]
-    n_documents, n_matches = np.array(counts, np.int64).reshape(-1, 2).T
-    return pa.table({"probe_key": probes["probe_key"], "n_documents": n_documents, "n_matches": n_matches})
+    """Per probe, the summed ``count`` of the documents that hold one of its anchors and none of its other terms."""
+    kinds = documents.sort_by("cell")
+    copies, counts = kinds["count"].to_numpy(), []
+    for terms in _terms(kinds, probes):
+        anchored = _holding([term for term in terms if term.is_anchor])
+        counts.append(copies[anchored[_scores(anchored, [term for term in terms if not term.is_anchor]) == 0]].sum())
+    return pa.table({"probe_key": probes["probe_key"], "n_matches": pa.array(counts, pa.int64())})
+
+
+def _contenders(terms: list[Term], prior: np.ndarray, size: int) -> np.ndarray:
+    """The kinds that hold an anchor, but for those with only common ones that cannot lift them into the hits.
+
+    The holders of the rarest anchors are scored first, and the last of their best ``size`` sets the bar.
+    """
+    anchors = [term for term in terms if term.is_anchor]
+    n_rare = 1 + np.searchsorted(np.cumsum([len(term.kinds) for term in reversed(anchors)]), 2 * size)
+    if n_rare < len(anchors) and len(rare := _holding(anchors[-n_rare:])) >= size:
+        bar = np.partition(_scores(rare, terms) + prior[rare], -size)[-size] - 2 * PRECISION
+        at_most = prior.max() + np.cumsum([term.weight * term.impacts.max() for term in terms])
+        anchors = [term for term in terms[at_most.searchsorted(bar) :] if term.is_anchor]
+    return _holding(anchors)
+
 
+def _holding(terms: list[Term]) -> np.ndarray:
+    kinds = np.sort(np.concatenate([np.zeros(0, np.int64), *(term.kinds for term in terms)]), kind="stable")
+    return kinds[opens_run(kinds)]
 
-def _scores(documents: pa.Table, probes: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """For each probe, the row where its cell begins and the cell's scores. Documents are in cell order."""
+
+def _scores(kinds: np.ndarray, terms: list[Term]) -> np.ndarray:
+    """Each term is matched up from the shorter of the two lists."""
+    scores = np.zeros(len(kinds))
+    for term in terms:
+        if len(term.kinds) < len(kinds):
+            places = kinds.searchsorted(term.kinds)
+            held = kinds.take(places, mode="clip") == term.kinds
+            scores[places[held]] += term.weight * term.impacts[held]
+        else:
+            places = term.kinds.searchsorted(kinds)
+            held = term.kinds.take(places, mode="clip") == kinds
+            scores[held] += term.weight * term.impacts[places[held]]
+    return scores
+
+
+def _by_kind(documents: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents sorted by cell and kind, and the first row of each kind."""
+    documents = documents.sort_by([("cell", "ascending"), ("kind", "ascending")])
+    cell = documents["cell"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return documents, np.flatnonzero(opens_run(cell, documents["kind"].to_numpy()))
+
+
+def _terms(kinds: pa.Table, probes: pa.Table) -> Iterator[list[Term]]:
+    """For each probe, those of its terms that occur in its cell. ``kinds`` are in cell order."""
     # A cell or term that no document has gets the number -1, which leads to an empty range.
-    cells = documents["cell"].combine_chunks().dictionary_encode()
+    cells = kinds["cell"].combine_chunks().dictionary_encode()
     cell_sizes = np.bincount(cells.indices, minlength=len(cells.dictionary) + 1)
-    probe_cell = pc.index_in(probes["cell"], cells.dictionary).fill_null(-1).to_numpy()
-    first, size = starts_of(cell_sizes)[probe_cell], cell_sizes[probe_cell]
+    n_asked, asked = unnest(probes["terms"].combine_chunks())
+    cell = pc.index_in(probes["cell"], cells.dictionary).fill_null(-1).to_numpy().repeat(n_asked)
 
-    # Postings sorted by term and then row, which makes a term's postings within one cell a single run.
-    n_held, held = unnest(documents["terms"].combine_chunks())
-    terms, row = held.dictionary_encode(), owners(n_held)
-    posting = terms.indices.to_numpy().astype(np.int64) * len(documents) + row
+    # Postings sorted by term and then kind, which makes a term's postings within one cell a single run.
+    n_held, held = unnest(kinds["terms"].combine_chunks())
+    terms, kind = held.dictionary_encode(), owners(n_held)
+    posting = terms.indices.to_numpy().astype(np.int64) * len(kinds) + kind
     order = posting.argsort()
-    posting, impact = posting[order], documents["impacts"].combine_chunks().flatten().to_numpy()[order]
-    place = (row - starts_of(cell_sizes)[cells.indices.to_numpy()][row])[order]
+    kind, impact = kind[order], kinds["impacts"].combine_chunks().flatten().to_numpy()[order]
 
-    n_asked, asked = unnest(probes["terms"].combine_chunks())
     term = pc.index_in(asked, terms.dictionary).fill_null(-1).to_numpy().astype(np.int64)
-    lowest = term * len(documents) + first.repeat(n_asked)
-    runs = map(slice, *posting.searchsorted([lowest, lowest + size.repeat(n_asked)]).tolist())
-    for start, length, weights in zip(first.tolist(), size.tolist(), probes["weights"].to_pylist()):
-        scores = np.zeros(length)
-        for weight, run in zip(weights, runs):
-            scores[place[run]] += weight * impact[run]
-        yield start, scores
+    lowest = term * len(kinds) + starts_of(cell_sizes)[cell]
+    start, end = posting[order].searchsorted([lowest, lowest + cell_sizes[cell]])
+    is_anchor = ranges(probes["n_anchors"].to_numpy() - n_asked, n_asked) >= 0
+    weight = probes["weights"].combine_chunks().flatten().to_numpy()
+    for first, length in zip(starts_of(n_asked).tolist(), n_asked.tolist()):
+        present = (first + np.flatnonzero(end[first : first + length] > start[first : first + length])).tolist()
+        runs = ((at, slice(start[at], end[at])) for at in present)
+        yield [Term(is_anchor[at], weight[at], kind[run], impact[run]) for at, run in runs]

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import best_first
 from reelrank.operators.ratings import PAIR, mean_ratings
-from reelrank.operators.skew import top_k
+from reelrank.operators.skew import number_rows, top_k
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
 
 # Recommendations are first looked for this far beyond their number in a cluster's ranking.
 SHORTLIST_MARGIN = 200
+# A long reach into a ranking is dealt out to the tasks in stretches of this many places.
+PLACES_PER_ROW = 4096
 
 
 def cluster_means(ratings: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ class FilledRatings:
         """Each user's best ``n`` unrated catalog movies by overall mean plus cluster mean.
 
         All members share one ranking, so a user's picks are its first places that the user has not rated.
-        Only users who have rated nearly the whole shortlist are compared with the full ranking.
+        Only users who have rated nearly the whole shortlist look further, as far as their ratings could reach.
         """
         order = best_first("score", "movie_id", decimals=9)
         scored = (
@@ -110,5 +112,19 @@ class FilledRatings:
         columns = [*PAIR, "rank", "avg_rating", "cluster_rating", "score"]
         if users.where(exhausted).isEmpty():
             return from_shortlist.select(columns)
-        unrated = scored.join(users.where(exhausted).drop("rated"), "cluster_id").join(self.ratings, PAIR, "left_anti")
+        unrated = self._leading_unrated(scored, users.where(exhausted).drop("rated"), n)
         return from_shortlist.select(columns).union(top_k(unrated, ["user_id"], order, n).select(columns))
+
+    def _leading_unrated(self, scored: DataFrame, users: DataFrame, n: int) -> DataFrame:
+        """The unrated movies among the first places of each user's cluster: ``n``, and one more per own rating."""
+        by_score = best_first("score", "movie_id", decimals=9)[0]
+        ranking, _ = number_rows(scored.withColumn("order", by_score), ["cluster_id", "order", "movie_id"], "place")
+        reach = self.ratings.join(users, "user_id").groupBy("user_id", "cluster_id").count()
+        places = (
+            reach.join(ranking.groupBy("cluster_id").agg(F.min("place").alias("top")), "cluster_id")
+            .withColumn("last", F.col("top") + F.col("count") + n - 1)
+            .withColumn("first", F.explode(F.sequence("top", "last", F.lit(PLACES_PER_ROW))))
+            .repartition("user_id", "first")
+            .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + PLACES_PER_ROW - 1))))
+        )
+        return places.join(ranking, ["cluster_id", "place"]).join(self.ratings, PAIR, "left_anti")

@@ -12,8 +12,13 @@ This is exact. A document gets its whole score from the probe whose anchor is th
 holds. If it is not among that probe's best ``size`` documents, then ``size`` others beat it before their
 remaining terms, all positive, are even added.
 
-Leading runs grow with the square of a text's length. Long queries and long documents therefore stay whole,
-and are scored under two anchors of their own.
+Under an anchor, a document is reduced to its terms that are at least as common. For a common anchor few such *kinds*
+exist, however large the catalog: a title holds "the" once or twice, and has a few words. Each kind is scored once,
+and only its lowest ``size`` ids can ever be hits. So common words are cheap even for queries that share nothing.
+
+A long document is not cut into runs, as those grow with the square of its length. It lies whole on one of several
+*shelves*, and a probe visits only the shelves on which its anchor has a posting. A long query visits them whole,
+with all its terms as anchors, and skips the documents that cannot reach its cut (MaxScore; Turtle and Flood, 1995).
 """
 
 import math
@@ -35,14 +40,11 @@ MAX_HITS = 1000
 # HyperLogLog precision: 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# Anchors that no token can equal.
-_LONG_QUERIES = "<long queries>"
-_LONG_DOCUMENTS = "<long documents>"
 # The hit lists of this many cells are merged at a time.
 _MERGE_WIDTH = 64
 
-_HIT_LISTS = "probe_key binary, hits array<struct<place: double, id: bigint, score: double>>"
-_COUNTS = "probe_key binary, n_documents bigint, n_matches bigint"
+_HIT_LISTS = "probe_key binary, hits array<struct<place: double, id: bigint, score: double>>, n_scored bigint"
+_COUNTS = "probe_key binary, n_matches bigint"
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -67,8 +69,16 @@ def term_scores(index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25()) -> Da
     return index.postings.join(join_side(weighted_terms(index, queries)), "term").withColumn("term_score", score)
 
 
+def word_set_key() -> Column:
+    """A key for the set of a query's sorted ``words``, however often each is repeated."""
+    return digest(F.concat_ws(" ", F.array_distinct("words")))
+
+
 def estimate_hit_counts(index: TextIndex, queries: DataFrame) -> DataFrame:
-    """``(query_key, n_terms, est_hits)`` from one mergeable sketch of documents per searched term."""
+    """``(query_key, n_terms, est_hits)`` from one mergeable sketch of documents per searched term.
+
+    The order of merging sways an estimate, so queries that must agree have to share their key.
+    """
     terms = query_terms(queries)
     sketches = (
         having_key(index.postings, terms, "term")
@@ -90,16 +100,12 @@ class Matcher:
     def __init__(self, index: TextIndex, terms: DataFrame, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()):
         self._index, self._bm25, self._tiling = index, bm25, tiling
         self._n_tasks = task_count(terms.sparkSession)
-        long_documents = index.documents.where(F.col("dl") > tiling.short_document_terms)
-        self._query_probes, long_totals = concurrently(
+        self._query_probes, self._n_shelves = concurrently(
             terms.sparkSession,
             lambda: materialize(self._probes_of(terms)),
-            long_documents.selectExpr("count(*)", "nvl(sum(dl), 0)").first,
+            lambda: tiling.shelves_for(index.totals.sum_df, self._n_tasks),
         )
-        self._salts = {
-            _LONG_QUERIES: tiling.salts_for(index.totals.n_docs, index.totals.sum_df, self._n_tasks),
-            _LONG_DOCUMENTS: tiling.salts_for(*long_totals, self._n_tasks),
-        }
+        self._probes = materialize(self._placed(self._query_probes))
 
     @classmethod
     def of(cls, index: TextIndex, queries: DataFrame, bm25: Bm25 = Bm25(), tiling: Tiling = Tiling()) -> "Matcher":
@@ -113,10 +119,10 @@ class Matcher:
         travel as arrays of at most ``size`` entries, and become rows only once they are with their query.
         """
         key = self._index.key
-        lists = self._score(self._query_probes, priors, partial(best_documents, size=size), _HIT_LISTS)
-        askers = self._query_probes.select("query_key", "probe_key")
+        most_cells = self._n_shelves + math.ceil(self._index.totals.n_docs / self._tiling.documents_per_cell)
+        lists = _merge_lists(self._hit_lists(size, priors), most_cells, size)
         candidates = (
-            fan_out(askers, _merge_lists(lists, max(self._salts.values()), size), "probe_key", asker_id="query_key")
+            fan_out(self._query_probes.select("query_key", "probe_key"), lists, "probe_key", asker_id="query_key")
             .repartition(self._n_tasks, "query_key")
             .select("query_key", F.inline("hits").alias("place", key, "score"))
             .groupBy("query_key", key)
@@ -127,87 +133,97 @@ class Matcher:
     def hit_counts(self) -> DataFrame:
         """The exact ``total_hits`` of each query that has any.
 
-        So that no document counts twice, a term's anchor counts only those without the probe's earlier terms.
+        So that no document counts twice, a probe counts only those without the terms before its anchors.
         """
-        n_earlier = F.size("terms") - F.when(F.col("whole"), 0).otherwise(1)
-        earlier = self._query_probes.withColumns({name: F.slice(name, 1, n_earlier) for name in ("terms", "weights")})
-        counts = (
-            self._score(earlier, None, count_documents, _COUNTS)
-            .groupBy("probe_key")
-            .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_matches").alias("n_matches"))
-        )
+        runs, shelved = self._documents(None)
+        kinds = runs.groupBy([name for name in runs.columns if name != "id"]).count()
+        counts = self._score(kinds, shelved.drop("id").withColumn("count", F.lit(1)), count_documents, _COUNTS)
+        return self._per_query(counts, "n_matches").withColumnRenamed("n_matches", "total_hits")
+
+    def work(self, size: int = MAX_HITS) -> DataFrame:
+        """``(query_key, n_scored)``: the scores that ``top_hits`` computes for each query, shared ones included."""
+        return self._per_query(self._hit_lists(size, None), "n_scored")
+
+    def _hit_lists(self, size: int, priors: DataFrame | None) -> DataFrame:
+        runs, shelved = self._documents(priors)
+        lowest_ids = top_k(runs, ["anchor", "kind"], [F.col("id")], size).drop("rank")
+        return self._score(lowest_ids, shelved, partial(best_documents, size=size), _HIT_LISTS)
+
+    def _per_query(self, per_cell: DataFrame, count: str) -> DataFrame:
+        per_probe = join_side(per_cell.groupBy("probe_key").agg(F.sum(count).alias(count)))
+        return self._query_probes.join(per_probe, "probe_key").groupBy("query_key").agg(F.sum(count).alias(count))
+
+    def _probes_of(self, terms: DataFrame) -> DataFrame:
+        """One row per query and probe, whose last ``n_anchors`` terms are its anchors."""
+        runs = "transform(entries, (entry, at) -> struct(at + 1 as length, 1 as n_anchors))"
+        whole = "struct(size(entries) as length, size(entries) as n_anchors)"
         return (
-            self._query_probes.join(join_side(counts), "probe_key")
-            .groupBy("query_key")
-            .agg(F.expr("sum(if(whole, n_matches, n_documents - n_matches)) as total_hits"))
+            terms.groupBy("query_key")
+            .agg(_commonest_first("weight"))
+            .withColumn("is_long", F.size("entries") > max(1, self._tiling.short_query_terms))
+            .selectExpr("*", f"inline(if(is_long, array_append({runs}, {whole}), {runs}))")
+            .selectExpr("query_key", "n_anchors", "n_anchors > 1 or not is_long as visits_shelves", *_run_of("weights"))
+            .withColumn("probe_key", digest(F.to_json(F.struct("n_anchors", "visits_shelves", "terms", "weights"))))
         )
 
-    def _probes_of(self, terms: DataFrame) -> DataFrame:
-        """One row per query and probe. Exactly one probe of each query is ``whole``."""
-        runs = f"""
-            case when size(entries) > {self._tiling.short_query_terms} then {_whole_run(_LONG_QUERIES)}
-                 else concat({_LEADING_RUNS}, {_whole_run(_LONG_DOCUMENTS)}) end"""
-        queries = terms.groupBy("query_key").agg(_commonest_first("weight"))
-        probe_key = digest(F.to_json(F.struct("anchor", "terms", "weights")))
-        return _cut_runs(queries, runs, "weights").withColumn("probe_key", probe_key)
-
-    def _documents(self, priors: DataFrame | None) -> DataFrame:
-        """Each document's searched ``terms`` and their ``impacts``, once for each anchor that it falls under."""
+    def _documents(self, priors: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The searched ``terms`` and their ``impacts``: every leading run of a short document, and each long one."""
         index = self._index
-        searched = self._query_probes.where("whole").selectExpr(
-            "inline(arrays_zip(terms, dfs)) as (term, df)", f"anchor = '{_LONG_QUERIES}' as for_long_queries"
-        )
+        searched = self._query_probes.selectExpr("anchor as term", "df").distinct()
         documents = (
-            index.postings.join(join_side(searched.distinct()), "term")
+            index.postings.join(join_side(searched), "term")
             .withColumn("impact", self._bm25.impact(index.totals.avgdl))
             .repartition(self._n_tasks, index.key)
-            .groupBy(index.key, "for_long_queries")
-            .agg(_commonest_first("impact"))
+            .groupBy(index.key)
+            .agg(_commonest_first("impact"), F.max(self._shelf()).alias("shelf"))
         )
         if priors is None:
             documents = documents.withColumn("prior", F.lit(0.0))
         else:
             documents = documents.join(priors, index.key, "left").fillna({"prior": 0.0})
-        runs = f"""
-            case when for_long_queries then {_whole_run(_LONG_QUERIES)}
-                 when size(entries) > {self._tiling.short_document_terms} then {_whole_run(_LONG_DOCUMENTS)}
-                 else {_LEADING_RUNS} end"""
-        return _cut_runs(documents, runs, "impacts").withColumnRenamed(index.key, "id")
-
-    def _score(self, probes: DataFrame, priors: DataFrame | None, score, schema: str) -> DataFrame:
-        """Apply ``score`` to each distinct probe, once for every cell of its anchor's documents."""
-        document_salts = f"""
-            case anchor when '{_LONG_QUERIES}' then {self._salts[_LONG_QUERIES]}
-                        when '{_LONG_DOCUMENTS}' then {self._salts[_LONG_DOCUMENTS]}
-                        else ceil(element_at(dfs, -1) / {self._tiling.documents_per_cell}) end as document_salts"""
-        return self._tiling.apply(
-            self._documents(priors).selectExpr("anchor", document_salts, "id", "prior", "terms", "impacts"),
-            probes.selectExpr("anchor", document_salts, "probe_key", "terms", "weights").distinct(),
-            self._index.totals.sum_df,
-            score,
-            schema,
+        documents = documents.withColumnRenamed(index.key, "id")
+        runs = (
+            documents.where("shelf is null")
+            .withColumn("length", F.explode(F.sequence(F.lit(1), F.size("entries"))))
+            .selectExpr("id", "prior", *_run_of("impacts"))
+            .withColumn("kind", F.xxhash64("terms", "impacts", "prior"))
         )
-
-
-# SQL for lists of ``(anchor, whole, length)``, which say what leading runs of a text's ``entries`` to cut.
-_LEADING_RUNS = "transform(entries, (entry, at) -> struct(entry.term as anchor, false as whole, at + 1 as length))"
-
-
-def _whole_run(anchor: str) -> str:
-    return f"array(struct('{anchor}' as anchor, true as whole, size(entries) as length))"
+        whole = "shelf", "id", "id as kind", "prior", "entries.term as terms", "entries.value as impacts"
+        return runs, documents.where("shelf is not null").selectExpr(*whole)
+
+    def _shelf(self) -> Column:
+        """The shelf of a posting's document, or null if the document is short."""
+        is_long = F.col("dl") > self._tiling.short_document_terms
+        return F.when(is_long, F.pmod(F.xxhash64(self._index.key), F.lit(self._n_shelves)))
+
+    def _placed(self, probes: DataFrame) -> DataFrame:
+        """Each probe under its anchor, and on every shelf that it may visit and where an anchor has a posting."""
+        shelves = self._index.postings.select("term", self._shelf().alias("shelf")).dropna().distinct()
+        anchors = "explode(slice(terms, -n_anchors, n_anchors)) as term"
+        visitors = probes.where("visits_shelves").selectExpr("probe_key", anchors).distinct()
+        visits = fan_out(visitors, shelves, "term", asker_id="probe_key").select("probe_key", "shelf")
+        anchored = probes.where("n_anchors = 1").select("probe_key", "anchor", "df")
+        places = anchored.unionByName(visits, allowMissingColumns=True).distinct()
+        return places.join(probes.select("probe_key", "n_anchors", "terms", "weights").distinct(), "probe_key")
+
+    def _score(self, runs: DataFrame, shelved: DataFrame, score, schema: str) -> DataFrame:
+        """Apply ``score`` to each distinct probe, once for every cell that holds documents with its anchors."""
+        documents = runs.unionByName(shelved, allowMissingColumns=True)
+        return self._tiling.apply(documents, self._probes, self._index.totals.sum_df, score, schema)
 
 
 def _commonest_first(value: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct(df, term, {value} as value)), false) as entries")
 
 
-def _cut_runs(texts: DataFrame, runs: str, values: str) -> DataFrame:
-    return texts.selectExpr("*", f"inline({runs})").selectExpr(
-        "* except (entries, length)",
+def _run_of(values: str) -> list[str]:
+    """SQL for the first ``length`` of a text's ``entries``, and for the last of them, the ``anchor``."""
+    return [
+        "entries[length - 1].term as anchor",
+        "entries[length - 1].df as df",
         "slice(entries.term, 1, length) as terms",
-        "slice(entries.df, 1, length) as dfs",
         f"slice(entries.value, 1, length) as {values}",
-    )
+    ]
 
 
 def _merge_lists(lists: DataFrame, n_cells: int, size: int) -> DataFrame:

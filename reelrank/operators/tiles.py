@@ -1,7 +1,8 @@
 """Bringing search probes together with their documents, in pieces of bounded size.
 
-Both meet under an *anchor*. An anchor with many documents or many probes is divided into *cells* by a salt on
-each side. A *tile* is what a task loads at once: many small cells, or a single large one.
+Both meet under an *anchor* or on a *shelf*. An anchor with many documents, and an anchor or shelf with many probes,
+is divided into *cells* by a salt on that side. A *tile* is what a task loads at once: many small cells, or a single
+large one.
 """
 
 import math
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from reelrank.operators.skew import hot_keys
 from reelrank.session import task_count
@@ -26,10 +28,10 @@ class Tiling:
     postings_per_cell: int = 4_000_000
     probes_per_cell: int = 2048
 
-    def salts_for(self, n_documents: int, n_postings: int, n_tasks: int) -> int:
-        """Enough cells to respect the bounds, and more while tasks are idle and cells stay worth a task."""
-        needed = max(1, n_documents / self.documents_per_cell, n_postings / self.postings_per_cell)
-        return math.ceil(max(needed, min(n_tasks, 16 * n_postings / self.postings_per_cell)))
+    def shelves_for(self, n_postings: int, n_tasks: int) -> int:
+        """Enough shelves to respect the bound, and more while tasks are idle and shelves stay worth a task."""
+        needed = n_postings / self.postings_per_cell
+        return math.ceil(max(1, needed, min(n_tasks, 16 * needed)))
 
     def apply(
         self,
@@ -41,31 +43,34 @@ class Tiling:
     ) -> DataFrame:
         """Call ``score`` on the documents and the probes of each tile.
 
-        Both sides give their ``anchor`` and its number of ``document_salts``, and reach ``score`` with a ``cell``
-        instead. ``n_postings`` is the size of the whole index.
+        Rows of both sides give an ``anchor`` with its ``df``, or else a ``shelf``, and reach ``score`` with a ``cell``
+        instead. Documents of one ``kind`` share a cell. ``n_postings`` is the size of the whole index.
         """
         ship_package(probes.sparkSession)
         n_tasks = task_count(probes.sparkSession)
-        crowded = hot_keys(probes, "anchor", self.probes_per_cell)
+        place = F.coalesce("anchor", F.concat(F.lit("#"), "shelf"))
+        crowded = hot_keys(probes.withColumn("place", place), "place", self.probes_per_cell)
         n_shared = max(4 * n_tasks, math.ceil(n_postings / self.documents_per_cell))
 
         def tiles(rows: DataFrame, document_salt: str, probe_salt: str) -> GroupedData:
             return (
-                rows.join(crowded, "anchor", "left")
+                rows.withColumn("place", place)
+                .join(crowded, "place", "left")
+                .selectExpr("*", f"nvl(ceil(df / {self.documents_per_cell}), 1) as document_salts")
                 .selectExpr("*", "nvl(n_salts, 1) as probe_salts")
                 .selectExpr("*", f"{document_salt} as document_salt", f"{probe_salt} as probe_salt")
                 .selectExpr(
-                    *(name for name in rows.columns if name not in ("anchor", "document_salts")),
-                    "concat_ws(' ', anchor, document_salt, probe_salt) as cell",
-                    f"pmod(hash(anchor), {n_shared}) + probe_salt * document_salts + document_salt as turn",
-                    "if(document_salts * probe_salts = 1, string(turn), cell) as tile",
+                    *(name for name in rows.columns if name not in ("anchor", "df", "shelf")),
+                    "concat_ws(' ', place, document_salt, probe_salt) as cell",
+                    f"nvl(shelf, pmod(hash(anchor), {n_shared})) + probe_salt * document_salts + document_salt as turn",
+                    "if(shelf is null and document_salts * probe_salts = 1, string(turn), cell) as tile",
                     f"int(turn % {n_tasks}) as task",
                 )
                 .repartitionById(n_tasks, "task")
                 .groupBy("task", "tile")
             )
 
-        document_tiles = tiles(documents, _one_of("document_salts", "id"), _each_of("probe_salts"))
+        document_tiles = tiles(documents, _one_of("document_salts", "kind"), _each_of("probe_salts"))
         probe_tiles = tiles(probes, _each_of("document_salts"), _one_of("probe_salts", "probe_key"))
         return document_tiles.cogroup(probe_tiles).applyInArrow(score, schema)
 

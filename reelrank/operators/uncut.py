@@ -5,6 +5,8 @@ users. The rated ones are searched in an index of each user's own. Both are top-
 request is ever compared with all of its matches, however much its user has rated.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from reelrank.operators.index import TextIndex, term_counts
 from reelrank.operators.ranking import Tastes
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.retrieval import Matcher, weighted_terms
-from reelrank.operators.skew import having_key, join_side, number_rows, top_k
+from reelrank.operators.skew import fan_out, having_key, join_side, number_rows, top_k
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 
@@ -32,7 +34,7 @@ def uncut_pages(index: TextIndex, requests: DataFrame, tastes: Tastes, size: int
     )
     unrated, rated, hits = concurrently(
         spark,
-        lambda: _best_unrated(matcher, askers, ratings, tastes.means, size),
+        lambda: _best_unrated(index, requests, matcher, askers, ratings, tastes.means, size),
         lambda: materialize(_best_rated(index, weighted_terms(index, requests), askers, ratings, tastes.means, size)),
         lambda: materialize(matcher.top_hits().selectExpr("query_key", "movie_id", "true as is_hit")),
     )
@@ -49,19 +51,30 @@ def uncut_pages(index: TextIndex, requests: DataFrame, tastes: Tastes, size: int
     )
 
 
-def _best_unrated(matcher: Matcher, askers: DataFrame, ratings: DataFrame, means: DataFrame, size: int) -> DataFrame:
+def _best_unrated(
+    index: TextIndex,
+    requests: DataFrame,
+    matcher: Matcher,
+    askers: DataFrame,
+    ratings: DataFrame,
+    means: DataFrame,
+    size: int,
+) -> DataFrame:
     """The unrated matches that can make a page.
 
-    An own rating only lifts a leading match, unless it is negative. Then the list is deepened until every
-    asker has enough leaders left.
+    An own rating only lifts a leading match, unless it is negative. The askers whom that leaves with too few
+    leaders, and only they, search again with a deeper list.
     """
-    depth, priors = size, means.selectExpr("movie_id", "avg_rating as prior")
+    depth, priors, served = size, means.selectExpr("movie_id", "avg_rating as prior"), []
     while True:
-        leaders = askers.join(materialize(matcher.top_hits(depth, priors).drop("rank")), "query_key")
+        lists = materialize(matcher.top_hits(depth, priors).drop("rank"))
+        leaders = fan_out(askers, lists, "query_key", asker_id="user_id")
         demoted = leaders.join(ratings.where("rating < 0"), PAIR).groupBy(_ASKER).count()
-        if demoted.where(F.col("count") > depth - size).isEmpty():
-            return leaders.join(ratings, PAIR, "left_anti")
-        depth *= 4
+        askers = materialize(demoted.where(F.col("count") > depth - size).select(_ASKER))
+        served.append(leaders.join(askers, _ASKER, "left_anti"))
+        if askers.isEmpty():
+            return reduce(DataFrame.union, served).join(ratings, PAIR, "left_anti")
+        depth, matcher = 4 * depth, Matcher.of(index, having_key(requests, askers, "query_key"))
 
 
 def _best_rated(

@@ -9,7 +9,7 @@ import pytest
 from reelrank.functions.scoring import Bm25
 from reelrank.operators import retrieval
 from reelrank.operators.index import TextIndex
-from reelrank.operators.requests import with_query
+from reelrank.operators.requests import single_request, with_query
 from reelrank.operators.retrieval import Matcher
 from reelrank.operators.tiles import Tiling
 from reelrank.sources.scratch import materialize
@@ -25,7 +25,8 @@ SIZE = 7
 TILINGS = {
     "default": Tiling(),
     "tiny cells": Tiling(short_query_terms=3, short_document_terms=3, documents_per_cell=25, probes_per_cell=6),
-    "all long": Tiling(short_query_terms=0, postings_per_cell=300),
+    "long queries": Tiling(short_query_terms=0, postings_per_cell=300),
+    "all long": Tiling(short_query_terms=0, short_document_terms=0, postings_per_cell=8000),
 }
 
 
@@ -74,12 +75,35 @@ def test_hits_and_counts_are_exact(index, queries, tiling, monkeypatch):
     assert dict(tuples(found)) == {number: count for number, count in counts.items() if count}
 
 
-def test_priors_and_other_parameters_keep_it_exact(spark, index, queries):
+@pytest.mark.parametrize("tiling", ["tiny cells", "all long"])
+def test_priors_and_other_parameters_keep_it_exact(spark, index, queries, tiling):
     priors = spark.createDataFrame(PRIORS.items(), "movie_id bigint, prior double")
-    hits = Matcher.of(index, queries, Bm25(k1=2.0, b=0.3), TILINGS["tiny cells"]).top_hits(SIZE, priors)
+    hits = Matcher.of(index, queries, Bm25(k1=2.0, b=0.3), TILINGS[tiling]).top_hits(SIZE, priors)
     assert_best(hits.join(queries, "query_key"), PRIORS, k1=2.0, b=0.3)
 
 
+def scores_computed(spark, titles, query, tiling=Tiling()):
+    index = TextIndex.of(spark.createDataFrame(enumerate(titles), "movie_id bigint, title string"))
+    return Matcher.of(index, single_request(spark, query), tiling=tiling).work(SIZE).first().n_scored
+
+
+def test_common_words_cost_a_long_query_the_same_in_a_larger_catalog(spark):
+    query = "the the of " + " ".join(f"own{number}" for number in range(20))
+    shapes = ["the own{}", "the own{} of it", "of own{}", "the the own{}"]
+    catalogs = ([shapes[number % 4].format(number) for number in range(count)] for count in (200, 20_000))
+    assert [scores_computed(spark, titles, query) for titles in catalogs] == [3 + 2 + 20] * 2
+
+
+def test_a_short_query_is_scored_only_on_the_long_documents_that_hold_its_word(spark):
+    titles = [f"own{number % 100} " + "filler " * 40 for number in range(300)]
+    assert scores_computed(spark, titles, "own7", Tiling(postings_per_cell=50)) == 3
+
+
+def test_a_long_query_skips_long_documents_that_have_only_its_common_words(spark):
+    titles = [f"own{number} " + "the of " * 20 for number in range(1000)]
+    assert scores_computed(spark, titles, "the of " + " ".join(f"own{number}" for number in range(30))) == 30
+
+
 def test_parameters_that_could_make_scores_negative_are_refused():
     with pytest.raises(ValueError, match="BM25"):
         Bm25(b=1.5)
