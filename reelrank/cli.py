@@ -23,10 +23,13 @@ from reelrank.plans import (
     matrices,
     models,
     ratings,
+    refreshing,
     search,
     search_reports,
 )
 from reelrank.plans.build import Build, CsvBuild
+from reelrank.plans.live import Live
+from reelrank.plans.serving import Served
 from reelrank.session import build_session
 from reelrank.sources.store import NotBuiltError, Workspace
 from reelrank.streaming import catalog, rating_events, requests
@@ -34,7 +37,7 @@ from reelrank.streaming.runner import Feed
 
 _JOB_MODULES = (
     *(loading, indexing, features, documents, ratings, matrices, clustering, models),
-    *(search, search_reports, evaluation, catalog, rating_events, requests),
+    *(search, refreshing, search_reports, evaluation, catalog, rating_events, requests),
 )
 
 _USER_VIEWS: dict[str, Callable[[Workspace, int], DataFrame]] = {
@@ -98,7 +101,13 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return requests.serve(Build(spark, None, options.workspace), options.tier, _feed(options))
+    build = Build(spark, None, options.workspace)
+    return requests.serve(build, Served.latest(build.workspace, options.tier), _feed(options))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    live = Live(Build(spark, options.data, options.workspace))
+    return live.update(live.refresh).read("user_clusters").groupBy("cluster_id").count().orderBy("cluster_id")
 
 
 def _user(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -151,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--tier", type=int, choices=sorted(SIGNALS), default=2)
     with_feed(serve, required=True)
 
+    refresh = command("refresh", _refresh, "renew clusters, features and forests after updates")
+    refresh.add_argument("--data", required=True, help="folder of the input tables")
+
     user = command("user", _user, "show what is stored for one user")
     user.add_argument("user", type=user_id_from)
     user.add_argument("view", choices=list(_USER_VIEWS))

@@ -25,6 +25,7 @@ MIXED_LEAF = -1
 PURE_LEAF = -2
 # One tree's vote, in whole units so that sums are exact. It is divisible by 1 to 12.
 VOTE = 55_440
+DRAWS_PER_STEP = 2**18
 
 
 class Runs(NamedTuple):
@@ -143,13 +144,19 @@ def _find_tests(n_rows: np.ndarray, vectors: pa.Array) -> Tests:
 
 
 def _bootstrap(tree_key: np.ndarray, sample_tree: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """How often each sample is drawn when every tree draws as many rows as it has, with replacement."""
-    sample = owners(copies)
-    tree = sample_tree[sample]
-    size = np.bincount(tree)
-    first = starts_of(size)[tree]
-    draw = _uniform(tree_key[tree] + (np.arange(len(tree)) - first).view(np.uint64))
-    return np.bincount(sample[first + (draw * size[tree]).astype(np.int64)], minlength=len(copies)).astype(np.float64)
+    """How often each sample is drawn when every tree draws as many rows as it has, with replacement.
+
+    The draws are made and counted in steps, so memory does not grow with the ``copies``.
+    """
+    size = np.bincount(sample_tree, copies).astype(np.int64)
+    first, sample_ends, weight = starts_of(size), copies.cumsum(), np.zeros(len(copies))
+    for start in range(0, sample_ends[-1], DRAWS_PER_STEP):
+        stop = min(start + DRAWS_PER_STEP, sample_ends[-1])
+        tree = owners((first + size).clip(start, stop) - first.clip(start, stop))
+        draw = _uniform(tree_key[tree] + (np.arange(start, stop) - first[tree]).view(np.uint64))
+        row = first[tree] + (draw * size[tree]).astype(np.int64)
+        weight += np.bincount(sample_ends.searchsorted(row, "right"), minlength=len(copies))
+    return weight
 
 
 def _grow_levels(

@@ -3,9 +3,7 @@
 MLlib fits one model per call, which suits a few large models and not millions of small ones. Here Spark
 joins, merges and deals out the training rows, and tasks grow the trees of many users at once.
 
-Heavy users are spread out in two ways. Their trees are grown in *shards*, which changes nothing in the
-forest. And a user with more distinct feature vectors than one task should hold is divided into *parts*
-by a hash of the vector, as if that were every tree's first split; a movie is then judged by its part.
+A heavy user's trees are grown in several *shards*, which changes nothing in the forest.
 """
 
 from collections.abc import Iterator
@@ -19,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import opens_run, starts_of, whole_groups
+from reelrank.functions.scoring import random_draw
 from reelrank.functions.trees import grow_forests
 from reelrank.functions.voting import MAX_TREES, Movies, read_forests, read_vectors, winners
 from reelrank.operators.features import MovieVectors
 from reelrank.operators.ratings import PAIR
-from reelrank.operators.skew import hot_keys, narrowed
+from reelrank.operators.skew import hot_keys, join_side, narrowed
 from reelrank.session import task_count
 from reelrank.sources.scratch import ship_package
 from reelrank.sources.store import Store
@@ -32,10 +31,10 @@ from reelrank.sources.store import Store
 SAMPLES_PER_STEP = 150_000
 MOVIES_PER_CHUNK = 16_384
 
-_CHUNK = ["user_id", "part", "chunk"]
-_SHARD_COLUMNS = ["user_id", "part", "n_parts", "first_tree", "n_trees"]
+_CHUNK = ["user_id", "chunk"]
+_SHARD_COLUMNS = ["user_id", "first_tree", "n_trees"]
 _TREES_SCHEMA = (
-    "user_id bigint, part bigint, n_parts bigint, first_tree bigint, n_trees bigint, "
+    "user_id bigint, first_tree bigint, n_trees bigint, "
     "classes array<double>, tests array<struct<feature: string, threshold: double, gain: double>>, "
     "nodes array<int>, mixes array<int>"
 )
@@ -43,22 +42,27 @@ _TREES_SCHEMA = (
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """A forest learns from at most about ``max_training_rows`` labelled rows, which bounds a task's memory.
+
+    A user with more has them drawn by a hash of the seed and the pair. That user still has one forest of ``n_trees``,
+    and it predicts every movie.
+    """
+
     n_trees: int = 100
     seed: int = 42
+    max_training_rows: int = 100_000
     samples_per_shard: int = 50_000
-    vectors_per_part: int = 10_000
 
 
 @dataclass(frozen=True)
 class UserForests:
-    """``trees`` has one row per shard, and ``divided`` lists ``(user_id, n_parts)`` for users in parts.
+    """``trees`` has one row per shard.
 
     Without ``decode``, a prediction is the number of its class among the user's ratings, not the rating itself.
     """
 
     trees: DataFrame
     vectors: MovieVectors
-    divided: DataFrame
     decode: bool = True
 
     @classmethod
@@ -67,26 +71,21 @@ class UserForests:
     ) -> "UserForests":
         """A forest for every user who rated a catalog movie. The classes are the user's own rating values."""
         ship_package(ratings.sparkSession)
-        divided = (
-            ratings.join(hot_keys(ratings, "user_id", settings.vectors_per_part), "user_id")
-            .join(_with_hash(vectors), "movie_id")
-            .groupBy("user_id")
-            .agg(F.ceil(F.count_distinct("vector_hash") / settings.vectors_per_part).alias("n_parts"))
-        )
-        rows = _with_part(ratings.select(*PAIR, "rating").join(_with_hash(vectors), "movie_id"), divided)
+        rows = _bounded(ratings.select(*PAIR, "rating").join(vectors.rows, "movie_id"), settings)
         shards = _into_shards(_gather_examples(rows), settings)
-        return cls(shards.mapInArrow(partial(_grow, n_features=vectors.n_features), _TREES_SCHEMA), vectors, divided)
+        return cls(shards.mapInArrow(partial(_grow, n_features=vectors.n_features), _TREES_SCHEMA), vectors)
 
     @classmethod
     def load(cls, store: Store) -> "UserForests":
         ship_package(store.spark)
-        trees = store.read("trees")
-        divided = trees.where("n_parts > 1 and part = 0 and first_tree = 0").select("user_id", "n_parts")
-        return cls(trees, MovieVectors.load(store), divided)
+        return cls(store.read("trees"), MovieVectors.load(store))
+
+    def classes(self) -> DataFrame:
+        """``(user_id, classes)`` for everyone who has a forest: the ratings that it chooses from, ascending."""
+        return self.trees.where("first_tree = 0").select("user_id", "classes")
 
     def users(self) -> DataFrame:
-        """The ``user_id`` of everyone who has a forest."""
-        return self.trees.where("part = 0 and first_tree = 0").select("user_id")
+        return self.classes().select("user_id")
 
     def of_user(self, user_id: int) -> "UserForests":
         return replace(self, trees=self.trees.where(F.col("user_id") == user_id))
@@ -102,9 +101,9 @@ class UserForests:
         """
         pairs = pairs.select(PAIR)
         crowded = hot_keys(pairs, "user_id", MOVIES_PER_CHUNK)
-        n_chunks = F.ceil(F.coalesce("n_salts", F.lit(1)) / F.col("n_parts"))
+        n_chunks = F.coalesce("n_salts", F.lit(1))
         movies = (
-            _with_part(pairs.join(_with_hash(self.vectors), "movie_id"), self.divided)
+            pairs.join(self.vectors.rows, "movie_id")
             .join(crowded, "user_id", "left")
             .withColumn("chunk", F.pmod(F.xxhash64("movie_id"), n_chunks))
             .select(*_CHUNK, "movie_id", "features")
@@ -130,38 +129,32 @@ class UserForests:
         )
 
 
-def _with_hash(vectors: MovieVectors) -> DataFrame:
-    return vectors.rows.withColumn("vector_hash", F.xxhash64("features"))
-
-
-def _with_part(rows: DataFrame, divided: DataFrame) -> DataFrame:
-    """Add ``n_parts`` and ``part``. The divided users are among the hot keys, whose number is bounded."""
-    return (
-        rows.join(F.broadcast(divided), "user_id", "left")
-        .fillna({"n_parts": 1})
-        .withColumn("part", F.pmod("vector_hash", "n_parts"))
-    )
+def _bounded(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """All training rows, except that those of a user beyond the bound are sampled down to it."""
+    heavy = rows.groupBy("user_id").count().where(F.col("count") > settings.max_training_rows)
+    is_drawn = random_draw(settings.seed, *PAIR) * F.col("count") < settings.max_training_rows
+    return rows.join(join_side(heavy), "user_id", "left").where(F.isnull("count") | is_drawn).drop("count")
 
 
 def _gather_examples(rows: DataFrame) -> DataFrame:
-    """One row per part. Equal training rows are merged, and sorting makes the forest independent of row order."""
+    """One row per user. Equal training rows are merged, and sorting makes the forest independent of row order."""
     return (
-        rows.groupBy("user_id", "part", "n_parts", "vector_hash", "rating", "features")
+        rows.groupBy("user_id", F.xxhash64("features").alias("vector_hash"), "rating", "features")
         .agg(F.count("*").alias("copies"))
-        .groupBy("user_id", "part", "n_parts")
+        .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(vector_hash, rating, features, copies))) as examples"))
     )
 
 
-def _into_shards(parts: DataFrame, settings: ForestSettings) -> DataFrame:
+def _into_shards(users: DataFrame, settings: ForestSettings) -> DataFrame:
     """Deal the trees out in shards of similar cost. Sorting puts shards of similar depth into the same step."""
     total = settings.n_trees
     per_shard = f"greatest(1, least({min(total, MAX_TREES)}, {settings.samples_per_shard} div size(examples)))"
     return (
-        parts.selectExpr("*", f"explode(sequence(0L, {total - 1}, {per_shard})) as first_tree")
+        users.selectExpr("*", f"explode(sequence(0L, {total - 1}, {per_shard})) as first_tree")
         .withColumn("n_trees", F.expr(f"least({per_shard}, {total} - first_tree)"))
-        .withColumn("seed", F.xxhash64(F.lit(settings.seed), "user_id", "part"))
-        .repartition(task_count(parts.sparkSession), "user_id", "part", "first_tree")
+        .withColumn("seed", F.xxhash64(F.lit(settings.seed), "user_id"))
+        .repartition(task_count(users.sparkSession), "user_id", "first_tree")
         .sortWithinPartitions(F.size("examples"))
     )
 

@@ -20,6 +20,10 @@ from reelrank.session import concurrently, task_count
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
 
+TABLES = ("documents", "postings", "terms", "corpus")
+# A batch of queries with up to this many different words has them pushed into the scan.
+MAX_FILTER_TERMS = 10_000
+
 # Orders the versions of one record. It is null for records of the initial build, which any edit beats.
 _REVISION = "struct<edited_at: timestamp_ntz, arrival_id: bigint>"
 
@@ -41,7 +45,7 @@ class TextIndex:
 
     @classmethod
     def load(cls, store: Store) -> "TextIndex":
-        tables = [store.read(name) for name in ("documents", "postings", "terms", "corpus")]
+        tables = [store.read(name) for name in TABLES]
         return cls(store.notes["key"], *tables)
 
     @cached_property
@@ -51,9 +55,15 @@ class TextIndex:
 
     def only(self, terms: list[str]) -> "TextIndex":
         """The index as seen by one query. The filter reaches the scan; all statistics stay global."""
-        wanted = F.col("term").isin(terms)
+        quoted = ("'" + term.replace("\\", "\\\\").replace("'", "\\'") + "'" for term in terms)
+        wanted = F.expr(f"term in ({', '.join(quoted) or 'null'})")
         return replace(self, postings=self.postings.where(wanted), terms=self.terms.where(wanted))
 
+    def narrowed_to(self, queries: DataFrame) -> "TextIndex":
+        """The index as seen by the ``words`` of a batch of queries; for a batch with too many, all of it."""
+        words = queries.select(F.explode("words")).distinct().limit(MAX_FILTER_TERMS + 1).collect()
+        return self.only([word for (word,) in words]) if len(words) <= MAX_FILTER_TERMS else self
+
     def term_vectors(self, ids: DataFrame | None = None) -> DataFrame:
         """``(key, term, tf, df)`` for the documents in ``ids``, or for all."""
         postings = self.postings if ids is None else having_key(self.postings, ids, self.key)
@@ -113,7 +123,7 @@ def append_documents(store: Store, arrivals: DataFrame) -> None:
     key, fields = store.notes["key"], store.notes["fields"]
     first = F.min(F.struct("load_no", "arrival_id", "edited_at", *fields)).alias("first")
     offered = arrivals.where(F.col(key).isNotNull()).groupBy(key).agg(first).select(key, "first.*")
-    known = store.read("documents").select(key, F.lit(True).alias("known"))
+    known = store.read("documents", around=arrivals).select(key, F.lit(True).alias("known"))
     new = look_up(offered, known, [key]).where("known is null")
     records = new.select(key, *fields, F.struct("edited_at", "arrival_id").alias("revision"))
     documents = store.append("documents", analyse(records, store.notes["text"]))
@@ -122,7 +132,7 @@ def append_documents(store: Store, arrivals: DataFrame) -> None:
         store.spark,
         lambda: store.append("postings", in_term_order(postings, key)),
         lambda: _adjust_terms(store, term_counts(postings)),
-        lambda: _recount_corpus(store),
+        lambda: _adjust_corpus(store, documents, documents.limit(0)),
     )
 
 
@@ -134,21 +144,18 @@ def upsert_documents(store: Store, arrivals: DataFrame) -> None:
     key, fields = store.notes["key"], store.notes["fields"]
     latest = F.max(F.struct(F.struct("edited_at", "arrival_id").alias("revision"), *fields)).alias("latest")
     offered = arrivals.where(F.col(key).isNotNull()).groupBy(key).agg(latest).select(key, "latest.*")
-    stored = store.read("documents").select(key, F.struct("revision", "counts", "dl").alias("old"))
+    old = F.struct("revision", "counts", "dl", "n_terms").alias("old")
+    stored = store.read("documents", around=arrivals).select(key, old)
     newer = look_up(offered, stored, [key]).where("old.revision is null or revision > old.revision")
     changes = materialize(analyse(newer, store.notes["text"]))
 
     gained = term_counts(postings_of(changes, key))
     lost = term_counts(postings_of(changes.select(key, "old.*"), key))
     shifts = gained.union(lost.select("term", -F.col("df"), -F.col("total_tf")))
-
-    def upsert_documents_and_corpus():
-        store.upsert("documents", changes.drop("old"), [key])
-        _recount_corpus(store)
-
     concurrently(
         store.spark,
-        upsert_documents_and_corpus,
+        lambda: store.upsert("documents", changes.drop("old"), [key]),
+        lambda: _adjust_corpus(store, changes, changes.where("old is not null").select("old.*")),
         lambda: store.upsert("postings", postings_of(changes, key), [key], remove=changes, order=["term", key]),
         lambda: _adjust_terms(store, shifts),
     )
@@ -161,12 +168,16 @@ def without_key(arrivals: DataFrame, key: str = "movie_id") -> DataFrame:
 
 def _adjust_terms(store: Store, shifts: DataFrame) -> None:
     """Add signed counts to the terms they name, and remove terms that no document holds any more."""
-    touched = store.read("terms").join(shifts.select("term"), "term", "left_semi")
+    touched = store.read("terms", around=shifts).join(shifts.select("term"), "term", "left_semi")
     counts = materialize(
         touched.unionByName(shifts).groupBy("term").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
     )
     store.upsert("terms", counts.where("df > 0"), ["term"], remove=counts.where("df = 0"))
 
 
-def _recount_corpus(store: Store) -> None:
-    store.write("corpus", corpus_counts(store.read("documents")))
+def _adjust_corpus(store: Store, gained: DataFrame, lost: DataFrame) -> None:
+    """Update the totals from the documents that came and went."""
+    sums = ["n_records", "n_docs", "sum_dl", "sum_df"]
+    added = store.read("corpus").union(corpus_counts(gained)).select(sums)
+    totals = added.union(corpus_counts(lost).select([-F.col(name) for name in sums])).groupBy().sum().toDF(*sums)
+    store.write("corpus", totals.withColumn("avgdl", F.try_divide("sum_dl", "n_docs")))

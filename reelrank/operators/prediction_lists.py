@@ -1,13 +1,12 @@
-"""Every user's rating or prediction for every catalog movie, in a form that is practical to store.
+"""Every user's rating or prediction for every catalog movie, in a form whose size follows ratings plus movies.
 
-Movies with the same features get the same prediction, so the catalog is reduced to its distinct vectors.
-These are dealt into *blocks*, where each has a *slot*. A stored row holds one user's predicted classes for
-one block, a byte per slot. Rows of user and movie exist only for what is looked up.
+A list is stored as what implies it, the user's forest and real ratings, and is expanded when it is loaded. Beside
+that stands the number of movies predicted to get each rating. To count them, the catalog is reduced to its distinct
+feature vectors, which are dealt into *blocks*.
 """
 
 import math
 from dataclasses import dataclass
-from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.functions.voting import Movies, read_forests, read_vectors, winners
 from reelrank.operators.features import WORD, MovieVectors
-from reelrank.operators.ratings import PAIR
+from reelrank.operators.forests import UserForests
 from reelrank.operators.skew import having_key, number_rows
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
@@ -28,19 +27,7 @@ VECTORS_PER_BLOCK = 65_536
 # A task scores one block for a group of users who have about this many ratings between them.
 RATINGS_PER_GROUP = 20_000
 
-_CODES_SCHEMA = pa.schema(
-    {
-        "user_id": pa.int64(),
-        "part": pa.int64(),
-        "n_parts": pa.int64(),
-        "block": pa.int64(),
-        "classes": pa.list_(pa.float64()),
-        "labels": pa.binary(),
-        "n_movies": pa.list_(pa.int64()),
-    }
-)
-# A label takes one byte, or four if the user has more classes than a byte can number.
-_LABEL_BYTES = "if(size(classes) <= 256, 1, 4)"
+_COUNTS_SCHEMA = pa.schema({"user_id": pa.int64(), "classes": pa.list_(pa.float64()), "n_movies": pa.list_(pa.int64())})
 
 
 def lay_out(vectors: MovieVectors) -> tuple[DataFrame, int]:
@@ -55,16 +42,17 @@ def lay_out(vectors: MovieVectors) -> tuple[DataFrame, int]:
     layout = numbered.selectExpr(
         "features",
         "n_movies",
-        "xxhash64(features) as vector_hash",
         f"number div {VECTORS_PER_BLOCK} as block",
         f"int(number % {VECTORS_PER_BLOCK}) as slot",
     )
     return layout, max(1, math.ceil(count / VECTORS_PER_BLOCK))
 
 
-def predict_blocks(trees: DataFrame, layout: DataFrame, n_blocks: int, n_ratings: int) -> DataFrame:
-    """The stored rows for the forests in ``trees``, which were grown from about ``n_ratings`` ratings."""
-    n_tasks = 3 * task_count(trees.sparkSession)
+def count_predictions(
+    forests: UserForests, ratings: DataFrame, layout: DataFrame, n_blocks: int, n_ratings: int
+) -> DataFrame:
+    """``(user_id, rating, n_predicted)`` over each user's unrated movies. There are about ``n_ratings`` ratings."""
+    n_tasks = 3 * task_count(ratings.sparkSession)
     n_groups = max(math.ceil(n_ratings / RATINGS_PER_GROUP), math.ceil(n_tasks / n_blocks))
 
     def every(count: int) -> Column:
@@ -74,73 +62,56 @@ def predict_blocks(trees: DataFrame, layout: DataFrame, n_blocks: int, n_ratings
         task = F.pmod(F.col("block") * n_groups + F.col("group"), F.lit(n_tasks)).cast("int")
         return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "group", "block")
 
-    group = F.pmod(F.xxhash64("user_id", "part"), F.lit(n_groups))
-    forests = tiles(trees.withColumn("group", group).withColumn("block", every(n_blocks)))
+    group = F.pmod(F.xxhash64("user_id"), F.lit(n_groups))
+    trees = tiles(forests.trees.withColumn("group", group).withColumn("block", every(n_blocks)))
     blocks = tiles(layout.withColumn("group", every(n_groups)))
-    return forests.cogroup(blocks).applyInArrow(_predict_tile, from_arrow_schema(_CODES_SCHEMA))
+    per_block = trees.cogroup(blocks).applyInArrow(_count_in_tile, from_arrow_schema(_COUNTS_SCHEMA))
+    return (
+        per_block.selectExpr("user_id", "inline(arrays_zip(classes, n_movies)) as (rating, n_movies)")
+        .union(forests.predict(ratings).selectExpr("user_id", "predicted", "-1L"))
+        .groupBy("user_id", "rating")
+        .agg(F.sum("n_movies").alias("n_predicted"))
+    )
 
 
 @dataclass(frozen=True)
 class PredictionLists:
-    """``codes`` from ``predict_blocks``, each movie's place in ``slots``, and the users' real ``ratings``."""
+    """The users' ``forests`` and real ``ratings``, and the ``counts`` from ``count_predictions``."""
 
-    codes: DataFrame
-    slots: DataFrame
+    forests: UserForests
     ratings: DataFrame
+    counts: DataFrame
 
     @classmethod
     def load(cls, store: Store) -> "PredictionLists":
-        return cls(*map(store.read, ("codes", "slots", "ratings")))
+        return cls(UserForests.load(store), store.read("ratings"), store.read("counts"))
 
     def of_user(self, user_id: int) -> DataFrame:
         """``(movie_id, rating)``: the user's real ratings, and a prediction for every other catalog movie."""
-        is_user = F.col("user_id") == user_id
-        codes = self.codes.where(is_user)
-        real = self.ratings.where(is_user & codes.exists()).select("movie_id", "rating")
-        unrated = self.slots.join(real, "movie_id", "left_anti")
-        return real.unionByName(_decode(codes.join(unrated, "block")).select("movie_id", "rating"))
+        forest = self.forests.of_user(user_id)
+        real = self.ratings.where((F.col("user_id") == user_id) & forest.trees.exists()).select("movie_id", "rating")
+        unrated = forest.vectors.rows.join(real, "movie_id", "left_anti")
+        pairs = materialize(unrated.select(F.lit(user_id).cast("bigint").alias("user_id"), "movie_id"))
+        return real.union(forest.predict(pairs).drop("user_id"))
 
     def histogram(self) -> DataFrame:
         """Per user and rating value, the movies that really have it and those predicted to."""
-        rated = materialize(self.ratings.select(PAIR).join(self.slots, "movie_id"))
-        catalog = self.codes.selectExpr("user_id", "inline(arrays_zip(classes, n_movies)) as (rating, n_predicted)")
-        overruled = _decode(self.codes.join(rated, ["user_id", "block"])).selectExpr("user_id", "rating", "-1L")
-        real = having_key(self.ratings, self.codes, "user_id")
+        real = having_key(self.ratings, self.counts, "user_id").selectExpr("user_id", "rating", "true as observed")
         return (
-            catalog.union(overruled)
-            .unionByName(real.selectExpr("user_id", "rating", "true as observed"), allowMissingColumns=True)
+            self.counts.unionByName(real, allowMissingColumns=True)
             .groupBy("user_id", "rating")
             .agg(F.count("observed").alias("n_observed"), F.zeroifnull(F.sum("n_predicted")).alias("n_predicted"))
         )
 
 
-def _decode(rows: DataFrame) -> DataFrame:
-    """The predicted ``rating`` for rows that combine a stored row with a movie's slot."""
-    label = f"cast(conv(hex(substring(labels, slot * {_LABEL_BYTES} + 1, {_LABEL_BYTES})), 16, 10) as int)"
-    return rows.where("pmod(vector_hash, n_parts) = part").selectExpr(*PAIR, f"classes[{label}] as rating")
-
-
-def _predict_tile(trees: pa.Table, block: pa.Table) -> pa.Table:
+def _count_in_tile(trees: pa.Table, block: pa.Table) -> pa.Table:
     if not len(trees) or not len(block):
-        return _CODES_SCHEMA.empty_table()
-    shards = trees.sort_by([("user_id", "ascending"), ("part", "ascending")]).combine_chunks().to_batches()[0]
-    block = block.sort_by("slot")
-    n_cells, feature, value, names = read_vectors(block["features"].combine_chunks())
-    vector_hash, n_movies = block["vector_hash"].to_numpy(), block["n_movies"].to_numpy().astype(np.float64)
-
-    @cache
-    def movies_of(part: int, n_parts: int):
-        inside = vector_hash % n_parts == part
-        cells = inside.repeat(n_cells)
-        return inside, n_movies[inside], Movies(n_cells[inside], feature[cells], value[cells])
-
-    rows = []
-    heads = shards.select(["user_id", "part", "n_parts", "block", "classes"]).to_pylist()
+        return _COUNTS_SCHEMA.empty_table()
+    shards, block = trees.sort_by("user_id").combine_chunks().to_batches()[0], block.sort_by("slot")
+    *cells, names = read_vectors(block["features"].combine_chunks())
+    movies, weights, rows = Movies(*cells), block["n_movies"].to_numpy().astype(np.float64), []
+    heads = shards.select(["user_id", "classes"]).to_pylist()
     for head, own in groupby(zip(heads, read_forests(shards, names)), key=lambda shard: shard[0]):
-        inside, weights, movies = movies_of(head["part"], head["n_parts"])
-        n_classes = len(head["classes"])
-        labels = np.zeros(len(block), "u1" if n_classes <= 256 else ">u4")
-        labels[inside] = predicted = winners([forest for _, forest in own], movies)
-        counts = np.bincount(predicted, weights, n_classes).astype(np.int64)
-        rows.append(head | {"labels": labels.tobytes(), "n_movies": counts})
-    return pa.Table.from_pylist(rows, _CODES_SCHEMA)
+        counts = np.bincount(winners([forest for _, forest in own], movies), weights, len(head["classes"]))
+        rows.append(head | {"n_movies": counts.astype(np.int64)})
+    return pa.Table.from_pylist(rows, _COUNTS_SCHEMA)

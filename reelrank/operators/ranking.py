@@ -43,15 +43,15 @@ class Tastes:
         return cls(filled.ratings, filled.means, filled, forests)
 
     @classmethod
-    def load(cls, workspace: Workspace, tier: int, forests: str = "forests") -> "Tastes | None":
-        """What ``tier`` needs from a workspace. Raises ``NotBuiltError`` if any of it was never stored."""
+    def load(cls, workspace: Workspace, tier: int) -> "Tastes | None":
+        """What ``tier`` needs from the built artefacts. Raises ``NotBuiltError`` if any of it was never stored."""
         if tier == 1:
             return None
         if tier == 2:
             store = workspace.store("movie_means")
             return cls(store.read("ratings"), store.read("movie_means"))
         filled = FilledRatings.load(workspace.store("filled_ratings"))
-        return cls.clustered(filled, UserForests.load(workspace.store(forests)) if tier == 4 else None)
+        return cls.clustered(filled, UserForests.load(workspace.store("forests")) if tier == 4 else None)
 
     def of_user(self, user_id: int | None) -> "Tastes":
         """The same knowledge with a filter on the user that reaches the scans."""
@@ -114,12 +114,14 @@ class Search:
             rows = rows.withColumn("user_rating_after_clustering", F.coalesce("user_rating", "cluster_rating"))
         return rows
 
-    def answers(self, tier: int, tastes: Tastes | None = None) -> DataFrame:
-        """Every request's ranking, with titles, the tier's signals and, from tier 2, their sum."""
+    def answers(self, tier: int, tastes: Tastes | None = None, *details: str) -> DataFrame:
+        """Every request's ranking, with titles, the tier's signals and, from tier 2, their sum.
+
+        ``details`` are further columns of ``signals``, such as ``user_rating``.
+        """
+        rows, rank = self.signals(tier, tastes, with_titles=True), rank_in_tier(tier).alias("rank")
         final_score = [blend(*SIGNALS[tier]).alias("final_score")] if tier > 1 else []
-        return self.signals(tier, tastes, with_titles=True).select(
-            "request_id", "movie_id", rank_in_tier(tier).alias("rank"), "title", *SIGNALS[tier], *final_score
-        )
+        return rows.select("request_id", "movie_id", rank, "title", *SIGNALS[tier], *final_score, *details)
 
     def _predictions(self, forests: UserForests) -> DataFrame:
         """One prediction per user and hit, however many of the user's requests found the movie."""

@@ -1,23 +1,26 @@
 """The offline artefacts of a workspace, and what each is made from.
 
-    index, item_features    the catalog
-    movie_means             ratings
-    genre_means             movie_means, the catalog
-    taste_space             movie_means, the catalog
-    user_clusters           taste_space
-    filled_ratings          user_clusters, movie_means
-    movie_vectors           item_features
-    user_datasets           item_features, ratings
-    forests                 movie_vectors, ratings
-    predictions             forests
+    index, item_features                    the catalog
+    movie_means                             ratings
+    genre_means, taste_space                movie_means, the catalog
+    repeatable_clusters, fitted_clusters    taste_space
+    filled_by_<clusters>                    those clusters, movie_means
+    movie_vectors                           item_features
+    user_datasets                           item_features, ratings
+    forests                                 movie_vectors, ratings
+    predictions                             forests
 
 Asking for an artefact builds it, after its inputs, unless the stored one was made from the same inputs.
-A stopped build therefore resumes with the first artefact that it had not finished.
+A stopped build therefore resumes with the first artefact that it had not finished. Artefacts depend on the input
+tables alone and are never updated; updates go to the workspace's live state, see ``live``.
+
+Two more stores record a choice. ``user_clusters`` is the assignment that a clustering job last published, and
+``filled_ratings`` is the clustering that tier 3 last saved, from which tier 4 is served.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property, partial
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.index import TextIndex, write_index
 from reelrank.operators.kmeans import N_CLUSTERS, N_STARTS, SEED, KMeans, centroid_table, distances_to, nearest_cluster
 from reelrank.operators.matrix import TasteSpace, residual_vectors, taste_dimensions
-from reelrank.operators.prediction_lists import lay_out, predict_blocks
+from reelrank.operators.prediction_lists import count_predictions, lay_out
 from reelrank.operators.ratings import N_MOST_RATED, PAIR, current_ratings, genre_means, movie_means
 from reelrank.operators.requests import parse_requests
 from reelrank.operators.skew import having_key
@@ -38,7 +41,7 @@ from reelrank.session import concurrently
 from reelrank.sources import files
 from reelrank.sources.csv_files import read_lines
 from reelrank.sources.scratch import materialize
-from reelrank.sources.store import Store, Workspace
+from reelrank.sources.store import Store, Workspace, lock_of
 from reelrank.sources.tables import read_table, table_path
 
 START_ITERATIONS = 5
@@ -47,9 +50,6 @@ RATINGS_PER_WAVE_AND_CORE = 250_000
 # Every wave scans all ratings, so their number must not grow with the data.
 MAX_WAVES = 32
 
-# Threads that ask for the same artefact wait for the first of them to build it.
-_LOCKS: dict[tuple[str, str], Lock] = {}
-
 
 class Build:
     """Builds artefacts in the workspace ``output`` from the tables ``movies`` and ``ratings`` of ``data_dir``."""
@@ -67,8 +67,11 @@ class Build:
         return files.stamp(self.spark, table_path(self.data_dir, name))
 
     def ensure(self, artefact: str, inputs: list, write: Callable[[Store], object]) -> Store:
-        """The artefact's store, rewritten and committed first unless it was made from ``inputs``."""
-        with _LOCKS.setdefault((self.workspace.folder, artefact), Lock()):
+        """The artefact's store, rewritten and committed first unless it was made from ``inputs``.
+
+        Threads that ask for the same artefact wait for the first of them to build it.
+        """
+        with lock_of(f"{self.workspace.folder}/{artefact}"):
             store = self.workspace.store(artefact)
             if store.notes.get("inputs") != repr(inputs):
                 store.reset()
@@ -76,6 +79,15 @@ class Build:
                 store.commit(inputs=repr(inputs))
             return store
 
+    def choose(self, name: str, chosen: Store, **notes: object) -> Store:
+        """Make the store ``name`` show the tables of ``chosen``."""
+
+        def write(store: Store):
+            store.link(chosen)
+            store.notes |= notes
+
+        return self.ensure(name, [chosen.folder, chosen.version, notes], write)
+
     @cached_property
     def movies(self) -> DataFrame:
         return self.table("movies")
@@ -151,7 +163,7 @@ class Build:
         def write(store: Store):
             store.write("user_clusters", KMeans(self.space).refine(None, k, iterations))
 
-        return self.ensure("user_clusters", [self.space_store.version, "repeatable", k, iterations], write)
+        return self.ensure("repeatable_clusters", [self.space_store.version, k, iterations], write)
 
     def fitted_clusters(self, k: int = N_CLUSTERS, seed: int = SEED, n_starts: int = N_STARTS) -> Store:
         """The best of several settled k-means runs, with its centroids."""
@@ -165,7 +177,7 @@ class Build:
             centroids = centroid_table(run.centroids, self.space.dimensions)
             store.write_all({"user_clusters": assignment, "centroids": centroids})
 
-        return self.ensure("user_clusters", [self.space_store.version, "fitted", k, seed, n_starts], write)
+        return self.ensure("fitted_clusters", [self.space_store.version, k, seed, n_starts], write)
 
     def default_clusters(self) -> Store:
         return self.repeatable_clusters()
@@ -184,7 +196,17 @@ class Build:
             means = cluster_means(store.read("ratings"), assignment)
             store.write_all({"user_clusters": assignment, "cluster_means": means})
 
-        return self.ensure("filled_ratings", [self.means_store.version, clusters.folder, clusters.version], write)
+        inputs = [self.means_store.version, clusters.folder, clusters.version]
+        return self.ensure(f"filled_by_{clusters.name}", inputs, write)
+
+    def save_clustering(self, clusters: Store | None = None) -> Store:
+        """Have tiers 3 and 4 served from these clusters; by default from ``default_clusters``."""
+        return self.choose("filled_ratings", self.filled_store(clusters), saved_for=self._clustering_inputs())
+
+    def saved_clustering(self) -> Store:
+        """The clustering that was saved for the present inputs. Only if there is none is the default one saved."""
+        saved = self.workspace.store("filled_ratings")
+        return saved if saved.notes.get("saved_for") == self._clustering_inputs() else self.save_clustering()
 
     @cached_property
     def filled(self) -> FilledRatings:
@@ -247,12 +269,8 @@ class Build:
         """
         inputs = [*self._training_versions(), settings]
 
-        def train(in_wave: Column, _: int) -> DataFrame:
-            forests = UserForests.train(self.ratings.where(in_wave), self.vectors, settings)
-            return forests.trees.sortWithinPartitions("user_id")
-
         def write(store: Store):
-            self._in_waves(store, store.progress(inputs), "trees", train, n_waves)
+            train_in_waves(store, store.progress(inputs), self.ratings, self.vectors, settings, n_waves)
             self._link_training_inputs(store)
 
         return self.ensure("forests", inputs, write)
@@ -265,24 +283,27 @@ class Build:
             model, progress = UserForests.load(forests), store.progress(inputs)
             if not progress.has("layout"):
                 layout, n_blocks = lay_out(model.vectors)
-                slots = model.vectors.rows.join(layout, "features").drop("features", "n_movies")
-                progress.write_all({"layout": layout, "slots": slots})
+                progress.write("layout", layout)
                 progress.commit(n_blocks=n_blocks)
 
-            def predict(in_wave: Column, n_ratings: int) -> DataFrame:
-                trees = model.trees.where(in_wave)
-                return predict_blocks(trees, progress.read("layout"), progress.notes["n_blocks"], n_ratings)
+            def count(in_wave: Column, n_ratings: int) -> DataFrame:
+                own = replace(model, trees=model.trees.where(in_wave)), forests.read("ratings").where(in_wave)
+                return count_predictions(*own, progress.read("layout"), progress.notes["n_blocks"], n_ratings)
 
-            self._in_waves(store, progress, "codes", predict, n_waves, compression="zstd")
-            store.link(forests, "ratings")
+            _in_waves(store, progress, "counts", forests.read("ratings"), count, n_waves)
+            store.link(forests, "ratings", "trees", "vectors")
+            store.notes["n_features"] = model.vectors.n_features
 
         return self.ensure("predictions", inputs, write)
 
     def prepare(self, tier: int) -> None:
         """Build all that serving ``tier`` needs."""
-        steps = [lambda: self.index_store, lambda: self.means_store, self.filled_store, self.forests_store]
+        steps = [lambda: self.index_store, lambda: self.means_store, self.saved_clustering, self.forests_store]
         concurrently(self.spark, *steps[:tier])
 
+    def _clustering_inputs(self) -> list:
+        return [self.catalog_version, self.means_store.version]
+
     def _training_versions(self) -> list[int]:
         return concurrently(self.spark, lambda: self.ratings_store.version, lambda: self.vectors_store.version)
 
@@ -291,25 +312,6 @@ class Build:
         store.link(self.vectors_store, "vectors")
         store.notes["n_features"] = self.vectors.n_features
 
-    def _in_waves(
-        self,
-        store: Store,
-        progress: Store,
-        table: str,
-        compute: Callable[[Column, int], DataFrame],
-        n_waves: int | None,
-        **options: str,
-    ) -> None:
-        """Fill a per-user table wave by wave, skipping the waves that ``progress`` already holds."""
-        n_ratings = self.ratings.count()
-        per_wave = RATINGS_PER_WAVE_AND_CORE * self.spark.sparkContext.defaultParallelism
-        n_waves = progress.notes.get("n_waves") or n_waves or min(MAX_WAVES, n_ratings // per_wave + 1)
-        for wave in range(progress.notes.get("waves_done", 0), n_waves):
-            in_wave = F.pmod(F.xxhash64("user_id"), F.lit(n_waves)) == wave
-            progress.append(table, compute(in_wave, n_ratings // n_waves), **options)
-            progress.commit(n_waves=n_waves, waves_done=wave + 1)
-        store.link(progress)
-
 
 class CsvBuild(Build):
     """The same artefacts from a CSV delivery, with fitted clusters by default.
@@ -364,3 +366,38 @@ class CsvBuild(Build):
             store.write_all({"ratings": ratings.sortWithinPartitions(PAIR), "quarantine": records.rejected(checked)})
 
         return self.ensure("ratings", [self.stamp("rating_lines")], write)
+
+
+def train_in_waves(
+    store: Store,
+    progress: Store,
+    ratings: DataFrame,
+    vectors: MovieVectors,
+    settings: ForestSettings = ForestSettings(),
+    n_waves: int | None = None,
+) -> None:
+    """Write the ``trees`` of everyone in ``ratings``, keeping those that a stopped run left in ``progress``."""
+
+    def train(in_wave: Column, _: int) -> DataFrame:
+        return UserForests.train(ratings.where(in_wave), vectors, settings).trees.sortWithinPartitions("user_id")
+
+    _in_waves(store, progress, "trees", ratings, train, n_waves)
+
+
+def _in_waves(
+    store: Store,
+    progress: Store,
+    table: str,
+    ratings: DataFrame,
+    compute: Callable[[Column, int], DataFrame],
+    n_waves: int | None,
+) -> None:
+    """Fill a per-user table wave by wave, skipping the waves that ``progress`` already holds."""
+    n_ratings = ratings.count()
+    per_wave = RATINGS_PER_WAVE_AND_CORE * store.spark.sparkContext.defaultParallelism
+    n_waves = progress.notes.get("n_waves") or n_waves or min(MAX_WAVES, n_ratings // per_wave + 1)
+    for wave in range(progress.notes.get("waves_done", 0), n_waves):
+        in_wave = F.pmod(F.xxhash64("user_id"), F.lit(n_waves)) == wave
+        progress.append(table, compute(in_wave, n_ratings // n_waves))
+        progress.commit(n_waves=n_waves, waves_done=wave + 1)
+    store.link(progress, table)

@@ -5,6 +5,7 @@ Unless a job says otherwise, its clusters are the repeatable ones of ``cluster_u
 
 from dataclasses import replace
 from itertools import product
+from math import isclose
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.centroids import TIE, Centroids
 from reelrank.functions.scoring import random_draw
+from reelrank.operators.clusters import FilledRatings
 from reelrank.operators.features import movie_genres
 from reelrank.operators.kmeans import (
     MAX_ITERATIONS,
@@ -35,7 +37,8 @@ def cluster_users(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = N_CLUSTERS, seed: int = SEED
 ) -> DataFrame:
     """Store the best of ten k-means runs with its centroids, and each user's distance from their own."""
-    return Build(spark, data_dir, output).fitted_clusters(k, seed).read("user_clusters")
+    build = Build(spark, data_dir, output)
+    return build.choose("user_clusters", build.fitted_clusters(k, seed)).read("user_clusters")
 
 
 def cluster_users_from_start(
@@ -49,7 +52,7 @@ def cluster_users_from_start(
     """Store the clusters reached from ``start``, by default the user id modulo ``k``: the same on every run."""
     build = Build(spark, data_dir, output)
     if start is None:
-        return build.repeatable_clusters(k, iterations).read("user_clusters")
+        return build.choose("user_clusters", build.repeatable_clusters(k, iterations)).read("user_clusters")
     return build.workspace.publish("user_clusters", KMeans(build.space).refine(start, k, iterations))
 
 
@@ -78,7 +81,7 @@ def cluster_filled_ratings(spark: SparkSession, data_dir: str, output: str | Non
 
 def filled_ratings_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cluster-filled ratings for tiers 3 and 4, and summarise each user's cells as reloaded."""
-    return Build(spark, data_dir, output).filled.summary()
+    return FilledRatings.load(Build(spark, data_dir, output).save_clustering()).summary()
 
 
 def cluster_recommendations(spark: SparkSession, data_dir: str, output: str | None = None, n: int = 10) -> DataFrame:
@@ -150,7 +153,7 @@ def cluster_refresh(
         return store.read("user_clusters")
 
     def stored_clusters() -> Store:
-        return store if store.has("user_clusters") else build.repeatable_clusters()
+        return store if store.has("user_clusters") else build.choose("user_clusters", build.repeatable_clusters())
 
     def merged_space() -> TasteSpace:
         ratings = materialize(current_ratings(build.ratings.unionByName(usable(build.table("rating_events")))))
@@ -198,12 +201,14 @@ def cluster_model_selection(
     build.workspace.publish("cluster_trials", placed.select("user_id", F.inline_outer("trials")))
 
     inertia = {trial: round(run.centroids.inertia, 8) for trial, run in runs.items()}
+    overall = runs[trials[0]].centroids
+    total = round(overall.total_inertia, 8) if overall.sizes.any() else 0.0
     report = [
         (
             k,
             seed,
             int(run.centroids.sizes.sum()),
-            max(inertia[k, seed], round(runs[trials[0]].centroids.total_inertia, 8)),
+            inertia[k, seed] if isclose(inertia[k, seed], total, rel_tol=TIE) else total,
             inertia[k, seed],
             int(run.centroids.sizes[run.centroids.sizes > 0].min()),
             int(run.centroids.sizes.max()),

@@ -9,6 +9,7 @@ from reelrank.functions.scoring import bm25_idf, idf
 from reelrank.functions.text import length_of, tokens
 from reelrank.operators.index import TextIndex, append_documents, upsert_documents, without_key
 from reelrank.plans.build import Build
+from reelrank.plans.live import Live, change_catalog
 from reelrank.session import concurrently
 from reelrank.sources.store import Store
 from reelrank.sources.tables import read_table
@@ -26,12 +27,12 @@ def index_build(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def index_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the new movies among ``movie_arrivals`` to the stored index; movies it holds are left alone."""
+    """Add the new movies among ``movie_arrivals`` to the live index; movies it holds are left alone."""
     return _apply_arrivals(Build(spark, data_dir, output), append_documents)
 
 
 def index_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the stored index up to date with the latest edit of every movie in ``movie_arrivals``."""
+    """Bring the live index up to date with the latest edit of every movie in ``movie_arrivals``."""
     return _apply_arrivals(Build(spark, data_dir, output), upsert_documents)
 
 
@@ -58,14 +59,16 @@ def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _apply_arrivals(build: Build, update: Callable[[Store, DataFrame], None]) -> DataFrame:
     """All pending loads go into one commit. Both updates ignore what they have seen, so reruns are safe."""
-    store, arrivals = build.index_store, build.table("movie_arrivals")
-    concurrently(
-        build.spark,
-        lambda: update(store, arrivals),
-        lambda: store.append_once("quarantine", without_key(arrivals), build.stamp("movie_arrivals")),
-    )
-    store.commit()
-    return _listing(TextIndex.load(store))
+    live, arrivals = Live(build), build.table("movie_arrivals")
+
+    def apply(store: Store) -> None:
+        concurrently(
+            build.spark,
+            lambda: change_catalog(store, arrivals, update),
+            lambda: store.append_once("quarantined_arrivals", without_key(arrivals), build.stamp("movie_arrivals")),
+        )
+
+    return _listing(TextIndex.load(live.update(live.hold_index, apply)))
 
 
 def _listing(index: TextIndex) -> DataFrame:

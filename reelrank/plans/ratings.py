@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import is_finite
+from reelrank.operators.merged_ratings import merge_events
 from reelrank.operators.ratings import (
     N_MOST_RATED,
     PAIR,
@@ -13,15 +14,15 @@ from reelrank.operators.ratings import (
     label_codes,
     most_rated,
     movie_means,
-    rating_changes,
     superseded,
     unusable,
     usable,
 )
 from reelrank.plans.build import Build
+from reelrank.plans.live import Live
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
-from reelrank.sources.store import Workspace
+from reelrank.sources.store import Store, Workspace
 from reelrank.sources.tables import read_table
 
 # Sketch sizes as powers of two; the standard errors are about 0.8% and 1.6%.
@@ -46,23 +47,26 @@ def ratings_current(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def ratings_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert ``rating_events`` into the stored ratings, and show what became of every pair.
+    """Upsert ``rating_events`` into the live ratings, and show what became of every pair since the last merge.
 
     An event wins by when it was rated, not by when it came, so late and repeated events do no harm.
     """
     build = Build(spark, data_dir, output)
-    store, events = build.ratings_store, build.table("rating_events")
-    changes, _ = concurrently(
-        spark,
-        lambda: materialize(rating_changes(build.ratings, events)),
-        lambda: store.append_once("quarantined_events", unusable(events), build.stamp("rating_events")),
-    )
-    store.upsert("ratings", changes.drop("old_rating"), PAIR)
-    store.commit()
+    live, events = Live(build), build.table("rating_events")
+
+    def merge(store: Store) -> None:
+        concurrently(
+            spark,
+            lambda: merge_events(store, events),
+            lambda: store.append_once("quarantined_events", unusable(events), build.stamp("rating_events")),
+        )
+        store.link(store, ratings_before_last_merge="ratings_at_last_merge", ratings_at_last_merge="ratings")
+
+    store = live.update(live.hold_ratings, merge)
     return (
         store.read("ratings")
-        .join(changes.selectExpr(*PAIR, "old_rating", "true as changed"), PAIR, "left")
-        .selectExpr(*PAIR, "rating", "if(changed, old_rating, rating) as old_rating")
+        .select(*PAIR, "rating")
+        .join(store.read("ratings_before_last_merge").selectExpr(*PAIR, "rating as old_rating"), PAIR, "left")
         .withColumn(
             "outcome",
             F.when(F.isnull("old_rating"), "inserted")

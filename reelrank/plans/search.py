@@ -1,75 +1,150 @@
-"""Jobs that answer search requests."""
+"""Jobs that answer search requests.
+
+The jobs named ``search_...`` first build what their tier lacks from the input tables, and answer from that. Updates
+that were applied to the workspace later are seen by ``serve_requests`` and ``answer_one``, which build nothing.
+"""
+
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.scoring import Bm25
+from reelrank.functions.scoring import Bm25, blend
 from reelrank.operators.index import TextIndex
-from reelrank.operators.ranking import Search, Tastes
+from reelrank.operators.ranking import SIGNALS, Search, Tastes, rank_by
 from reelrank.operators.requests import answerable, invalid, single_request, user_id_from, valid
 from reelrank.operators.retrieval import Matcher, term_scores
-from reelrank.operators.skew import join_side
+from reelrank.operators.skew import join_side, narrowed
 from reelrank.operators.uncut import uncut_pages
 from reelrank.plans.build import Build, CsvBuild
+from reelrank.plans.serving import Served
 from reelrank.session import concurrently
 from reelrank.sources.store import Workspace
 from reelrank.sources.tables import read_table
 
 PAGE_SIZE = 10
+EXAMPLE_QUERY = "The Vormel of Melfal"
 
 
 def search_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tier 1: store every request's 1,000 most relevant titles. The user plays no part."""
     build = Build(spark, data_dir, output)
-    return _store_answers(build, run_search(build, tier=1), 1)
+    return _serve_as_built(build, run_search(build, tier=1), 1)
 
 
 def search_personalized(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tier 2: re-rank each valid request's hits by the movie's mean rating and the user's own."""
     build = Build(spark, data_dir, output)
-    search, _ = concurrently(spark, lambda: run_search(build, tier=2), lambda: build.means_store)
-    return _store_answers(build, search, 2)
+    return _serve_as_built(build, _prepare_and_search(build, tier=2), 2)
 
 
 def search_clustered(
     spark: SparkSession, data_dir: str, output: str | None = None, clusters_from: str | None = None
 ) -> DataFrame:
-    """Tier 3: let the user's cluster stand in for missing ratings.
+    """Tier 3: let the user's cluster stand in for missing ratings, and save that clustering for tier 4.
 
-    ``clusters_from`` names a workspace whose stored assignment is used instead of the repeatable clusters.
+    ``clusters_from`` names a workspace whose published assignment is used instead of the repeatable clusters.
     """
     build = Build(spark, data_dir, output)
     clusters = Workspace(spark, clusters_from).store("user_clusters") if clusters_from else None
-    search, _ = concurrently(spark, lambda: run_search(build, tier=3), lambda: build.filled_store(clusters))
-    return _store_answers(build, search, 3)
+    search, _ = concurrently(spark, lambda: run_search(build, tier=3), lambda: build.save_clustering(clusters))
+    return _serve_as_built(build, search, 3)
+
+
+def search_with_model(spark: SparkSession, data_dir: str, output: str | None = None, prepare: bool = True) -> DataFrame:
+    """Tier 4: add the estimate of the user's own forest, on the clustering that tier 3 saved.
 
+    Without ``prepare``, a missing index, clustering or store of forests raises ``NotBuiltError``.
+    """
+    build = Build(spark, data_dir, output)
+    if prepare:
+        return _serve_as_built(build, _prepare_and_search(build, tier=4), 4)
+    served = Served.as_built(build.workspace, tier=4)
+    return store_answers(build, served.search(build.requests), served)
 
-def search_with_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tier 4: add the estimate of the user's own forest. Forests are stored for the users who search."""
+
+def search_fitted_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save the best of ten k-means runs, then answer in tiers 3 and 4 from it, side by side."""
     build = Build(spark, data_dir, output)
     search, *_ = concurrently(
         spark,
-        lambda: run_search(build, tier=4),
-        build.filled_store,
-        lambda: build.forests_store_for("searcher_forests", valid(build.requests), "search_requests"),
+        lambda: run_search(build, tier=3),
+        lambda: build.save_clustering(build.fitted_clusters()),
+        build.forests_store,
+    )
+    clustered, with_model = concurrently(
+        spark,
+        lambda: _serve_as_built(build, search, 3, "user_rating", "cluster_id"),
+        lambda: _serve_as_built(build, search, 4),
+    )
+    key = ["request_id", "movie_id"]
+    clustered = clustered.selectExpr(*key, "title", *SIGNALS[2], "cluster_id", *_ranking_columns(3, "clustered"))
+    return clustered.join(with_model.selectExpr(*key, *_ranking_columns(4, "model")), key)
+
+
+def search_with_class_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tier 4 with the number of the predicted class in place of its rating, next to the proper ranking.
+
+    It shows what forgetting to decode the labels costs: ``top10_shared`` counts the movies on both first pages.
+    """
+    build = Build(spark, data_dir, output)
+    search, tastes = _prepare_and_search(build, tier=4), Tastes.load(build.workspace, 4)
+    coded = search.signals(4, replace(tastes, forests=replace(tastes.forests, decode=False)), with_titles=True)
+    on_both_pages = F.greatest("rank", "decoded_rank") <= PAGE_SIZE
+    source = F.when(F.isnotnull("user_rating"), "own").when(F.isnotnull("predicted"), "model").otherwise("none")
+    answers = (
+        coded.join(narrowed(tastes.forests.classes(), search.requests, ["user_id"]), "user_id", "left")
+        .withColumn("decoded_rating", F.expr("nvl(user_rating, classes[int(predicted)])"))
+        .select(
+            "request_id",
+            "movie_id",
+            rank_by(blend(*SIGNALS[4])).alias("rank"),
+            "title",
+            *SIGNALS[3],
+            source.alias("source"),
+            F.col("user_rating_after_rfc").alias("model_term"),
+            blend(*SIGNALS[4]).alias("final_score"),
+            "decoded_rating",
+            rank_by(blend(*SIGNALS[3], "decoded_rating")).alias("decoded_rank"),
+        )
+        .withColumn("top10_shared", F.count_if(on_both_pages).over(Window.partitionBy("request_id")))
     )
-    return _store_answers(build, search, 4, forests="searcher_forests")
+    return build.workspace.publish("class_code_answers", answers, quarantine=invalid(build.requests))
 
 
 def serve_requests(spark: SparkSession, data_dir: str, output: str, tier: int = 4) -> DataFrame:
-    """Answer the table of requests from the workspace as it stands, building nothing.
+    """Answer the table of requests from the workspace as it stands, with all updates, building nothing.
 
-    Raises ``NotBuiltError`` if the tier needs an artefact that was never stored.
+    Raises ``NotBuiltError`` if the tier needs an artefact that was never stored, or a refresh.
     """
     build = Build(spark, data_dir, output)
-    index = TextIndex.load(build.workspace.store("index"))
-    return _store_answers(build, Search.run(index, answerable(build.requests, tier)), tier)
+    served = Served.latest(build.workspace, tier)
+    return store_answers(build, served.search(build.requests), served)
+
+
+def serve_one_request(
+    spark: SparkSession, data_dir: str, query: str = EXAMPLE_QUERY, user: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Prepare all tiers, then answer one request in tiers 1, 3 and 4. Without ``user``, the most active one asks."""
+    user_id = None if user is None else user_id_from(user)
+    build = Build(spark, data_dir, output)
+    build.prepare(tier=4)
+    if user_id is None:
+        user_id = _most_active_user(build.ratings)
+    asking = (partial(Served.as_built(build.workspace, tier).answer_one, query, user_id) for tier in (1, 3, 4))
+    by_text, clustered, with_model = concurrently(spark, *asking)
+    return (
+        by_text.selectExpr("movie_id", "title", "bm25_score", "rank as text_rank")
+        .join(clustered.selectExpr("movie_id", "avg_rating", *_ranking_columns(3, "clustered")), "movie_id")
+        .join(with_model.selectExpr("movie_id", *_ranking_columns(4, "model"), "total_hits"), "movie_id")
+    )
 
 
 def search_one_request(
     spark: SparkSession,
     data_dir: str | None,
-    query: str = "The Vormel of Melfal",
+    query: str = EXAMPLE_QUERY,
     user: str | None = None,
     output: str | None = None,
     movies_csv: str | None = None,
@@ -78,25 +153,15 @@ def search_one_request(
     """From a CSV delivery to one tier 2 ranking. Without ``user``, it is for the most active one."""
     user_id = None if user is None else user_id_from(user)
     build = CsvBuild(spark, data_dir, output, movies_csv, ratings_csv)
+    build.prepare(tier=2)
+    if user_id is None:
+        user_id = _most_active_user(build.ratings)
+    return Served.as_built(build.workspace, tier=2).answer_one(query, user_id)
 
-    def searching_user() -> int | None:
-        ratings = build.means_store.read("ratings")
-        if user is not None:
-            return user_id
-        busiest = ratings.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
-        return busiest.user_id if busiest else None
-
-    _, user_id = concurrently(spark, lambda: build.index_store, searching_user)
-    return answer_one(build.workspace, query, user_id, tier=2)
 
-
-def answer_one(workspace: Workspace, query: str, user_id: int | None, tier: int) -> DataFrame:
-    """One ranking from a built workspace, in rank order, with the number of matches before the cut."""
-    request, tastes = single_request(workspace.spark, query, user_id), Tastes.load(workspace, tier)
-    index = TextIndex.load(workspace.store("index")).only(request.first().words or [])
-    search, total_hits = Search.run_one(index, request)
-    answers = search.answers(tier, tastes and tastes.of_user(user_id))
-    return answers.drop("request_id").withColumn("total_hits", total_hits).orderBy("rank")
+def answer_one(workspace: Workspace, query: str, user: int | str | None, tier: int) -> DataFrame:
+    """One ranking from a workspace as it stands, in rank order. A typed ``user`` must be all digits."""
+    return Served.latest(workspace, tier).answer_one(query, user_id_from(user) if isinstance(user, str) else user)
 
 
 def bm25_all_matches(
@@ -138,7 +203,27 @@ def run_search(build: Build, tier: int) -> Search:
     return Search.run(index, answerable(requests, tier))
 
 
-def _store_answers(build: Build, search: Search, tier: int, forests: str = "forests") -> DataFrame:
-    answers = search.answers(tier, Tastes.load(build.workspace, tier, forests))
-    set_aside = {"quarantine": invalid(build.requests)} if tier > 1 else {}
-    return build.workspace.publish(f"tier_{tier}_answers", answers, **set_aside)
+def store_answers(build: Build, search: Search, served: Served, *details: str) -> DataFrame:
+    """Rank the hits and store the tier's answers, from tier 2 on with the invalid requests in quarantine."""
+    set_aside = {"quarantine": invalid(build.requests)} if served.tier > 1 else {}
+    answers = search.answers(served.tier, served.tastes, *details)
+    return build.workspace.publish(f"tier_{served.tier}_answers", answers, **set_aside)
+
+
+def _prepare_and_search(build: Build, tier: int) -> Search:
+    """The hits need only the index, so they are found while the rest is still being built."""
+    return concurrently(build.spark, lambda: run_search(build, tier), lambda: build.prepare(tier))[0]
+
+
+def _serve_as_built(build: Build, search: Search, tier: int, *details: str) -> DataFrame:
+    return store_answers(build, search, Served.as_built(build.workspace, tier), *details)
+
+
+def _ranking_columns(tier: int, name: str) -> list[str]:
+    return [SIGNALS[tier][-1], f"final_score as {name}_score", f"rank as {name}_rank"]
+
+
+def _most_active_user(ratings: DataFrame) -> int:
+    """Among the ids that can be typed, the lowest with the most ratings; user 1 if nobody has any."""
+    busiest = ratings.where("user_id >= 0").groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
+    return busiest.user_id if busiest else 1

@@ -10,7 +10,7 @@ from reelrank.functions.text import length_of, tokens
 from reelrank.operators.index import TextIndex
 from reelrank.operators.ranking import SIGNALS, Tastes, rank_in_tier
 from reelrank.operators.requests import parse_requests, valid
-from reelrank.operators.retrieval import MAX_HITS, Matcher, estimate_hit_counts
+from reelrank.operators.retrieval import MAX_HITS, Matcher, estimate_hit_counts, word_set_key
 from reelrank.operators.skew import join_side
 from reelrank.plans.build import Build
 from reelrank.plans.search import PAGE_SIZE, run_search
@@ -44,6 +44,7 @@ def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the matches of each request at a cost that does not depend on how common its words are."""
     build = Build(spark, data_dir)
     index, requests = concurrently(spark, lambda: TextIndex.of(build.movies), lambda: build.requests)
+    requests = requests.withColumn("query_key", word_set_key())
     estimates = join_side(estimate_hit_counts(index, requests))
     return requests.join(estimates, "query_key", "left").select("request_id", "n_terms", "est_hits").fillna(0)
 
@@ -140,6 +141,9 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _signals(build: Build, tier: int) -> DataFrame:
-    prepare = build.filled_store if tier == 3 else lambda: build.means_store
-    search, _ = concurrently(build.spark, lambda: run_search(build, tier), prepare)
-    return search.signals(tier, Tastes.load(build.workspace, tier))
+    search, tastes = concurrently(
+        build.spark,
+        lambda: run_search(build, tier),
+        lambda: Tastes.clustered(build.filled) if tier == 3 else Tastes(build.ratings, build.means),
+    )
+    return search.signals(tier, tastes)

@@ -1,6 +1,5 @@
 """Small files on whichever file system Spark resolves a path to."""
 
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,16 +21,17 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def stamp(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of the files at ``path``, which changes when they do."""
+    """Sums up the names, sizes and times of the files at ``path``, and changes when they do.
+
+    A folder is listed by Spark, in parallel where that pays; no file is opened.
+    """
     system, location = _locate(spark, path)
-    found, pending = [], [location]
-    while pending:
-        for item in system.listStatus(pending.pop()):
-            if item.isDirectory():
-                pending.append(item.getPath())
-            else:
-                found.append((item.getPath().toString(), item.getLen(), item.getModificationTime()))
-    return sha256(repr(sorted(found)).encode()).hexdigest()
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    n_files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{status.getPath()} {n_files} {digest}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -3,42 +3,60 @@
 Every write goes to a new subfolder, and a numbered commit file then lists the subfolders that make
 up each table. A stopped job therefore leaves the previous commit intact, and readers never see half
 a result. Nothing is overwritten or removed.
+
+An update costs what it holds, not what the table holds. It is written as a subfolder of its own, small subfolders
+are merged into ever larger ones, and a table that is looked up by key is divided into hash buckets.
 """
 
 import json
 import posixpath
 from bisect import bisect_left
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from hashlib import sha256
+from threading import RLock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.session import concurrently, expect_skew
+from reelrank.session import concurrently
 from reelrank.sources import files
-from reelrank.sources.scratch import WITHOUT_MARKER, materialize, scratch_path
+from reelrank.sources.scratch import WITHOUT_MARKER, scratch_path
 
 REMOVED = "_removed"
-# A patch is folded into its table once it exceeds this share of the table's bytes.
+# Patches are folded into their table once they exceed this share of its bytes.
 MAX_PATCH_SHARE = 0.5
+MAX_PARTS = 32
+MAX_PATCHES = 4
+BUCKET_BYTES = 2**24
+MAX_BUCKETS = 2**16
+
+_SUBFOLDERS = ("parts", "patches")
+_LOCKS: dict[str, RLock] = {}
 
 
 class NotBuiltError(RuntimeError):
-    """A job needs a table that no finished run has stored."""
+    """A job needs a table that no finished run has stored, or whose stored state is out of date."""
+
+
+def lock_of(folder: str) -> RLock:
+    """Makes the threads of this process take turns at writing to a folder."""
+    return _LOCKS.setdefault(folder, RLock())
 
 
 class Store:
     """The tables in one folder as of its latest commit, plus this object's uncommitted writes.
 
-    One job may write to a folder at a time; any number may read.
+    One job may write to a folder at a time, unless all use ``update``; any number may read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.name = posixpath.basename(self.folder)
         self.version = self._latest_version()
         state = json.loads(files.read_text(spark, self._commit_file(self.version))) if self.version else {}
         self._tables: dict[str, dict] = state.get("tables", {})
@@ -48,32 +66,39 @@ class Store:
     def has(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
+        """A table. With ``around``, buckets are skipped unless one of those rows has its key there."""
         table = self._table(name)
-        rows = self._scan(StructType.fromJson(table["schema"]), table["parts"])
-        if "patch" not in table:
-            return rows
-        patch = self._patch(table)
-        kept = rows.join(patch, table["key"], "left_anti").select(rows.columns)
-        return kept.unionByName(patch.where(~F.col(REMOVED)).drop(REMOVED))
+        schema, buckets = StructType.fromJson(table["schema"]), self._touched_buckets(table, around)
+        rows = self._scan(schema, table["parts"], buckets)
+        for part in table["patches"]:
+            patch = self._scan(_patch_schema(table), [part], buckets)
+            kept = rows.join(patch, table["key"], "left_anti").select(rows.columns)
+            rows = kept.unionByName(patch.where(~F.col(REMOVED)).drop(REMOVED))
+        return rows
 
     def write(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Replace a table, and return it as read back."""
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._save(name, rows, options)]}
+        self._tables[name] = _empty_table(rows) | {"parts": [self._save(name, rows, **options)]}
         return self.read(name)
 
     def write_all(self, tables: dict[str, DataFrame]) -> None:
         """Replace several independent tables at once."""
         concurrently(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 
+    def bucket(self, name: str, by: list[str]) -> None:
+        """From now on, keep a table in buckets by a hash of the columns ``by``, which its upsert key must include."""
+        table = self._tables[name] = self._table(name) | {"bucket_by": by}
+        if self._bytes(table["parts"]) >= BUCKET_BYTES:
+            self._fold(name, by)
+
     def append(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
-        """Add rows without touching the stored ones, and return the added rows as read back."""
-        table = self._tables.get(name, {"schema": rows.schema.jsonValue(), "parts": []})
-        if "patch" in table:
-            self.write(name, self.read(name), **options)
-            table = self._tables[name]
-        part = self._save(name, rows, options)
-        self._tables[name] = table | {"parts": [*table["parts"], part]}
+        """Add rows beside the stored ones, and return the added rows as read back."""
+        if self._tables.setdefault(name, _empty_table(rows))["patches"]:
+            self._fold(name, [])
+        table, part = self._tables[name], self._save(name, rows, **options)
+        parts = self._merged(name, StructType.fromJson(table["schema"]), [*table["parts"], part], MAX_PARTS)
+        self._tables[name] = table | {"parts": parts}
         return self._scan(rows.schema, [part])
 
     def append_once(self, name: str, rows: DataFrame, source: str) -> None:
@@ -93,31 +118,35 @@ class Store:
     ) -> None:
         """Replace all stored rows whose key is in ``rows`` or ``remove`` by ``rows``.
 
-        Changes gather in a patch beside the table, so the cost follows the batch and not the table; a patch
-        that has grown large is folded in first. Files are sorted by ``order``, by default the key.
+        Changes gather in patches beside the table; patches that have grown large are folded in first. Files are
+        sorted by ``order``, by default the key.
         """
         table, order = self._table(name), order or key
-        if "patch" in table and (table["key"] != key or self._patch_share(table) > MAX_PATCH_SHARE):
-            self.write(name, self.read(name).sortWithinPartitions(order))
-            table = self._table(name)
+        if table["patches"] and (
+            table["key"] != key or self._bytes(table["patches"]) > MAX_PATCH_SHARE * self._bytes(table["parts"])
+        ):
+            self._fold(name, order)
         patch = rows.withColumn(REMOVED, F.lit(False))
         if remove is not None:
             patch = patch.unionByName(remove.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
-        if "patch" in table:
-            patch = materialize(patch)
-            patch = patch.unionByName(self._patch(table).join(patch.select(key), key, "left_anti"))
-        self._tables[name] = table | {"patch": self._save(name, patch.sortWithinPartitions(order), {}), "key": key}
+        table = self._table(name) | {"key": key}
+        patches = [*table["patches"], self._save(name, patch.sortWithinPartitions(order))]
+        patches = self._merged(name, _patch_schema(table), patches, MAX_PATCHES, key, order)
+        self._tables[name] = table | {"patches": patches}
 
-    def link(self, other: "Store", *names: str) -> None:
+    def link(self, other: "Store", *names: str, **renamed: str) -> None:
         """Take over tables of a store in the same workspace, by default all, without copying their files."""
         route = posixpath.relpath(other.folder, self.folder)
-        for name in names or other._tables:
-            table = other._table(name)
-            moved = {"parts": [posixpath.normpath(f"{route}/{part}") for part in table["parts"]]}
-            if "patch" in table:
-                moved["patch"] = posixpath.normpath(f"{route}/{table['patch']}")
+        unchanged = names if names or renamed else other._tables
+        for name, source in ({name: name for name in unchanged} | renamed).items():
+            table = other._table(source)
+            moved = {kind: [posixpath.normpath(f"{route}/{part}") for part in table[kind]] for kind in _SUBFOLDERS}
             self._tables[name] = table | moved
 
+    def forget(self, *names: str) -> None:
+        """Leave these tables, if there are any, out of the next commit."""
+        self._tables = {name: table for name, table in self._tables.items() if name not in names}
+
     def reset(self) -> None:
         """Start the next commit from nothing. Earlier commits and their files stay as they are."""
         self._tables, self.notes = {}, {}
@@ -133,6 +162,22 @@ class Store:
         files.publish(self.spark, self._commit_file(self.version + 1), state.encode())
         self.version += 1
 
+    def update(self, change: Callable[["Store"], object]) -> "Store":
+        """Apply ``change`` to the folder's latest commit, publish it, and return that store.
+
+        Any number of jobs may update a folder like this. One that is overtaken starts again from the newer commit.
+        """
+        with lock_of(self.folder):
+            while True:
+                latest = Store(self.spark, self.folder)
+                change(latest)
+                try:
+                    latest.commit()
+                    return latest
+                except FileExistsError:
+                    if Store(self.spark, self.folder).version == latest.version:
+                        raise
+
     def _table(self, name: str) -> dict:
         if not self.has(name):
             raise NotBuiltError(f"Table '{name}' was never built in {self.folder}; run its job first")
@@ -152,32 +197,77 @@ class Store:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
-    def _save(self, name: str, rows: DataFrame, options: dict[str, str]) -> str:
-        part = f"{name}/{uuid4().hex}"
-        rows.write.options(**WITHOUT_MARKER, **options).parquet(f"{self.folder}/{part}")
+    def _save(self, name: str, rows: DataFrame, n_buckets: int = 1, **options: str) -> str:
+        part = f"{name}/{uuid4().hex}-{n_buckets}"
+        writer = rows.write.options(**WITHOUT_MARKER, **options)
+        writer.parquet(f"{self.folder}/{part}", partitionBy="bucket" if n_buckets > 1 else None)
         return part
 
-    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
+    def _rewrite(self, name: str, rows: DataFrame, parts: list[str], order: Sequence) -> str:
+        """Save the ``rows`` read from ``parts`` as one subfolder, in as many buckets as their size calls for."""
+        by = self._table(name).get("bucket_by")
+        n_buckets = min(2 ** (self._bytes(parts) // BUCKET_BYTES).bit_length(), MAX_BUCKETS) if by else 1
+        if n_buckets > 1:
+            rows, order = rows.withColumn("bucket", _bucket(by, n_buckets)).hint("rebalance", "bucket"), ["bucket", *by]
+        return self._save(name, rows.sortWithinPartitions(order) if order else rows, n_buckets)
+
+    def _fold(self, name: str, order: list[str]) -> None:
+        table = self._table(name)
+        whole = self._rewrite(name, self.read(name), table["parts"] + table["patches"], order)
+        self._tables[name] = table | {"parts": [whole], "patches": []}
+
+    def _merged(
+        self, name: str, schema: StructType, parts: list[str], limit: int, key: Sequence = (), order: Sequence = ()
+    ) -> list[str]:
+        """At most ``limit`` subfolders with the rows of ``parts``. With a ``key``, later ones override earlier ones.
+
+        The newest are merged as far back as each is about as small as all after it, so a row is rewritten seldom.
+        """
+        if len(parts) <= limit:
+            return parts
+        sizes, first = [self._bytes([part]) for part in parts], len(parts) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if key:
+            scans = (self._scan(schema, [part]) for part in parts[first:])
+            rows = reduce(lambda older, newer: newer.unionByName(older.join(newer, key, "left_anti")), scans)
+        else:
+            rows = self._scan(schema, parts[first:])
+        return [*parts[:first], self._rewrite(name, rows, parts[first:], order)]
+
+    def _touched_buckets(self, table: dict, rows: DataFrame | None) -> list[int] | None:
+        """Bucket counts are powers of two, so the numbers under the largest give those under all others."""
+        n_buckets = max(map(_n_buckets, table["parts"] + table["patches"]))
+        if rows is None or n_buckets == 1:
+            return None
+        return [number for (number,) in rows.select(_bucket(table["bucket_by"], n_buckets)).distinct().collect()]
+
+    def _scan(self, schema: StructType, parts: list[str], buckets: list[int] | None = None) -> DataFrame:
+        plain = [part for part in parts if _n_buckets(part) == 1]
+        scans = [self._listed(schema, plain)] if plain else []
+        for part in (part for part in parts if part not in plain):
+            rows = self._listed(StructType(schema.fields.copy()).add("bucket", "integer"), [part])
+            if buckets is not None:
+                numbers = {number % _n_buckets(part) for number in buckets} or {"null"}
+                rows = rows.where(f"bucket in ({', '.join(map(str, numbers))})")
+            scans.append(rows.drop("bucket"))
+        return reduce(DataFrame.union, scans)
+
+    def _listed(self, schema: StructType, parts: list[str]) -> DataFrame:
         """Parts never change, so their file listings are kept."""
         paths = tuple(f"{self.folder}/{part}" for part in parts)
         if paths not in self._scans:
             self._scans[paths] = self.spark.read.schema(schema).parquet(*paths)
         return self._scans[paths]
 
-    def _patch(self, table: dict) -> DataFrame:
-        return self._scan(StructType.fromJson(table["schema"]).add(REMOVED, "boolean"), [table["patch"]])
-
-    def _patch_share(self, table: dict) -> float:
-        parts = [table["patch"], *table["parts"]]
-        patch, *others = (files.size_in_bytes(self.spark, f"{self.folder}/{part}") for part in parts)
-        return patch / max(1, sum(others))
+    def _bytes(self, parts: list[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, f"{self.folder}/{part}") for part in parts)
 
 
 class Workspace:
     """The output folder of a deployment: one store per artefact, such as ``index`` or ``means``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        expect_skew(spark)
         self.spark = spark
         self.folder = (folder or scratch_path(spark)).rstrip("/")
 
@@ -186,8 +276,25 @@ class Workspace:
 
     def publish(self, artefact: str, rows: DataFrame, **side_tables: DataFrame) -> DataFrame:
         """Store a table under the artefact's own name, with any side tables, and return it as read back."""
-        store = self.store(artefact)
-        store.reset()
-        store.write_all({artefact: rows} | side_tables)
-        store.commit()
-        return store.read(artefact)
+
+        def replace_all(store: Store) -> None:
+            store.reset()
+            store.write_all({artefact: rows} | side_tables)
+
+        return self.store(artefact).update(replace_all).read(artefact)
+
+
+def _empty_table(rows: DataFrame) -> dict:
+    return {"schema": rows.schema.jsonValue(), "parts": [], "patches": []}
+
+
+def _patch_schema(table: dict) -> StructType:
+    return StructType.fromJson(table["schema"]).add(REMOVED, "boolean")
+
+
+def _bucket(by: list[str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*by), F.lit(n_buckets)).cast("int")
+
+
+def _n_buckets(part: str) -> int:
+    return int(part.rpartition("-")[2])

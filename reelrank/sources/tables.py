@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.session import expect_skew
-
 _LINES = "line_id bigint, file_name string, line_no bigint, line_text string"
 
 SCHEMAS = {
@@ -31,5 +29,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    expect_skew(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.scoring import bm25_idf
-from reelrank.operators.index import TextIndex, upsert_documents, without_key
+from reelrank.operators.index import TextIndex, without_key
 from reelrank.plans.build import Build
+from reelrank.plans.live import Live, change_catalog
 from reelrank.session import concurrently
 from reelrank.sources.store import Store
 from reelrank.streaming.runner import Feed, consume
 
 
 def index_stream(spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
-    """Upsert ``movie_arrivals`` into the stored index, which stays searchable throughout. Returns its vocabulary."""
-    build = Build(spark, data_dir, output)
+    """Upsert ``movie_arrivals`` into the live index, which stays searchable throughout. Returns its vocabulary."""
+    live = Live(Build(spark, data_dir, output))
 
     def upsert(store: Store, arrivals: DataFrame) -> None:
         concurrently(
-            spark, lambda: upsert_documents(store, arrivals), lambda: store.append("quarantine", without_key(arrivals))
+            spark,
+            lambda: change_catalog(store, arrivals),
+            lambda: store.append("quarantined_arrivals", without_key(arrivals)),
         )
 
-    index = TextIndex.load(consume(build, "movie_arrivals", feed, build.index_store, upsert))
+    index = TextIndex.load(consume(live.build, "movie_arrivals", feed, live.update(live.hold_index), upsert))
     return index.terms.withColumn("bm25_idf", bm25_idf(index.totals.n_docs))

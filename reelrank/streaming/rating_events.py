@@ -1,43 +1,35 @@
 """Streams of rating events.
 
-An event may replace a rating given years ago, so the state is the whole stored ratings table. Each batch is
-merged into it, and the figures that the batch touches are recomputed from the merged ratings. Running sums
-would be cheaper, but their rounding would depend on how the events were batched.
+All three jobs merge into the workspace's one live ratings table, and differ only in the figures that they add to it.
+Every batch keeps all those figures current, and jobs that name the same inbox share their place in it. So they can
+be run in any order, and each event is applied once.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelrank.functions.centroids import Centroids
-from reelrank.operators.clusters import cluster_means
-from reelrank.operators.kmeans import KMeans, nearest_cluster
-from reelrank.operators.matrix import residual_vectors
-from reelrank.operators.ratings import PAIR, movie_means, rating_changes, unusable, usable
-from reelrank.operators.skew import having_key, look_up
+from reelrank.operators.merged_ratings import merge_events
+from reelrank.operators.ratings import unusable
 from reelrank.plans.build import Build
+from reelrank.plans.live import Live
 from reelrank.session import concurrently
-from reelrank.sources.scratch import materialize, ship_package
 from reelrank.sources.store import Store
 from reelrank.streaming.runner import Feed, consume
 
 
 def movie_means_stream(spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Keep the ratings and movie means that tier 2 is served from current."""
-    build = Build(spark, data_dir, output)
-    update = partial(_merge_events, touched="movie_id", refreshes=[_refresh_movie_means])
-    return consume(build, "rating_events", feed, build.means_store, update).read("movie_means")
+    live = Live(Build(spark, data_dir, output))
+    return _consume_events(live, live.hold_ratings, feed).read("movie_means")
 
 
 def cluster_means_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep all that tier 3 is served from current, with the clusters frozen. Returns the cluster means."""
-    build = Build(spark, data_dir, output)
-    update = partial(_merge_events, touched="movie_id", refreshes=[_refresh_movie_means, _refresh_cluster_means])
-    return consume(build, "rating_events", feed, build.filled_store(), update).read("cluster_means")
+    live = Live(Build(spark, data_dir, output))
+    return _consume_events(live, live.hold_cluster_means, feed).read("frozen_cluster_means")
 
 
 def cluster_assign_stream(
@@ -45,52 +37,18 @@ def cluster_assign_stream(
 ) -> DataFrame:
     """Place every user who sends a rating at the nearest frozen centroid. Returns those users.
 
-    The stored assignment, ``user_clusters`` in the artefact ``live_clusters``, keeps all other users too.
+    Searches use the new places from the next refresh on.
     """
-    build = Build(spark, data_dir, output)
-    ship_package(spark)
-
-    def freeze(store: Store) -> None:
-        store.link(build.ratings_store, "ratings")
-        store.link(build.space_store, "dimensions")
-        users = build.assignment
-        untouched = users.selectExpr("user_id", "int(null) as n_own", "cluster_id as old_cluster_id", "cluster_id")
-        run, _ = concurrently(
-            spark, lambda: KMeans(build.space).start_from(users), lambda: store.write("user_clusters", untouched)
-        )
-        store.notes["centroids"] = run.centroids.to_lists()
-
-    frozen = build.ensure("live_clusters", [build.default_clusters().version], freeze)
-    update = partial(_merge_events, touched="user_id", refreshes=[_place_users])
-    return consume(build, "rating_events", feed, frozen, update).read("user_clusters").where("n_own is not null")
-
-
-def _merge_events(
-    store: Store, events: DataFrame, touched: str, refreshes: list[Callable[[Store, DataFrame], None]]
-) -> None:
-    """Upsert a batch into the store's ratings, and give each refresh all ratings of the ``touched`` keys."""
-    stored = store.read("ratings")
-    changes, _ = concurrently(
-        store.spark,
-        lambda: materialize(rating_changes(stored, events).drop("old_rating")),
-        lambda: store.append("quarantine", unusable(events)),
-    )
-    merged = having_key(stored, usable(events), touched).join(changes, PAIR, "left_anti").unionByName(changes)
-    steps = [partial(refresh, store, merged) for refresh in refreshes]
-    concurrently(store.spark, lambda: store.upsert("ratings", changes, PAIR), *steps)
+    live = Live(Build(spark, data_dir, output))
+    return _consume_events(live, live.hold_placements, feed).read("placements")
 
 
-def _refresh_movie_means(store: Store, ratings: DataFrame) -> None:
-    store.upsert("movie_means", movie_means(ratings), ["movie_id"])
-
-
-def _refresh_cluster_means(store: Store, ratings: DataFrame) -> None:
-    store.upsert("cluster_means", cluster_means(ratings, store.read("user_clusters")), ["movie_id"])
-
+def _consume_events(live: Live, hold: Callable[[Store], None], feed: Feed) -> Store:
+    def merge(store: Store, events: DataFrame) -> None:
+        concurrently(
+            store.spark,
+            lambda: merge_events(store, events),
+            lambda: store.append("quarantined_events", unusable(events)),
+        )
 
-def _place_users(store: Store, ratings: DataFrame) -> None:
-    nearest = nearest_cluster(Centroids.from_lists(store.notes["centroids"]))
-    vectors = residual_vectors(ratings, store.read("dimensions"))
-    placed = materialize(vectors.select("user_id", F.size("cells").alias("n_own"), nearest.alias("cluster_id")))
-    known = store.read("user_clusters").select("user_id", "old_cluster_id")
-    store.upsert("user_clusters", look_up(placed, known, ["user_id"]), ["user_id"])
+    return consume(live.build, "rating_events", feed, live.update(hold), merge)

@@ -5,16 +5,16 @@ the ids seen. That record is therefore a stored table, committed with the result
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import length_of, tokens
-from reelrank.operators.index import TextIndex
-from reelrank.operators.ranking import Search, Tastes
-from reelrank.operators.requests import answerable, invalid, parse_requests
+from reelrank.operators.requests import invalid, parse_requests
 from reelrank.operators.skew import narrowed
 from reelrank.plans.build import Build
+from reelrank.plans.serving import Served
 from reelrank.session import concurrently
 from reelrank.sources.store import Store
 from reelrank.sources.tables import SCHEMAS
@@ -30,22 +30,22 @@ def search_stream(
     """Prepare what ``tier`` needs, answer the requests batch by batch, and return all answers written."""
     build = Build(spark, data_dir, output)
     build.prepare(tier)
-    return serve(build, tier, feed)
+    return serve(build, Served.as_built(build.workspace, tier), feed)
 
 
-def serve(build: Build, tier: int, feed: Feed) -> DataFrame:
-    """Answer a stream of requests from a workspace as it stands at the start. Nothing is built."""
-    index, tastes = TextIndex.load(build.workspace.store("index")), Tastes.load(build.workspace, tier)
+def serve(build: Build, served: Served, feed: Feed) -> DataFrame:
+    """Answer a stream of requests from a fixed state. Nothing is built, and a batch reads only its own words."""
 
     def answer(store: Store, batch: DataFrame) -> None:
         requests = _log_new_requests(store, batch)
+        search = replace(served, index=served.index.narrowed_to(requests)).search(requests)
         concurrently(
             build.spark,
-            lambda: store.append("answers", Search.run(index, answerable(requests, tier)).answers(tier, tastes)),
-            lambda: store.append("quarantine", invalid(requests).where(F.lit(tier > 1))),
+            lambda: store.append("answers", search.answers(served.tier, served.tastes)),
+            lambda: store.append("quarantine", invalid(requests).where(F.lit(served.tier > 1))),
         )
 
-    return _consume_requests(build, feed, f"tier_{tier}_stream", answer, "answers")
+    return _consume_requests(build, feed, f"tier_{served.tier}_stream", answer, "answers")
 
 
 def request_health_stream(
@@ -94,7 +94,9 @@ def _consume_requests(
 
 def _log_new_requests(store: Store, batch: DataFrame) -> DataFrame:
     """Add the requests that no earlier batch held to the table ``requests``, and return them parsed."""
-    if store.has("requests"):
-        seen = narrowed(store.read("requests").select("request_id"), batch, ["request_id"])
-        batch = batch.join(seen, "request_id", "left_anti")
-    return store.append("requests", parse_requests(batch))
+    if not store.has("requests"):
+        first = store.append("requests", parse_requests(batch))
+        store.bucket("requests", ["request_id"])
+        return first
+    seen = narrowed(store.read("requests", around=batch).select("request_id"), batch, ["request_id"])
+    return store.append("requests", parse_requests(batch.join(seen, "request_id", "left_anti")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reelrank.plans.build import Build
 from reelrank.sources.scratch import materialize, short_lived_results
-from reelrank.sources.store import Store
+from reelrank.sources.store import Store, lock_of
 from reelrank.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
@@ -36,16 +36,21 @@ def consume(build: Build, table: str, feed: Feed, store: Store, handle: Callable
     """
     spark, source = build.spark, feed.inbox or build.stamp(table)
     note = f"stream of {source}"
-    if note not in store.notes:
-        store.commit(**{note: _open_stream(build, table, feed, f"{store.folder}/streams/{uuid4().hex}")})
-    stream = store.notes[note]
+
+    def open_once(latest: Store) -> None:
+        if note not in latest.notes:
+            latest.notes[note] = _open_stream(build, table, feed, f"{store.folder}/streams/{uuid4().hex}")
+
+    stream = (store if note in store.notes else store.update(open_once)).notes[note]
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        latest = Store(spark, store.folder)
-        if batch_no > latest.notes[note]["last_batch"]:
-            with short_lived_results(spark):
-                handle(latest, materialize(batch, into=spark))
-            latest.commit(**{note: stream | {"last_batch": batch_no}})
+        def apply(latest: Store) -> None:
+            if batch_no > latest.notes[note]["last_batch"]:
+                with short_lived_results(spark):
+                    handle(latest, materialize(batch, into=spark))
+                latest.notes[note] = stream | {"last_batch": batch_no}
+
+        store.update(apply)
 
     rows = (
         spark.readStream.schema(SCHEMAS[table])
@@ -54,7 +59,8 @@ def consume(build: Build, table: str, feed: Feed, store: Store, handle: Callable
     )
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_once).option("checkpointLocation", stream["checkpoint"])
-    writer.trigger(**trigger).start().awaitTermination()
+    with lock_of(stream["checkpoint"]):
+        writer.trigger(**trigger).start().awaitTermination()
     return Store(spark, store.folder)
 
 

@@ -2,7 +2,6 @@
 
 import inspect
 import os
-import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -10,19 +9,17 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from reelrank.plans import clustering, indexing, loading, ratings, search
+from reelrank.plans import clustering, indexing, loading, search
 from reelrank.session import build_session
 from reelrank.sources.store import Workspace
-from reelrank.streaming import catalog, rating_events
 from tests.awkward import awkward_tables
-from tests.support import plan_of, write_tables
+from tests.support import assert_no_product, refusing_products, write_tables
 
-# These jobs change artefacts that other jobs read, or build them from other input.
+# These jobs build from the CSV delivery, or their results depend by design on what a workspace was given before.
 NEED_OWN_WORKSPACE = {
     *(loading.catalog_csv_load, loading.ratings_csv_load, loading.index_from_csv, loading.full_rebuild),
-    *(search.search_one_request, indexing.index_append, indexing.index_upsert, ratings.ratings_merge),
-    *(clustering.cluster_users, clustering.cluster_refresh),
-    *(catalog.index_stream, rating_events.movie_means_stream, rating_events.cluster_means_stream),
+    *(search.search_one_request, search.search_fitted_clusters, clustering.cluster_refresh),
+    *(indexing.index_append, indexing.index_upsert),
 }
 
 
@@ -54,7 +51,7 @@ class Results:
         stores = "output" in inspect.signature(job).parameters
         options = {"output": self.workspace(job, data_dir).folder} if stores else {}
         rows = job(self._spark, data_dir, **options)
-        assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(rows)), "the job pairs all rows with all rows"
+        assert_no_product(rows)
         return rows.toArrow()
 
 
@@ -69,7 +66,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
-    yield session
+    with refusing_products():
+        yield session
     session.stop()
 
 
@@ -83,6 +81,8 @@ def results(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic tables, large enough for the cuts at 1,000 hits and 1,000 movies to bite."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

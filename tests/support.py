@@ -1,5 +1,6 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
+import re
 from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reelrank.sources.tables import SCHEMAS, table_path
 
@@ -117,3 +118,19 @@ def setting(spark: SparkSession, name: str, value: str):
 
 def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def assert_no_product(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan), "the job pairs all rows with all rows"
+
+
+def refusing_products():
+    """A context in which the plan of everything that is stored, intermediate results included, is checked first."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_no_product(writer._df)
+        write(writer, *arguments, **options)
+
+    return patch.object(DataFrameWriter, "parquet", check_and_write)

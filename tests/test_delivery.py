@@ -31,7 +31,7 @@ def delivery(awkward, tmp_path_factory):
 def workspace(spark, awkward, delivery):
     """Rebuilt in two attempts, the first of which stopped before the clusters were stored."""
     workspace = Workspace(spark)
-    with stopped_at(Store, "commit", lambda store, **notes: store.folder.endswith("user_clusters")):
+    with stopped_at(Store, "commit", lambda store, **notes: store.folder.endswith("/fitted_clusters")):
         loading.full_rebuild(spark, None, workspace.folder, **delivery)
     assert not workspace.store("filled_ratings").version
     report = loading.full_rebuild(spark, None, workspace.folder, **delivery)
@@ -51,7 +51,7 @@ def test_files_and_line_tables_get_the_same_outcomes(spark, awkward, delivery):
 
 
 def test_a_restarted_rebuild_repeats_no_finished_stage(workspace):
-    artefacts = ["catalog", "ratings", "index", "movie_means", "user_clusters", "filled_ratings", "forests"]
+    artefacts = ["catalog", "ratings", "index", "movie_means", "fitted_clusters", "filled_ratings", "forests"]
     assert [workspace.store(artefact).version for artefact in artefacts] == [1] * len(artefacts)
 
 

@@ -1,5 +1,7 @@
 """Approximate and random jobs against the exact answers."""
 
+import random
+
 import pytest
 
 from reelrank.plans import ratings, search, search_reports
@@ -28,6 +30,17 @@ def test_hit_counts_are_within_five_percent(results, data):
         assert estimate == near(truth[request], 0.05) and (estimate == 0) == (n_terms == 0)
 
 
+def test_requests_with_the_same_set_of_words_get_one_estimate(spark, tmp_path):
+    draw, words = random.Random(1), [f"w{rank}" for rank in range(1, 30)]
+    titles = (" ".join(draw.choices(words, [1 / rank for rank in range(1, 30)], k=2)) for _ in range(20_000))
+    sets = [draw.sample(words, 6) for _ in range(150)]
+    texts = [" ".join(own + own[at : at + 1]) for own in sets for at in range(7)]
+    requests = [(*request, "1", None) for request in enumerate(texts)]
+    data = write_tables(tmp_path, movies=[(*movie, None) for movie in enumerate(titles)], search_requests=requests)
+    found = tuples(search_reports.approx_hit_counts(spark, data))
+    assert len({(request // 7, estimate) for request, _, estimate in found}) == len(sets)
+
+
 def test_matrix_sizes_are_within_five_percent(results, data):
     exact = """
         WITH usable AS (FROM ratings WHERE isfinite(rating))

@@ -11,12 +11,14 @@ from reelrank.operators import forests as forest_operators
 from reelrank.operators import prediction_lists
 from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.prediction_lists import PredictionLists
+from reelrank.operators.tree_export import node_table
 from reelrank.plans import evaluation, features, models, search
 from reelrank.plans.build import Build
 from reelrank.plans.evaluation_sql import dcg
 from reelrank.plans.features_sql import ITEM_FEATURES
 from reelrank.plans.ratings_sql import CURRENT, LATER, MERGED
 from reelrank.plans.search_sql import rank_by
+from reelrank.sources.scratch import materialize
 from reelrank.sources.store import NotBuiltError, Store
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, run_sql, stopped_at, tuples, write_tables
@@ -24,7 +26,7 @@ from tests.support import assert_same_rows, run_sql, stopped_at, tuples, write_t
 JOBS = [
     *(models.user_forest_train, models.predict_candidates, models.predictions_store, models.forest_feature_importance),
     *(evaluation.holdout_accuracy, evaluation.forest_backtest, evaluation.forest_feature_ablation),
-    *(search.search_with_model, evaluation.model_ranking_gain),
+    *(search.search_with_model, search.search_with_class_codes, evaluation.model_ranking_gain),
 ]
 
 TRAINING = f"""
@@ -199,6 +201,31 @@ def test_tier_4_adds_a_lawful_estimate_to_tier_3(results, data):
     assert_lawful(data, query(data, predictions, found=found))
 
 
+def test_class_codes_follow_from_the_decoded_ratings(results, data):
+    expected = f"""
+        , coded AS (
+            SELECT answers.*,
+                CASE WHEN rating IS NOT NULL THEN 'own' WHEN n_train > 0 THEN 'model' ELSE 'none' END AS source,
+                if(source = 'model', (
+                    SELECT count(*) FROM classes c
+                    WHERE c.user_id = searchers.user_id AND c.rating < user_rating_after_rfc
+                ), rating) AS model_term
+            FROM answers JOIN searchers USING (request_id)
+            LEFT JOIN current_ratings USING (user_id, movie_id) LEFT JOIN learners USING (user_id)
+        ),
+        summed AS (
+            SELECT *, list_sum([bm25_score, avg_rating, user_rating_after_clustering, model_term]) AS total FROM coded
+        ),
+        ranked AS (SELECT *, ({rank_by("total")})::INT AS coded_rank FROM summed)
+        SELECT request_id, movie_id, coded_rank AS rank, title, bm25_score, avg_rating, user_rating_after_clustering,
+            source, model_term, total AS final_score, user_rating_after_rfc AS decoded_rating,
+            ranked.rank AS decoded_rank,
+            count(*) FILTER (greatest(coded_rank, ranked.rank) <= 10) OVER (PARTITION BY request_id) AS top10_shared
+        FROM ranked"""
+    answers = results.of(search.search_with_model, data)
+    assert_same_rows(results.of(search.search_with_class_codes, data), query(data, expected, answers=answers))
+
+
 def test_the_ranking_gain_follows_from_the_tier_4_answers(results, data):
     expected = f"""
         , gains AS (
@@ -217,17 +244,16 @@ def test_the_ranking_gain_follows_from_the_tier_4_answers(results, data):
     assert_same_rows(found, query(data, expected, answers=answers, quality=quality))
 
 
-def test_exported_nodes_reproduce_the_predictions(results, awkward):
+def assert_nodes_predict(exported, cells, predictions):
     nodes, roots, residuals = {}, defaultdict(list), defaultdict(float)
-    for node in results.of(models.forest_tree_export, awkward).to_pylist():
+    for node in exported.to_pylist():
         nodes[node["user_id"], node["tree_no"], node["node_id"]] = node
         if node["depth"] == 0:
             roots[node["user_id"]].append(node)
-    for movie, feature, _, _, residual in tuples(results.of(features.item_features, awkward)):
+    for movie, feature, _, _, residual in tuples(cells):
         residuals[movie, feature] = residual
     assert {len(trees) for trees in roots.values()} == {100}
-    predicted = results.of(models.predict_candidates, awkward).filter(pc.field("source") == "model")
-    for user, movie, _, _, rating in tuples(predicted):
+    for user, movie, rating in tuples(predictions):
         votes = Counter()
         for node in roots[user]:
             while node["feature"]:
@@ -237,6 +263,23 @@ def test_exported_nodes_reproduce_the_predictions(results, awkward):
         assert min((-round(share, 9), value) for value, share in votes.items())[1] == rating
 
 
+def test_exported_nodes_reproduce_the_predictions(results, awkward):
+    predicted = results.of(models.predict_candidates, awkward).filter(pc.field("source") == "model")
+    exported, cells = results.of(models.forest_tree_export, awkward), results.of(features.item_features, awkward)
+    assert_nodes_predict(exported, cells, predicted.select(["user_id", "movie_id", "rating"]))
+
+
+def test_a_user_with_thousands_of_distinct_vectors_has_one_forest_that_the_export_reproduces(spark, tmp_path):
+    movies = [(movie, "", "|".join(f"g{bit}" for bit in range(14) if movie >> bit & 1)) for movie in range(10_600)]
+    ratings = [(1, movie, 1.0 + (movie & 1), None) for movie in range(10_500)]
+    build = Build(spark, write_tables(tmp_path, movies=movies, ratings=ratings))
+    report = models.user_forest_train(spark, build.data_dir, build.workspace.folder)
+    assert tuples(report) == [(1, 10_500, 2, 100, 10_500)]
+    forests = UserForests.load(build.forests_store())
+    unrated = materialize(spark.range(10_500, 10_600).selectExpr("1L as user_id", "id as movie_id"))
+    assert_nodes_predict(node_table(forests.trees).toArrow(), build.features, forests.predict(unrated))
+
+
 def test_a_stopped_refresh_ends_like_retraining_everyone(spark, awkward, tmp_path):
     output = str(tmp_path / "workspace")
     with stopped_at(Store, "upsert", lambda store, name, *_: name == "estimates"):
@@ -269,7 +312,7 @@ def test_training_resumes_after_the_last_finished_wave(spark, results, awkward,
     assert_same_rows(forests.estimate(spark.createDataFrame(expected.select([0, 1])), build.ratings), expected)
 
 
-def test_a_user_too_large_for_one_task_still_learns_a_planted_taste(spark, tmp_path, monkeypatch):
+def test_a_user_beyond_the_bound_on_training_rows_still_learns_a_planted_taste(spark, tmp_path, monkeypatch):
     """User 1 loves every comedy and nothing else. User 2 has more classes than a byte can number."""
     extras = ["Drama", "Crime", "Space", "Music", "Family"]
     movies = [
@@ -277,12 +320,14 @@ def test_a_user_too_large_for_one_task_still_learns_a_planted_taste(spark, tmp_p
         for movie in range(640)
     ]
     taste = {movie: 5.0 if movie & 1 else 1.0 for movie in range(640)}
-    ratings = [(1, movie, taste[movie], None) for movie in range(320)]
+    ratings = [(1, movie, taste[movie], None) for movie in range(600)]
     ratings += [(2, movie, 9.0 if movie % 64 == 63 else movie / 100, None) for movie in range(320)]
     build = Build(spark, write_tables(tmp_path, movies=movies, ratings=ratings))
-    store = build.forests_store(ForestSettings(samples_per_shard=1000, vectors_per_part=25))
+    store = build.forests_store(ForestSettings(samples_per_shard=1000, max_training_rows=320))
     forests = UserForests.load(store)
-    assert sorted(tuples(forests.divided)) == [(1, 3), (2, 3)]
+    assert sorted(tuples(forests.trees.groupBy("user_id").sum("n_trees"))) == [(1, 100), (2, 100)]
+    sampled = forest_operators._bounded(build.ratings, ForestSettings(max_training_rows=320)).groupBy("user_id").count()
+    assert dict(tuples(sampled)) == {1: pytest.approx(320, abs=40), 2: 320}
     wanted = build.movies.select(F.lit(1).cast("bigint").alias("user_id"), "movie_id")
     assert dict(tuples(forests.predict(wanted).drop("user_id"))) == taste
     codes = replace(forests, decode=False).predict(wanted).drop("user_id")
@@ -292,3 +337,4 @@ def test_a_user_too_large_for_one_task_still_learns_a_planted_taste(spark, tmp_p
     lists = PredictionLists.load(build.predictions_store(store, n_waves=2))
     assert sorted(tuples(lists.of_user(1))) == list(taste.items())
     assert dict(tuples(lists.of_user(2)))[639] == 9.0
+    assert sorted(tuples(lists.counts.where("user_id = 1"))) == [(1, 1.0, 20), (1, 5.0, 20)]

@@ -40,7 +40,7 @@ def build(spark, tmp_path_factory):
     build = Build(spark, data)
     start = spark.range(1, 5).selectExpr("id as user_id", "id % 2 as cluster_id")
     clustering.cluster_users_from_start(spark, data, build.workspace.folder, start, iterations=2, k=2)
-    build.filled_store(build.workspace.store("user_clusters"))
+    build.save_clustering(build.workspace.store("user_clusters"))
     build.prepare(tier=2)
     build.forests_store()
     return build
@@ -76,6 +76,25 @@ def test_tier_4_counts_an_own_rating_twice_alone_and_in_a_batch(spark, build):
     assert tuples(build.workspace.store("tier_4_answers").read("quarantine")) == [(2, "story", "x", None, "bad_user")]
 
 
+def test_one_request_in_three_tiers_is_served_from_the_saved_clustering(spark, build):
+    rows = search.serve_one_request(spark, build.data_dir, "toy story", "01", build.workspace.folder)
+    found = sorted(tuples(rows.select("movie_id", "text_rank", "clustered_rank", "clustered_score", "total_hits")))
+    expected = [(1, 1, 1, 9.205427), (2, 2, 2, 9.072312), (3, 4, 3, 5.755890), (5, 3, 4, 4.736170), (6, 5, 5, 0.469257)]
+    assert found == [pytest.approx((*row, 5), abs=1e-6) for row in expected]
+    assert tuples(rows.where("model_rank = 1").select("model_score")) == [pytest.approx((14.205427,), abs=1e-6)]
+    with pytest.raises(ValueError, match="digits only"):
+        search.answer_one(build.workspace, "toy", "+1", tier=3)
+
+
+def test_class_codes_stand_in_for_predictions_but_not_for_own_ratings(spark, build):
+    """User 1 gave the ratings 1, 4 and 5, so these are the classes 0, 1 and 2."""
+    rows = search.search_with_class_codes(spark, build.data_dir, build.workspace.folder).collect()
+    assert {row.movie_id: row.model_term for row in rows if row.source == "own"} == {1: 5.0, 2: 4.0}
+    predicted = [row for row in rows if row.source == "model"]
+    assert len(predicted) == 3 and all(row.model_term == [1.0, 4.0, 5.0].index(row.decoded_rating) for row in predicted)
+    assert {row.top10_shared for row in rows} == {5}
+
+
 def test_a_query_without_words_finds_nothing(build):
     assert search.answer_one(build.workspace, "?!", 1, tier=2).isEmpty()
 
@@ -92,14 +111,14 @@ def test_unscaled_scores_are_smaller_by_a_constant(build):
     assert hits.where("request_id = 1").first().bm25_score == pytest.approx(1.205427 / 2.2, abs=1e-6)
 
 
-def test_re_ranking_uses_neither_python_nor_a_product(build):
+def test_re_ranking_the_hits_uses_neither_python_nor_a_product(build):
     plan = plan_of(Search.run(build.index, build.requests).answers(3, Tastes.load(build.workspace, 3)))
     assert not [step for step in ("Python", "Arrow", "Cartesian", "NestedLoop") if step in plan]
 
 
 def test_serving_names_the_artefact_that_is_missing(spark, build):
     partial = Build(spark, build.data_dir)
-    partial.filled_store(build.workspace.store("user_clusters"))
+    partial.save_clustering(build.workspace.store("user_clusters"))
     with pytest.raises(NotBuiltError, match="forests"):
         search.answer_one(partial.workspace, "toy", 1, tier=4)
     with pytest.raises(NotBuiltError, match="index"):

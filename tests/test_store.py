@@ -6,6 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from reelrank.session import concurrently
+from reelrank.sources import files
+from reelrank.sources import store as stores
 from reelrank.sources.scratch import materialize, shared_folder, short_lived_results
 from reelrank.sources.store import NotBuiltError, Store, Workspace
 from tests.support import tuples
@@ -78,6 +80,54 @@ def test_small_upserts_accumulate_beside_a_large_table(spark, workspace):
     assert original_files <= set(store.read("t").inputFiles())
 
 
+def test_an_overtaken_update_starts_again_and_keeps_the_other_one(workspace):
+    def add_one(store):
+        if not store.version:
+            workspace.store("a").commit(total=10)
+        store.notes["total"] = store.notes.get("total", 0) + 1
+
+    assert workspace.store("a").update(add_one).notes == {"total": 11}
+
+
+def test_subfolders_stay_few_over_many_batches(spark, workspace, rows, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 3)
+    store = workspace.store("a")
+    store.write("t", spark.range(20_000, numPartitions=1).selectExpr("int(id) as key", "-1 as value"))
+    for batch in range(14):
+        store.append("log", rows((batch, batch)))
+        store.upsert("t", rows((batch % 5, batch)), ["key"], remove=rows((100 + batch, 0)))
+        n_folders = [len({Path(file).parent for file in store.read(name).inputFiles()}) for name in ("log", "t")]
+        assert n_folders[0] <= 3 and n_folders[1] <= 1 + stores.MAX_PATCHES
+    assert contents(store, "log") == [(batch, batch) for batch in range(14)]
+    latest = {batch % 5: batch for batch in range(14)}
+    assert contents(store) == [(key, latest.get(key, -1)) for key in range(20_000) if not 100 <= key < 114]
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, workspace, rows, monkeypatch):
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 4000)
+    store, batch = workspace.store("a"), rows((7, 1), (12_345, 1))
+    store.write("t", spark.range(20_000).selectExpr("int(id) as key", "0 as value"))
+    store.bucket("t", ["key"])
+    store.upsert("t", rows((7, 1)), ["key"])
+    nearby = tuples(store.read("t", around=batch))
+    assert {(7, 1), (12_345, 0)} <= set(nearby) and len(nearby) < 20_000 / 8
+    assert store.read("t").count() == 20_000
+
+
+def test_a_folders_stamp_follows_its_files(spark, tmp_path):
+    stamps = [files.stamp(spark, str(tmp_path))]
+    (tmp_path / "day=1").mkdir()
+    for content in ("a", "bb"):
+        (tmp_path / "day=1" / "part").write_text(content)
+        stamps += [files.stamp(spark, str(tmp_path)) for _ in range(2)]
+    assert len(set(stamps)) == 3
+
+
+def test_a_product_inside_a_stored_step_fails_the_suite(spark, workspace):
+    with pytest.raises(AssertionError, match="all rows with all rows"):
+        workspace.publish("pairs", spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
 def test_a_linked_table_is_a_snapshot(workspace, rows):
     source, copy = workspace.store("source"), workspace.store("copy")
     source.write("t", rows((1, "a"), (2, "b")))

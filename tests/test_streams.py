@@ -22,7 +22,7 @@ STREAMS = {
 
 def is_batch(number):
     def commits_batch(store, **notes):
-        return any(isinstance(note, dict) and note["last_batch"] == number for note in notes.values())
+        return any(name.startswith("stream of") and note["last_batch"] == number for name, note in store.notes.items())
 
     return commits_batch
 
@@ -57,7 +57,7 @@ def test_a_batch_that_was_committed_just_before_a_stop_is_not_applied_again(spar
     with stopped_at(Store, "commit", commit_and_stop):
         rating_events.movie_means_stream(spark, awkward, **options)
     rating_events.movie_means_stream(spark, awkward, **options)
-    quarantine = Store(spark, f"{options['output']}/movie_means").read("quarantine")
+    quarantine = Store(spark, f"{options['output']}/live").read("quarantined_events")
     assert tuples(quarantine.select("event_id", "reason")) == [(1, "missing_id")]
 
 

@@ -1,6 +1,7 @@
 """The tree routines on their own, against node-by-node versions."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -116,6 +117,14 @@ def test_bootstrap_samples_miss_a_row_about_once_in_e_trees():
     assert np.mean(np.array(forest["nodes"][:3000]) < 0) == pytest.approx(0.99**100, abs=0.03)
 
 
+def test_a_million_ratings_on_few_vectors_need_little_memory():
+    tracemalloc.start()
+    grow([({"a": float(value)}, 1.0 + value % 5, 10_000) for value in range(1, 101)], n_trees=10)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2**25
+
+
 def test_gain_is_the_impurity_that_the_splits_remove():
     (forest,) = grow([({"a": -1.0}, 1.0, 5000), ({"a": -3.0}, 5.0, 5000)]).to_pylist()
     gains = {test["threshold"]: test["gain"] for test in forest["tests"]}

@@ -41,7 +41,7 @@ def test_appending_load_by_load_and_twice_equals_appending_once(spark, results,
     for loads in ([1, 2], [1, 2, 3, 4]):
         append_documents(store, build.table("movie_arrivals").where(F.col("load_no").isin(loads)))
     results.of(indexing.index_append, awkward)
-    assert_same_index(store, results.workspace(indexing.index_append, awkward).store("index"))
+    assert_same_index(store, results.workspace(indexing.index_append, awkward).store("live"))
     assert base_files <= set(store.read("postings").inputFiles())
 
 
@@ -50,9 +50,10 @@ def test_upserts_in_any_order_and_twice_give_one_index(spark, results, awkward):
     for loads in ([4, 2], [1], [3, 2]):
         upsert_documents(build.index_store, build.table("movie_arrivals").where(F.col("load_no").isin(loads)))
     results.of(indexing.index_upsert, awkward)
-    expected = results.workspace(indexing.index_upsert, awkward).store("index")
+    expected = results.workspace(indexing.index_upsert, awkward).store("live")
     assert_same_index(build.index_store, expected)
-    assert expected.read("quarantine").count() == sum(row[2] is None for row in awkward_tables()["movie_arrivals"])
+    n_without_id = sum(row[2] is None for row in awkward_tables()["movie_arrivals"])
+    assert expected.read("quarantined_arrivals").count() == n_without_id
 
 
 def test_a_stopped_merge_keeps_the_old_ratings_and_can_be_repeated(spark, awkward, tmp_path):
@@ -68,7 +69,7 @@ def test_a_stopped_merge_keeps_the_old_ratings_and_can_be_repeated(spark, awkwar
     assert_same_rows(again.select([0, 1, 2]), expected.select([0, 1, 2]))
     assert set(again["outcome"].to_pylist()) == {"unchanged"}
     unusable = "SELECT count(*) FROM rating_events WHERE isfinite(user_id::DOUBLE + movie_id + rating) IS NOT TRUE"
-    assert (build.workspace.store("ratings").read("quarantined_events").count(),) == sql_row(awkward, unusable)
+    assert (build.workspace.store("live").read("quarantined_events").count(),) == sql_row(awkward, unusable)
 
 
 def test_every_history_row_is_either_current_or_in_quarantine(results, data):
