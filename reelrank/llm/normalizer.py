@@ -1,6 +1,6 @@
 """SentencePiece text normalisation that remembers where in the source every byte came from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -13,11 +13,15 @@ SPACE_MARK = "▁"
 
 @dataclass(frozen=True)
 class Aligned:
-    """Bytes of texts, the source offset of the character that each came from, and where each text's source ends."""
+    """Bytes of texts, with the source offset of the character that each came from.
+
+    Per text, ``ends`` is where its source ends, and ``first_deleted`` where a character first mapped to nothing.
+    """
 
     data: Ragged
     sources: np.ndarray
     ends: np.ndarray
+    first_deleted: np.ndarray
 
     @classmethod
     def of(cls, data: Ragged) -> "Aligned":
@@ -25,11 +29,11 @@ class Aligned:
         inner = np.flatnonzero(_is_continuation(data.values))
         for _ in range(3):
             sources[inner] = sources[inner - 1]
-        return cls(data, sources, data.lengths)
+        return cls(data, sources, data.lengths, data.lengths)
 
     def without(self, dropped: np.ndarray) -> "Aligned":
         kept = np.flatnonzero(~dropped)
-        return Aligned(self.data.at(kept), self.sources[kept], self.ends)
+        return replace(self, data=self.data.at(kept), sources=self.sources[kept])
 
     def replacing(self, starts: np.ndarray, lengths: np.ndarray, replacements: Ragged) -> "Aligned":
         """Replace spans that do not overlap. New bytes point to the start of what they replace."""
@@ -41,7 +45,10 @@ class Aligned:
         moved = np.cumulative_sum(widths, include_initial=True)
         values = np.repeat(self.data.values, widths)
         values[Ragged.of_ranges(moved[starts], replacements.lengths).values] = replacements.values
-        return Aligned(Ragged(values, moved[self.data.bounds]), np.repeat(self.sources, widths), self.ends)
+        deleted, first_deleted = starts[replacements.lengths == 0], self.first_deleted.copy()
+        np.minimum.at(first_deleted, self.data.owners[deleted], self.sources[deleted])
+        data = Ragged(values, moved[self.data.bounds])
+        return Aligned(data, np.repeat(self.sources, widths), self.ends, first_deleted)
 
 
 class CharacterMap:
@@ -103,9 +110,10 @@ class Normalizer:
             text = self.character_map.apply(text)
         if self.removes_extra_spaces:
             text = _without_trailing_spaces(_with_marks_as_spaces(_with_single_spaces(text)))
+            has_content = text.data.lengths > 0
         else:
-            text = _with_marks_as_spaces(text)
-        return _with_leading_space(text) if self.adds_leading_space else text
+            text, has_content = _with_marks_as_spaces(text), data.lengths > 0
+        return _with_leading_space(text, has_content) if self.adds_leading_space else text
 
 
 def _is_continuation(data: np.ndarray) -> np.ndarray:
@@ -125,7 +133,7 @@ def _without_trailing_spaces(text: Aligned) -> Aligned:
     cuts = np.maximum(visible[np.searchsorted(visible, data.bounds[1:]) - 1] + 1, data.bounds[:-1])
     is_cut = cuts < data.bounds[1:]
     ends[is_cut] = text.sources[cuts[is_cut]]
-    return Aligned(data, text.sources, ends).without(np.arange(len(data.values)) >= cuts[data.owners])
+    return replace(text, ends=ends).without(np.arange(len(data.values)) >= cuts[data.owners])
 
 
 def _with_marks_as_spaces(text: Aligned) -> Aligned:
@@ -136,7 +144,9 @@ def _with_marks_as_spaces(text: Aligned) -> Aligned:
     return text.replacing(marks, np.full(len(marks), 3), spaces)
 
 
-def _with_leading_space(text: Aligned) -> Aligned:
-    data = text.data
-    spaced = Ragged.of_lengths(np.insert(data.values, data.firsts, SPACE), data.lengths + (data.lengths > 0))
-    return Aligned(spaced, np.insert(text.sources, data.firsts, text.sources[data.firsts]), text.ends)
+def _with_leading_space(text: Aligned, is_wanted: np.ndarray) -> Aligned:
+    data, origins = text.data, text.first_deleted.copy()
+    origins[data.lengths > 0] = np.minimum(origins[data.lengths > 0], text.sources[data.firsts])
+    places = data.bounds[:-1][is_wanted]
+    spaced = Ragged.of_lengths(np.insert(data.values, places, SPACE), data.lengths + is_wanted)
+    return replace(text, data=spaced, sources=np.insert(text.sources, places, origins[is_wanted]))

@@ -116,18 +116,16 @@ class PieceModel:
         return Ragged.of_lengths(np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), int) // 4)
 
 
-_load = lru_cache(maxsize=2)(PieceModel)
+@lru_cache(maxsize=2)
+def _loaded(model: bytes) -> PieceModel:
+    return PieceModel(model)
 
 
-def _run(method: Callable[[PieceModel, pa.Array], Columns], model: bytes, column: pa.Array) -> Columns:
-    return method(_load(model), column)
-
-
-def _apply(rows: DataFrame, added: str, model_path: str, method: Callable[[PieceModel, pa.Array], Columns]) -> DataFrame:
-    """The model is read through Spark and sent along, so executors need no copy of the file."""
+def _apply(rows: DataFrame, added: str, model_path: str, method: Callable[..., Columns]) -> DataFrame:
+    """The model is read through Spark and sent along, so workers need no copy of the file."""
     spark = rows.sparkSession
     model = spark.sparkContext.broadcast(bytes(spark.read.format("binaryFile").load(model_path).first()["content"]))
-    return replace_last(rows, added, lambda column: _run(method, model.value, column))
+    return replace_last(rows, added, lambda column: method(_loaded(model.value), column))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
