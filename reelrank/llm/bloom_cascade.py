@@ -38,7 +38,7 @@ class BloomFilter:
         # Spark folds this into one constant; an array of literals would be an expression per word.
         words = F.from_json(F.lit(str(self.words)), "array<bigint>")
         bits = _bits(key, self.seed, len(self.words))
-        return reduce(and_, (F.getbit(words[F.shiftright(bit, 6)], bit.bitwiseAND(63).cast("int")) == 1 for bit in bits))
+        return reduce(and_, (F.getbit(words[F.shiftright(bit, 6)], (bit % 64).cast("int")) == 1 for bit in bits))
 
 
 @dataclass(frozen=True)

@@ -133,4 +133,4 @@ def _describe(size: int, min_level: int, data: Ragged) -> list[str]:
     ordered = np.sort(np.concatenate(tagged))
     ordered = ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
     short = Ragged(ordered.astype(">u4"), np.searchsorted(ordered, np.arange(len(data) + 1, dtype=np.uint64) << 32))
-    return [f"{root:016x} {short[row][:size].tobytes().hex(' ', 4)}".rstrip() for row, root in enumerate(roots.tolist())]
+    return [f"{root:016x} {short[row][:size].tobytes().hex(' ', 4)}".rstrip() for row, root in enumerate(roots)]
