@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.llm.ragged import Ragged
@@ -28,8 +28,8 @@ from reelrank.sources.scratch import materialize
 _PARTITION = ["n", "shard"]
 _BLOCKS = "ids array<bigint>, n_words bigint, lengths binary, vocabulary binary, words binary"
 _NGRAMS = "block bigint, n bigint, shard bigint, hashes binary, counts binary"
-_COUNTS = "n bigint, shard bigint, hashes binary, counts binary"
 _MATCHED = "block bigint, n bigint, shard bigint, counts binary"
+_SUMS = "id bigint, n_words bigint, log10_score double"
 
 
 @dataclass(frozen=True)
@@ -65,26 +65,28 @@ def backoff_scores(
         n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
         n_shards = max(task_count(spark), -(-n_words // backoff.shard_words))
         exploded = map_portions(blocks.drop("ids"), _NGRAMS, partial(_explode, backoff.order, n_shards))
-        ngrams = exploded.repartition(task_count(spark), *_PARTITION)
-        counts = ngrams.groupBy(_PARTITION).applyInArrow(_count, _COUNTS)
-        matched = ngrams.groupBy(_PARTITION).cogroup(counts.groupBy(_PARTITION)).applyInArrow(_join, _MATCHED)
-        by_block = (rows.repartition(task_count(spark), "block").groupBy("block") for rows in (blocks, materialize(matched)))
-        sums = next(by_block).cogroup(next(by_block)).applyInArrow(
-            lambda block, found: _sum_scores(backoff, n_words, block, found), "id bigint, n_words bigint, log10_score double"
-        )
+        # A partition of the count table is made where its n-grams already lie, so their join needs no shuffle.
+        matched = _grouped(exploded, *_PARTITION).applyInArrow(lambda ngrams: _join(ngrams, *_count(ngrams)), _MATCHED)
+        by_block = _grouped(blocks, "block").cogroup(_grouped(materialize(matched), "block"))
+        sums = by_block.applyInArrow(lambda block, found: _sum_scores(backoff, n_words, block, found), _SUMS)
         perplexity = F.pow(10, -F.try_divide("log10_score", "n_words")).alias("perplexity")
         return keep(sums.select(F.col("id").alias(id_column), "n_words", "log10_score", perplexity))
 
 
+def _grouped(rows: DataFrame, *key: str) -> GroupedData:
+    """Packed rows hold far more work than their size suggests, so their tasks must not be merged."""
+    return rows.repartition(task_count(rows.sparkSession), *key).groupBy(*key)
+
+
 def _gather_blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One row per block, with its words as numbers into a vocabulary in which the commonest come first."""
     for part in parts:
         words = spaced_words(part["text"])
         coded = pa.array(words.values).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        by_use = np.argsort(-np.bincount(codes), kind="stable")
-        columns = words.lengths, coded.dictionary.to_numpy()[by_use], np.argsort(by_use)[codes]
-        yield [part["id"].to_pylist()], [len(codes)], *([_pack(column)] for column in columns)
+        codes, vocabulary = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        by_use = np.lexsort((vocabulary, -np.bincount(codes)))
+        packed = _pack(words.lengths), _pack_gaps(vocabulary[by_use]), _pack(np.argsort(by_use)[codes])
+        yield [part["id"].to_pylist()], [len(codes)], *([column] for column in packed)
 
 
 def _explode(order: int, n_shards: int, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -96,26 +98,23 @@ def _explode(order: int, n_shards: int, parts: Iterator[pa.RecordBatch]) -> Iter
             cuts = np.append(np.searchsorted(hashes, shard_starts), len(hashes))
             shards = np.flatnonzero(np.diff(cuts))
             pieces = [slice(*ends) for ends in pairwise(np.unique(cuts))]
-            packed = [_pack_sorted(hashes[piece]) for piece in pieces], [_pack(counts[piece]) for piece in pieces]
+            packed = [_pack_gaps(hashes[piece]) for piece in pieces], [_pack(counts[piece]) for piece in pieces]
             yield np.full(len(shards), block["block"]), np.full(len(shards), n), shards, *packed
 
 
-def _count(ngrams: pa.Table) -> pa.Table:
-    """One partition of the count table. Most n-grams occur once; the table says so by leaving them out."""
+def _count(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """One partition of the count table: ascending hashes and their counts. N-grams that occur once are implied."""
     hashes = np.concatenate([_unpack(piece).cumsum() for piece in ngrams["hashes"].to_pylist()])
     counts = np.concatenate([_unpack(piece) for piece in ngrams["counts"].to_pylist()])
     order = np.argsort(hashes, kind="stable")
     firsts = np.flatnonzero(_changes(hashes := hashes[order]))
     totals = np.add.reduceat(counts[order], firsts)
-    table = {"hashes": [_pack_sorted(hashes[firsts[totals > 1]])], "counts": [_pack(totals[totals > 1])]}
-    return pa.table(ngrams.select(_PARTITION)[:1].to_pydict() | table)
+    return hashes[firsts[totals > 1]], totals[totals > 1]
 
 
-def _join(ngrams: pa.Table, counts: pa.Table) -> pa.Table:
+def _join(ngrams: pa.Table, hashes: np.ndarray, totals: np.ndarray) -> pa.Table:
     """Give the n-grams of one partition their corpus counts, in the order in which their block sent them."""
-    (table,) = counts.to_pylist()
-    hashes = np.append(_unpack(table["hashes"]).cumsum(), np.iinfo(np.uint64).max)
-    totals = np.append(_unpack(table["counts"]), np.uint64(1))
+    hashes, totals = np.append(hashes, np.iinfo(np.uint64).max), np.append(totals, np.uint64(1))
 
     def look_up(piece: bytes) -> bytes:
         places = np.searchsorted(hashes, wanted := _unpack(piece).cumsum())
@@ -163,7 +162,8 @@ def _ngrams(words: Ragged, order: int) -> Iterator[tuple[int, np.ndarray, np.nda
 
 
 def _words_of(block: dict) -> Ragged:
-    return Ragged.of_lengths(_unpack(block["vocabulary"])[_unpack(block["words"])], _unpack(block["lengths"]))
+    vocabulary = _unpack(block["vocabulary"]).cumsum()
+    return Ragged.of_lengths(vocabulary[_unpack(block["words"])], _unpack(block["lengths"]))
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -178,8 +178,8 @@ def _pack(numbers: np.ndarray) -> bytes:
     return b"".join([*blocks, stream.flush()])
 
 
-def _pack_sorted(numbers: np.ndarray) -> bytes:
-    """Packs the gaps, whose running sum restores the numbers."""
+def _pack_gaps(numbers: np.ndarray) -> bytes:
+    """For numbers that mostly ascend. The running sum of the gaps restores them."""
     return _pack(np.diff(numbers, prepend=np.uint64(0)))
 
 
