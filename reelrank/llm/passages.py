@@ -1,7 +1,6 @@
 """Overlapping passages of texts as TF-IDF vectors, and a latent space for them by randomised SVD."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +15,18 @@ STRIDE = 16
 N_TERMS = 2**18
 NO_WORD = N_TERMS
 PASSAGES_PER_STEP = 1024
+STRIDES_PER_READ = 32
 EXTRA_DIRECTIONS = 16
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Per passage: the row of its text, the position of its first word, and its hashed terms in ascending order."""
+    """``strides`` of hashed terms; and per passage the row of its text, its first word's position and first stride."""
 
+    strides: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
-    terms: np.ndarray
+    firsts: np.ndarray
 
     @classmethod
     def of(cls, words: Ragged) -> "Passages":
@@ -35,25 +36,16 @@ class Passages:
         slots = Ragged.of_ranges(STRIDE * first_stride[:-1], words.lengths).values
         strides.ravel()[slots] = words.values & (N_TERMS - 1)
         begun = Ragged.of_ranges(first_stride[:-1], n_passages)
-        terms = np.sort(np.hstack([strides[begun.values], strides[begun.values + 1]]), axis=1)
-        return cls(begun.owners, STRIDE * begun.places, terms)
+        return cls(strides, begun.owners, STRIDE * begun.places, begun.values)
 
     def __len__(self) -> int:
-        return len(self.terms)
-
-    @cached_property
-    def counts(self) -> np.ndarray:
-        """Each term's frequency in its passage, given at its first slot; zero at the others."""
-        is_first = np.diff(self.terms, axis=1, prepend=np.int32(-1)) != 0
-        firsts = np.flatnonzero(is_first)
-        counts = np.zeros(self.terms.shape, np.uint8)
-        counts.ravel()[firsts] = np.diff(firsts, append=is_first.size)
-        return counts
-
-    def weights(self, idf: np.ndarray) -> np.ndarray:
-        """Beside ``terms``, the entries of unit vectors of ``(1 + ln tf) * idf``."""
-        damped = np.append(0, 1 + np.log(np.arange(1, 2 * STRIDE + 1))).astype(np.float32)
-        return unit_rows(damped[self.counts] * idf[self.terms])
+        return len(self.rows)
+
+    def term_counts(self, step: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The non-zero entries of the passage-by-term matrix: passage within ``step``, term and frequency."""
+        terms = np.sort(np.hstack([self.strides[self.firsts[step]], self.strides[self.firsts[step] + 1]]), axis=1)
+        firsts = np.flatnonzero(np.diff(terms, axis=1, prepend=np.int32(-1)) != 0)
+        return firsts // (2 * STRIDE), terms.ravel()[firsts], np.diff(firsts, append=terms.size)
 
     def steps(self) -> list[slice]:
         return [slice(start, start + PASSAGES_PER_STEP) for start in range(0, len(self), PASSAGES_PER_STEP)]
@@ -61,11 +53,11 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``basis`` has a row for each term that is modelled, found by ``term_rows``, and a row of zeros for the rest."""
+    """``term_rows`` leads from a term to the row of ``loadings`` that it adds to a vector. The last row is zero."""
 
     idf: np.ndarray
     term_rows: np.ndarray
-    basis: np.ndarray
+    loadings: np.ndarray
 
     @classmethod
     def fit(
@@ -80,7 +72,7 @@ class LatentSpace:
         term_rows[terms] = np.arange(len(terms))
 
         def space(directions: np.ndarray) -> LatentSpace:
-            return cls(idf, term_rows, np.pad(directions, [(0, 1), (0, 0)]).astype(np.float32))
+            return cls(idf, term_rows, np.pad(directions * idf[terms, None], [(0, 1), (0, 0)]).astype(np.float32))
 
         product = np.random.default_rng(seed).standard_normal((len(terms), rank + EXTRA_DIRECTIONS))
         for _ in range(n_iterations + 1):
@@ -89,24 +81,31 @@ class LatentSpace:
         _, rotation = np.linalg.eigh(directions.T @ product)
         return space(directions @ rotation[:, ::-1][:, :rank])
 
-    def embed(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The latent vectors of some passages."""
-        return np.einsum("pt,ptd->pd", weights, self.basis.take(self.term_rows[terms], axis=0))
+    def embed(self, passages: Passages, step: slice) -> np.ndarray:
+        """The latent vectors of some passages. The map is linear, so each stride is embedded once for both its uses."""
+        firsts = passages.firsts[step]
+        rows = self.term_rows[passages.strides[firsts[0] : firsts[-1] + 2]].T
+        halves = np.empty((rows.shape[1], self.loadings.shape[1]), np.float32)
+        for few in (slice(start, start + STRIDES_PER_READ) for start in range(0, len(halves), STRIDES_PER_READ)):
+            self.loadings.take(rows[:, few], axis=0).sum(axis=0, out=halves[few])
+        return (halves[:-1] + halves[1:]).take(firsts - firsts[0], axis=0)
 
     def _times_gram_matrix(self, texts: DataFrame) -> np.ndarray:
+        """Each passage counts as a unit vector, times its weight."""
         shared = texts.sparkSession.sparkContext.broadcast(self)
 
         def add(part: pa.RecordBatch, product: np.ndarray) -> None:
             space, passages = shared.value, Passages.of(bare_words(part["text"]))
-            weights, importance = passages.weights(space.idf), part["weight"].to_numpy()[passages.rows, None]
             for step in passages.steps():
-                terms = passages.terms[step]
+                numbers, terms, frequencies = passages.term_counts(step)
+                tfidf = frequencies * space.idf[terms]
+                scales = part["weight"].to_numpy()[passages.rows[step]] / np.bincount(numbers, tfidf**2)
                 touched, slots = np.unique(space.term_rows[terms], return_inverse=True)
-                transposed = np.zeros((len(touched), len(terms)), np.float32)
-                np.add.at(transposed, (slots, np.arange(len(terms))[:, None]), weights[step])
-                product[touched] += transposed @ (space.embed(terms, weights[step]) * importance[step]).astype("f4")
+                transposed = np.zeros((len(touched), len(scales)), np.float32)
+                transposed[slots, numbers] = tfidf * scales[numbers]
+                product[touched] += transposed @ space.embed(passages, step)
 
-        product = sum_over(texts, self.basis.shape, add)
+        product = sum_over(texts, self.loadings.shape, add)
         shared.destroy()
         return product
 
@@ -116,7 +115,7 @@ def passage_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(part: pa.RecordBatch, totals: np.ndarray) -> None:
         passages = Passages.of(bare_words(part["text"]))
-        np.add.at(totals, passages.terms[passages.counts > 0], 1.0)
+        np.add.at(totals, passages.term_counts()[1], 1.0)
         totals[-1] += len(passages)
 
     totals = sum_over(texts.select("text"), (N_TERMS + 2,), count)
@@ -129,4 +128,4 @@ def inverse_frequencies(frequencies: np.ndarray, n_passages: int) -> np.ndarray:
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.sqrt(np.einsum("ij,ij->i", matrix, matrix)), 1e-12)[:, None]
+    return matrix / np.maximum(np.sqrt(np.vecdot(matrix, matrix)), 1e-12)[:, None]

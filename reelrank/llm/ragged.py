@@ -78,6 +78,12 @@ class Ragged:
         positions = Ragged.of_ranges(self.bounds[chosen], self.lengths[chosen])
         return positions.holding(self.values[positions.values])
 
+    def cut(self, chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> "Ragged":
+        """Of each chosen row, the values that it has between a start and an end."""
+        starts, ends = (places.clip(0, self.lengths[chosen]) for places in (starts, ends))
+        positions = Ragged.of_ranges(self.bounds[chosen] + starts, ends - starts)
+        return positions.holding(self.values[positions.values])
+
     def run_starts(self) -> np.ndarray:
         """Marks each value that differs from the one before it in its row."""
         starts = np.ones(len(self.values), bool)
