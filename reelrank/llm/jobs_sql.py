@@ -9,7 +9,8 @@ WITH rules(verdict, domain, prefix) AS (
 ),
 located AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts,
-        translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, parts.path AS path,
+        translate(parts['host'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        parts['path'] AS path,
         list_has_any(regexp_split_to_array(host, '[^a-z]+'), {BLOCKED_HOST_WORDS}) AS listed
     FROM pages
 )

@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.scoring import random_draw
 from reelrank.llm.ragged import Ragged
 from reelrank.llm.steps import Columns, replace_last, row_key, sum_over
 from reelrank.llm.words import ODD, scramble, words_and_signs
 from reelrank.operators.skew import number_rows
 from reelrank.sources.scratch import materialize, short_lived_results
 
+PSEUDO_COUNT = 3
 _DITTO, _START = np.uint64(1), np.uint64(2)
 
 
@@ -26,6 +28,10 @@ _DITTO, _START = np.uint64(1), np.uint64(2)
 class Resampling:
     """The raw model counts every document, the target model up to ``max_examples`` documents drawn by hash.
 
+    Examples have their own mix of topics and languages by chance, and over a long text that would outweigh all signs
+    of quality. So the target model is shrunk towards the raw one: it departs from it in a bucket only by as much as
+    the examples differ beyond the factor ``tolerance``.
+
     ``size`` is the k of the sample. By default it is the number of documents whose log weight reaches
     ``min_log_weight``, which removes about as many documents as are clearly unlike the target.
     """
@@ -33,6 +39,7 @@ class Resampling:
     size: int | None = None
     min_log_weight: float = -10.0
     n_buckets: int = 10_000
+    tolerance: float = 2.0
     max_examples: int = 250_000
     seed: int = 1
 
@@ -102,8 +109,9 @@ def _decisions(
 
 def _log_ratios(texts: DataFrame, target_ids: DataFrame, resampling: Resampling) -> np.ndarray:
     """Per bucket, the log of its probability in the target over that in the raw text. Takes one scan for both."""
-    draw = F.xxhash64(F.lit(resampling.seed), "example")
-    examples = target_ids.dropna().distinct().orderBy(draw, "example").limit(resampling.max_examples)
+    draw, offered = random_draw(resampling.seed, "example"), target_ids.dropna().distinct()
+    thinned = offered.where(draw * offered.count() < 2 * resampling.max_examples + 100)
+    examples = thinned.orderBy(draw, "example").limit(resampling.max_examples)
     marked = texts.join(F.broadcast(materialize(examples)), F.col("key.id") == F.col("example"), "left")
 
     def count(part: pa.RecordBatch, counts: np.ndarray) -> None:
@@ -113,9 +121,10 @@ def _log_ratios(texts: DataFrame, target_ids: DataFrame, resampling: Resampling)
 
     others, target = sum_over(marked.select(F.col("example").isNotNull(), "text"), (2, resampling.n_buckets), count)
     raw_model = (raw := others + target + 1) / raw.sum()
-    # Smoothing towards the raw model keeps a bucket neutral until the examples say otherwise.
-    target_model = (smoothed := target + resampling.n_buckets * raw_model) / smoothed.sum()
-    return np.log(target_model / raw_model)
+    excess = np.log((target + PSEUDO_COUNT) / (target.sum() * raw_model + PSEUDO_COUNT))
+    tolerance = np.log(resampling.tolerance)
+    target_model = raw_model * np.exp(excess - excess.clip(-tolerance, tolerance))
+    return np.log(target_model / target_model.sum() / raw_model)
 
 
 def _kth_largest(values: DataFrame, k: int) -> float:
