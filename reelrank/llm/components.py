@@ -7,7 +7,7 @@ list of neighbours, so a component may hold any share of the graph.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.skew import join_side
+from reelrank.llm.steps import splittable
 from reelrank.sources.scratch import materialize
 
 
@@ -19,12 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
     edges = materialize(links.select(*ends).where("node != parent").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("id", "component")
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return join_side(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+    return splittable(edges.groupBy("node").agg(F.min("parent").alias("lowest")), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

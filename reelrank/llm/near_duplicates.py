@@ -5,8 +5,8 @@ A group of copies may hold a third of the corpus, so the pairs in a bucket are n
 1. Documents with equal sets are merged by a partial aggregate.
 2. Every member of a bucket is tried against two of its members. This unites nearly all copies in linear work.
 3. A bucket that still spans several classes is cut into tiles of bounded size, in which the sketches of members of
-   different classes are compared. Each member proposes only its best few partners. Buckets in which proposals were
-   held back are tiled again after the merge, with a higher allowance, until none are. So no link is lost.
+   different classes are compared. Where many pairs look promising, each member proposes only its best few. Those
+   buckets are tiled again after the merge, with a higher allowance, until nothing is held back. So no link is lost.
 """
 
 from collections.abc import Iterator
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import connected_components
 from reelrank.llm.minhash import SKETCH_COLUMNS, MinHash, Sketches
 from reelrank.llm.ragged import Ragged, portions
-from reelrank.llm.steps import Columns, map_portions, replace_last, working_files
-from reelrank.operators.skew import having_key
+from reelrank.llm.steps import Columns, map_portions, replace_last, splittable, working_files
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
@@ -39,7 +38,7 @@ def near_duplicate_classes(
     text_column: str = "text",
     tile_side: int = 1024,
 ) -> DataFrame:
-    """One row per integer id: ``n_shingles``, ``component_id`` (the smallest id it reaches), and ``kept`` if it is that.
+    """One row per integer id: ``n_shingles``, the smallest id it reaches as ``component_id``, and ``kept``.
 
     A null or wordless text has no shingles and no links. Rows without an id are left out. Rows that share an id are
     one document, which is linked through any of their texts and reports the largest set. Texts are read whole, and
@@ -51,9 +50,10 @@ def near_duplicate_classes(
         filled = sketched.where("sketch.size > 0")
         shared = (F.first(name).alias(name) for name in ("buckets", "sketch"))
         sets = materialize(filled.groupBy("digest").agg(F.min("id").alias("id"), *shared))
-        copies = filled.select("digest", "id").join(sets.select("digest", F.col("id").alias("original")), "digest")
-        merged = _Linker(texts, sets, minhash, tile_side).classes()
-        classes = connected_components(merged.union(copies.drop("digest")))
+        merged = sets.join(_Linker(texts, sets, minhash, tile_side).classes(), "id", "left")
+        by_digest = merged.select("digest", F.coalesce("component", "id"))
+        # These links are stars already, unless an id has several texts.
+        classes = connected_components(filled.select("digest", "id").join(by_digest, "digest").drop("digest"))
         sizes = sketched.groupBy("id").agg(F.max("sketch.size").alias("n_shingles"))
         return keep(
             sizes.join(classes, "id", "left").select(
@@ -73,9 +73,10 @@ def drop_near_duplicates(
     Of rows that share that id, the first by text stays. Rows without an id go.
     """
     kept = near_duplicate_classes(documents, minhash, id_column, text_column).where("kept")
-    rows = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"), F.struct("*"))
-    survivors = rows.toDF("id", "text", "row").join(kept.select(kept[id_column].alias("id")), "id", "left_semi")
-    return survivors.groupBy("id").agg(F.min_by("row", F.struct("text")).alias("row")).select("row.*")
+    rows = documents.select(documents[id_column].alias("id"), F.struct("*").alias("row"))
+    survivors = rows.join(kept.select(kept[id_column].alias("id")), "id", "left_semi")
+    first_by_text = F.min_by("row", F.struct(F.col("row")[text_column]))
+    return survivors.groupBy("id").agg(first_by_text.alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class _Linker:
     tile_side: int
 
     def classes(self) -> DataFrame:
-        members = self._bucket_members()
+        members = everyone = self._bucket_members()
         classes = connected_components(self._confirmed(self._star_pairs(members)))
         allowance = FIRST_ALLOWANCE
         while True:
@@ -98,15 +99,15 @@ class _Linker:
                 classes = connected_components(classes.union(self._confirmed(pairs.select("one", "other").distinct())))
             if not any_held_back:
                 return classes
-            members = materialize(having_key(members, pairs.where("held_back"), "bucket"))
-            allowance *= ALLOWANCE_GROWTH
+            unsettled = splittable(pairs.where("held_back").select("bucket").distinct(), "bucket")
+            members, allowance = everyone.join(unsettled, "bucket", "left_semi"), allowance * ALLOWANCE_GROWTH
 
     def _bucket_members(self) -> DataFrame:
         """The members of shared buckets, with two ``pivots``: a typical member, and the one with least of its own."""
         entries = self.sets.select(F.explode("buckets").alias("bucket"), "id", "sketch.size")
         pivots = F.array(F.min("id"), F.min_by("id", "size")).alias("pivots")
         shared = entries.groupBy("bucket").agg(pivots, F.count("*").alias("n")).where("n > 1").drop("n")
-        return materialize(entries.drop("size").join(materialize(shared), "bucket"))
+        return materialize(entries.drop("size").join(splittable(shared, "bucket"), "bucket"))
 
     def _star_pairs(self, members: DataFrame) -> DataFrame:
         pairs = members.select("id", F.explode("pivots")).toDF("one", "other").where("one != other").distinct()
@@ -147,14 +148,14 @@ class _Linker:
             )
         )
         in_main, draw, n_mixed = F.col("component") == F.col("main"), F.xxhash64("id"), F.col("n_mixed")
-        return classed.join(materialize(plans.where("n_classes > 1")), "bucket").select(
+        return classed.join(splittable(plans.where("n_classes > 1"), "bucket"), "bucket").select(
             *classed.columns,
             F.when(in_main, n_mixed + F.pmod(draw, "n_main")).otherwise(F.pmod(draw, n_mixed)).alias("block"),
             F.when(in_main, n_mixed).otherwise(n_mixed + F.col("n_main")).alias("n_partners"),
         )
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        ids = materialize(pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct())
+        ids = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
         texts = materialize(self.texts.join(ids, "id", "left_semi"))
         return map_portions(_with_both(pairs, texts), PAIR, partial(_confirm, self.minhash))
 
@@ -183,6 +184,7 @@ def _compare_in_tiles(minhash: MinHash, allowance: int, parts: Iterator[pa.Recor
         sketch, *fields = members.flatten().flatten()
         sketches, (ids, classes, sides) = Sketches.of(sketch), (field.to_numpy() for field in fields)
         tiles = np.repeat(np.arange(len(members)), members.value_lengths().to_numpy())
+        room = allowance * np.bincount(tiles)
         largest_partner = (sketches.sizes / minhash.threshold).astype(np.int64) + 1
         following = np.arange(1, len(ids) + 1)
         reach = np.searchsorted((tiles << 32) + sketches.sizes, (tiles << 32) + largest_partner, "right") - following
@@ -196,5 +198,7 @@ def _compare_in_tiles(minhash: MinHash, allowance: int, parts: Iterator[pa.Recor
                 best_first = kept[np.lexsort((-similarity, one[kept]))]
                 one, other = one[best_first], other[best_first]
                 first, end = np.searchsorted(one, one), np.searchsorted(one, one, "right")
-                told = np.arange(len(one)) - first < allowance
-                yield buckets.take(tiles[one[told]]), ids[one[told]], ids[other[told]], (end - first > allowance)[told]
+                room -= np.bincount(tiles[one], minlength=len(room))
+                held_back = (room[tiles[one]] < 0) & (end - first > allowance)
+                told = ~held_back | (np.arange(len(one)) - first < allowance)
+                yield buckets.take(tiles[one[told]]), ids[one[told]], ids[other[told]], held_back[told]

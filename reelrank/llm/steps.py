@@ -82,6 +82,15 @@ def row_key(rows: DataFrame, id_column: str, text_column: str) -> Column:
     return F.struct(rows[id_column].alias("id"), F.xxhash64(rows[text_column]).alias("text_hash"))
 
 
+def splittable(aggregated: DataFrame, key: str) -> DataFrame:
+    """Prepare a table that was grouped by the integer ``key`` for a join with rows whose keys may be skewed.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Computing the key anew
+    brings that shuffle about, at less cost than writing the table out.
+    """
+    return aggregated.withColumn(key, F.col(key) + 0)
+
+
 @contextmanager
 def working_files(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Run a job of many steps on the disk space of its largest one.
