@@ -48,6 +48,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
 
@@ -69,10 +70,10 @@ class Element:
 
 def visible_tree(html: str) -> Element:
     """Parse any string, in time linear in its length. Style sheets and scripts are not applied."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, place = _Builder(), 0
     while markup := _MARKUP.search(html, place):
-        tree.add_text(unescape(html[place : markup.start()]))
+        tree.add_text(_decoded(html[place : markup.start()]))
         (is_end, tag, attributes), place = markup.groups(), markup.end()
         if is_end:
             tree.end(tag.lower())
@@ -80,8 +81,8 @@ def visible_tree(html: str) -> Element:
             tree.start(tag := tag.lower(), attributes)
             if tag in RAW_TEXT and tree.open[-1].tag == tag:
                 raw = html[place : (place := _RAW_TEXT_END[tag].search(html, place).start())]
-                tree.add_text(unescape(raw) if tag == "textarea" else raw)
-    tree.add_text(unescape(html[place:]))
+                tree.add_text(_decoded(raw) if tag == "textarea" else raw)
+    tree.add_text(_decoded(html[place:]))
     return tree.open[0]
 
 
@@ -156,6 +157,11 @@ class _Builder:
         self.open[min(len(self.open) - 1, MAX_DEPTH)].children.append(child)
 
 
+def _decoded(text: str) -> str:
+    """Eight digits are already beyond all code points, and thousands would not even convert."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _element(tag: str, written: str, parent: Element) -> Element:
     attributes = {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(written))}
     declarations = (part.partition(":") for part in attributes.get("style", "").lower().split(";") if part)

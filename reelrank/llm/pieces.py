@@ -24,7 +24,7 @@ MAX_REMEMBERED_WORD_BYTES = 64
 _NORMALIZER, _CHARACTER_MAP, _LEADING_SPACE, _EXTRA_SPACES = 3, 2, 3, 4
 # Appended to a model, these values override the three settings above, which turns the library's normaliser off.
 _NO_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
-_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = "id key row bucket component hash count block host path ids secrets score kept verdict digest a.b".split()
-ODD_TEXTS = [None, "", " \t\n", "x", "Two words", "İ ß é é 漢字 😀 \x00 ▁", "w" * 70_000, "la " * 30_000]
+ODD_TEXTS = [None, "", " \t\n", "x", "Two words", "İ ß é e\u0301 漢字 😀 \x00 ▁", "w" * 70_000, "la " * 30_000]
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:

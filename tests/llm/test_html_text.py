@@ -37,6 +37,7 @@ EXAMPLES = {
         "stray\na  b   c\n   bb\n   wide cell\n       d",
     ),
     "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"),
+    "long numbers": (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
     "cut off": ("a<p class='x", "a"),
 }
 TAGS = "p div b a ul ol li dl dd table tr td th tbody caption pre h1 br select option button blockquote".split()

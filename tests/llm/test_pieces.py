@@ -14,7 +14,7 @@ from reelrank.llm import jobs, pieces
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import run_sql, tuples
 
-AWKWARD = st.text("ae the   ▁\t\n\x00\x01̣́̈ﬁ①Ａ㍿¨ ​　ｶﾞ각漢😀<s>", max_size=30)
+AWKWARD = st.text("ae the   ▁\t\n\x00\x01\u0301\u0308\u0323ﬁ①Ａ㍿¨\u00a0\u200b\u3000ｶﾞ각漢😀<s>", max_size=30)
 TEXTS = st.lists(AWKWARD | st.text(max_size=20), min_size=1, max_size=5)
 
 
@@ -32,7 +32,7 @@ def model_with(rule: str | None, removes_extra_spaces: bool = False):
 @pytest.mark.parametrize("variant", [(None,), ("nmt_nfkc", True), ("nmt_nfkc_cf", False)], ids=str)
 @settings(max_examples=400, deadline=None)
 @given(TEXTS)
-@example(["e", "́ é", "", "  ", " a  ▁ ", "\x01"])
+@example(["e", "\u0301 e\u0301", "", "  ", " a  ▁ ", "\x01"])
 def test_ids_spans_and_decoding_are_the_librarys(variant, texts):
     ours, library = model_with(*variant)
     columns = ours.encode(pa.array(texts))

@@ -39,7 +39,7 @@ def test_long_words_differ_by_any_byte_and_by_order():
 
 
 def test_bare_words_drop_typographic_punctuation_and_part_ideographs():
-    fancy, plain = pa.array(["«Qué» tal—“bien”… 漢字。"]), pa.array(["qué tal bien 漢 字"])
+    fancy, plain = pa.array(["«Qué»\u00a0tal—“bien”… 漢字。"]), pa.array(["qué tal bien 漢 字"])
     assert bare_words(fancy).values.tolist() == bare_words(plain).values.tolist()
 
 
