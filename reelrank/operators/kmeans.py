@@ -103,8 +103,14 @@ class KMeans:
         return [Run(None, spread_seeds(sample, k, self.space.width, np.random.default_rng(seed))) for k, seed in starts]
 
     def settle(self, runs: list[Run], max_iterations: int = MAX_ITERATIONS) -> list[Run]:
-        """Iterate each run until a further iteration would move next to nobody."""
-        runs = list(runs)
+        """Iterate each run until a further iteration would move next to nobody. The vectors are cached meanwhile."""
+        self.space.vectors.persist()
+        try:
+            return self._settle(list(runs), max_iterations)
+        finally:
+            self.space.vectors.unpersist()
+
+    def _settle(self, runs: list[Run], max_iterations: int) -> list[Run]:
         active = set(range(len(runs)))
         for remaining in reversed(range(max_iterations)):
             numbers = sorted(active)
