@@ -7,8 +7,7 @@ list of neighbours, so a component may hold any share of the graph.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.steps import splittable
-from reelrank.sources.scratch import materialize
+from reelrank.llm.steps import materialize_ids, splittable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named by its smallest id, which itself has no row. Loops and links with a null are ignored.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
-    edges = materialize(links.select(*ends).where("node != parent").distinct())
+    edges = materialize_ids(links.select(*ends).where("node != parent").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_ids(_small_star(_large_star(edges)))
     return edges.toDF("id", "component")
 
 

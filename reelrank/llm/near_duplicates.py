@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.components import connected_components
 from reelrank.llm.minhash import SKETCH_COLUMNS, MinHash, Sketches
 from reelrank.llm.ragged import Ragged, portions
-from reelrank.llm.steps import Columns, map_portions, replace_last, splittable, working_files
+from reelrank.llm.steps import Columns, map_portions, materialize_ids, replace_last, splittable, working_files
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
@@ -29,6 +29,8 @@ PAIR = "one bigint, other bigint"
 FIRST_ALLOWANCE = 4
 ALLOWANCE_GROWTH = 8
 PAIRS_PER_STEP = 2**13
+# The ids in up to this many pairs are sent to the corpus scan. For more, the texts are shuffled to them.
+MAX_BROADCAST_PAIRS = 2_000_000
 
 
 def near_duplicate_classes(
@@ -96,7 +98,8 @@ class _Linker:
             pairs = self._tile_pairs(members.select("bucket", "id"), classes, allowance)
             n_pairs, any_held_back = pairs.agg(F.count("*"), F.bool_or("held_back")).first()
             if n_pairs:
-                classes = connected_components(classes.union(self._confirmed(pairs.select("one", "other").distinct())))
+                links = self._confirmed(materialize_ids(pairs.select("one", "other").distinct()))
+                classes = connected_components(classes.union(links))
             if not any_held_back:
                 return classes
             unsettled = splittable(pairs.where("held_back").select("bucket").distinct(), "bucket")
@@ -107,16 +110,16 @@ class _Linker:
         entries = self.sets.select(F.explode("buckets").alias("bucket"), "id", "sketch.size")
         pivots = F.array(F.min("id"), F.min_by("id", "size")).alias("pivots")
         shared = entries.groupBy("bucket").agg(pivots, F.count("*").alias("n")).where("n > 1").drop("n")
-        return materialize(entries.drop("size").join(splittable(shared, "bucket"), "bucket"))
+        return materialize_ids(entries.drop("size").join(splittable(shared, "bucket"), "bucket"))
 
     def _star_pairs(self, members: DataFrame) -> DataFrame:
         pairs = members.select("id", F.explode("pivots")).toDF("one", "other").where("one != other").distinct()
         sketched = _with_both(pairs, self.sets.select("id", "sketch"))
-        return materialize(map_portions(sketched, PAIR, partial(_screen, self.minhash)))
+        return materialize_ids(map_portions(sketched, PAIR, partial(_screen, self.minhash)))
 
     def _tile_pairs(self, members: DataFrame, classes: DataFrame, allowance: int) -> DataFrame:
         classed = members.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        placed = self._blocks(materialize(classed)).join(self.sets.select("id", "sketch"), "id")
+        placed = self._blocks(materialize_ids(classed)).join(self.sets.select("id", "sketch"), "id")
         paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         tiled = paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         side = F.signum(F.col("block") - F.col("partner")).cast("tinyint").alias("side")
@@ -128,7 +131,7 @@ class _Linker:
         )
         compare = partial(_compare_in_tiles, self.minhash, allowance)
         schema = f"bucket bigint, {PAIR}, held_back boolean"
-        return materialize(map_portions(tiles.select("bucket", "members"), schema, compare))
+        return materialize_ids(map_portions(tiles.select("bucket", "members"), schema, compare))
 
     def _blocks(self, classed: DataFrame) -> DataFrame:
         """Give each member of a bucket of several classes a ``block``, to be met with the first ``n_partners`` blocks.
@@ -156,7 +159,8 @@ class _Linker:
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
-        texts = materialize(self.texts.join(ids, "id", "left_semi"))
+        is_few = pairs.count() <= MAX_BROADCAST_PAIRS
+        texts = materialize(self.texts.join(F.broadcast(ids) if is_few else ids, "id", "left_semi"))
         return map_portions(_with_both(pairs, texts), PAIR, partial(_confirm, self.minhash))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.llm.ragged import portions
-from reelrank.sources.scratch import WITHOUT_MARKER, scratch_path, ship_package, short_lived_results
+from reelrank.sources.scratch import WITHOUT_MARKER, materialize, scratch_path, ship_package, short_lived_results
 
 # A task works on about this many bytes at a time, so that its arrays stay small whatever Spark's batches hold.
 PORTION_BYTES = 2**19
@@ -91,6 +91,11 @@ def splittable(aggregated: DataFrame, key: str) -> DataFrame:
     return aggregated.withColumn(key, F.col(key) + 0)
 
 
+def materialize_ids(rows: DataFrame) -> DataFrame:
+    """Store a narrow table, such as links, in one file per core instead of one per shuffle partition."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def working_files(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Run a job of many steps on the disk space of its largest one.
