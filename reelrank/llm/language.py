@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.gru import PADDING, Network, train
 from reelrank.llm.ragged import Ragged
 from reelrank.llm.steps import Columns, replace_last
-from reelrank.operators.skew import top_k
+from reelrank.operators.skew import join_side, top_k
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -28,7 +28,7 @@ WINDOWS_PER_STEP = 512
 class Training:
     """The network learns from one excerpt each of a bounded sample, drawn by hash.
 
-    The sample has up to ``examples_per_language`` texts of each language, and ``max_examples`` in all.
+    The sample has up to ``examples_per_language`` different texts of each language, and ``max_examples`` in all.
     """
 
     examples_per_language: int = 1000
@@ -100,8 +100,11 @@ def learn_languages(
     usable = examples.select(label_column, text_column).toDF("lang", "text").dropna().where(F.col("text").rlike(LETTER))
     draw, size = F.xxhash64(F.lit(training.seed), "text"), training.excerpt_characters
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - size, F.lit(1))).cast("int")
-    excerpts = usable.select("lang", draw.alias("draw"), F.substring("text", start, size).alias("text"))
-    balanced = top_k(excerpts, ["lang"], [F.col("draw")], training.examples_per_language)
+    # Thinning each language first spares its one ranking task a share of every partition.
+    share = (2 * training.examples_per_language + 100) / F.col("count")
+    thinned = usable.join(join_side(usable.groupBy("lang").count()), "lang").where(draw / 2.0**64 + 0.5 < share)
+    excerpts = thinned.select("lang", draw.alias("draw"), F.substring("text", start, size).alias("text"))
+    balanced = top_k(excerpts.distinct(), ["lang"], [F.col("draw")], training.examples_per_language)
     sample = balanced.orderBy("rank", "lang").limit(training.max_examples).toArrow()
     random = np.random.default_rng(training.seed)
     if not len(sample):
