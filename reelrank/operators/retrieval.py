@@ -227,8 +227,8 @@ def _run_of(values: str) -> list[str]:
 
 
 def _merge_lists(lists: DataFrame, n_cells: int, size: int) -> DataFrame:
-    """Reduce a probe's lists from up to ``n_cells`` cells to one, in as many steps as keep each group small."""
-    while n_cells > 1:
+    """Reduce a probe's lists from up to ``n_cells`` cells to two at most, in steps that keep each group small."""
+    while n_cells > 2:
         n_cells = math.ceil(n_cells / _MERGE_WIDTH)
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, size)
         lists = lists.groupBy("probe_key", F.pmod(F.xxhash64(F.get("hits", 0)), n_cells)).agg(merged.alias("hits"))

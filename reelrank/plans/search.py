@@ -153,9 +153,9 @@ def search_one_request(
     """From a CSV delivery to one tier 2 ranking. Without ``user``, it is for the most active one."""
     user_id = None if user is None else user_id_from(user)
     build = CsvBuild(spark, data_dir, output, movies_csv, ratings_csv)
-    build.prepare(tier=2)
-    if user_id is None:
-        user_id = _most_active_user(build.ratings)
+    _, user_id = concurrently(
+        spark, lambda: build.prepare(tier=2), lambda: _most_active_user(build.ratings) if user is None else user_id
+    )
     return Served.as_built(build.workspace, tier=2).answer_one(query, user_id)
 
 
