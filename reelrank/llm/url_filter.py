@@ -15,6 +15,7 @@ ALLOW, BLOCK = "allow", "block"
 # The verdict under which a blocked domain is kept among the rules.
 _LISTED = "listed"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_SHAPES = "array<struct<verdict: string, depth: int, length: int>>"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -73,13 +74,20 @@ def domains_named_with(pages: DataFrame, words: list[str], url_column: str = "ur
 
 
 def _possible_keys(entries: DataFrame) -> Column:
-    """The keys that would fit a URL, in every shape that the entries have: a verdict, a host depth, a path length."""
-    shapes = entries.select("verdict", F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
-    keys = (
-        _key(F.lit(verdict), F.substring_index("host", ".", -n_labels), F.substring("path", 1, path_length))
-        for verdict, n_labels, path_length in sorted(shapes) or [(ALLOW, 1, 0)]
-    )
-    return F.array(*keys)
+    """The keys that would fit a URL, in every shape that the entries have: a verdict, a host depth, a path length.
+
+    The longest host and path bound the number of shapes, however many entries there are. The shapes enter the plan
+    as a single constant, so the expression is as small for thousands of them as for one.
+    """
+    depth, length = F.size(F.split("host", r"\.")).alias("depth"), F.length("path").alias("length")
+    (shapes,) = entries.agg(F.to_json(F.collect_set(F.struct("verdict", depth, length)))).first()
+
+    def key_in(shape: Column) -> Column:
+        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["depth"])
+        return _key(shape["verdict"], domain, F.substring("path", 1, shape["length"]))
+
+    fitting = F.filter(F.from_json(F.lit(shapes), _SHAPES), lambda shape: shape["length"] <= F.octet_length("path"))
+    return F.transform(fitting, key_in)
 
 
 def _key(verdict: Column, host: Column, path: Column) -> Column:

@@ -1,5 +1,7 @@
 """The cascade is exact on its universe, and verdicts agree with trying every rule on every URL."""
 
+import random
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -67,6 +69,28 @@ def test_ties_lists_and_odd_rules(spark, max_cascade_bytes):
     ]
 
 
+def test_rules_of_a_thousand_shapes_agree_with_trying_each_and_keep_the_plan_small(spark):
+    draw = random.Random(5)
+
+    def location():
+        return ".".join(draw.choices("ab", k=draw.randint(1, 6))), "/" + "é" * draw.randint(0, 150)
+
+    rules = [(draw.choice(["allow", "block"]), *location()) for _ in range(2000)]
+    located = [location() for _ in range(300)]
+    expected = []
+    for page, (host, path) in enumerate(located):
+        fits = [
+            (len(domain + prefix), verdict, domain + prefix)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        expected.append((page, *max(fits, default=(0, "allow", None))[1:]))
+    pages = documents(spark, [(page, f"http://{host}{path}") for page, (host, path) in enumerate(located)], PAGES)
+    judged = judge_urls(pages, spark.createDataFrame(rules, RULES))
+    assert plan_of(judged).count("substring_index") < 10
+    assert sorted(tuples(judged.select("page_id", "verdict", "rule"))) == expected
+
+
 def test_empty_tables(spark):
     assert judge_urls(documents(spark, [], PAGES), spark.sql(jobs.URL_RULES)).isEmpty()
     unruled = judge_urls(documents(spark, [(1, "http://a/b")], PAGES), spark.createDataFrame([], RULES))
