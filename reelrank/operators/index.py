@@ -11,18 +11,16 @@ An index is four tables:
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import length_of, tokens
-from reelrank.operators.skew import having_key, join_side, look_up, use_all_tasks
+from reelrank.operators.skew import having_key, is_among, join_side, look_up, scan_filter, use_all_tasks
 from reelrank.session import concurrently, task_count
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
 
 TABLES = ("documents", "postings", "terms", "corpus")
-# A batch of queries with up to this many different words has them pushed into the scan.
-MAX_FILTER_TERMS = 10_000
 
 # Orders the versions of one record. It is null for records of the initial build, which any edit beats.
 _REVISION = "struct<edited_at: timestamp_ntz, arrival_id: bigint>"
@@ -55,20 +53,20 @@ class TextIndex:
 
     def only(self, terms: list[str]) -> "TextIndex":
         """The index as seen by one query. The filter reaches the scan; all statistics stay global."""
-        quoted = ("'" + term.replace("\\", "\\\\").replace("'", "\\'") + "'" for term in terms)
-        wanted = F.expr(f"term in ({', '.join(quoted) or 'null'})")
-        return replace(self, postings=self.postings.where(wanted), terms=self.terms.where(wanted))
+        return self._with_terms(is_among("term", terms))
 
     def narrowed_to(self, queries: DataFrame) -> "TextIndex":
         """The index as seen by the ``words`` of a batch of queries; for a batch with too many, all of it."""
-        words = queries.select(F.explode("words")).distinct().limit(MAX_FILTER_TERMS + 1).collect()
-        return self.only([word for (word,) in words]) if len(words) <= MAX_FILTER_TERMS else self
+        return self._with_terms(scan_filter(queries.select(F.explode("words").alias("term")), "term"))
 
     def term_vectors(self, ids: DataFrame | None = None) -> DataFrame:
         """``(key, term, tf, df)`` for the documents in ``ids``, or for all."""
         postings = self.postings if ids is None else having_key(self.postings, ids, self.key)
         return postings.join(self.terms, "term").select(self.key, "term", "tf", "df")
 
+    def _with_terms(self, wanted: Column) -> "TextIndex":
+        return replace(self, postings=self.postings.where(wanted), terms=self.terms.where(wanted))
+
 
 def analyse(records: DataFrame, text: str) -> DataFrame:
     """Add ``dl``, ``counts`` and ``n_terms`` for the column ``text``.
@@ -110,7 +108,7 @@ def corpus_counts(documents: DataFrame) -> DataFrame:
 
 def write_index(store: Store, records: DataFrame, key: str = "movie_id", text: str = "title") -> None:
     """Write an index of records with unique keys. It replaces the stored one at the next commit."""
-    analysed = analyse(use_all_tasks(records, key), text)
+    analysed = analyse(use_all_tasks(records, key).sortWithinPartitions(key), text)
     documents = store.write("documents", analysed.withColumn("revision", F.lit(None).cast(_REVISION)))
     postings = postings_of(documents, key)
     terms = term_counts(postings).sortWithinPartitions("term")

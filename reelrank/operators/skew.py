@@ -11,6 +11,8 @@ from reelrank.sources.scratch import materialize
 # At most this many keys are split, which bounds their broadcast. Any other key holds under one
 # part in this many of the rows, and is processed whole.
 MAX_HOT_KEYS = 50_000
+# A batch with up to this many different keys has them pushed into the scan of a large table.
+MAX_FILTER_KEYS = 10_000
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
@@ -122,12 +124,32 @@ def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def narrowed(table: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     """Spare a large stored table its shuffle before a join with a small batch, by dropping other keys.
 
-    If the batch is too large to broadcast, or the table itself is small, the table is returned whole.
+    If its files are sorted by the first key column, the pages without a wanted key are not even read. If the batch
+    is too large to broadcast, or the table itself is small, the table is returned whole.
     """
     keys = wanted.select(key)
     if _fits_broadcast(table) or not _fits_broadcast(keys):
         return table
-    return table.join(F.broadcast(keys), key, "left_semi")
+    return table.where(scan_filter(keys, key[0])).join(F.broadcast(keys), key, "left_semi")
+
+
+def scan_filter(batch: DataFrame, key: str) -> Column:
+    """A condition that a scan can apply and every non-null ``key`` of the batch meets. With many keys, all rows do."""
+    if dict(batch.dtypes)[key] not in ("int", "bigint", "string"):
+        return F.lit(True)
+    found = batch.select(key).dropna().distinct().limit(MAX_FILTER_KEYS + 1).collect()
+    return is_among(key, [value for (value,) in found]) if len(found) <= MAX_FILTER_KEYS else F.lit(True)
+
+
+def is_among(column: str, values: list[int] | list[str]) -> Column:
+    """Like ``isin``, but with one call to the JVM instead of one per value."""
+
+    def literal(value: int | str) -> str:
+        if isinstance(value, int):
+            return str(value)
+        return f"string(x'{value.encode().hex()}')"
+
+    return F.expr(f"`{column}` in ({', '.join(map(literal, values)) or 'null'})")
 
 
 def look_up(wanted: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:

@@ -130,7 +130,7 @@ class Build:
 
         def write(store: Store):
             store.link(self.ratings_store, "ratings")
-            store.write("movie_means", movie_means(self.ratings))
+            store.write("movie_means", movie_means(self.ratings).sortWithinPartitions("movie_id"))
 
         return self.ensure("movie_means", [self.ratings_store.version], write)
 
@@ -193,8 +193,8 @@ class Build:
         def write(store: Store):
             store.link(self.means_store, "ratings", "movie_means")
             assignment = clusters.read("user_clusters").selectExpr("user_id", "int(cluster_id) as cluster_id")
-            means = cluster_means(store.read("ratings"), assignment)
-            store.write_all({"user_clusters": assignment, "cluster_means": means})
+            means = cluster_means(store.read("ratings"), assignment).sortWithinPartitions("movie_id")
+            store.write_all({"user_clusters": assignment.sortWithinPartitions("user_id"), "cluster_means": means})
 
         inputs = [self.means_store.version, clusters.folder, clusters.version]
         return self.ensure(f"filled_by_{clusters.name}", inputs, write)

@@ -34,7 +34,7 @@ def search_stream(
 
 
 def serve(build: Build, served: Served, feed: Feed) -> DataFrame:
-    """Answer a stream of requests from a fixed state. Nothing is built, and a batch reads only its own words."""
+    """Answer a stream of requests from a fixed state. A batch pushes its words, users and hits into the scans."""
 
     def answer(store: Store, batch: DataFrame) -> None:
         requests = _log_new_requests(store, batch)
@@ -53,7 +53,7 @@ def request_health_stream(
 ) -> DataFrame:
     """Keep daily counts of the requests that are invalid, have no words, find nothing, or are answered."""
     build = Build(spark, data_dir, output)
-    words = build.movies.select(F.explode(tokens("title")).alias("term")).distinct()
+    words = build.movies.select(F.explode(tokens("title")).alias("term")).distinct().sortWithinPartitions("term")
     vocabulary = build.ensure("vocabulary", [build.catalog_version], lambda store: store.write("terms", words))
 
     def count(store: Store, batch: DataFrame) -> None:
@@ -68,7 +68,8 @@ def request_health_stream(
 
 def _daily_counts(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     asked = requests.select("request_id", F.explode("words").alias("term"))
-    matched = asked.join(vocabulary, "term").selectExpr("request_id", "true as matched").distinct()
+    known = narrowed(vocabulary, asked, ["term"])
+    matched = asked.join(known, "term").selectExpr("request_id", "true as matched").distinct()
     outcome = (
         F.when(F.isnull("user_id"), "invalid")
         .when(length_of("words") == 0, "no_tokens")

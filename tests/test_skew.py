@@ -5,8 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import random_draw
-from reelrank.operators.skew import fan_out, having_key, look_up, number_rows, shuffle_within, top_k
-from tests.support import assert_same_rows, plan_of, setting
+from reelrank.operators import skew
+from reelrank.operators.skew import fan_out, having_key, look_up, narrowed, number_rows, shuffle_within, top_k
+from reelrank.sources.scratch import materialize
+from tests.support import assert_same_rows, plan_of, setting, tuples
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -60,3 +62,30 @@ def test_lookups_agree_whatever_may_be_broadcast(spark, rows, limit, narrows):
         assert ("LeftSemi" in plan_of(found)) == narrows
         assert_same_rows(found, wanted.join(rows, "key", "left"))
         assert_same_rows(having_key(rows, wanted, "key"), rows.where("key < 8").select("key", "id"))
+
+
+def most_rows_scanned(rows):
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return max(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
+@pytest.mark.parametrize("key", ["id", "format_string('word%07d', id)"], ids=["numbers", "words"])
+def test_a_small_batch_reads_only_its_own_pages_of_a_sorted_table(spark, key, monkeypatch):
+    table = materialize(spark.range(0, 500_000, numPartitions=1).selectExpr(f"{key} as key"))
+    batch = materialize(spark.range(7, 500_000, 250_000, 1).selectExpr(f"{key} as key"))
+    with setting(spark, BROADCAST_LIMIT, "10k"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert most_rows_scanned(narrowed(table, batch, ["key"])) <= 50_000
+        assert_same_rows(narrowed(table, batch, ["key"]), batch)
+        monkeypatch.setattr(skew, "MAX_FILTER_KEYS", 1)
+        assert most_rows_scanned(narrowed(table, batch, ["key"])) == 500_000
+        assert_same_rows(narrowed(table, batch, ["key"]), batch)
+
+
+@pytest.mark.parametrize(
+    ("kind", "wanted", "other"),
+    [("string", ["", "it's", "a\\", "${x}", "é\n"], "x"), ("bigint", [-(2**63), 0, 2**63 - 1], 1), ("bigint", [], 1)],
+)
+def test_a_scan_filter_keeps_exactly_the_wanted_keys(spark, kind, wanted, other):
+    batch, table = (spark.createDataFrame(zip([*keys, None]), f"key {kind}") for keys in (wanted, [*wanted, other]))
+    assert tuples(table.where(skew.scan_filter(batch, "key"))) == list(zip(wanted))
