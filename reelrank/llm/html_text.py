@@ -17,6 +17,9 @@ COLUMN_GAP = 2
 # A wider cell is written whole but pushes only its own line, so that it does not pad every row of its table.
 MAX_COLUMN_WIDTH = 120
 MAX_COLUMN_SPAN = 50
+# Further right, cells just follow each other. Aligning them too could take the square of a page's length in spaces.
+MAX_ALIGNED_WIDTH = 500
+MAX_ALIGNED_COLUMNS = 100
 
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -173,7 +176,8 @@ def _place_cells(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
             while taken_until.get(column, 0) > number:
                 column += 1
             span = min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-            taken_until |= dict.fromkeys(range(column, column + span), number + _number(cell, "rowspan", 1))
+            if column < MAX_ALIGNED_COLUMNS:
+                taken_until |= dict.fromkeys(range(column, column + span), number + _number(cell, "rowspan", 1))
             alignment = cell.style.get("text-align") or cell.attributes.get("align", "").lower()
             placed.append(_Cell(column, span, alignment, _Flow().lay_out(cell)))
             column += span
@@ -186,11 +190,12 @@ def _row_lines(row: list[_Cell], edges: list[int]) -> list[str]:
     for cell in row:
         room = edges[cell.column + cell.span] - edges[cell.column] - COLUMN_GAP
         for number, text in enumerate(cell.lines):
-            spare = max(0, room - _width(text))
+            width = _width(text)
+            spare = max(0, room - width)
             start = edges[cell.column] + {"right": spare, "center": spare // 2}.get(cell.alignment, 0)
-            padding = max(start - used[number], COLUMN_GAP if used[number] else 0)
+            padding = max(min(start, MAX_ALIGNED_WIDTH - width) - used[number], COLUMN_GAP if used[number] else 0)
             lines[number] += " " * padding, text
-            used[number] += padding + _width(text)
+            used[number] += padding + width
     return ["".join(line) for line in lines]
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.llm import jobs
-from reelrank.llm.html_text import extract_text, render
+from reelrank.llm.html_text import MAX_ALIGNED_WIDTH, extract_text, render
 from reelrank.llm.tables import read_corpus_table
 from tests.llm.corpus import documents
 from tests.support import tuples
@@ -69,6 +69,17 @@ def test_endless_nesting_neither_overflows_nor_stalls(opening):
     assert shown == (0 if opening.endswith("'") else 5000)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    ["<tr><td rowspan=99999>x" * 4000, "<td>x" * 4000 + "<br>x" * 4000, ("<td>x" * 200 + "<table>") * 30 + "<td>x"],
+    ids=["stairs", "wide and tall", "nested"],
+)
+def test_a_sprawling_table_keeps_all_its_words_with_bounded_padding(rows):
+    text = render(f"<table>{rows}")
+    assert text.split() == ["x"] * rows.count("x")
+    assert max(map(len, re.findall(" +", text))) < MAX_ALIGNED_WIDTH
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "b"), (3, "b"), (4, "<p>long" * 50_000)]
     expected = [(1, ""), (2, ""), (None, "a"), (3, "b"), (3, "b"), (4, "\n\n".join(["long"] * 50_000))]
