@@ -1,16 +1,18 @@
 """Streams that are fed file by file, stopped and restarted."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from reelrank.operators import skew
 from reelrank.plans import search_sql
 from reelrank.sources.store import Store
 from reelrank.streaming import catalog, rating_events, requests, results_sql
 from reelrank.streaming.runner import Feed
 from tests.awkward import awkward_tables
-from tests.support import Stopped, arrow_table, assert_same_rows, run_sql, stopped_at, tuples
+from tests.support import Stopped, arrow_table, assert_same_rows, run_sql, setting, stopped_at, tuples
 
 STREAMS = {
     requests.search_stream: ("search_requests", search_sql.PERSONAL_RANKINGS),
@@ -72,3 +74,16 @@ def test_daily_counts_grow_with_each_delivery(spark, awkward, tmp_path, inbox):
     assert counts() == [(friday.date(), 1, 0, 0, 0, 1)]
     pq.write_table(arrow_table("search_requests", [first, late]), inbox / "b.parquet")
     assert counts() == [(monday.date(), 1, 0, 1, 0, 0), (friday.date(), 1, 0, 0, 0, 1)]
+
+
+def test_a_small_batch_pushes_its_users_and_hits_into_large_tables(spark, sample, tmp_path, inbox):
+    few = pq.read_table(f"{sample}/search_requests.parquet")[:4]
+    pq.write_table(few, inbox / "a.parquet")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "16k"),
+        patch.object(skew, "scan_filter", wraps=skew.scan_filter) as pushed,
+    ):
+        answers = requests.search_stream(spark, sample, str(tmp_path / "out"), tier=3, feed=Feed(str(inbox)))
+    assert {call.args[1] for call in pushed.call_args_list} == {"user_id", "movie_id"}
+    of_few = f"select * from ({search_sql.CLUSTERED_RANKINGS}) where request_id in (select request_id from few)"
+    assert_same_rows(answers, run_sql(sample, of_few, few=few))
