@@ -158,3 +158,12 @@ def test_a_cluster_must_name_a_shared_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_rows_with_another_column_order_can_be_appended_to_a_bucketed_table(spark, workspace, monkeypatch):
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 500)
+    store = workspace.store("reordered")
+    store.write("rows", spark.range(0, 2, numPartitions=1).selectExpr("id", "array(id) as items"))
+    store.bucket("rows", ["id"])
+    store.append("rows", spark.range(2, 3).selectExpr("array(id) as items", "id"))
+    assert sorted(tuples(store.read("rows"))) == [(0, [0]), (1, [1]), (2, [2])]
