@@ -167,3 +167,10 @@ def test_rows_with_another_column_order_can_be_appended_to_a_bucketed_table(spar
     store.bucket("rows", ["id"])
     store.append("rows", spark.range(2, 3).selectExpr("array(id) as items", "id"))
     assert sorted(tuples(store.read("rows"))) == [(0, [0]), (1, [1]), (2, [2])]
+
+
+def test_a_long_list_that_is_repeated_takes_little_room(spark, workspace):
+    lists = spark.range(0, 10, numPartitions=1).selectExpr("id", "explode(sequence(1, 1000)) as hit")
+    store = workspace.store("repeated")
+    store.write("rows", lists.selectExpr("concat(sha2(string(hit), 256), id) as title"))
+    assert files.size_in_bytes(spark, store.folder) < 150_000
