@@ -12,7 +12,7 @@ from reelrank.operators import ranking
 from reelrank.operators.ranking import Search, Tastes
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.retrieval import Matcher
-from reelrank.plans import search_sql
+from reelrank.plans import search, search_sql
 from reelrank.plans.build import Build
 from tests.support import assert_same_rows, run_sql, setting, write_tables
 
@@ -94,3 +94,9 @@ def test_judgements_reach_the_hits_without_a_shuffle_of_all_pairs(spark, build,
         judged = found.signals(1, per_pair=gains).select("request_id", *PAIR, "gain")
         assert not most_tasks(judged, *PAIR)
     assert_same_rows(judged, found.signals(1).join(gains, PAIR, "left").select(judged.columns))
+
+
+def test_two_tiers_are_set_side_by_side_without_a_shuffle(spark, build):
+    both = search.search_fitted_clusters(spark, build.data_dir)
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        assert not shuffles(both)
