@@ -16,7 +16,7 @@ from reelrank.operators.index import TextIndex, term_counts
 from reelrank.operators.ranking import Tastes
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.retrieval import Matcher, weighted_terms
-from reelrank.operators.skew import fan_out, having_key, join_side, number_rows, top_k
+from reelrank.operators.skew import fan_out, having_key, join_side, number_rows, spread, top_k
 from reelrank.session import concurrently
 from reelrank.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def uncut_pages(index: TextIndex, requests: DataFrame, tastes: Tastes, size: int
     )
     return (
         top_k(candidates, _ASKER, best_first("final_score", "movie_id"), size)
-        .join(hits, ["query_key", "movie_id"], "left")
+        .join(spread(hits, hits.count(), "query_key", "movie_id"), ["query_key", "movie_id"], "left")
         .join(requests, _ASKER)
         .selectExpr("request_id", "movie_id", "rank", "bm25_score", "final_score", "is_hit is null as beyond_cut")
     )
