@@ -27,11 +27,15 @@ from reelrank.operators.kmeans import (
 )
 from reelrank.operators.matrix import TasteSpace
 from reelrank.operators.ratings import current_ratings, distinct_pairs, movie_means, usable
+from reelrank.operators.skew import join_side
 from reelrank.plans.build import START_ITERATIONS, Build
-from reelrank.session import concurrently
+from reelrank.session import concurrently, task_count
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Store
 
+# A movie has about this many genres. It only sizes tasks.
+_USUAL_GENRES = 3
+
 
 def cluster_users(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = N_CLUSTERS, seed: int = SEED
@@ -94,15 +98,16 @@ def cluster_genre_tastes(spark: SparkSession, data_dir: str, output: str | None
     """How each cluster rates each single genre, next to how everyone does."""
     build = Build(spark, data_dir, output)
     of_genre = Window.partitionBy("genre")
+    genres = movie_genres(build.movies).groupBy("movie_id").agg(F.collect_list("genre").alias("names"))
     return (
-        build.ratings.join(build.assignment, "user_id")
-        .join(movie_genres(build.movies), "movie_id")
+        build.ratings.join(join_side(genres), "movie_id")
+        .repartition(task_count(spark, _USUAL_GENRES * build.ratings.count()), "user_id")
+        .join(build.assignment, "user_id")
+        .withColumn("genre", F.explode("names"))
+        .groupBy("user_id", "cluster_id", "genre")
+        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
         .groupBy("cluster_id", "genre")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.sum("rating").alias("total"),
-        )
+        .agg(F.sum("n_ratings").alias("n_ratings"), F.count("*").alias("n_users"), F.sum("total").alias("total"))
         .withColumn("avg_rating", F.col("total") / F.col("n_ratings"))
         .withColumn("overall_rating", F.sum("total").over(of_genre) / F.sum("n_ratings").over(of_genre))
         .drop("total")
