@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from reelrank import session
 from reelrank.functions.arrays import pack, unpack
 from reelrank.operators import index, ranking
+from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.ranking import Search, Tastes
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.retrieval import Matcher
@@ -126,3 +127,11 @@ def test_terms_beyond_the_broadcast_ones_keep_their_frequencies(build, monkeypat
     monkeypatch.setattr(index, "MAX_BROADCAST_TERMS", 3)
     plain = build.index.postings.join(build.index.terms, "term").select("movie_id", "term", "tf", "df")
     assert_same_rows(build.index.term_vectors(), plain)
+
+
+def test_only_heavy_users_have_their_training_rows_shuffled_twice(build):
+    whole = UserForests.train(build.ratings, build.vectors)
+    sharded = UserForests.train(build.ratings, build.vectors, ForestSettings(samples_per_shard=2000))
+    assert not most_tasks(whole.trees, "user_id", "first_tree")
+    assert most_tasks(sharded.trees, "user_id", "first_tree")
+    assert_same_rows(sharded.predict(build.ratings), whole.predict(build.ratings))
