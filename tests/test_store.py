@@ -1,5 +1,6 @@
 """Commits, upserts and scratch space."""
 
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,9 +9,9 @@ import pytest
 from reelrank.session import concurrently
 from reelrank.sources import files
 from reelrank.sources import store as stores
-from reelrank.sources.scratch import materialize, shared_folder, short_lived_results
+from reelrank.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialize, shared_folder, short_lived_results
 from reelrank.sources.store import NotBuiltError, Store, Workspace
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 @pytest.fixture
@@ -174,3 +175,28 @@ def test_a_long_list_that_is_repeated_takes_little_room(spark, workspace):
     store = workspace.store("repeated")
     store.write("rows", lists.selectExpr("concat(sha2(string(hit), 256), id) as title"))
     assert files.size_in_bytes(spark, store.folder) < 150_000
+
+
+def test_upserted_rows_are_read_back_without_the_rest_of_their_table(workspace, rows):
+    store = workspace.store("a")
+    store.write("t", rows((1, 10), (2, 20), (3, 30)))
+    changed = store.upsert("t", rows((2, 21), (4, 40)), ["key"], remove=rows((3, 0)))
+    assert sorted(tuples(changed)) == [(2, 21), (4, 40)]
+    assert "Join" not in plan_of(changed)
+
+
+def test_finished_writes_leave_no_shuffle_files_and_no_setting_behind(spark, workspace):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, own_setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    shuffled = spark.range(100).repartition(3, "id")
+    written = concurrently(spark, lambda: materialize(shuffled), lambda: workspace.publish("t", shuffled))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == own_setting
+    assert [table.count() for table in written] == [100, 100]
