@@ -147,3 +147,11 @@ def test_batches_are_cut_between_groups_only(keys, batch_size):
     pieces = [batch["key"].to_pylist() for batch, _ in whole_groups(iter(batches), ["key"])]
     assert sum(pieces, []) == keys
     assert sum(len(set(piece)) for piece in pieces) == len(set(keys))
+
+
+def test_nodes_that_draw_one_dividing_feature_find_it_without_sorting(monkeypatch):
+    n_sorted, sort = [], np.sort
+    monkeypatch.setattr(np, "sort", lambda turns: n_sorted.append(len(turns)) or sort(turns))
+    user = [({name: 1.0}, float(rating), 1) for rating, name in enumerate("abcdefgh")]
+    (forest,) = grow(user, n_features=1_000_000).to_pylist()
+    assert sum(n_sorted) < sum(node >= 0 for node in forest["nodes"]) / 10
