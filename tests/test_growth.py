@@ -5,6 +5,7 @@ import re
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.functions.arrays import pack, unpack
@@ -15,8 +16,10 @@ from reelrank.operators.ratings import PAIR
 from reelrank.operators.retrieval import Matcher
 from reelrank.plans import clustering, clustering_sql, search, search_sql
 from reelrank.plans.build import Build
+from reelrank.sources import sieve
+from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Workspace
-from tests.support import assert_same_rows, run_sql, setting, write_tables
+from tests.support import assert_same_rows, run_sql, setting, tuples, write_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -47,6 +50,22 @@ def most_tasks(rows: DataFrame, *key: str) -> int:
     return max((count for names, count in shuffles(rows) if names == set(key)), default=0)
 
 
+def bytes_shuffled(rows: DataFrame, by: str = "") -> int:
+    """Compute ``rows``, and add up the bytes written by the shuffles in its plan, or just by those ``by`` a column."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        counts = step.nodeName() == "Exchange" and by in step.outputPartitioning().toString()
+        own = step.metrics().apply("shuffleBytesWritten").value() if counts else 0
+        return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def test_many_hits_are_merged_in_more_tasks(spark, build, monkeypatch):
     matcher = Matcher.of(build.index, build.requests)
     expected = matcher.top_hits().toArrow()
@@ -135,3 +154,22 @@ def test_only_heavy_users_have_their_training_rows_shuffled_twice(build):
     assert not most_tasks(whole.trees, "user_id", "first_tree")
     assert most_tasks(sharded.trees, "user_id", "first_tree")
     assert_same_rows(sharded.predict(build.ratings), whole.predict(build.ratings))
+
+
+def test_the_forests_of_users_who_do_not_search_are_not_shuffled(spark, build, found):
+    forests = UserForests.load(build.forests_store())
+    copies = forests.trees.withColumn("user_id", F.explode(F.expr("sequence(user_id, 2499, 10)")))
+    everyone = UserForests(materialize(copies), forests.vectors)
+    askers = found.requests.select("user_id", "query_no").distinct()
+    lists = found.hits.selectExpr("query_no", "text_rank as place", "movie_id")
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        few, many = (own.predict_lists(askers, lists, "query_no", 0) for own in (forests, everyone))
+        assert bytes_shuffled(many) < 2 * bytes_shuffled(few)
+    assert_same_rows(many, few)
+
+
+def test_a_crowded_sieve_loses_no_wanted_key(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_BITS", 512)
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        kept = sieve.sieved(spark.range(-1000, 1000), spark.range(-200, 200).selectExpr("int(id) as id"), ["id"])
+    assert set(range(-200, 200)) <= {key for (key,) in tuples(kept)} < set(range(-1000, 1000))
