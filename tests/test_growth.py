@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.functions.arrays import pack, unpack
-from reelrank.operators import index, ranking
+from reelrank.operators import index, prediction_lists, ranking
 from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.ranking import Search, Tastes
 from reelrank.operators.ratings import PAIR
@@ -173,3 +173,19 @@ def test_a_crowded_sieve_loses_no_wanted_key(spark, monkeypatch):
     with setting(spark, BROADCAST_LIMIT, "-1"):
         kept = sieve.sieved(spark.range(-1000, 1000), spark.range(-200, 200).selectExpr("int(id) as id"), ["id"])
     assert set(range(-200, 200)) <= {key for (key,) in tuples(kept)} < set(range(-1000, 1000))
+
+
+def test_a_forest_is_not_shuffled_once_for_every_block_of_the_catalog(build, monkeypatch):
+    forests = UserForests.load(build.forests_store())
+
+    def counts() -> DataFrame:
+        layout, n_blocks = prediction_lists.lay_out(forests.vectors)
+        return prediction_lists.count_predictions(many, build.ratings, materialize(layout), n_blocks, 100)
+
+    copies = forests.trees.withColumn("user_id", F.explode(F.expr("sequence(user_id, 399, 4)")))
+    many = UserForests(materialize(copies), forests.vectors)
+    in_one_block = counts()
+    monkeypatch.setattr(prediction_lists, "VECTORS_PER_BLOCK", 4)
+    assert bytes_shuffled(counts()) < 2 * bytes_shuffled(in_one_block)
+    monkeypatch.setattr(prediction_lists, "BLOCKS_PER_SPAN", 5)
+    assert_same_rows(counts(), in_one_block)
