@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.functions.arrays import pack, unpack
+from reelrank.functions.hit_lists import Hits
 from reelrank.operators import index, prediction_lists, ranking
 from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.ranking import Search, Tastes
@@ -189,3 +191,18 @@ def test_a_forest_is_not_shuffled_once_for_every_block_of_the_catalog(build, mon
     assert bytes_shuffled(counts()) < 2 * bytes_shuffled(in_one_block)
     monkeypatch.setattr(prediction_lists, "BLOCKS_PER_SPAN", 5)
     assert_same_rows(counts(), in_one_block)
+
+
+@pytest.mark.parametrize("ids", [[], [7], [-(2**63), 2**63 - 1, -1, 0]])
+def test_packing_loses_no_hit(ids):
+    hits = Hits(np.arange(len(ids)) - 9.0, np.array(ids, np.int64), np.arange(len(ids)) / 3)
+    assert [field.tolist() for field in Hits.unpack(hits.pack())] == [field.tolist() for field in hits]
+
+
+def test_hit_lists_reach_their_queries_in_a_few_bytes_per_hit(spark, tmp_path):
+    ids = np.random.default_rng(0).choice(10**6, 20_000, replace=False).tolist()
+    movies = [(movie, f"w{number % 20}", None) for number, movie in enumerate(ids)]
+    requests = [(number, f"w{number}", "1", None) for number in range(20)]
+    build = Build(spark, write_tables(tmp_path, movies=movies, search_requests=requests))
+    matcher = Matcher.of(build.index, build.requests)
+    assert 0 < bytes_shuffled(matcher.top_hits(), by="query_key") < 3 * len(ids)
