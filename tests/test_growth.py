@@ -206,3 +206,14 @@ def test_hit_lists_reach_their_queries_in_a_few_bytes_per_hit(spark, tmp_path):
     build = Build(spark, write_tables(tmp_path, movies=movies, search_requests=requests))
     matcher = Matcher.of(build.index, build.requests)
     assert 0 < bytes_shuffled(matcher.top_hits(), by="query_key") < 3 * len(ids)
+
+
+def test_the_ratings_of_users_who_do_not_search_are_not_shuffled(spark, build, found, monkeypatch):
+    strangers = spark.range(100, 200_000).selectExpr("id as user_id", "id % 60 as movie_id", "double(id % 5) as rating")
+    expected = found.answers(2, Tastes(build.ratings, build.means))
+    sizes = []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: sizes.append(bytes_shuffled(rows)) or materialize(rows))
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        answers = found.answers(2, Tastes(build.ratings.select(strangers.columns).union(strangers), build.means))
+    assert 0 < sum(sizes) < strangers.count()
+    assert_same_rows(answers, expected)
