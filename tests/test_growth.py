@@ -16,7 +16,7 @@ from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.ranking import Search, Tastes
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.retrieval import Matcher
-from reelrank.plans import clustering, clustering_sql, models, search, search_sql
+from reelrank.plans import clustering, clustering_sql, evaluation, models, search, search_sql
 from reelrank.plans.build import Build
 from reelrank.sources import sieve
 from reelrank.sources.scratch import materialize
@@ -222,3 +222,8 @@ def test_the_ratings_of_users_who_do_not_search_are_not_shuffled(spark, build, f
 def test_predictions_meet_their_training_ratings_without_a_shuffle_of_all_pairs(spark, build):
     with setting(spark, BROADCAST_LIMIT, "-1"):
         assert not most_tasks(models.user_forest_train(spark, build.data_dir, build.workspace.folder), *PAIR)
+
+
+def test_later_ratings_are_not_joined_back_to_their_predictions(spark, build):
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        assert not most_tasks(evaluation.forest_backtest(spark, build.data_dir, build.workspace.folder), *PAIR)
