@@ -227,3 +227,9 @@ def test_predictions_meet_their_training_ratings_without_a_shuffle_of_all_pairs(
 def test_later_ratings_are_not_joined_back_to_their_predictions(spark, build):
     with setting(spark, BROADCAST_LIMIT, "-1"):
         assert not most_tasks(evaluation.forest_backtest(spark, build.data_dir, build.workspace.folder), *PAIR)
+
+
+def test_held_out_ratings_are_not_joined_back_to_their_predictions(spark, build, monkeypatch):
+    monkeypatch.setattr(Workspace, "publish", lambda workspace, artefact, rows: rows)
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        assert not most_tasks(evaluation.holdout_accuracy(spark, build.data_dir, build.workspace.folder), *PAIR)
