@@ -200,3 +200,14 @@ def test_finished_writes_leave_no_shuffle_files_and_no_setting_behind(spark, wor
     assert not shuffle_files() - earlier
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == own_setting
     assert [table.count() for table in written] == [100, 100]
+
+
+def test_a_batch_with_keys_in_every_bucket_still_gets_few_other_rows(spark, workspace, rows, monkeypatch):
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 4000)
+    store = workspace.store("a")
+    store.write("t", spark.range(5000).selectExpr("int(id) as key", "0 as value").coalesce(1))
+    store.bucket("t", ["key"])
+    store.upsert("t", rows((1, 11), (4000, 11)), ["key"], remove=rows((2, 0)))
+    found = tuples(store.read("t", around=spark.range(200).selectExpr("id as key")))
+    assert sorted(row for row in found if row[0] < 200) == [(0, 0), (1, 11), *((key, 0) for key in range(3, 200))]
+    assert len(found) < 250
