@@ -21,7 +21,7 @@ from reelrank.plans.build import Build
 from reelrank.sources import sieve
 from reelrank.sources.scratch import materialize
 from reelrank.sources.store import Workspace
-from tests.support import assert_same_rows, run_sql, setting, tuples, write_tables
+from tests.support import assert_same_rows, plan_of, run_sql, setting, tuples, write_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -233,3 +233,13 @@ def test_held_out_ratings_are_not_joined_back_to_their_predictions(spark, build,
     monkeypatch.setattr(Workspace, "publish", lambda workspace, artefact, rows: rows)
     with setting(spark, BROADCAST_LIMIT, "-1"):
         assert not most_tasks(evaluation.holdout_accuracy(spark, build.data_dir, build.workspace.folder), *PAIR)
+
+
+def test_hits_are_not_shuffled_to_learn_the_number_of_their_query(spark, build, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        Search.run(build.index, build.requests)
+        (hits,) = (rows for rows in stored if "text_rank" in rows.columns)
+        after_ranking, _, _ = plan_of(hits).partition("MapInArrow")
+    assert "Exchange" not in after_ranking
