@@ -243,3 +243,17 @@ def test_hits_are_not_shuffled_to_learn_the_number_of_their_query(spark, build,
         (hits,) = (rows for rows in stored if "text_rank" in rows.columns)
         after_ranking, _, _ = plan_of(hits).partition("MapInArrow")
     assert "Exchange" not in after_ranking
+
+
+def test_overlapping_hit_lists_get_their_signals_in_a_few_bytes_per_hit(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    ids = draw.choice(10**6, 1000, replace=False).tolist()
+    movies = [(movie, f"toy w{number % 200}", None) for number, movie in enumerate(ids)]
+    ratings = [(0, movie, draw.uniform(1, 5), None) for movie in ids]
+    requests = [(number, f"toy w{number}", "1", None) for number in range(200)]
+    build = Build(spark, write_tables(tmp_path, movies=movies, ratings=ratings, search_requests=requests))
+    found, tastes = Search.run(build.index, build.requests), Tastes(build.ratings, build.means)
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        ranked = found.signals(2, tastes).withColumn("rank", ranking.rank_in_tier(2))
+        assert 0 < bytes_shuffled(ranked.agg(F.sum("rank"))) < 7 * len(ids) * len(requests)
+    assert_same_rows(found.answers(2, tastes), run_sql(build.data_dir, search_sql.PERSONAL_RANKINGS))
