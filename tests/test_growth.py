@@ -257,3 +257,13 @@ def test_overlapping_hit_lists_get_their_signals_in_a_few_bytes_per_hit(spark, t
         ranked = found.signals(2, tastes).withColumn("rank", ranking.rank_in_tier(2))
         assert 0 < bytes_shuffled(ranked.agg(F.sum("rank"))) < 7 * len(ids) * len(requests)
     assert_same_rows(found.answers(2, tastes), run_sql(build.data_dir, search_sql.PERSONAL_RANKINGS))
+
+
+def test_a_common_words_list_is_not_sent_to_queries_that_it_cannot_enter(spark, tmp_path):
+    ids = np.random.default_rng(0).choice(10**12, 20_000, replace=False).tolist()
+    movies = [(movie, f"the of a w{number % 20}", None) for number, movie in enumerate(ids)]
+    requests = [(number, f"the of a w{number}", "1", None) for number in range(20)]
+    build = Build(spark, write_tables(tmp_path, movies=movies, search_requests=requests))
+    hits = Matcher.of(build.index, build.requests).top_hits()
+    assert 0 < bytes_shuffled(hits, by="query_key") < 6 * len(ids)
+    assert sorted(row.movie_id for row in hits.collect()) == sorted(ids)
