@@ -16,6 +16,7 @@ from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.ranking import Search, Tastes
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.retrieval import Matcher
+from reelrank.operators.tiles import Tiling
 from reelrank.plans import clustering, clustering_sql, evaluation, models, search, search_sql
 from reelrank.plans.build import Build
 from reelrank.sources import sieve
@@ -267,3 +268,24 @@ def test_a_common_words_list_is_not_sent_to_queries_that_it_cannot_enter(spark,
     hits = Matcher.of(build.index, build.requests).top_hits()
     assert 0 < bytes_shuffled(hits, by="query_key") < 6 * len(ids)
     assert sorted(row.movie_id for row in hits.collect()) == sorted(ids)
+
+
+def test_short_titles_add_no_shelves_for_probes_to_visit(spark, tmp_path):
+    movies = [(movie, "toy " * 40 if movie < 20 else f"toy w{movie}", None) for movie in range(2000)]
+    build = Build(spark, write_tables(tmp_path, movies=movies, search_requests=[(1, "toy", "1", None)]))
+    matcher = Matcher.of(build.index, build.requests, tiling=Tiling(postings_per_cell=400))
+    assert matcher._probes.where("shelf is not null").count() == 1
+    assert matcher.hit_counts().first().total_hits == len(movies)
+
+
+def test_documents_are_not_copied_again_for_every_few_probes(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    place = "string(null) as anchor", "bigint(null) as df", "id div 1000000 as shelf"
+    documents = spark.range(10).selectExpr(*place, "id as kind")
+    probes = spark.range(1000 * n_cores).selectExpr(*place, "id as probe_key")
+
+    def sizes(documents: pa.Table, probes: pa.Table) -> pa.Table:
+        return pa.table({"copies": [len(documents)], "pairs": [len(documents) * len(probes)]})
+
+    tiles = Tiling(probes_per_cell=100).apply(documents, probes, 10, sizes, "copies bigint, pairs bigint")
+    assert tuples(tiles.groupBy().sum()) == [(10 * n_cores, 10 * probes.count())]
