@@ -289,3 +289,19 @@ def test_documents_are_not_copied_again_for_every_few_probes(spark):
 
     tiles = Tiling(probes_per_cell=100).apply(documents, probes, 10, sizes, "copies bigint, pairs bigint")
     assert tuples(tiles.groupBy().sum()) == [(10 * n_cores, 10 * probes.count())]
+
+
+def test_one_heavy_user_does_not_have_everyones_ratings_shuffled_again(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(0)
+    movies = [(movie, "toy", None) for movie in range(5)]
+    ratings = [(user, movie, draw.uniform(1, 5), None) for user in range(50) for movie in range(500 if user else 1001)]
+    requests = [(user, "toy", str(user), None) for user in range(50)]
+    build = Build(spark, write_tables(tmp_path, movies=movies, ratings=ratings, search_requests=requests))
+    found, sizes = Search.run(build.index, build.requests), []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: sizes.append(bytes_shuffled(rows)) or materialize(rows))
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        found.answers(2, Tastes(build.ratings.where("user_id > 0"), build.means))
+        without_heavy = sizes[-1]
+        answers = found.answers(2, Tastes(build.ratings, build.means))
+    assert sizes[-1] < 1.5 * without_heavy
+    assert_same_rows(answers, run_sql(build.data_dir, search_sql.PERSONAL_RANKINGS))
