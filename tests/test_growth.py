@@ -12,6 +12,7 @@ from reelrank import session
 from reelrank.functions.arrays import pack, unpack
 from reelrank.functions.hit_lists import Hits
 from reelrank.operators import index, prediction_lists, ranking
+from reelrank.operators.features import MovieVectors
 from reelrank.operators.forests import ForestSettings, UserForests
 from reelrank.operators.ranking import Search, Tastes
 from reelrank.operators.ratings import PAIR
@@ -305,3 +306,12 @@ def test_one_heavy_user_does_not_have_everyones_ratings_shuffled_again(spark, tm
         answers = found.answers(2, Tastes(build.ratings, build.means))
     assert sizes[-1] < 1.5 * without_heavy
     assert_same_rows(answers, run_sql(build.data_dir, search_sql.PERSONAL_RANKINGS))
+
+
+def test_training_does_not_shuffle_the_movies_that_its_users_never_rated(spark, build):
+    copies = build.vectors.rows.withColumn("movie_id", F.explode(F.expr("sequence(movie_id, 59999, 60)")))
+    larger = MovieVectors(materialize(copies), build.vectors.n_features)
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        few, many = (UserForests.train(build.ratings, vectors).trees for vectors in (build.vectors, larger))
+        assert bytes_shuffled(many) < 2 * bytes_shuffled(few)
+    assert sorted(many.collect()) == sorted(few.collect())
