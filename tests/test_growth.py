@@ -315,3 +315,21 @@ def test_training_does_not_shuffle_the_movies_that_its_users_never_rated(spark,
         few, many = (UserForests.train(build.ratings, vectors).trees for vectors in (build.vectors, larger))
         assert bytes_shuffled(many) < 2 * bytes_shuffled(few)
     assert sorted(many.collect()) == sorted(few.collect())
+
+
+def test_explaining_forests_shuffles_little_more_than_growing_them(spark, build):
+    with setting(spark, BROADCAST_LIMIT, "-1"):
+        explained = models.forest_feature_importance(spark, build.data_dir, build.workspace.folder)
+        grown = UserForests.train(build.ratings, build.vectors).trees
+        assert not most_tasks(explained, "user_id", "feature")
+        assert bytes_shuffled(explained) < 1.2 * bytes_shuffled(grown)
+
+
+def test_varying_features_cover_all_ratings_of_a_user_beyond_the_bound(build):
+    def varying(settings):
+        trees = UserForests.train(build.ratings, build.vectors, settings, with_varying=True).trees
+        return {(user, frozenset(features)) for user, features in trees.select("user_id", "varying").collect()}
+
+    whole = varying(ForestSettings())
+    assert {user: len(features) for user, features in whole} == {0: 4, 1: 14, 2: 14, 3: 14}
+    assert varying(ForestSettings(max_training_rows=8, samples_per_shard=300)) == whole

@@ -2,6 +2,7 @@
 
 import math
 import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.functions import trees, voting
-from reelrank.functions.arrays import whole_groups
+from reelrank.functions.arrays import distinct, sort_order, whole_groups
 from reelrank.functions.trees import MIXED_LEAF, PURE_LEAF, VOTE, grow_forests
 from reelrank.functions.voting import Movies, count_votes, read_forests, read_vectors
 
@@ -155,3 +156,51 @@ def test_nodes_that_draw_one_dividing_feature_find_it_without_sorting(monkeypatc
     user = [({name: 1.0}, float(rating), 1) for rating, name in enumerate("abcdefgh")]
     (forest,) = grow(user, n_features=1_000_000).to_pylist()
     assert sum(n_sorted) < sum(node >= 0 for node in forest["nodes"]) / 10
+
+
+def sparse_user(n_rows):
+    """Rows with a rare word, a common one on either side of 0, a genre, and a feature that all of them have."""
+    movies = [
+        {f"w{row * 7 % 151}": -0.5, "the": (-0.25, -0.25, 1.5, 3.0)[row % 11 % 4], f"g{row % 5}": 1.0, "all": 1.0}
+        for row in range(n_rows)
+    ]
+    return [(movie, float(row * row % 13 % 5), 1 + row % 9 // 8) for row, movie in enumerate(movies + movies[:3])]
+
+
+def mixed_batch(n_features):
+    inseparable = [({"a": 1.0}, 1.0, 200), ({"a": 1.0}, 2.0, 100), ({}, 2.0, 5)]
+    return grow(*map(sparse_user, (4, 50, 100, 600)), inseparable, n_trees=10, n_features=n_features)
+
+
+@pytest.mark.parametrize(("n_features", "checksum"), [(200, 151671508), (100_000, 2918279067)])
+def test_a_seed_gives_the_forests_that_stored_workspaces_hold(n_features, checksum):
+    assert zlib.crc32(repr(mixed_batch(n_features).to_pylist()).encode()) == checksum
+
+
+@pytest.mark.parametrize("mask_bits", [0, 7, 64, 65])
+def test_lists_and_masks_grow_the_same_trees(monkeypatch, mask_bits):
+    expected = mixed_batch(n_features=2000)
+    monkeypatch.setattr(trees, "MASK_BITS", mask_bits)
+    assert mixed_batch(n_features=2000).equals(expected)
+
+
+def test_a_deep_tree_does_not_search_all_its_cells_at_every_level(monkeypatch):
+    n_searched, search = [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda flags: n_searched.append(flags.size) or search(flags))
+    user = [({f"w{word}": 1.0 for word in range(60) if word != row}, float(row % 5), 1) for row in range(60)]
+    grow(user, n_trees=100)
+    assert sum(n_searched) < 2 * 100 * sum(len(vector) for vector, *_ in user)
+
+
+@quick
+@given(st.lists(examples, min_size=1, max_size=3))
+def test_varying_features_are_those_with_several_values(users):
+    for user, found in zip(users, trees.varying_features(grow(*users, n_trees=1)).to_pylist(), strict=True):
+        assert sorted(found) == [name for name in "abcde" if len({vector.get(name) for vector, *_ in user}) > 1]
+
+
+@pytest.mark.parametrize("keys", [[], [3, 0, 3, 1], [900, 5, 900, 0], [2**62, 5, 2**62, 5]])
+def test_dense_sparse_and_huge_keys_are_ordered_and_numbered_alike(keys):
+    keys = np.array(keys, np.int64)
+    assert sort_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+    assert all(map(np.array_equal, distinct(keys), np.unique(keys, return_inverse=True)))
